@@ -20,9 +20,8 @@ def is_true(condition: ColumnOrName) -> Column:
 
 def first_that_applies(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The result of the first ``(condition, result)`` pair whose condition holds."""
-    (condition, result), *later_cases = cases
-    decision = F.when(condition, result)
-    for condition, result in later_cases:
+    decision = F.when(F.lit(False), None)
+    for condition, result in cases:
         decision = decision.when(condition, result)
     return decision.otherwise(otherwise)
 

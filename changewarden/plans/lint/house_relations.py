@@ -1,0 +1,131 @@
+"""The house rules that relate several places of a change to one another.
+
+Every check takes scripts with their ``code`` and gives ``run_id``, ``rel_path``, ``line_no`` and
+an ``excerpt``. A change is all scripts of one run, so an index in a later script counts.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from changewarden.functions.patterns import extract, extract_all, matches, to_java
+from changewarden.functions.text import non_empty
+from changewarden.operators.joins import lookup
+from changewarden.plans.lint.house_patterns import column_definition
+from changewarden.plans.lint.lexing import located_matches
+from changewarden.plans.scripts.sql_text import unqualified, unquoted
+
+FINDING = ("run_id", "rel_path", "line_no", "excerpt")
+
+_IF_EXISTS = r"(?:IF\s+(?:NOT\s+)?EXISTS\s+)?+(?:ONLY\s+)?+"
+_TABLE_STATEMENT = rf'(?i)\b(?:CREATE|ALTER)\s+TABLE\s+{_IF_EXISTS}([\w."]+)[^;]*+'
+_QUALIFIED_OBJECT = (
+    r"(?i)\b(?:CREATE(?:\s+OR\s+REPLACE)?|ALTER|DROP)\s+"
+    rf'(?:TABLE|VIEW|INDEX|SEQUENCE|TYPE|FUNCTION|PROCEDURE)\s+{_IF_EXISTS}"?(\w+)"?\.[\w"]+'
+)
+_COLUMN_COMMENT = r'(?i)\bCOMMENT\s+ON\s+COLUMN\s+([\w."]+)'
+_INDEX = r'(?i)\bCREATE\s+(?:UNIQUE\s+)?INDEX\b[^;]*?\bON\s+(?:ONLY\s+)?([\w."]+)[^;(]*\(\s*"?(\w+)'
+_ROUTINE = (
+    r"(?is)\bCREATE\s+(?:OR\s+REPLACE\s+)?(?:FUNCTION|PROCEDURE)\b[^;\$]*+"
+    r"(?:(?<quote>\$\w*\$).*?(?:\k<quote>|\z))?[^;]*+"
+)
+_DECLARATIONS = r"(?is)\bDECLARE\b(.*?)\bBEGIN\b"
+_WRITES = r"(?i)\bINTO\s+(?:STRICT\s+)?\w+(?:\s*,\s*\w+)*+|\b\w++\s*:="
+
+
+def _found(scripts: DataFrame, pattern: str) -> DataFrame:
+    return scripts.select("run_id", "rel_path", F.inline(located_matches("code", pattern)))
+
+
+def _column_key(table: Column, column: Column) -> Column:
+    return F.lower(F.concat_ws(".", unqualified(table), unquoted(column))).alias("column_key")
+
+
+def _in_tables(scripts: DataFrame, pattern: str) -> DataFrame:
+    """Matches inside table statements. Each is about the column that it opens or ends with."""
+    part = F.col("part")
+    column = F.coalesce(
+        non_empty(extract(part["excerpt"], r'\(\s*"?(\w+)$')), extract(part["excerpt"], r"\w+", 0)
+    )
+    return (
+        _found(scripts, _TABLE_STATEMENT)
+        .withColumn("table_name", extract("excerpt", _TABLE_STATEMENT))
+        .withColumn("part", F.explode(located_matches("excerpt", pattern)))
+        .select(
+            "run_id",
+            "rel_path",
+            (F.col("line_no") + part["line_no"] - 1).alias("line_no"),
+            part["excerpt"].alias("excerpt"),
+            _column_key(F.col("table_name"), column),
+        )
+    )
+
+
+def _constraint(of_table: str, of_column: str) -> str:
+    """A constraint up to its first column, or a column's definition up to its constraint."""
+    inline = rf"{column_definition()}(?:[^,()]|\([^()]*\)){{0,200}}?\b(?:{of_column})\b"
+    return rf'(?i)\b(?:{of_table})\s*\(\s*"?\w+|{inline}'
+
+
+def uncommented_columns(scripts: DataFrame) -> DataFrame:
+    """New columns for which the change has no ``COMMENT ON COLUMN``."""
+    target = F.col("target")
+    commented = scripts.select(
+        "run_id", F.explode(extract_all("code", _COLUMN_COMMENT)).alias("target")
+    ).select("run_id", F.lower(unquoted(F.substring_index(target, ".", -2))).alias("column_key"))
+    columns = _in_tables(scripts, column_definition())
+    return lookup(columns, commented.distinct(), commented.columns, "left_anti").select(*FINDING)
+
+
+def unindexed_foreign_keys(scripts: DataFrame) -> DataFrame:
+    """Foreign keys whose first column leads no index or key that the change creates."""
+    unique = r"PRIMARY\s+KEY|UNIQUE"
+    keys = _in_tables(scripts, _constraint(unique, unique)).select("run_id", "column_key")
+    indexes = _found(scripts, _INDEX).select(
+        "run_id", _column_key(extract("excerpt", _INDEX, 1), extract("excerpt", _INDEX, 2))
+    )
+    foreign_keys = _in_tables(scripts, _constraint(r"FOREIGN\s+KEY", "REFERENCES"))
+    indexed = keys.union(indexes).distinct()
+    return lookup(foreign_keys, indexed, indexed.columns, "left_anti").select(*FINDING)
+
+
+def objects_in_foreign_schemas(scripts: DataFrame) -> DataFrame:
+    """Objects outside the schema in which most of the change takes place."""
+    objects = _found(scripts, _QUALIFIED_OBJECT).withColumn(
+        "schema_name", F.lower(extract("excerpt", _QUALIFIED_OBJECT))
+    )
+    owned = (
+        objects.groupBy("run_id", "schema_name")
+        .count()
+        .groupBy("run_id")
+        .agg(F.min_by("schema_name", F.struct(-F.col("count"), "schema_name")).alias("schema_name"))
+    )
+    return lookup(objects, owned, owned.columns, "left_anti").select(*FINDING)
+
+
+def routines_without_search_path(scripts: DataFrame) -> DataFrame:
+    """Routines that resolve names by the search path of whoever calls them."""
+    return (
+        _found(scripts, _ROUTINE)
+        .where(~matches("excerpt", r"(?i)\bSET\s+(?:LOCAL\s+)?search_path\b"))
+        .withColumn("excerpt", F.substring_index("excerpt", "(", 1))
+    )
+
+
+def unread_variables(scripts: DataFrame) -> DataFrame:
+    """Variables that a routine declares and at most assigns to; the line is the routine's."""
+    routine = F.lower("excerpt")
+    declared = extract_all(extract(routine, _DECLARATIONS), r"(?:^|;)\s*(\w+)")
+    after_declarations = F.regexp_replace(routine, to_java(_DECLARATIONS), " ")
+    initial_values = F.array_join(extract_all(extract(routine, _DECLARATIONS), "=([^;]*)"), " ")
+    reads = F.concat_ws(" ", initial_values, F.regexp_replace(after_declarations, to_java(_WRITES), " "))
+    unread = F.array_except(declared, extract_all(reads, r"\w+", 0))
+    return _found(scripts, _ROUTINE).withColumn("excerpt", F.explode(unread))
+
+
+RELATION_CHECKS = {
+    "HR201": uncommented_columns,
+    "HR204": objects_in_foreign_schemas,
+    "HR206": unindexed_foreign_keys,
+    "HR210": unread_variables,
+    "HR220": routines_without_search_path,
+}

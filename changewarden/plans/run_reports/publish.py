@@ -1,14 +1,21 @@
 """Publishing the machine-readable report and the readable document of every finished run."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import length_of
-from changewarden.functions.text import line_ends
+from changewarden.functions.text import line_ends, size_bytes
 from changewarden.plans.run_reports.documents import build_reports, report_json
 from changewarden.plans.run_reports.rendering import REPORT_TABLES, execution_document
 from changewarden.sources.estate import Estate
+from changewarden.sources.folder_tables import REPORT_FILE
+from changewarden.sources.trees import write_files
 from changewarden.storage.tables import Table, output_folder
 
+EXECUTION_LOG_FILE = "execution.log"
+
 
 def publish_run_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -45,3 +52,26 @@ def publish_execution_logs(
     published = Table(location, partition_by=["run_date"]).replace(documents)
     line_count = line_ends("document").cast("bigint")
     return published.read().select("run_id", "run_dir", line_count.alias("line_count"), "document")
+
+
+def export_run_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each finished run a folder with its report and execution log as plain files.
+
+    This is for editors and CI systems that cannot read tables. Every export gets a new ``folder``
+    under ``run_folders``, and is complete once the table ``exported_files`` lists its files.
+    """
+    output = output_folder(spark, output_dir)
+    folder = (output / "run_folders" / uuid.uuid4().hex).path
+    documents = F.create_map(
+        F.lit(REPORT_FILE), report_json(), F.lit(EXECUTION_LOG_FILE), execution_document()
+    )
+    path = F.concat_ws("/", "run_date", F.concat_ws("_", "run_dir", "run_id"), "name")
+    files = (
+        build_reports(*map(Estate(spark, data_dir).table, REPORT_TABLES))
+        .select("*", F.explode(documents).alias("name", "content"))
+        .select("run_id", path.alias("path"), size_bytes("content").alias("size_bytes"), "content")
+    )
+    manifest = write_files(files, folder).withColumn("folder", F.lit(folder))
+    return Table(output / "exported_files").replace(manifest).read().drop("folder")

@@ -83,8 +83,7 @@ class Estate:
 
     def present_tables(self) -> list[str]:
         """The known tables that the folder holds."""
-        names = self._root.names()
-        return [name for name in SCHEMAS if f"{name}.parquet" in names]
+        return [name for name in SCHEMAS if (self._root / f"{name}.parquet").exists()]
 
     def require(self, *names: str) -> None:
         """Refuse to go on if a table is missing, or lacks a column or has it with another type.
