@@ -21,6 +21,15 @@ def or_no_elements(array: ColumnOrName) -> Column:
     return F.coalesce(array, F.array())
 
 
+def present(*values: Column) -> Column:
+    """The values that are not null, as an array.
+
+    This also keeps a long list of tests out of whole-stage code generation, which would make one
+    method of them that is too large for the JVM to compile.
+    """
+    return F.array_compact(F.array(*values))
+
+
 def first_where(array: ColumnOrName, condition: ElementFunction) -> Column:
     """The first element that meets a condition, or null."""
     return F.get(F.filter(array, condition), 0)

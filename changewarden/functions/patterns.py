@@ -14,6 +14,7 @@ from changewarden.functions.text import ColumnOrName
 
 _SYNTAX = re.compile(
     r"\\b(?P<initial>[A-Za-z])(?![?*+{])"
+    r"|\\b(?=\((?:\?:)?(?P<words>[A-Za-z]+(?:\|[A-Za-z]+)*)\)(?![?*{]))"
     r"|\[(?P<members>\^?\]?(?:\\.|[^\]\\])*)\]"
     r"|\\.|\$",
     re.DOTALL,
@@ -26,9 +27,12 @@ _ASSERTIONS = {
 
 
 def _rewrite(token: re.Match) -> str:
+    # Testing a word's first letter before its boundary lets the matcher skip most places at once.
     if token["initial"]:
-        # Testing the letter before the boundary lets the matcher skip most positions at once.
         return rf"{token['initial']}(?<!\w\w)"
+    if token["words"]:
+        initials = "".join(word[0] for word in token["words"].split("|"))
+        return rf"(?=[{initials}])(?<!\w)"
     if token["members"] is not None:
         members = re.sub(r"(\\.)|[\[&]", lambda m: m[1] or "\\" + m[0], token["members"])
         return f"[{members}]"
@@ -60,6 +64,11 @@ def count_matches(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(to_java(pattern)))
 
 
+def replace_all(text: ColumnOrName, pattern: str, replacement: str) -> Column:
+    """The text with every match replaced."""
+    return F.regexp_replace(text, to_java(pattern), replacement)
+
+
 def text_before(text: ColumnOrName, pattern: str) -> Column:
     """The text in front of the first match, or all of it without one."""
-    return F.regexp_replace(text, to_java(f"(?:{pattern})") + "(?s:.*)", "")
+    return replace_all(text, f"(?:{pattern})(?s:.*)", "")

@@ -63,7 +63,8 @@ def before_first(text: ColumnOrName, separator: str) -> Column:
 
 def after_first(text: ColumnOrName, separator: str) -> Column:
     """The text behind the first separator, or null without one."""
-    return F.get(F.split(text, rf"\Q{separator}\E", 2), 1)
+    position = F.instr(text, separator)
+    return F.when(position > 0, F.substr(text, position + len(separator)))
 
 
 def occurrences(text: ColumnOrName, sought: Column) -> Column:

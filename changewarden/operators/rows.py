@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.text import ColumnOrName
 
+# Unless this is on when a plan is cached, its last join does not have its hot partitions split.
+_ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def compute_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that later filters will test.
@@ -34,7 +37,13 @@ def explode_numbered(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them; lost parts are recomputed."""
-    rows.persist()
+    conf = rows.sparkSession.conf
+    previous = conf.get(_ADAPTIVE_CACHING)
+    conf.set(_ADAPTIVE_CACHING, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_ADAPTIVE_CACHING, previous)
     try:
         yield rows
     finally:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.errors import UsageError
+from changewarden.functions.arrays import present
 from changewarden.functions.patterns import matches
 from changewarden.operators.rows import explode_numbered
 from changewarden.plans.scripts.corpus import readable_scripts
@@ -78,13 +79,10 @@ def check_catalog_rules(input_files: DataFrame, rule_catalog: DataFrame) -> Data
         )
         for rule in pattern_rules(rule_catalog)
     ]
-    candidates = F.array(*violated).cast("array<struct<rule_id: string, severity: string>>")
-    return (
-        explode_numbered(
-            readable_scripts(input_files), statements("content"), "stmt_no", "statement"
-        )
-        .select("run_id", "rel_path", "stmt_no", F.inline(candidates))
-        .dropna(subset="rule_id")
+    violations = present(*violated).cast("array<struct<rule_id: string, severity: string>>")
+    scripts = readable_scripts(input_files)
+    return explode_numbered(scripts, statements("content"), "stmt_no", "statement").select(
+        "run_id", "rel_path", "stmt_no", F.inline(violations)
     )
 
 

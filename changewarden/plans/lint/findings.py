@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changewarden.functions.arrays import present
 from changewarden.functions.text import join_text
 from changewarden.plans.lint import table_rules
 from changewarden.plans.lint.catalog import CatalogRule
@@ -65,11 +66,9 @@ def find_violations(input_files: DataFrame, catalog_rules: list[CatalogRule]) ->
         )
         for rule in catalog_rules
     ]
-    candidates = F.array(*_table_violations(), *by_catalog)
-    in_statements = (
-        table_rules.with_table_name(table_rules.pending_statements(input_files))
-        .select("run_id", "rel_path", "stmt_no", F.inline(candidates))
-        .dropna(subset="rule_id")
+    statements = table_rules.with_table_name(table_rules.pending_statements(input_files))
+    in_statements = statements.select(
+        "run_id", "rel_path", "stmt_no", F.inline(present(*_table_violations(), *by_catalog))
     )
     in_words = find_miscased_keywords(input_files).select(
         "run_id",

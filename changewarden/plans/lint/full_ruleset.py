@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from changewarden.functions.text import trim
 from changewarden.functions.values import mapped
 from changewarden.plans.lint.catalog import CatalogRule, enabled_rules
+from changewarden.plans.lint.house_columns import COLUMN_CHECKS, column_facts
+from changewarden.plans.lint.house_objects import OBJECT_CHECKS
 from changewarden.plans.lint.house_patterns import CODE_PATTERNS, LAYOUT_PATTERNS
-from changewarden.plans.lint.house_relations import FINDING, RELATION_CHECKS
-from changewarden.plans.lint.lexing import code_only, located_matches
+from changewarden.plans.lint.lexing import FINDING, code_only, located_matches
 from changewarden.plans.lint.table_rules import line_of, number_statements
 from changewarden.plans.scripts.corpus import readable_scripts
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
 _log = logging.getLogger(__name__)
-_PLACES_BY_RULE = "array<struct<rule_id: string, places: array<struct<line_no: int, excerpt: string>>>>"
+_PLACES = "array<struct<line_no: int, excerpt: string>>"
+_PLACES_BY_RULE = f"array<struct<rule_id: string, places: {_PLACES}>>"
 
 
 def _findings(rows: DataFrame, places: dict[str, Column]) -> DataFrame:
@@ -56,7 +58,7 @@ def check_all_rules(input_files: DataFrame, rule_catalog: DataFrame) -> DataFram
     """
     rules = enabled_rules(rule_catalog)
     titled = {rule.rule_id for rule in rules if rule.find_regex is None}
-    if unknown := titled - {*LAYOUT_PATTERNS, *CODE_PATTERNS, *RELATION_CHECKS}:
+    if unknown := titled - {*LAYOUT_PATTERNS, *CODE_PATTERNS, *OBJECT_CHECKS, *COLUMN_CHECKS}:
         _log.warning("rules without a pattern are not checked: %s", ", ".join(sorted(unknown)))
 
     written = readable_scripts(input_files)
@@ -68,9 +70,11 @@ def check_all_rules(input_files: DataFrame, rule_catalog: DataFrame) -> DataFram
         .unionByName(_by_patterns(scripts, "code", CODE_PATTERNS, titled))
         .unionByName(layout, allowMissingColumns=True)
     )
-    for rule_id in sorted(RELATION_CHECKS.keys() & titled):
-        found = RELATION_CHECKS[rule_id](scripts)
-        findings = findings.unionByName(found.select(*FINDING, F.lit(rule_id).alias("rule_id")))
+    columns = materialize(column_facts(scripts))
+    for checks, rows in ((OBJECT_CHECKS, scripts), (COLUMN_CHECKS, columns)):
+        for rule_id in sorted(checks.keys() & titled):
+            found = checks[rule_id](rows).select(*FINDING, F.lit(rule_id).alias("rule_id"))
+            findings = findings.unionByName(found)
 
     def from_catalog(field: str) -> Column:
         values = {rule.rule_id: getattr(rule, field) for rule in rules}

@@ -5,33 +5,9 @@ The catalog gives no more than their titles, so these patterns are this library'
 
 MAX_LINE_LENGTH = 120
 
-# The types that each column prefix stands for.
-PREFIX_TYPES = {
-    "FI_": "SMALLINT|INTEGER|BIGINT|INT[248]?|(?:SMALL|BIG)?SERIAL",
-    "FN_": "NUMERIC|DECIMAL|MONEY|REAL|DOUBLE|FLOAT[48]?",
-    "FC_": "VARCHAR|CHARACTER|CHAR|TEXT|UUID|JSONB?",
-    "FD_": "DATE|TIMESTAMP(?:TZ)?|TIME|INTERVAL",
-    "FB_": "BOOLEAN|BOOL|BYTEA",
-}
-
 # The name prefixes that each kind of constraint may have.
 CONSTRAINT_PREFIXES = {"PRIMARY": "PK_", "FOREIGN": "FK_", "UNIQUE": "UQ_|UK_", "CHECK": "CK_"}
 
-# Words that PostgreSQL reserves and that are tempting as names, and words that mean money.
-RESERVED_NAMES = "ALL|CHECK|COLUMN|DEFAULT|DESC|END|FROM|GROUP|LIMIT|OFFSET|ORDER|SELECT|TABLE|USER"
-AMOUNT_WORDS = "AMOUNT|BALANCE|CHARGE|COST|FARE|FEE|IMPORTE|MONTO|PRICE|SALDO|TARIFF|TOTAL"
-
-
-def column_definition(name: str = r"\w+", types: str = "|".join(PREFIX_TYPES.values())) -> str:
-    """A column's name followed by its type."""
-    return rf'(?i)(?<![\w".:])"?(?!(?:AS|TYPE|RETURNS|WITH|WITHOUT|AT)\s)(?:{name})"?\s+(?:{types})\b'
-
-
-def _misleading_prefix(prefix: str) -> str:
-    other_types = "|".join(types for other, types in PREFIX_TYPES.items() if other != prefix)
-    return column_definition(rf"{prefix}\w+", other_types)
-
-
 _TICKET = r"(?i:ticket)\W*\d|[A-Z]{2}-\d"
 _COMPARED_TO = r"\s*(?:[<>!]?=|<>|[<>])\s*"
 
@@ -45,7 +21,6 @@ LAYOUT_PATTERNS = {
 
 # Sought in a script's code, without comments and literals.
 CODE_PATTERNS = {
-    "HR203": "|".join(map(_misleading_prefix, PREFIX_TYPES)),
     "HR207": r'(?i)\bCONSTRAINT\s++"?+(?:{})\b'.format(
         "|".join(rf'(?!{prefix})\w+"?\s+{kind}' for kind, prefix in CONSTRAINT_PREFIXES.items())
     ),
@@ -58,10 +33,5 @@ CODE_PATTERNS = {
     "HR213": r'(?i)\b(?:FROM|JOIN|UPDATE)\s+[\w."]++\s+(?:AS\s+)?[A-Z]\b',
     "HR214": r"(?i)\bEXECUTE\s+(?!ON\b|FUNCTION\b|PROCEDURE\b)[^;]*?\|\|\s*+(?!quote_|')\w+",
     "HR215": r"(?i)\bCREATE\s+SEQUENCE\b(?![^;]*\bMAXVALUE\s+\d)[^;]*",
-    "HR217": (
-        column_definition(RESERVED_NAMES)
-        + rf'|\bCREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?(?:[\w"]+\.)?"?(?:{RESERVED_NAMES})"?\s*\('
-    ),
     "HR218": r"(?i)\bDEFAULT\s+NULL\b",
-    "HR219": column_definition(rf"\w*?(?:{AMOUNT_WORDS})\w*", "REAL|DOUBLE|FLOAT[48]?"),
 }

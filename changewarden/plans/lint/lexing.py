@@ -2,14 +2,19 @@
 
 import operator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewarden.functions.arrays import running
-from changewarden.functions.patterns import extract_all, matches
+from changewarden.functions.arrays import let, running
+from changewarden.functions.patterns import extract_all
 from changewarden.functions.text import ColumnOrName, line_ends
 from changewarden.functions.values import first_that_applies
 
+FINDING = ("run_id", "rel_path", "line_no", "excerpt")
+
+# The optional words between the kind of an object and its name.
+IF_EXISTS = r"(?:IF\s+(?:NOT\s+)?EXISTS\s+)?+(?:ONLY\s+)?+"
+
 _COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
 _ESCAPE_STRING = r"(?<=\W[Ee])'(?:[^'\\]++|\\(?s:.)|'')*+'"
 _STRETCH = rf"""{_COMMENT}|{_ESCAPE_STRING}|'[^']*+'|"[^"]*+"|[^-/'"]++|(?s:.)"""
@@ -36,17 +41,25 @@ def code_only(content: ColumnOrName) -> Column:
 
 
 def located_matches(text: ColumnOrName, pattern: str) -> Column:
-    """Each match as a struct of its ``excerpt`` and the ``line_no`` on which it starts.
+    """Each match as a struct of its ``excerpt`` and its first ``line_no``; null without any.
 
-    Null if there is none. The pattern may refer back to its groups only by name.
+    The pattern may refer back to its groups only by name.
     """
-    with_lead_in = rf"\G(?s:.*?)({pattern})"
+    with_lead_in = rf"\G(?s:.*?)(?:{pattern})"
     line_counts = F.transform(extract_all(text, with_lead_in, 0), lambda part: line_ends(part))
-    located = F.zip_with(
-        extract_all(text, with_lead_in, 1),
-        running(line_counts, operator.add),
-        lambda excerpt, lines: F.struct(
-            (lines - line_ends(excerpt) + 1).alias("line_no"), excerpt.alias("excerpt")
-        ),
-    )
-    return F.when(matches(text, pattern), located)
+
+    def locate(excerpts: Column) -> Column:
+        return F.zip_with(
+            excerpts,
+            F.when(F.array_size(excerpts) > 0, running(line_counts, operator.add)),
+            lambda excerpt, lines: F.struct(
+                (lines - line_ends(excerpt) + 1).alias("line_no"), excerpt.alias("excerpt")
+            ),
+        )
+
+    return let(extract_all(text, pattern, 0), locate)
+
+
+def find_in_code(scripts: DataFrame, pattern: str) -> DataFrame:
+    """A finding for each match in the ``code`` of scripts."""
+    return scripts.select("run_id", "rel_path", F.inline(located_matches("code", pattern)))

@@ -105,8 +105,10 @@ def lacks_primary_key() -> Column:
 
 
 def _created_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = with_table_name(pending_statements(Estate(spark, data_dir).texts("input_files")))
-    return rows.dropna(subset="table_name").withColumn("line_no", line_of(CREATES_TABLE))
+    input_files = Estate(spark, data_dir).texts("input_files")
+    candidates = pending_statements(input_files.where(matches("content", r"(?i)\bCREATE\b")))
+    tables = with_table_name(candidates.where(matches("statement", CREATES_TABLE)))
+    return tables.withColumn("line_no", line_of(CREATES_TABLE))
 
 
 def rule_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import first_where, last_where
-from changewarden.functions.patterns import matches, to_java
+from changewarden.functions.patterns import matches, replace_all
 from changewarden.functions.redaction import scrub
 from changewarden.functions.text import drop_terminal_escapes, non_empty, or_empty, sha256, trim
 from changewarden.operators.joins import lookup
@@ -52,7 +52,7 @@ def _cause(trace: Column, error: Column) -> Column:
 
 def _signature(cause: Column) -> Column:
     message = F.regexp_replace(F.regexp_replace(cause, _LEVEL_PREFIX, ""), '"[^"]*"', '"?"')
-    blanked = error_signature(F.regexp_replace(message, to_java(_PARAMETER), WILDCARD))
+    blanked = error_signature(replace_all(message, _PARAMETER, WILDCARD))
     return F.regexp_replace(blanked, r"\s+", " ")
 
 

@@ -1,6 +1,6 @@
 """The naming convention ``N0012_TA_DAILY_LEDGER[_RB].sql`` and the checks that rest on it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import first_where
@@ -12,6 +12,7 @@ from changewarden.operators.joins import lookup
 from changewarden.plans.repositories.layout import INPUT_FOLDER
 from changewarden.plans.scripts.corpus import is_script
 from changewarden.sources.estate import Estate
+from changewarden.storage.scratch import materialize
 
 # The type codes that the convention allows.
 SCRIPT_TYPES = "TA SP FN PA IX SE TS PK FK TY DML GRT USR TBS INS DEL UPD".split()
@@ -21,7 +22,7 @@ SCRIPT_NAME = r"(?i)^(([NU])(\d{4})_([A-Z]+)_(.+?))(_RB)?\.sql$"
 _STEM, _SERIES, _NUMBER, _TYPE, _DESCRIPTION, _ROLLBACK_MARK = range(1, 7)
 
 
-def _name_part(capture: int):
+def _name_part(capture: int) -> Column:
     return non_empty(extract(file_name("rel_path"), SCRIPT_NAME, capture))
 
 
@@ -67,7 +68,7 @@ def find_number_collisions(
     stem, and the first rival is found among the two stems that come first.
     """
     code = ["repo_id", "script_code"]
-    by_stem = (
+    by_stem = materialize(
         _forward_scripts(repo_files.where(~F.col("rel_path").startswith(INPUT_FOLDER)))
         .groupBy(*code, "stem")
         .agg(F.count("*").alias("stem_holders"), F.min("rel_path").alias("first_path"))

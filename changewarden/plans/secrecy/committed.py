@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from changewarden.functions.patterns import extract_all
 from changewarden.functions.text import sha256
 from changewarden.operators.joins import lookup
-from changewarden.operators.rows import cached, compute_once
+from changewarden.operators.rows import compute_once
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
@@ -64,12 +64,9 @@ def _candidates(files: DataFrame, sightings: DataFrame) -> DataFrame:
     """The texts in each file that may be a secret; most secrets are nothing but their anchor."""
     is_whole = (F.col("before") == 0) & (F.col("after") == 0)
     pattern = F.format_string(_AROUND_ANCHOR, "before", "anchor", "after")
-    cut_out = (
-        sightings.where(~is_whole)
-        .join(files, _FILE)
-        .select(*_FILE, F.explode(F.array_distinct(F.regexp_extract_all("content", pattern, 1))))
-    )
-    return sightings.where(is_whole).select(*_FILE, F.col("anchor").alias("secret")).union(cut_out)
+    cut_out = F.array_distinct(F.regexp_extract_all("content", pattern, 1))
+    texts = F.when(is_whole, F.array("anchor")).otherwise(cut_out)
+    return sightings.join(files, _FILE).select(*_FILE, F.explode(texts).alias("secret"))
 
 
 def _cohorts(uses: DataFrame) -> DataFrame:
@@ -116,10 +113,10 @@ def find_committed_secrets(runs: DataFrame, repo_files: DataFrame) -> DataFrame:
     secrets = uses.select("secret").distinct()
     files = repo_files.select(*_FILE, "content").where(F.col("content").isNotNull())
     digest = sha256("secret").alias("digest")
-    with cached(_sightings(files, _anchors(secrets))) as sightings:
-        found = lookup(_candidates(files, sightings), secrets, "secret", "left_semi")
-        # Only digests go to scratch space.
-        hits = materialize(found.select(*_FILE, digest).distinct())
+    candidates = _candidates(files, _sightings(files, _anchors(secrets)))
+    found = lookup(candidates, secrets, "secret", "left_semi")
+    # Only digests go to scratch space.
+    hits = materialize(found.select(*_FILE, digest).distinct())
     exposed = hits.select("digest").distinct()
     exposed_uses = lookup(uses.select("run_id", "started_at", digest), exposed, "digest", "inner")
     return _exposure(hits, _cohorts(exposed_uses))

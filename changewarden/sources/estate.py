@@ -2,6 +2,7 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changewarden.errors import UsageError
@@ -45,9 +46,10 @@ SCHEMAS = {
     ),
 }
 
-# Between these sizes a table is worth using every core on, but too small for the scan to split.
+# Between these sizes a table is worth using every core on, and cheap to shuffle for that.
 _SPREAD_FROM_BYTES = 256 << 10
-_SPREAD_UP_TO_BYTES_PER_CORE = 32 << 20
+_SPREAD_UP_TO_BYTES = 512 << 20
+_SPLIT_BYTES = 4 << 20
 
 
 class Estate:
@@ -62,15 +64,17 @@ class Estate:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._locate(name).path)
 
     def texts(self, name: str) -> DataFrame:
-        """Read a table for heavy work per row, dealing a small one out to all cores first."""
+        """Read a table for heavy work per row, dealing it out if its scan leaves cores idle."""
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = len(rows.inputFiles()) < cores and (
-            _SPREAD_FROM_BYTES
-            <= self._locate(name).size_bytes()
-            <= _SPREAD_UP_TO_BYTES_PER_CORE * cores
-        )
-        return rows.repartition(cores) if is_small else rows
+        if len(rows.inputFiles()) >= cores:
+            return rows
+        size = self._locate(name).size_bytes()
+        if not _SPREAD_FROM_BYTES <= size <= _SPREAD_UP_TO_BYTES:
+            return rows
+        # A file is split only between its row groups, so its size alone does not tell.
+        busy = 1 if size < _SPLIT_BYTES else rows.select(F.spark_partition_id()).distinct().count()
+        return rows.repartition(cores) if busy * 2 <= cores else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as a stream, oldest first."""
