@@ -40,7 +40,6 @@ def _table_violations() -> list[Column]:
             f"needs a standard prefix and at most {table_rules.MAX_NAME_LENGTH} characters",
         ),
         "tablespace": (table_rules.lacks_tablespace(), "is not placed in a tablespace"),
-        "primary_key": (table_rules.lacks_primary_key(), "gets no primary key by ALTER TABLE"),
     }
     name = F.col("table_name")
     return [
@@ -57,8 +56,15 @@ def _table_violations() -> list[Column]:
     ]
 
 
+def _labelled(rows: DataFrame, rule_id: str, *message: Column | str) -> DataFrame:
+    severity = BUILT_IN_RULES[rule_id]
+    return rows.withColumns(
+        {"rule_id": F.lit(rule_id), "severity": F.lit(severity), "message": join_text(*message)}
+    )
+
+
 def find_violations(input_files: DataFrame, catalog_rules: list[CatalogRule]) -> DataFrame:
-    """Every violation of the built-in rules and of the given catalog rules, without a shuffle."""
+    """Every violation of the built-in rules and of the given catalog rules."""
     by_catalog = [
         F.when(
             rule.is_violated_by(F.col("statement")),
@@ -70,14 +76,13 @@ def find_violations(input_files: DataFrame, catalog_rules: list[CatalogRule]) ->
     in_statements = statements.select(
         "run_id", "rel_path", "stmt_no", F.inline(present(*_table_violations(), *by_catalog))
     )
-    in_words = find_miscased_keywords(input_files).select(
-        "run_id",
-        "rel_path",
-        F.lit("keyword_case").alias("rule_id"),
-        F.lit(BUILT_IN_RULES["keyword_case"]).alias("severity"),
-        join_text("Reserved word ", F.col("word"), " is not in upper case").alias("message"),
-        "line_no",
-        "col_no",
+    name, word = F.col("table_name"), F.col("word")
+    unkeyed = table_rules.find_unkeyed_tables(input_files)
+    unkeyed = _labelled(unkeyed, "primary_key", "Table ", name, " gets no key by ALTER TABLE")
+    miscased = find_miscased_keywords(input_files)
+    miscased = _labelled(miscased, "keyword_case", "Reserved word ", word, " is not in upper case")
+    return (
+        in_statements.unionByName(unkeyed.drop(name), allowMissingColumns=True)
+        .unionByName(miscased.drop(word), allowMissingColumns=True)
+        .withColumn("check_method", F.lit(CHECK_METHOD))
     )
-    violations = in_statements.unionByName(in_words, allowMissingColumns=True)
-    return violations.withColumn("check_method", F.lit(CHECK_METHOD))

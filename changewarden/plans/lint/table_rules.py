@@ -2,7 +2,7 @@
 
 import operator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import running
@@ -31,31 +31,23 @@ def _table_name(statement: Column, pattern: str) -> Column:
     return unqualified(non_empty(extract(statement, pattern)))
 
 
-def _keyed_table(statement: Column) -> Column:
-    """The upper-cased table that a statement alters to give it a primary key, or null."""
-    return F.when(matches(statement, PRIMARY_KEY), F.upper(_table_name(statement, ALTERS_TABLE)))
-
-
 def number_statements(scripts: DataFrame, pieces: Column) -> DataFrame:
-    """One row per ``statement``, with ``stmt_no``, ``first_line`` and the script's keyed tables.
+    """One row per ``statement`` of the pieces of a script, with ``stmt_no`` and ``first_line``.
 
-    The pieces must hold all line ends of the script. Everything that the rules need to know about
-    the rest of a script is worked out in the script's own row, so no check needs a shuffle.
+    The pieces must hold all line ends of the script. Lines are counted within the script's row,
+    which saves a window and its shuffle.
     """
     line_counts = F.transform("pieces", lambda piece: line_ends(piece))
     located = F.arrays_zip(
         F.col("pieces").alias("text"), running(line_counts, operator.add).alias("line_ends")
     )
-    scripts = compute_once(scripts, "pieces", pieces).withColumn(
-        "keyed_tables", F.array_compact(F.transform("pieces", _keyed_table))
-    )
+    scripts = compute_once(scripts, "pieces", pieces)
     return explode_numbered(scripts, located, "stmt_no", "piece").select(
         "run_id",
         "rel_path",
         "stmt_no",
         F.col("piece.text").alias("statement"),
         (F.col("piece.line_ends") - line_ends("piece.text") + 1).alias("first_line"),
-        "keyed_tables",
     )
 
 
@@ -96,19 +88,36 @@ def lacks_tablespace() -> Column:
     return ~matches("statement", ENDS_WITH_TABLESPACE)
 
 
-def lacks_primary_key() -> Column:
-    """Whether no other statement of the script gives the table a primary key."""
-    name = F.upper("table_name")
-    keys = F.array_size("keyed_tables") - F.array_size(F.array_remove("keyed_tables", name))
-    own_keys = is_true(_keyed_table(F.col("statement")) == name).cast("int")
-    return keys == own_keys
+def _table_statements(input_files: DataFrame, pattern: str) -> DataFrame:
+    """The statements that match a pattern, in the scripts that may create a table."""
+    candidates = pending_statements(input_files.where(matches("content", r"(?i)\bCREATE\b")))
+    rows = with_table_name(candidates.where(matches("statement", pattern)))
+    return rows.withColumn("line_no", line_of(CREATES_TABLE))
+
+
+def find_unkeyed_tables(input_files: DataFrame) -> DataFrame:
+    """New tables to which no other statement of their script adds a primary key."""
+    statement = F.col("statement")
+    keyed_table = F.when(matches(statement, PRIMARY_KEY), _table_name(statement, ALTERS_TABLE))
+    mentions = F.create_map(F.lit("creates"), "table_name", F.lit("keys"), keyed_table)
+    # A partition is one table within one script.
+    same_table = Window.partitionBy("run_id", "rel_path", F.upper("table_name"))
+    key_no = F.when(F.col("role") == "keys", F.col("stmt_no"))
+    is_keyed = (F.min(key_no).over(same_table) < F.col("stmt_no")) | (
+        F.max(key_no).over(same_table) > F.col("stmt_no")
+    )
+    return (
+        _table_statements(input_files, f"{CREATES_TABLE}|{PRIMARY_KEY}")
+        .select(*_PLACE[:-1], F.explode(mentions).alias("role", "table_name"))
+        .dropna(subset="table_name")
+        .withColumn("is_keyed", is_true(is_keyed))
+        .where((F.col("role") == "creates") & ~F.col("is_keyed"))
+        .select(*_PLACE)
+    )
 
 
 def _created_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    input_files = Estate(spark, data_dir).texts("input_files")
-    candidates = pending_statements(input_files.where(matches("content", r"(?i)\bCREATE\b")))
-    tables = with_table_name(candidates.where(matches("statement", CREATES_TABLE)))
-    return tables.withColumn("line_no", line_of(CREATES_TABLE))
+    return _table_statements(Estate(spark, data_dir).texts("input_files"), CREATES_TABLE)
 
 
 def rule_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +142,4 @@ def rule_tablespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables that get no primary key from a separate statement of their script."""
-    return _created_tables(spark, data_dir).where(lacks_primary_key()).select(*_PLACE)
+    return find_unkeyed_tables(Estate(spark, data_dir).texts("input_files"))

@@ -37,8 +37,9 @@ def _insert_in_plugin(text: str, before: str) -> Column:
 
 def inject_jdbc_driver(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
     """Each repository's ``pom_state`` and the ``content`` of its build file after the edit."""
+    # Once one block is unclosed all later ones are, so the second branch skips the rest.
     release_plugin = first_where(
-        extract_all("content", r"(?s)<plugin>.*?</plugin>", 0),
+        extract_all("content", r"(?s)(<plugin>.*?</plugin>)|<plugin>.*"),
         lambda block: block.contains(PLUGIN_GROUP) & block.contains(PLUGIN_ARTIFACT),
     )
     plugin = F.col("plugin")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.patterns import extract_all
+from changewarden.functions.text import after_first, before_first
 from changewarden.functions.values import first_that_applies, is_true
 from changewarden.operators.joins import lookup
 from changewarden.plans.scripts.names import named_scripts
@@ -42,12 +43,10 @@ def _objects(scripts: DataFrame, pattern: str) -> DataFrame:
     found = F.zip_with(
         extract_all("code", pattern, 1),
         extract_all("code", pattern, 2),
-        lambda kind, name: F.struct(
-            F.upper(kind).alias("object_kind"), F.lower(unqualified(name)).alias("object_name")
-        ),
+        lambda kind, name: F.concat_ws(" ", F.upper(kind), F.lower(unqualified(name))),
     )
     return scripts.withColumn("code", without_comments("content")).select(
-        "run_id", "rel_path", "stem", F.inline(F.array_distinct(found))
+        "run_id", "rel_path", "stem", F.explode(F.array_distinct(found)).alias("object")
     )
 
 
@@ -62,8 +61,8 @@ def find_undropped_objects(input_files: DataFrame) -> DataFrame:
     return lookup(undropped, partners, ["run_id", "stem"]).select(
         "run_id",
         "rel_path",
-        "object_kind",
-        "object_name",
+        before_first("object", " ").alias("object_kind"),
+        after_first("object", " ").alias("object_name"),
         is_true("has_partner").alias("has_partner"),
     )
 

@@ -22,7 +22,7 @@ MIN_SECRET_BYTES = 8
 # A secret counts only between non-word characters, so its words are whole words of the file too.
 # One without any word has a long stretch of symbols or a character beyond ASCII.
 _PIECES = rf"\w+|\W(?=\W{{{MIN_SECRET_BYTES - 1}}})|[^\x00-\x7f]"
-_AROUND_ANCHOR = r"(?s)(?<!\w)(?=(.{%d}\Q%s\E.{%d})(?!\w))"
+_AROUND_ANCHOR = r"(?s)(?<!\w)(?=(.{%d}%s.{%d})(?!\w))"
 
 _OUTLINE_COUNT = 1 << 20
 _FILE = ["repo_id", "rel_path"]
@@ -61,12 +61,22 @@ def _sightings(files: DataFrame, anchors: DataFrame) -> DataFrame:
 
 
 def _candidates(files: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The texts in each file that may be a secret; most secrets are nothing but their anchor."""
-    is_whole = (F.col("before") == 0) & (F.col("after") == 0)
-    pattern = F.format_string(_AROUND_ANCHOR, "before", "anchor", "after")
-    cut_out = F.array_distinct(F.regexp_extract_all("content", pattern, 1))
-    texts = F.when(is_whole, F.array("anchor")).otherwise(cut_out)
-    return sightings.join(files, _FILE).select(*_FILE, F.explode(texts).alias("secret"))
+    """The texts in each file that may be a secret; most secrets are nothing but their anchor.
+
+    Longer secrets of the same shape are cut out in one pass, so a file that lists thousands of
+    them is not read thousands of times. The anchors gathered for that are pieces of that one file.
+    """
+    shapes = sightings.groupBy(*_FILE, "before", F.length("anchor").alias("length"), "after").agg(
+        F.collect_list("anchor").alias("anchors")
+    )
+    middle = F.when(
+        F.array_size("anchors") == 1, F.format_string(r"\Q%s\E", F.get("anchors", 0))
+    ).otherwise(F.format_string(".{%d}", "length"))
+    pattern = F.format_string(_AROUND_ANCHOR, "before", middle, "after")
+    texts = F.when(F.col("before") + F.col("after") == 0, F.col("anchors")).otherwise(
+        F.array_distinct(F.regexp_extract_all("content", pattern, 1))
+    )
+    return shapes.join(files, _FILE).select(*_FILE, F.explode(texts).alias("secret"))
 
 
 def _cohorts(uses: DataFrame) -> DataFrame:
