@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changewarden.functions.text import ColumnOrName
+
 _SPARK_TYPE = "struct<includes: array<string>, tags: array<string>>"
 _ARROW_TYPE = pa.struct([("includes", pa.list_(pa.string())), ("tags", pa.list_(pa.string()))])
 
@@ -42,7 +44,7 @@ def _read_batch(contents: pa.Array) -> pa.Array:
     return pa.array(map(_read_changelog, contents.to_pylist()), _ARROW_TYPE)
 
 
-def parse_changelog(content: Column) -> Column:
+def parse_changelog(content: ColumnOrName) -> Column:
     """A struct of ``includes`` and ``tags`` in document order; null unless well-formed.
 
     Includes are the ``file`` attributes of ``include`` elements directly under the root, tags the

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import or_no_elements
-from changewarden.functions.text import ColumnOrName
+from changewarden.functions.text import ColumnOrName, or_empty
 
 # What stands in for a secret inside a text, for a whole value, and for a URL's user information.
 REDACTED = "[REDACTED]"
@@ -18,9 +18,9 @@ def scrub(text: ColumnOrName, secrets: ColumnOrName) -> Column:
     Null and empty secrets are ignored, and a null list leaves the text as it is.
     """
     return F.aggregate(
-        F.array_compact(or_no_elements(secrets)),
+        or_no_elements(secrets),
         text,
-        lambda scrubbed, secret: F.replace(scrubbed, secret, F.lit(REDACTED)),
+        lambda scrubbed, secret: F.replace(scrubbed, or_empty(secret), F.lit(REDACTED)),
     )
 
 

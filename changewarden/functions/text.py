@@ -83,6 +83,11 @@ def pad_right(text: ColumnOrName, width: int) -> Column:
     return F.concat(text, F.repeat(F.lit(" "), width - F.length(text)))
 
 
+def pad_left(text: ColumnOrName, width: int, filler: str = " ") -> Column:
+    """Fill from the left up to a width in code points; longer texts stay whole."""
+    return F.concat(F.repeat(F.lit(filler), width - F.length(text)), text)
+
+
 def file_lines(content: Column) -> Column:
     """Split a file into lines without their LF or CRLF; a final line end opens no new line."""
     lines = F.split(F.regexp_replace(content, r"\r?\n\z|\r\z", ""), r"\r?\n")

@@ -50,6 +50,11 @@ def folder_text(timestamp: ColumnOrName) -> Column:
     return F.translate(_to_the_second(timestamp), " :", "_-")
 
 
+def from_utc_clock(wall_clock: Column) -> Column:
+    """The moment, to the second, at which a clock on UTC shows a time that has no zone."""
+    return F.timestamp_seconds(F.unix_timestamp(wall_clock))
+
+
 def parse_utc(text: Column, layout: str) -> Column:
     """Read a time written exactly in a numeric layout; null if it is not, or does not exist."""
     shape = re.sub("[yMdHms]", r"\\d", layout.replace("'", ""))

@@ -10,7 +10,6 @@ Edges have the columns ``repo_id``, ``node`` and ``target``.
 
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 
 from changewarden.operators.groups import RowsFunction, stream_groups
 from changewarden.operators.joins import lookup
+from changewarden.operators.rows import union_all
+from changewarden.operators.skew import split_by_size
 from changewarden.storage.scratch import materialize
 
 IN_TASK_ROWS = 200_000
@@ -36,13 +37,9 @@ def solve_per_repository(
     ``in_task`` turns one repository's rows into tuples of the given ``columns``. ``by_joins``
     turns the rows of all large repositories into ``repo_id`` and the same columns.
     """
-    large = rows.groupBy("repo_id").count().where(F.col("count") > in_task_rows).drop("count")
-    if large.isEmpty():
-        return stream_groups(rows, "repo_id", in_task, columns)
-    large = materialize(large)
-    small_rows = lookup(rows, large, "repo_id", "left_anti")
-    large_rows = materialize(lookup(rows, large, "repo_id", "left_semi"))
-    return stream_groups(small_rows, "repo_id", in_task, columns).unionByName(by_joins(large_rows))
+    small, large = split_by_size(rows, "repo_id", in_task_rows)
+    solved = stream_groups(small, "repo_id", in_task, columns)
+    return solved if large is None else solved.unionByName(by_joins(materialize(large)))
 
 
 def depths_from(starts: Iterable, targets: Mapping) -> dict:
@@ -71,11 +68,11 @@ def walk(starts: DataFrame, edges: DataFrame) -> DataFrame:
             .withColumn("node", F.col("target"))
             .select(*starts.columns)
             .distinct()
-            .join(_union(visited), starts.columns, "left_anti")
+            .join(union_all(visited), starts.columns, "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         if frontier.isEmpty():
-            return _union(visited)
+            return union_all(visited)
         visited = _add_layer(visited, frontier)
 
 
@@ -93,7 +90,7 @@ def with_shortcuts(edges: DataFrame, chains: DataFrame) -> DataFrame:
         if leaps.isEmpty():
             break
         layers.append(leaps)
-    return materialize(_union(layers))
+    return materialize(union_all(layers))
 
 
 def reachable(starts: DataFrame, edges: DataFrame, in_task_rows: int = IN_TASK_ROWS) -> DataFrame:
@@ -147,7 +144,7 @@ def _levels_by_joins(rows: DataFrame) -> DataFrame:
         ready = materialize(candidates.join(waiting, _NODE, "left_anti"))
         levels = _add_layer(levels, ready.withColumn("level", F.lit(level)))
         if ready.isEmpty():
-            return _union(levels)
+            return union_all(levels)
         done = ready.withColumnRenamed("node", "target")
         candidates = lookup(edges, done, done.columns, "left_semi").select(*_NODE).distinct()
         edges = materialize(lookup(edges, done, done.columns, "left_anti"))
@@ -168,11 +165,7 @@ def _nodes_and_edges(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_edge).drop("target"), rows.where(is_edge)
 
 
-def _union(layers: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), layers)
-
-
 def _add_layer(layers: list[DataFrame], layer: DataFrame) -> list[DataFrame]:
     """Merge the layers into one table now and then, so that plans stay small at any depth."""
     layers = [*layers, layer]
-    return layers if len(layers) < 8 else [materialize(_union(layers))]
+    return layers if len(layers) < 8 else [materialize(union_all(layers))]

@@ -1,94 +1,117 @@
-"""Looking back along ordered rows without putting all rows of a key in one task.
+"""Looking back along ordered rows without putting all rows of a hot key in one task.
 
-A window partitioned by run or developer hands a hot key to a single task. Here each key's rows
-are cut into consecutive blocks. A window runs inside each block, and a second one, over just one
-summary row per block, supplies what the earlier blocks contribute.
+Short sequences get a plain window. Long ones are cut into consecutive blocks: a window runs inside
+each block, and a second one, over one summary row per block, supplies what came before the block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changewarden.functions.times import MICROS_PER_HOUR, period_number
 from changewarden.functions.values import or_zero
+from changewarden.operators.rows import union_all
+from changewarden.operators.skew import split_by_size
 
 BLOCK_SIZE = 4096
 _BLOCK = "_block"
 
 
+class _LookBack(NamedTuple):
+    """An aggregate over all earlier rows, in the parts that it takes to compute it by blocks."""
+
+    over_rows: Column
+    block_summary: Column
+    over_summaries: Column
+    combine: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class Sequences:
     """One ordered sequence of rows per key. Build it with ``numbered`` or ``timed``."""
 
-    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    short: DataFrame | None
+    in_blocks: DataFrame | None
 
     @classmethod
     def numbered(
         cls, rows: DataFrame, key: str, number: str, block_size: int = BLOCK_SIZE
     ) -> "Sequences":
-        """Sequences ordered by a 32-bit number, where rows with one number are copies.
+        """Sequences ordered by a 32-bit number. Rows with one number are copies and count once.
 
-        Copies collapse before the shuffle, so a block holds at most ``block_size`` rows and a key
-        has at most 2**32 / ``block_size`` blocks. The windows reuse that one shuffle.
+        No window sees more than ``block_size`` rows, or 2**32 / ``block_size`` summaries.
         """
-        others = [name for name in rows.columns if name != key]
-        blocks = (
-            rows.where(F.col(key).isNotNull())
-            .groupBy(key, or_zero(F.floor(F.col(number) / block_size)).alias(_BLOCK))
-            .agg(F.collect_set(F.struct(*others)).alias("members"))
-        )
-        return cls(blocks.select(key, _BLOCK, F.inline_outer("members")), [key], [number])
+        short, long = split_by_size(rows, key, block_size)
+        previous_number = F.lag(number).over(Window.partitionBy(key).orderBy(number))
+        is_copy = F.col(number).eqNullSafe(previous_number)
+        short = short.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        if long is not None:
+            long = long.distinct().withColumn(_BLOCK, or_zero(F.floor(F.col(number) / block_size)))
+        return cls([key], [number], short, long)
 
     @classmethod
     def timed(cls, rows: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> "Sequences":
         """Sequences ordered by a timestamp, then a unique column, in blocks of one hour."""
-        blocked = rows.withColumn(_BLOCK, or_zero(period_number(time, MICROS_PER_HOUR)))
-        return cls(blocked.dropna(subset=list(keys)), keys, [time, tie_break])
+        in_blocks = rows.withColumn(_BLOCK, or_zero(period_number(time, MICROS_PER_HOUR)))
+        return cls(keys, [time, tie_break], None, in_blocks.dropna(subset=list(keys)))
 
     def with_latest_earlier(self, **values: Column) -> DataFrame:
         """Add, under each name, the value's last non-null occurrence in an earlier row."""
-        order = F.struct(*self.order)
-        summaries = {
-            name: F.max_by(value, F.when(value.isNotNull(), order))
-            for name, value in values.items()
-        }
-        carried = {name: F.last(name, ignorenulls=True) for name in values}
-        return (
-            self._with_carried(summaries, carried)
-            .withColumns(
-                {
-                    name: F.coalesce(F.last(value, ignorenulls=True).over(self._earlier_rows), name)
-                    for name, value in values.items()
-                }
-            )
-            .drop(_BLOCK)
+        place = F.struct(*self.order)
+        return self._with_columns(
+            {
+                name: _LookBack(
+                    over_rows=F.last(value, ignorenulls=True),
+                    block_summary=F.max_by(value, F.when(value.isNotNull(), place)),
+                    over_summaries=F.last(name, ignorenulls=True),
+                    combine=F.coalesce,
+                )
+                for name, value in values.items()
+            }
         )
 
     def with_position(self, name: str) -> DataFrame:
         """Add each row's position in its sequence, from 1."""
-        rows = self._with_carried({name: F.count("*")}, {name: F.sum(name)})
-        position = or_zero(name) + F.count("*").over(self._earlier_rows) + 1
-        return rows.withColumn(name, position).drop(_BLOCK)
-
-    @property
-    def _earlier_rows(self):
-        return _before_current(Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order))
-
-    def _with_carried(self, summaries: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
-        """Summarize each block, and give each row the aggregate of the summaries before it."""
-        earlier_blocks = _before_current(Window.partitionBy(*self.keys).orderBy(_BLOCK))
-        carry = (
-            self.rows.groupBy(*self.keys, _BLOCK)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .withColumns({name: value.over(earlier_blocks) for name, value in carried.items()})
-            .dropna(how="all", subset=list(carried))
+        rows_before = _LookBack(
+            over_rows=F.count("*"),
+            block_summary=F.count("*"),
+            over_summaries=F.sum(name),
+            combine=lambda in_block, before_block: in_block + or_zero(before_block),
         )
-        return self.rows.join(carry, [*self.keys, _BLOCK], "left")
+        return self._with_columns({name: rows_before}).withColumn(name, F.col(name) + 1)
+
+    def _with_columns(self, columns: dict[str, _LookBack]) -> DataFrame:
+        parts = []
+        if self.short is not None:
+            earlier_rows = _earlier(self.keys, self.order)
+            found = {name: look.over_rows.over(earlier_rows) for name, look in columns.items()}
+            parts.append(self.short.withColumns(found))
+        if self.in_blocks is not None:
+            parts.append(self._by_blocks(columns))
+        return union_all(parts)
+
+    def _by_blocks(self, columns: dict[str, _LookBack]) -> DataFrame:
+        block = [*self.keys, _BLOCK]
+        earlier_blocks, earlier_rows = _earlier(self.keys, [_BLOCK]), _earlier(block, self.order)
+        before_block = (
+            self.in_blocks.groupBy(*block)
+            .agg(*(look.block_summary.alias(name) for name, look in columns.items()))
+            .withColumns(
+                {name: look.over_summaries.over(earlier_blocks) for name, look in columns.items()}
+            )
+            .dropna(how="all", subset=list(columns))
+        )
+        found = {
+            name: look.combine(look.over_rows.over(earlier_rows), F.col(name))
+            for name, look in columns.items()
+        }
+        return self.in_blocks.join(before_block, block, "left").withColumns(found).drop(_BLOCK)
 
 
-def _before_current(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

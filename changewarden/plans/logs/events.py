@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.patterns import extract_all, matches
 from changewarden.functions.text import after_first, before_first
-from changewarden.functions.times import parse_utc, utc_date
+from changewarden.functions.times import from_utc_clock, utc_date
 from changewarden.operators.joins import lookup, within_range_of
-from changewarden.operators.rows import compute_once, explode_numbered
+from changewarden.operators.rows import explode_numbered
 from changewarden.operators.sequences import Sequences
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
@@ -18,7 +18,7 @@ LEVELS = ("DEBUG", "INFO", "WARN", "ERROR")
 RAW = "RAW"
 
 # The head of a record has a fixed width, so its parts are cut out by position and length.
-_HEAD = rf"^\[.{{19}}\]  (?:{'|'.join(level.ljust(5) for level in LEVELS)})  ▸ "
+_HEAD = r"^\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\]  (?:DEBUG|INFO |WARN |ERROR)  ▸ "
 _TIME, _LEVEL, _BODY_START = (2, 19), (24, 5), 33
 _ATTRIBUTE_GAP = " " * 4
 
@@ -35,9 +35,9 @@ def parse_lines(log_lines: DataFrame) -> DataFrame:
     A line that is no record has the level ``RAW``, itself as its message, and no time.
     """
     line, is_record = F.col("line"), F.col("logged_at").isNotNull()
-    time = parse_utc(F.substring(line, *_TIME), "yyyy-MM-dd HH:mm:ss")
+    time = from_utc_clock(F.substring(line, *_TIME).try_cast("timestamp_ntz"))
     body = F.substr(line, F.lit(_BODY_START))
-    return compute_once(log_lines, "logged_at", F.when(matches(line, _HEAD), time)).withColumns(
+    return log_lines.withColumn("logged_at", F.when(matches(line, _HEAD), time)).withColumns(
         {
             "log_level": F.when(is_record, F.rtrim(F.substring(line, *_LEVEL))).otherwise(RAW),
             "message": F.when(is_record, before_first(body, _ATTRIBUTE_GAP)).otherwise(line),
@@ -57,30 +57,32 @@ def date_raw_lines(events: DataFrame) -> DataFrame:
     )
 
 
-def _unescaped(quoted: Column) -> Column:
+def _unquoted(value: Column) -> Column:
     def restore(piece: Column) -> Column:
         for escape, character in _ESCAPES.items():
             piece = F.replace(piece, F.lit(escape), F.lit(character))
         return piece
 
     # Cutting at escaped backslashes first keeps one from pairing up with the letter after it.
-    pieces = F.split(F.substring(quoted, 2, F.length(quoted) - 2), r"\\\\")
-    return F.array_join(F.transform(pieces, restore), "\\")
+    pieces = F.split(F.substring(value, 2, F.length(value) - 2), r"\\\\")
+    is_quoted = value.startswith('"') & matches(value, f"^{_QUOTED}$")
+    return F.when(is_quoted, F.array_join(F.transform(pieces, restore), "\\")).otherwise(value)
 
 
 def unpack_attributes(log_lines: DataFrame) -> DataFrame:
     """One row per ``key=value`` of each record, in order and without quoting."""
-    records = parse_lines(log_lines).select("run_id", "line_no", "attr_text").dropna().distinct()
-    value = after_first("attribute", "=")
-    attributes = extract_all("attr_text", _ATTRIBUTE)
-    return explode_numbered(records, attributes, "attr_no", "attribute").select(
-        "run_id",
-        "line_no",
-        "attr_no",
-        before_first("attribute", "=").alias("attr_key"),
-        F.when(matches(value, f"^{_QUOTED}$"), _unescaped(value))
-        .otherwise(value)
-        .alias("attr_value"),
+    candidates = log_lines.where(F.col("line").contains(_ATTRIBUTE_GAP))
+    records = parse_lines(candidates).select("run_id", "line_no", "attr_text").distinct()
+    return (
+        explode_numbered(records, extract_all("attr_text", _ATTRIBUTE), "attr_no", "attribute")
+        .withColumn("written", after_first("attribute", "="))
+        .select(
+            "run_id",
+            "line_no",
+            "attr_no",
+            before_first("attribute", "=").alias("attr_key"),
+            _unquoted(F.col("written")).alias("attr_value"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from changewarden.functions.arrays import first_where
 from changewarden.functions.patterns import extract_all
 from changewarden.functions.values import first_that_applies
 from changewarden.operators.rows import compute_once
-from changewarden.plans.repositories.layout import BUILD_FILE, readable_file
+from changewarden.plans.repositories.layout import read_profiles
 from changewarden.sources.estate import Estate
 
 # The Maven coordinates of the release plugin, and the text that gives it the JDBC driver.
@@ -31,38 +31,40 @@ UNUSABLE_STATES = ("no_pom", "malformed")
 
 
 def _insert_in_plugin(text: str, before: str) -> Column:
-    position = F.position("plugin", "content") + F.instr("plugin", before) - 1
-    return F.overlay("content", F.lit(text), position, 0)
+    position = F.position("plugin", "pom") + F.instr("plugin", before) - 1
+    return F.overlay("pom", F.lit(text), position, 0)
 
 
-def inject_jdbc_driver(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """Each repository's ``pom_state`` and the ``content`` of its build file after the edit."""
+def inject_jdbc_driver(profiles: DataFrame) -> DataFrame:
+    """Edit the ``pom`` of each repository, and add the ``pom_state`` that says what was found."""
     # Once one block is unclosed all later ones are, so the second branch skips the rest.
     release_plugin = first_where(
-        extract_all("content", r"(?s)(<plugin>.*?</plugin>)|<plugin>.*"),
+        extract_all("pom", r"(?s)(<plugin>.*?</plugin>)|<plugin>.*"),
         lambda block: block.contains(PLUGIN_GROUP) & block.contains(PLUGIN_ARTIFACT),
     )
-    plugin = F.col("plugin")
+    pom, plugin = F.col("pom"), F.col("plugin")
     has_list = plugin.contains("<dependencies>")
     state = first_that_applies(
         [
+            (pom.isNull(), "no_pom"),
             (plugin.isNull(), "no_plugin"),
             (plugin.contains(JDBC_GROUP), "present"),
             (has_list & ~plugin.contains("</dependencies>"), "malformed"),
         ],
         otherwise="injected",
     )
-    content = first_that_applies(
+    edited = first_that_applies(
         [
-            (state != "injected", F.col("content")),
+            (state != "injected", pom),
             (has_list, _insert_in_plugin(JDBC_DEPENDENCY, before="</dependencies>")),
         ],
         otherwise=_insert_in_plugin(JDBC_DEPENDENCY_LIST, before="</plugin>"),
     )
-    edited = compute_once(readable_file(repo_files, BUILD_FILE), "plugin", release_plugin).select(
-        "repo_id", state.alias("pom_state"), content.alias("content")
+    return (
+        compute_once(profiles, "plugin", release_plugin)
+        .withColumns({"pom_state": state, "pom": edited})
+        .drop("plugin")
     )
-    return repos.select("repo_id").join(edited, "repo_id", "left").fillna({"pom_state": "no_pom"})
 
 
 def build_file_problem() -> Column:
@@ -72,5 +74,5 @@ def build_file_problem() -> Column:
 
 def pom_driver_inject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the release plugin of each build file the JDBC driver, changing nothing else."""
-    estate = Estate(spark, data_dir)
-    return inject_jdbc_driver(estate.table("repos"), estate.table("repo_files"))
+    edited = inject_jdbc_driver(read_profiles(Estate(spark, data_dir)))
+    return edited.select("repo_id", "pom_state", F.col("pom").alias("content"))

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import first_where
 from changewarden.functions.changelog_xml import only_if_markup, parse_changelog
-from changewarden.functions.paths import file_name, has_extension, leaves_root, normalize
-from changewarden.functions.text import join_text, non_empty
+from changewarden.functions.paths import has_extension, leaves_root, normalize
+from changewarden.functions.text import non_empty
 from changewarden.functions.values import first_that_applies
 from changewarden.operators.graphs import IN_TASK_ROWS, reachable
 from changewarden.operators.rows import compute_once
-from changewarden.plans.repositories.layout import DATABASE_FOLDER, MASTER_FOLDER
+from changewarden.plans.repositories.layout import (
+    DATABASE_FOLDER,
+    profile_repositories,
+    read_profiles,
+)
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
@@ -45,47 +49,27 @@ def list_entries(repo_files: DataFrame) -> DataFrame:
         F.transform("changelog.tags", lambda tag, i: entry("tag", i + 1, tag)),
     )
     invalid = F.array(entry("invalid", F.lit(0), F.lit(None).cast("string")))
-    return files.withColumn("changelog", parse_changelog(F.col("content"))).select(
+    return files.withColumn("changelog", parse_changelog("content")).select(
         "repo_id", "rel_path", F.inline(F.coalesce(entries, invalid))
     )
 
 
-def choose_master(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """Each repository's master changelog: the first XML file by name in the master folder."""
-    path = F.col("rel_path")
-    candidates = repo_files.where(
-        path.startswith(MASTER_FOLDER)
-        & (path == join_text(MASTER_FOLDER, "/", file_name(path)))
-        & has_extension(path, "xml")
-        & (F.col("kind") != "dir")
-    )
-    chosen = candidates.groupBy("repo_id").agg(
-        F.min(path).alias("master_path"),
-        F.count("*").alias("candidate_count"),
-        F.min_by("content", path).alias("master_content"),
-    )
-    return repos.select("repo_id").join(chosen, "repo_id", "left").fillna({"candidate_count": 0})
-
-
-def find_rollback_tag(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """The first tag in the file that the master includes first, or an ``error_kind``.
+def find_rollback_tag(profiles: DataFrame, repo_files: DataFrame) -> DataFrame:
+    """Add the first ``tag`` in the file that the master includes first, or an ``error_kind``.
 
     That tag marks the state before any change, so a rollback to it undoes all of them.
     """
     master, included = F.col("master"), F.col("included")
     path = _included_path(F.get(master["includes"], 0))
-    masters = compute_once(
-        choose_master(repos, repo_files), "master", parse_changelog(F.col("master_content"))
-    ).select(
-        "repo_id",
-        F.when(~leaves_root(path), path).alias("rel_path"),
-        first_that_applies(
-            [
-                (F.col("master_path").isNull(), "no_master"),
-                (master.isNull(), "bad_master"),
-                (F.array_size(master["includes"]) == 0, "no_includes"),
-            ]
-        ).alias("master_error"),
+    master_error = first_that_applies(
+        [
+            (F.col("master_path").isNull(), "no_master"),
+            (master.isNull(), "bad_master"),
+            (F.array_size(master["includes"]) == 0, "no_includes"),
+        ]
+    )
+    masters = compute_once(profiles, "master", parse_changelog("master_content")).withColumns(
+        {"rel_path": F.when(~leaves_root(path), path), "master_error": master_error}
     )
     files = _readable_markup(repo_files).withColumn("is_found", F.lit(True))
     tag = first_where(included["tags"], lambda tag: tag != "")
@@ -97,8 +81,10 @@ def find_rollback_tag(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
         ]
     )
     with_include = masters.join(files, ["repo_id", "rel_path"], "left")
-    return compute_once(with_include, "included", parse_changelog(F.col("markup"))).select(
-        "repo_id", tag.alias("tag"), F.coalesce("master_error", include_error).alias("error_kind")
+    return compute_once(with_include, "included", parse_changelog("markup")).select(
+        *profiles.columns,
+        tag.alias("tag"),
+        F.coalesce("master_error", include_error).alias("error_kind"),
     )
 
 
@@ -110,13 +96,15 @@ def follow_includes(
         _readable_markup(repo_files).select(
             "repo_id",
             F.col("rel_path").alias("node"),
-            parse_changelog(F.col("markup"))["includes"].alias("includes"),
+            parse_changelog("markup")["includes"].alias("includes"),
             F.lit(True).alias("is_found"),
         )
     )
     targets = F.array_compact(F.transform("includes", _included_path))
     edges = files.select("repo_id", "node", F.explode(F.array_distinct(targets)).alias("target"))
-    masters = choose_master(repos, repo_files).select("repo_id", F.col("master_path").alias("node"))
+    masters = profile_repositories(repos, repo_files).select(
+        "repo_id", F.col("master_path").alias("node")
+    )
     state = first_that_applies(
         [(F.col("is_found").isNull(), "missing"), (F.col("includes").isNull(), "invalid")], "ok"
     )
@@ -134,14 +122,15 @@ def changelog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each repository's master changelog and count the files that compete for the role."""
-    estate = Estate(spark, data_dir)
-    return choose_master(estate.table("repos"), estate.table("repo_files")).drop("master_content")
+    profiles = read_profiles(Estate(spark, data_dir))
+    return profiles.select("repo_id", "master_path", "candidate_count")
 
 
 def first_rollback_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tag that each repository rolls back to, or the reason that it has none."""
     estate = Estate(spark, data_dir)
-    return find_rollback_tag(estate.table("repos"), estate.table("repo_files"))
+    tags = find_rollback_tag(read_profiles(estate), estate.table("repo_files"))
+    return tags.select("repo_id", "tag", "error_kind")
 
 
 def changelog_include_closure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The files and folders that a repository needs before it can be validated."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewarden.functions.values import is_true, mapped
+from changewarden.functions.paths import file_name, has_extension
+from changewarden.functions.text import join_text
+from changewarden.functions.values import mapped
 from changewarden.sources.estate import Estate
 
 # The fixed places in a repository.
@@ -17,40 +19,51 @@ INPUT_FOLDER = "src/main/resources/SQLInput/"
 REQUIREMENTS = {"properties": PROPERTIES_FILE, "ruleset": RULESET_FILE, "master_dir": MASTER_FOLDER}
 
 
-def readable_file(repo_files: DataFrame, rel_path: str) -> DataFrame:
-    """``repo_id`` and ``content`` of each repository that has content at a path."""
-    found = (F.col("rel_path") == rel_path) & F.col("content").isNotNull()
-    return repo_files.where(found).select("repo_id", "content")
+def profile_repositories(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
+    """Add to each repository what lies in its fixed places, in one pass over all files.
 
-
-def check_layout(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """One row per repository, with a flag named after each requirement that says if it is met."""
-    path = F.col("rel_path")
+    That is a ``has_<requirement>`` flag for each requirement; the contents ``properties``, ``pom``
+    and ``master_content``; and ``master_path``, the first by name of the ``candidate_count`` XML
+    files in the master folder. Every check of a repository is an expression on this row.
+    """
+    path, is_folder = F.col("rel_path"), F.col("kind") == "dir"
     # Most folders have no row of their own and show only in the paths below them.
-    shows_master_folder = path.startswith(f"{MASTER_FOLDER}/") | (
-        (path == MASTER_FOLDER) & (F.col("kind") == "dir")
-    )
-    present = (
-        repo_files.where(path.isin(PROPERTIES_FILE, RULESET_FILE) | shows_master_folder)
+    shows_master_dir = path.startswith(f"{MASTER_FOLDER}/") | ((path == MASTER_FOLDER) & is_folder)
+    is_in_master_dir = path == join_text(MASTER_FOLDER, "/", file_name(path))
+    candidate = F.when(is_in_master_dir & has_extension(path, "xml") & ~is_folder, path)
+    is_fixed = path.isin(BUILD_FILE, PROPERTIES_FILE, RULESET_FILE) | path.startswith(MASTER_FOLDER)
+    found = (
+        repo_files.where(is_fixed)
         .groupBy("repo_id")
         .agg(
-            F.bool_or(path == PROPERTIES_FILE).alias("properties"),
-            F.bool_or(path == RULESET_FILE).alias("ruleset"),
-            F.bool_or(shows_master_folder).alias("master_dir"),
+            F.bool_or(path == PROPERTIES_FILE).alias("has_properties"),
+            F.bool_or(path == RULESET_FILE).alias("has_ruleset"),
+            F.bool_or(shows_master_dir).alias("has_master_dir"),
+            F.max(F.when(path == PROPERTIES_FILE, F.col("content"))).alias("properties"),
+            F.max(F.when(path == BUILD_FILE, F.col("content"))).alias("pom"),
+            F.min_by("content", candidate).alias("master_content"),
+            F.min(candidate).alias("master_path"),
+            F.count(candidate).alias("candidate_count"),
         )
     )
-    return repos.join(present, "repo_id", "left").select(
-        "repo_id", *(is_true(name).alias(name) for name in REQUIREMENTS)
-    )
+    nothing_found = {f"has_{name}": False for name in REQUIREMENTS} | {"candidate_count": 0}
+    return repos.join(found, "repo_id", "left").fillna(nothing_found)
+
+
+def read_profiles(estate: Estate) -> DataFrame:
+    """The rows of ``profile_repositories`` for a whole estate."""
+    return profile_repositories(estate.table("repos"), estate.table("repo_files"))
+
+
+def unmet_requirements() -> Column:
+    """The names of the requirements that a repository's profile does not meet."""
+    return F.array_compact(F.array(*(F.when(~F.col(f"has_{name}"), name) for name in REQUIREMENTS)))
 
 
 def missing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the required files and folders that each repository lacks."""
-    estate = Estate(spark, data_dir)
     return (
-        check_layout(estate.table("repos"), estate.table("repo_files"))
-        .unpivot("repo_id", list(REQUIREMENTS), "requirement", "is_met")
-        .where(~F.col("is_met"))
-        .select("repo_id", "requirement")
+        read_profiles(Estate(spark, data_dir))
+        .select("repo_id", F.explode(unmet_requirements()).alias("requirement"))
         .withColumn("required_path", mapped(F.col("requirement"), REQUIREMENTS))
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewarden.functions.arrays import first_where, last_where
+from changewarden.functions.arrays import first_where, last_where, let
 from changewarden.functions.paths import has_extension
 from changewarden.functions.text import after_first, before_first, file_lines, trim
 from changewarden.functions.values import first_that_applies
 from changewarden.operators.rows import explode_numbered
-from changewarden.plans.repositories.layout import PROPERTIES_FILE, readable_file
+from changewarden.plans.repositories.layout import read_profiles
 from changewarden.sources.estate import Estate
 
 # Pieces of a lower-cased URL or driver class that give the engine away; the first found counts.
@@ -32,14 +32,18 @@ def entry_value(line: Column) -> Column:
     return trim(after_first(line, "="))
 
 
+def _sets(line: Column, key: str) -> Column:
+    return line.contains(key) & (entry_key(line) == key)
+
+
 def first_value(lines: Column, key: str) -> Column:
     """The value of a key's first entry, which is the entry that a patch rewrites."""
-    return entry_value(first_where(lines, lambda line: entry_key(line) == key))
+    return entry_value(first_where(lines, lambda line: _sets(line, key)))
 
 
 def last_value(lines: Column, key: str) -> Column:
     """The value of a key's last entry, which is the one that a reader of the file ends up with."""
-    return entry_value(last_where(lines, lambda line: entry_key(line) == key))
+    return entry_value(last_where(lines, lambda line: _sets(line, key)))
 
 
 def split_properties(repo_files: DataFrame) -> DataFrame:
@@ -72,39 +76,33 @@ def compare_readings(lines: DataFrame) -> DataFrame:
 
 
 def _engine_named_by(key: str, markers: dict[str, str]) -> Column:
-    value = F.lower(last_value(file_lines(F.col("content")), key))
-    return first_that_applies((value.contains(piece), name) for piece, name in markers.items())
+    def engine(value: Column) -> Column:
+        signs = [(value.contains(piece), name) for piece, name in markers.items()]
+        return first_that_applies(signs, otherwise="unknown")
 
+    return let(F.lower(last_value(file_lines(F.col("properties")), key)), engine)
 
-def decide_engine(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """Accept a repository only if its URL or driver names PostgreSQL and neither names a rival."""
-    named = readable_file(repo_files, PROPERTIES_FILE).select(
-        "repo_id",
-        _engine_named_by("url", URL_MARKERS).alias("url_engine"),
-        _engine_named_by("driver", DRIVER_MARKERS).alias("driver_engine"),
-        F.lit(True).alias("has_properties"),
-    )
+
+def decide_engine(profiles: DataFrame) -> DataFrame:
+    """Add the ``url_engine`` and ``driver_engine`` of each repository, and any ``reject_reason``.
+
+    A repository is accepted only if one of the two is PostgreSQL and neither is a rival.
+    """
     url, driver = F.col("url_engine"), F.col("driver_engine")
     reject_reason = first_that_applies(
         [
-            (F.col("has_properties").isNull(), "no_properties"),
+            (F.col("properties").isNull(), "no_properties"),
             ((url == "oracle") & (driver == "postgres"), "ambiguous"),
             (F.lit("snowflake").isin(url, driver), "snowflake"),
             (F.lit("oracle").isin(url, driver), "oracle"),
             (~F.lit("postgres").isin(url, driver), "unknown"),
         ]
     )
-    return (
-        repos.join(named, "repo_id", "left")
-        .fillna("unknown", ["url_engine", "driver_engine"])
-        .select(
-            "repo_id",
-            url,
-            driver,
-            reject_reason.isNull().alias("accepted"),
-            reject_reason.alias("reject_reason"),
-        )
-    )
+    engines = {
+        "url_engine": _engine_named_by("url", URL_MARKERS),
+        "driver_engine": _engine_named_by("driver", DRIVER_MARKERS),
+    }
+    return profiles.withColumns(engines).withColumn("reject_reason", reject_reason)
 
 
 def property_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +117,10 @@ def property_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engine_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether each repository clearly targets PostgreSQL, and why not if it does not."""
-    estate = Estate(spark, data_dir)
-    return decide_engine(estate.table("repos"), estate.table("repo_files"))
+    return decide_engine(read_profiles(Estate(spark, data_dir))).select(
+        "repo_id",
+        "url_engine",
+        "driver_engine",
+        F.col("reject_reason").isNull().alias("accepted"),
+        "reject_reason",
+    )

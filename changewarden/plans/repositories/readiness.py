@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from changewarden.functions.text import non_empty
 from changewarden.plans.repositories.build_file import build_file_problem, inject_jdbc_driver
 from changewarden.plans.repositories.changelogs import find_rollback_tag
-from changewarden.plans.repositories.layout import REQUIREMENTS, check_layout
+from changewarden.plans.repositories.layout import (
+    REQUIREMENTS,
+    profile_repositories,
+    unmet_requirements,
+)
 from changewarden.plans.repositories.properties import decide_engine
 from changewarden.sources.estate import Estate
 from changewarden.storage.tables import Table, output_folder
@@ -15,22 +19,16 @@ CHECKS = ("layout", "engine", "pom", "tag")
 
 
 def check_repositories(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """Per repository: the layout flags, the rollback ``tag``, and each check's problem or null."""
-    unmet = F.concat_ws(",", *(F.when(~F.col(name), name) for name in REQUIREMENTS))
-    return (
-        check_layout(repos, repo_files)
-        .join(decide_engine(repos, repo_files), "repo_id")
-        .join(inject_jdbc_driver(repos, repo_files), "repo_id")
-        .join(find_rollback_tag(repos, repo_files), "repo_id")
-        .select(
-            "repo_id",
-            *REQUIREMENTS,
-            "tag",
-            non_empty(unmet).alias("layout_problem"),
-            F.col("reject_reason").alias("engine_problem"),
-            build_file_problem().alias("pom_problem"),
-            F.col("error_kind").alias("tag_problem"),
-        )
+    """Add each repository's layout flags, its rollback ``tag``, and any problem of each check."""
+    profiles = inject_jdbc_driver(decide_engine(profile_repositories(repos, repo_files)))
+    return find_rollback_tag(profiles, repo_files).select(
+        *repos.columns,
+        *(f"has_{name}" for name in REQUIREMENTS),
+        "tag",
+        non_empty(F.array_join(unmet_requirements(), ",")).alias("layout_problem"),
+        F.col("reject_reason").alias("engine_problem"),
+        build_file_problem().alias("pom_problem"),
+        F.col("error_kind").alias("tag_problem"),
     )
 
 
@@ -41,7 +39,7 @@ def assess_readiness(repos: DataFrame, repo_files: DataFrame, runs: DataFrame) -
     )
     problems = [f"{check}_problem" for check in CHECKS]
     return (
-        repos.join(check_repositories(repos, repo_files), "repo_id")
+        check_repositories(repos, repo_files)
         .join(usage, "repo_id", "left")
         .fillna({"run_count": 0})
         .select(

@@ -32,14 +32,14 @@ def _build_problem(step: str) -> Column:
 
 def _checks() -> dict[str, Column]:
     """The checks in order, each giving the reason for its failure or null."""
-    outcome = gate_outcome(is_true("ruleset"), F.col("outcome"))
+    outcome = gate_outcome(is_true("has_ruleset"), F.col("outcome"))
     return {
         INPUT_CHECK: F.when(F.col("script_count") == 0, "no_pending_scripts"),
         "clone": first_that_applies(
             [
-                (F.col("properties").isNull(), "unknown_repository"),
-                (~F.col("properties"), "no_properties"),
-                (~F.col("master_dir"), "no_master_dir"),
+                (F.col("has_properties").isNull(), "unknown_repository"),
+                (~F.col("has_properties"), "no_properties"),
+                (~F.col("has_master_dir"), "no_master_dir"),
             ]
         ),
         "engine-guard": F.col("engine_problem"),

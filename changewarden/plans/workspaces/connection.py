@@ -8,7 +8,7 @@ from changewarden.functions.text import file_lines, join_text, or_empty
 from changewarden.functions.values import mapped
 from changewarden.operators.joins import lookup
 from changewarden.operators.rows import compute_once
-from changewarden.plans.repositories.layout import PROPERTIES_FILE, readable_file
+from changewarden.plans.repositories.layout import PROPERTIES_FILE
 from changewarden.plans.repositories.properties import entry_key, first_value
 from changewarden.sources.estate import Estate
 
@@ -28,13 +28,17 @@ def _new_values(user: Column, password: Column) -> dict[str, Column]:
     return dict(zip(PATCHED_KEYS, (url, user, password, F.lit(JDBC_CLASS))))
 
 
-def _properties_lines(repo_files: DataFrame) -> DataFrame:
-    files = readable_file(repo_files, PROPERTIES_FILE)
-    return compute_once(files, "lines", file_lines(F.col("content")))
+def _connection_files(repo_files: DataFrame) -> DataFrame:
+    files = repo_files.where(F.col("rel_path") == PROPERTIES_FILE)
+    return files.select("repo_id", F.col("content").alias("properties")).dropna()
 
 
-def properties_templates(repo_files: DataFrame) -> DataFrame:
-    """Each properties file as a format ``template``, and how many keys had to be ``appended``.
+def _with_lines(repositories: DataFrame) -> DataFrame:
+    return compute_once(repositories, "lines", file_lines(F.col("properties")))
+
+
+def with_template(repositories: DataFrame) -> DataFrame:
+    """Add the ``properties`` as a format ``template``, and how many keys had to be ``appended``.
 
     A file is taken apart once per repository, and each run only fills in the blanks.
     """
@@ -50,9 +54,9 @@ def properties_templates(repo_files: DataFrame) -> DataFrame:
     lines = F.concat(
         F.transform("lines", template_line), F.transform(absent_keys, lambda k: mapped(k, blanks))
     )
-    keyed = compute_once(_properties_lines(repo_files), "keys", F.transform("lines", entry_key))
+    keyed = compute_once(_with_lines(repositories), "keys", F.transform("lines", entry_key))
     return keyed.select(
-        "repo_id",
+        *repositories.columns,
         join_text(F.array_join(lines, "\n"), "\n").alias("template"),
         F.array_size(absent_keys).alias("appended"),
     )
@@ -66,14 +70,14 @@ def patched_properties(user: Column, password: Column) -> Column:
 def patch_properties(runs: DataFrame, repo_files: DataFrame) -> DataFrame:
     """Each run's properties file, logging in to the scratch database as its admin user."""
     content = patched_properties(F.col("db_user"), F.col("db_password"))
-    return lookup(runs, properties_templates(repo_files), "repo_id", "inner").select(
+    return lookup(runs, with_template(_connection_files(repo_files)), "repo_id", "inner").select(
         "run_id", content.alias("content"), "appended"
     )
 
 
 def audit_property_changes(runs: DataFrame, repo_files: DataFrame) -> DataFrame:
     """The old and new value of each patched key, with the run's passwords hidden."""
-    originals = _properties_lines(repo_files).select(
+    originals = _with_lines(_connection_files(repo_files)).select(
         "repo_id", *(or_empty(first_value(F.col("lines"), key)).alias(key) for key in PATCHED_KEYS)
     )
     passwords = F.filter(

@@ -8,10 +8,10 @@ from changewarden.functions.values import first_that_applies
 from changewarden.operators.joins import lookup
 from changewarden.operators.rows import cached
 from changewarden.plans.repositories.build_file import build_file_problem, inject_jdbc_driver
-from changewarden.plans.repositories.layout import BUILD_FILE, PROPERTIES_FILE
+from changewarden.plans.repositories.layout import BUILD_FILE, PROPERTIES_FILE, profile_repositories
 from changewarden.plans.repositories.properties import decide_engine
 from changewarden.plans.scripts.corpus import is_script, with_input_counts
-from changewarden.plans.workspaces.connection import patched_properties, properties_templates
+from changewarden.plans.workspaces.connection import patched_properties, with_template
 from changewarden.plans.workspaces.overlay import overlaid_path
 from changewarden.plans.workspaces.provisioning import database_needs
 from changewarden.sources.estate import Estate
@@ -22,17 +22,14 @@ def configure_runs(
     runs: DataFrame, repos: DataFrame, repo_files: DataFrame, input_files: DataFrame
 ) -> DataFrame:
     """Each run's build file and properties, and a ``skip_reason`` if it gets no workspace."""
-    repositories = (
-        decide_engine(repos, repo_files)
-        .join(inject_jdbc_driver(repos, repo_files), "repo_id")
-        .join(properties_templates(repo_files), "repo_id", "left")
-    )
+    profiles = profile_repositories(repos, repo_files)
+    repositories = with_template(inject_jdbc_driver(decide_engine(profiles)))
     users = database_needs(runs, repo_files, input_files).select("run_id", "deploy_user")
     skip_reason = first_that_applies(
         [
             (F.col("script_count") == 0, "no_pending_scripts"),
-            (F.col("accepted").isNull(), "unknown_repository"),
-            (~F.col("accepted"), F.concat(F.lit("engine_"), "reject_reason")),
+            (F.col("pom_state").isNull(), "unknown_repository"),
+            (F.col("reject_reason").isNotNull(), F.concat(F.lit("engine_"), "reject_reason")),
             (F.col("unreadable_count") > 0, "unreadable_script"),
         ],
         otherwise=build_file_problem(),
@@ -45,7 +42,7 @@ def configure_runs(
         "run_id",
         "repo_id",
         skip_reason.alias("skip_reason"),
-        F.col("content").alias("pom"),
+        "pom",
         properties.alias("properties"),
     )
 

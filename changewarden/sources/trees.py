@@ -9,7 +9,7 @@ import os
 import posixpath
 from collections.abc import Iterator
 from contextlib import suppress
-from functools import partial, reduce
+from functools import partial
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.text import after_first, before_first
 from changewarden.operators.groups import map_rows
+from changewarden.operators.rows import union_all
 from changewarden.storage.scratch import materialize
 
 # A task opens this many folders below the one that it was given, and hands the rest back to be
@@ -82,7 +83,7 @@ def list_tree(
         layers.append(materialize(map_rows(pending, partial(visit, budget), columns)))
         pending = layers[-1].where("is_pending").select("path")
         if not (count := pending.count()):
-            return reduce(lambda a, b: a.union(b), layers).drop("is_pending")
+            return union_all(layers).drop("is_pending")
         pending, budget = _dealt_out(pending, count), folders_per_visit
 
 
