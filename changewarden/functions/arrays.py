@@ -10,6 +10,8 @@ from changewarden.functions.values import or_zero
 
 ElementFunction = Callable[[Column], Column]
 
+_POWERS_OF_TWO = f"array{tuple(2**exponent for exponent in range(31))}"
+
 
 def length_of(array: ColumnOrName) -> Column:
     """The number of elements, zero for a null array."""
@@ -30,6 +32,11 @@ def present(*values: Column) -> Column:
     return F.array_compact(F.array(*values))
 
 
+def names_that_apply(conditions: dict[str, Column]) -> Column:
+    """The names of the conditions that hold, as an array in the given order."""
+    return present(*(F.when(condition, name) for name, condition in conditions.items()))
+
+
 def first_where(array: ColumnOrName, condition: ElementFunction) -> Column:
     """The first element that meets a condition, or null."""
     return F.get(F.filter(array, condition), 0)
@@ -74,8 +81,7 @@ def running(array: Column, combine: Callable[[Column, Column], Column]) -> Colum
         )
 
     def scan(elements: Column) -> Column:
-        exponents = F.sequence(F.lit(0), F.length(F.bin(F.array_size(elements))) - 1)
-        reaches = F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
-        return F.aggregate(reaches, elements, widen)
+        passes = F.ceil(F.log2(F.greatest(F.array_size(elements), F.lit(1))))
+        return F.aggregate(F.slice(F.expr(_POWERS_OF_TWO), 1, passes), elements, widen)
 
     return let(array, scan)

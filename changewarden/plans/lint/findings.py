@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import present
 from changewarden.functions.text import join_text
+from changewarden.operators.rows import union_all
 from changewarden.plans.lint import table_rules
 from changewarden.plans.lint.catalog import CatalogRule
 from changewarden.plans.lint.keyword_case import find_miscased_keywords
+from changewarden.plans.lint.lexing import line_of, number_statements
+from changewarden.plans.scripts.sql_text import statements
 
 # The built-in rules and their severities.
 BUILT_IN_RULES = {
@@ -27,7 +30,7 @@ def _violation(rule_id: str, severity: str, message: Column | str, pattern: str)
         F.lit(rule_id).alias("rule_id"),
         F.lit(severity).alias("severity"),
         F.lit(message).alias("message"),
-        table_rules.line_of(pattern).alias("line_no"),
+        line_of(pattern).alias("line_no"),
     )
 
 
@@ -63,7 +66,7 @@ def _labelled(rows: DataFrame, rule_id: str, *message: Column | str) -> DataFram
     )
 
 
-def find_violations(input_files: DataFrame, catalog_rules: list[CatalogRule]) -> DataFrame:
+def find_violations(texts: DataFrame, catalog_rules: list[CatalogRule]) -> DataFrame:
     """Every violation of the built-in rules and of the given catalog rules."""
     by_catalog = [
         F.when(
@@ -72,17 +75,15 @@ def find_violations(input_files: DataFrame, catalog_rules: list[CatalogRule]) ->
         )
         for rule in catalog_rules
     ]
-    statements = table_rules.with_table_name(table_rules.pending_statements(input_files))
-    in_statements = statements.select(
-        "run_id", "rel_path", "stmt_no", F.inline(present(*_table_violations(), *by_catalog))
-    )
+    statement_rows = table_rules.with_table_name(number_statements(texts, statements("content")))
+    unkeyed, miscased = table_rules.find_unkeyed_tables(texts), find_miscased_keywords(texts)
     name, word = F.col("table_name"), F.col("word")
-    unkeyed = table_rules.find_unkeyed_tables(input_files)
-    unkeyed = _labelled(unkeyed, "primary_key", "Table ", name, " gets no key by ALTER TABLE")
-    miscased = find_miscased_keywords(input_files)
-    miscased = _labelled(miscased, "keyword_case", "Reserved word ", word, " is not in upper case")
-    return (
-        in_statements.unionByName(unkeyed.drop(name), allowMissingColumns=True)
-        .unionByName(miscased.drop(word), allowMissingColumns=True)
-        .withColumn("check_method", F.lit(CHECK_METHOD))
-    )
+    return union_all(
+        [
+            statement_rows.select(
+                "text_id", "stmt_no", F.inline(present(*_table_violations(), *by_catalog))
+            ),
+            _labelled(unkeyed, "primary_key", "Table ", name, " gets no key by ALTER TABLE"),
+            _labelled(miscased, "keyword_case", "Reserved word ", word, " is not in upper case"),
+        ]
+    ).drop("table_name", "word")

@@ -1,7 +1,8 @@
 """Every enabled rule of the catalog, checked on the code of pending scripts.
 
 This is no SQL parser. Comments and literals are blanked, so that they can neither break a rule nor
-excuse a statement, and the rules are patterns and joins over what is left.
+excuse a statement. One pass over the distinct texts then notes every *place* of interest. Most
+places are violations as they stand; the others feed checks that are filters and joins.
 """
 
 import logging
@@ -9,46 +10,62 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewarden.functions.arrays import present
 from changewarden.functions.text import trim
-from changewarden.functions.values import mapped
+from changewarden.operators.rows import union_all
+from changewarden.plans.lint import house_columns, house_objects
 from changewarden.plans.lint.catalog import CatalogRule, enabled_rules
-from changewarden.plans.lint.house_columns import COLUMN_CHECKS, column_facts
-from changewarden.plans.lint.house_objects import OBJECT_CHECKS
 from changewarden.plans.lint.house_patterns import CODE_PATTERNS, LAYOUT_PATTERNS
-from changewarden.plans.lint.lexing import FINDING, code_only, located_matches
-from changewarden.plans.lint.table_rules import line_of, number_statements
-from changewarden.plans.scripts.corpus import readable_scripts
+from changewarden.plans.lint.lexing import code_only, find_places, line_of, number_statements
+from changewarden.plans.lint.texts import distinct_texts, per_script, submissions
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
 _log = logging.getLogger(__name__)
-_PLACES = "array<struct<line_no: int, excerpt: string>>"
-_PLACES_BY_RULE = f"array<struct<rule_id: string, places: {_PLACES}>>"
 
+# The rules that can be checked although the catalog gives no pattern for them.
+BUILT_IN_READINGS = {f"HR{number}" for number in range(201, 221)}
 
-def _findings(rows: DataFrame, places: dict[str, Column]) -> DataFrame:
-    by_rule = F.array(*(F.struct(F.lit(rule_id), found) for rule_id, found in places.items()))
-    return rows.select("run_id", "rel_path", F.inline(by_rule.cast(_PLACES_BY_RULE))).select(
-        "run_id", "rel_path", "rule_id", F.inline("places")
+
+def _catalog_places(code: DataFrame, rules: list[CatalogRule]) -> DataFrame:
+    statement = F.col("statement")
+    violated = (
+        F.when(rule.is_violated_by(statement), F.struct(F.lit(rule.rule_id), line_of(rule.pattern)))
+        for rule in rules
+        if rule.find_regex is not None
+    )
+    places = present(*violated).cast("array<struct<label: string, line_no: int>>")
+    return number_statements(code, F.split("code", ";")).select(
+        "text_id", F.inline(places), statement.alias("excerpt")
     )
 
 
-def _by_patterns(
-    scripts: DataFrame, text: str, patterns: dict[str, str], rule_ids: set[str]
-) -> DataFrame:
-    wanted = sorted(patterns.keys() & rule_ids)
-    return _findings(scripts, {name: located_matches(text, patterns[name]) for name in wanted})
+def _note_places(texts: DataFrame, rules: list[CatalogRule]) -> DataFrame:
+    """Violations of the pattern rules, labelled by rule, and the constructs that others check."""
+    code = texts.select("text_id", code_only("content").alias("code"))
+    constructs = house_objects.CONSTRUCTS | house_columns.CONSTRUCTS
+    built_in = [
+        find_places(code, "code", CODE_PATTERNS | constructs),
+        house_columns.find_table_parts(code),
+        # A line as it is written may hold a password, so findings about layout quote nothing.
+        find_places(texts, "content", LAYOUT_PATTERNS).drop("excerpt"),
+    ]
+    overruled = [rule.rule_id for rule in rules if rule.find_regex is not None]
+    not_overruled = union_all(built_in).where(~F.col("label").isin(overruled))
+    return union_all([_catalog_places(code, rules), not_overruled])
 
 
-def _by_catalog(scripts: DataFrame, rules: list[CatalogRule]) -> DataFrame:
-    statement = F.col("statement")
-    places = {
-        rule.rule_id: F.when(
-            rule.is_violated_by(statement), F.array(F.struct(line_of(rule.pattern), statement))
-        )
-        for rule in rules
-    }
-    return _findings(number_statements(scripts, F.split("code", ";")), places)
+def _by_line(findings: DataFrame, *script: str) -> DataFrame:
+    return (
+        findings.groupBy(*script, F.col("label").alias("rule_id"), "line_no")
+        .agg(F.count("*").alias("violation_count"), F.min("excerpt").alias("excerpt"))
+        .withColumn("excerpt", trim(F.regexp_replace("excerpt", r"\s+", " ")))
+    )
+
+
+def _from_catalog(rules: list[CatalogRule], field: str) -> Column:
+    pairs = (F.lit(value) for rule in rules for value in (rule.rule_id, getattr(rule, field)))
+    return F.create_map(*pairs).cast("map<string, string>")[F.col("rule_id")]
 
 
 def check_all_rules(input_files: DataFrame, rule_catalog: DataFrame) -> DataFrame:
@@ -57,40 +74,32 @@ def check_all_rules(input_files: DataFrame, rule_catalog: DataFrame) -> DataFram
     A pattern in the catalog takes precedence over the built-in reading of a rule.
     """
     rules = enabled_rules(rule_catalog)
-    titled = {rule.rule_id for rule in rules if rule.find_regex is None}
-    if unknown := titled - {*LAYOUT_PATTERNS, *CODE_PATTERNS, *OBJECT_CHECKS, *COLUMN_CHECKS}:
-        _log.warning("rules without a pattern are not checked: %s", ", ".join(sorted(unknown)))
-
-    written = readable_scripts(input_files)
-    scripts = materialize(written.select("run_id", "rel_path", code_only("content").alias("code")))
-    # A line as it is written may hold a password, so findings about layout quote nothing.
-    layout = _by_patterns(written, "content", LAYOUT_PATTERNS, titled).drop("excerpt")
-    findings = (
-        _by_catalog(scripts, [rule for rule in rules if rule.find_regex is not None])
-        .unionByName(_by_patterns(scripts, "code", CODE_PATTERNS, titled))
-        .unionByName(layout, allowMissingColumns=True)
-    )
-    columns = materialize(column_facts(scripts))
-    for checks, rows in ((OBJECT_CHECKS, scripts), (COLUMN_CHECKS, columns)):
-        for rule_id in sorted(checks.keys() & titled):
-            found = checks[rule_id](rows).select(*FINDING, F.lit(rule_id).alias("rule_id"))
-            findings = findings.unionByName(found)
-
-    def from_catalog(field: str) -> Column:
-        values = {rule.rule_id: getattr(rule, field) for rule in rules}
-        return mapped(F.col("rule_id"), values).cast("string")
-
+    without_pattern = sorted(rule.rule_id for rule in rules if rule.find_regex is None)
+    if unknown := [rule_id for rule_id in without_pattern if rule_id not in BUILT_IN_READINGS]:
+        _log.warning("rules without a pattern are not checked: %s", ", ".join(unknown))
+
+    scripts = materialize(submissions(input_files).dropna())
+    places = materialize(_note_places(distinct_texts(input_files), rules))
+    within_texts = [
+        house_columns.misdefined_columns(places),
+        house_objects.routines_without_search_path(places),
+        house_objects.unread_variables(places),
+    ]
+    within_runs = [
+        house_columns.unsupported_columns(places, scripts),
+        house_objects.objects_in_foreign_schemas(places, scripts),
+    ]
+    is_built_in = F.col("label").isin(without_pattern)
+    by_patterns = places.where(F.col("label").isin([rule.rule_id for rule in rules]))
+    by_text = union_all([by_patterns, union_all(within_texts).where(is_built_in)])
     return (
-        findings.groupBy("run_id", "rel_path", "rule_id", "line_no")
-        .agg(
-            F.count("*").alias("violation_count"),
-            F.min(trim(F.regexp_replace("excerpt", r"\s+", " "))).alias("excerpt"),
-        )
-        .withColumns({field: from_catalog(field) for field in ("severity", "title")})
+        per_script(_by_line(by_text, "text_id"), scripts)
+        .unionByName(_by_line(union_all(within_runs).where(is_built_in), "run_id", "rel_path"))
+        .withColumns({field: _from_catalog(rules, field) for field in ("severity", "title")})
     )
 
 
 def full_ruleset_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check pending scripts, routine bodies included, against every enabled house rule."""
     estate = Estate(spark, data_dir)
-    return check_all_rules(estate.texts("input_files"), estate.table("rule_catalog"))
+    return check_all_rules(estate.table("input_files"), estate.table("rule_catalog"))

@@ -1,17 +1,19 @@
 """The house rules about columns and their keys.
 
-Scripts are first reduced to what they say about columns. The checks are filters and joins on
-those facts across all scripts of a run, so an index or a comment in a later script counts.
+Table statements are first taken apart into column definitions and constraints. Some rules judge
+such a part by itself. Others ask for a comment or an index, which any script of the run may supply.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changewarden.functions.arrays import names_that_apply
 from changewarden.functions.patterns import extract, matches
 from changewarden.functions.text import line_ends
-from changewarden.functions.values import first_that_applies
+from changewarden.functions.values import first_that_applies, mapped
 from changewarden.operators.joins import lookup
-from changewarden.plans.lint.lexing import IF_EXISTS, find_in_code, located_matches
+from changewarden.plans.lint.lexing import IF_EXISTS, find_places
+from changewarden.plans.lint.texts import per_script
 from changewarden.plans.scripts.sql_text import unqualified
 
 # The types that each column prefix stands for.
@@ -28,7 +30,7 @@ FLOAT_TYPES = "real double float float4 float8".split()
 RESERVED_NAMES = "all check column default desc end from group limit order table to user".split()
 AMOUNT_WORDS = "amount balance charge cost fare fee importe monto price saldo tariff total".split()
 
-_TABLE_STATEMENT = rf'(?i)\b(?:CREATE|ALTER)\s+TABLE\s+{IF_EXISTS}([\w."]+)[^;]*+'
+_TABLE_HEAD = rf'(?i)\b(?:CREATE|ALTER)\s+TABLE\s+{IF_EXISTS}([\w."]+)'
 _TYPES = "|".join(name for names in PREFIX_TYPES.values() for name in names)
 # A table constraint up to its first column, or a whole column definition. The captures are what
 # leads up to the column's name, the name, and the column's type.
@@ -38,93 +40,76 @@ _TABLE_PART = (
     rf'"?(\w++)"?(?:\s++({_TYPES})\b(?:[^,()]++|\([^()]*+\))*+)?'
 )
 # Statements that refer to a column; the captures are its table and its name.
-_MENTIONS = {
-    "is_commented": r'(?i)\bCOMMENT\s+ON\s+COLUMN\s+([\w."]+)\."?(\w+)',
-    "is_indexed": r'(?i)\bINDEX\b[^;(]*?\bON\s+(?:ONLY\s+)?([\w."]++)[^;(]*+\(\s*"?(\w+)',
-}
-
-_COLUMN = ["run_id", "table_name", "column_name"]
-
-
-def _table_name(pattern: str) -> Column:
-    return F.lower(unqualified(extract("excerpt", pattern, 1))).alias("table_name")
-
-
-def column_facts(scripts: DataFrame) -> DataFrame:
-    """One row per table, column definition, key, index and comment in the ``code`` of scripts."""
-    part = F.col("part.excerpt")
-    parts = located_matches("excerpt", _TABLE_PART)
-    facts = (
-        find_in_code(scripts, _TABLE_STATEMENT)
-        .select("*", _table_name(_TABLE_STATEMENT))
-        .withColumn("part", F.explode_outer(parts))
-        .select(
-            "run_id",
-            "rel_path",
-            "table_name",
-            F.col("line_no").alias("table_line_no"),
-            (
-                F.col("line_no") + F.col("part.line_no") - 1 + line_ends(extract(part, _TABLE_PART))
-            ).alias("line_no"),
-            F.ltrim(part, F.lit("(,")).alias("excerpt"),
-            F.lower(extract(part, _TABLE_PART, 2)).alias("column_name"),
-            F.lower(extract(part, _TABLE_PART, 3)).alias("type_name"),
-            matches(part, r"(?i)\b(?:PRIMARY|UNIQUE)\b").alias("is_indexed"),
-            matches(part, r"(?i)\b(?:FOREIGN|REFERENCES)\b").alias("is_foreign_key"),
-        )
-    )
-    for flag, pattern in _MENTIONS.items():
-        column_name = F.lower(extract("excerpt", pattern, 2)).alias("column_name")
-        mentions = find_in_code(scripts, pattern).select(
-            "run_id", _table_name(pattern), column_name, F.lit(True).alias(flag)
-        )
-        facts = facts.unionByName(mentions, allowMissingColumns=True)
-    return facts
-
-
-def _lacking(flag: str, columns: DataFrame, facts: DataFrame) -> DataFrame:
-    return lookup(columns, facts.where(flag).select(*_COLUMN).distinct(), _COLUMN, "left_anti")
-
-
-def uncommented_columns(facts: DataFrame) -> DataFrame:
-    """New columns for which the change has no ``COMMENT ON COLUMN``."""
-    return _lacking("is_commented", facts.where(F.col("type_name") != ""), facts)
+_COMMENT = r'(?i)\bCOMMENT\s+ON\s+COLUMN\s+([\w."]+)\."?(\w+)'
+_INDEX = r'(?i)\bINDEX\b[^;(]*?\bON\s+(?:ONLY\s+)?([\w."]++)[^;(]*+\(\s*"?(\w+)'
 
+CONSTRUCTS = {"table": _TABLE_HEAD, "comment": _COMMENT, "index": _INDEX}
 
-def unindexed_foreign_keys(facts: DataFrame) -> DataFrame:
-    """Foreign keys whose first column leads no index or key that the change creates."""
-    return _lacking("is_indexed", facts.where("is_foreign_key"), facts)
 
+def _captured_name(pattern: str, group: int) -> Column:
+    return F.lower(unqualified(extract("excerpt", pattern, group)))
 
-def misleading_prefixes(facts: DataFrame) -> DataFrame:
-    """Columns whose prefix stands for another kind of type than they have."""
-    fitting = first_that_applies((F.col("type_name").isin(t), p) for p, t in PREFIX_TYPES.items())
-    prefix = F.substring("column_name", 1, 3)
-    return facts.where(prefix.isin(*PREFIX_TYPES) & (prefix != fitting))
 
-
-def reserved_names(facts: DataFrame) -> DataFrame:
-    """Tables and new columns that are named with a reserved word."""
-    columns = facts.where(F.col("column_name").isin(RESERVED_NAMES) & (F.col("type_name") != ""))
-    tables = facts.where(F.col("table_name").isin(RESERVED_NAMES)).select(
-        "run_id",
-        "rel_path",
-        F.col("table_line_no").alias("line_no"),
-        F.col("table_name").alias("excerpt"),
+def find_table_parts(code: DataFrame) -> DataFrame:
+    """A place labelled ``part`` for each column definition and key constraint in ``code``."""
+    tables = find_places(code, "code", {"table": f"{_TABLE_HEAD}[^;]*+"}).select(
+        "text_id",
+        _captured_name(_TABLE_HEAD, 1).alias("table_name"),
+        F.col("line_no").alias("first_line"),
+        F.col("excerpt").alias("statement"),
+    )
+    lines_to_name = F.col("line_no") - 1 + line_ends(extract("excerpt", _TABLE_PART))
+    return find_places(tables, "statement", {"part": _TABLE_PART}).select(
+        "text_id",
+        "label",
+        (F.col("first_line") + lines_to_name).alias("line_no"),
+        F.ltrim("excerpt", F.lit("(,")).alias("excerpt"),
+        "table_name",
+        _captured_name(_TABLE_PART, 2).alias("column_name"),
+        _captured_name(_TABLE_PART, 3).alias("type_name"),
     )
-    return tables.distinct().unionByName(columns.select(*tables.columns))
-
-
-def floating_amounts(facts: DataFrame) -> DataFrame:
-    """Columns that hold money in a type which cannot represent cents exactly."""
-    is_amount = F.col("column_name").rlike("|".join(AMOUNT_WORDS))
-    return facts.where(F.col("type_name").isin(FLOAT_TYPES) & is_amount)
 
 
-COLUMN_CHECKS = {
-    "HR201": uncommented_columns,
-    "HR203": misleading_prefixes,
-    "HR206": unindexed_foreign_keys,
-    "HR217": reserved_names,
-    "HR219": floating_amounts,
-}
+def misdefined_columns(places: DataFrame) -> DataFrame:
+    """Misleading prefixes, reserved names and money in floating point, labelled by rule."""
+    label, name, type_name = F.col("label"), F.col("column_name"), F.col("type_name")
+    prefix = F.substring(name, 1, 3)
+    fitting_prefix = first_that_applies((type_name.isin(t), p) for p, t in PREFIX_TYPES.items())
+    given_name = first_that_applies(
+        [(label == "table", _captured_name(_TABLE_HEAD, 1)), (type_name != "", name)]
+    )
+    violated = {
+        "HR203": prefix.isin(*PREFIX_TYPES) & (prefix != fitting_prefix),
+        "HR217": given_name.isin(RESERVED_NAMES),
+        "HR219": type_name.isin(FLOAT_TYPES) & name.rlike("|".join(AMOUNT_WORDS)),
+    }
+    definitions = places.where(label.isin("table", "part"))
+    return definitions.withColumn("label", F.explode(names_that_apply(violated)))
+
+
+def unsupported_columns(places: DataFrame, scripts: DataFrame) -> DataFrame:
+    """New columns without a comment, and foreign keys that lead no index, labelled by rule."""
+    label, is_part = F.col("label"), F.col("label") == "part"
+    is_owed = {
+        "HR201": F.col("type_name") != "",
+        "HR206": matches("excerpt", r"(?i)\b(?:FOREIGN|REFERENCES)\b"),
+    }
+    is_supplied = {
+        "HR201": label == "comment",
+        "HR206": (label == "index") | (is_part & matches("excerpt", r"(?i)\b(?:PRIMARY|UNIQUE)\b")),
+    }
+
+    def mentioned(name: str, group: int) -> Column:
+        names = {"comment": _captured_name(_COMMENT, group), "index": _captured_name(_INDEX, group)}
+        return mapped(label, names, otherwise=F.col(name)).alias(name)
+
+    owed = places.where(is_part).withColumn("label", F.explode(names_that_apply(is_owed)))
+    supplied = places.where(label.isin("part", "comment", "index")).select(
+        "text_id",
+        mentioned("table_name", 1),
+        mentioned("column_name", 2),
+        F.explode(names_that_apply(is_supplied)).alias("label"),
+    )
+    debt = ["run_id", "table_name", "column_name", "label"]
+    settled = per_script(supplied, scripts).select(*debt).distinct()
+    return lookup(per_script(owed, scripts), settled, debt, "left_anti")

@@ -1,14 +1,12 @@
-"""The house rules about schemas and routines.
-
-Every check takes scripts with their ``code`` and gives the columns of a finding.
-"""
+"""The house rules about schemas and routines. Each check labels the places that violate it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewarden.functions.patterns import extract, extract_all, matches, replace_all
 from changewarden.operators.joins import lookup
-from changewarden.plans.lint.lexing import IF_EXISTS, find_in_code
+from changewarden.plans.lint.lexing import IF_EXISTS
+from changewarden.plans.lint.texts import per_script
 
 _QUALIFIED_OBJECT = (
     r"(?i)\b(?:CREATE|REPLACE|ALTER|DROP)\s+(?:TABLE|VIEW|INDEX|SEQUENCE|TYPE|FUNCTION|PROCEDURE)"
@@ -21,12 +19,15 @@ _ROUTINE = (
 _DECLARATIONS = r"(?is)\bDECLARE\b(.*?)(?:\bBEGIN\b|\z)"
 _ASSIGNMENTS = r"(?i)\bINTO\s+(?:STRICT\s+)?\w+(?:\s*,\s*\w+)*+|\b\w++\s*:="
 
+CONSTRUCTS = {"qualified_object": _QUALIFIED_OBJECT, "routine": _ROUTINE}
+
 
-def objects_in_foreign_schemas(scripts: DataFrame) -> DataFrame:
+def objects_in_foreign_schemas(places: DataFrame, scripts: DataFrame) -> DataFrame:
     """Objects outside the schema in which most of a run's change takes place."""
-    objects = find_in_code(scripts, _QUALIFIED_OBJECT).withColumn(
-        "schema_name", F.lower(extract("excerpt", _QUALIFIED_OBJECT))
+    qualified = places.where(F.col("label") == "qualified_object").withColumns(
+        {"schema_name": F.lower(extract("excerpt", _QUALIFIED_OBJECT)), "label": F.lit("HR204")}
     )
+    objects = per_script(qualified, scripts)
     owned = (
         objects.groupBy("run_id", "schema_name")
         .count()
@@ -36,16 +37,16 @@ def objects_in_foreign_schemas(scripts: DataFrame) -> DataFrame:
     return lookup(objects, owned, owned.columns, "left_anti")
 
 
-def routines_without_search_path(scripts: DataFrame) -> DataFrame:
+def routines_without_search_path(places: DataFrame) -> DataFrame:
     """Routines that resolve names by the search path of whoever calls them."""
     return (
-        find_in_code(scripts, _ROUTINE)
+        places.where(F.col("label") == "routine")
         .where(~matches("excerpt", r"(?i)\bSET\s+(?:LOCAL\s+)?search_path\b"))
-        .withColumn("excerpt", F.substring_index("excerpt", "(", 1))
+        .withColumns({"excerpt": F.substring_index("excerpt", "(", 1), "label": F.lit("HR220")})
     )
 
 
-def unread_variables(scripts: DataFrame) -> DataFrame:
+def unread_variables(places: DataFrame) -> DataFrame:
     """Variables that a routine declares and at most assigns to; the line is the routine's."""
     routine = F.lower("excerpt")
     declarations = extract(routine, _DECLARATIONS)
@@ -53,11 +54,8 @@ def unread_variables(scripts: DataFrame) -> DataFrame:
     reads = F.concat_ws(" ", extract_all(declarations, "=([^;]*)"), body)
     declared = extract_all(declarations, r"(?:^|;)\s*+(\w+)")
     unread = F.array_except(declared, extract_all(reads, r"\w+", 0))
-    return find_in_code(scripts, _ROUTINE).withColumn("excerpt", F.explode(unread))
-
-
-OBJECT_CHECKS = {
-    "HR204": objects_in_foreign_schemas,
-    "HR210": unread_variables,
-    "HR220": routines_without_search_path,
-}
+    return (
+        places.where(F.col("label") == "routine")
+        .withColumn("excerpt", F.explode(unread))
+        .withColumn("label", F.lit("HR210"))
+    )

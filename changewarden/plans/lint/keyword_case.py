@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changewarden.functions.arrays import running
 from changewarden.functions.patterns import extract, extract_all
 from changewarden.functions.text import line_ends
-from changewarden.plans.scripts.corpus import readable_scripts
+from changewarden.plans.lint.texts import check_in_place
 from changewarden.sources.estate import Estate
 
 # The words that the rule watches.
@@ -41,23 +41,18 @@ def _in_succession(earlier: Column, later: Column) -> Column:
     )
 
 
-def find_miscased_keywords(input_files: DataFrame) -> DataFrame:
+def find_miscased_keywords(texts: DataFrame) -> DataFrame:
     """Each reserved word outside comments and quotes that is not in upper case, with its place."""
     stretches = extract_all("content", _UP_TO_OFFENDER, 0)
     ends = running(F.transform(stretches, _measure), _in_succession)
-    return (
-        readable_scripts(input_files)
-        .select("run_id", "rel_path", F.inline(ends))
-        .select(
-            "run_id",
-            "rel_path",
-            (F.col("lines") + 1).alias("line_no"),
-            (F.col("columns") - F.length("word") + 1).alias("col_no"),
-            "word",
-        )
+    return texts.select("text_id", F.inline(ends)).select(
+        "text_id",
+        (F.col("lines") + 1).alias("line_no"),
+        (F.col("columns") - F.length("word") + 1).alias("col_no"),
+        "word",
     )
 
 
 def rule_keyword_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point out every reserved word in a pending script that is not in upper case."""
-    return find_miscased_keywords(Estate(spark, data_dir).texts("input_files"))
+    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_miscased_keywords)

@@ -5,26 +5,25 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewarden.functions.arrays import let, running
-from changewarden.functions.patterns import extract_all
+from changewarden.functions.arrays import present, running
+from changewarden.functions.patterns import extract_all, matches, text_before
 from changewarden.functions.text import ColumnOrName, line_ends
 from changewarden.functions.values import first_that_applies
-
-FINDING = ("run_id", "rel_path", "line_no", "excerpt")
+from changewarden.operators.rows import compute_once, explode_numbered
 
 # The optional words between the kind of an object and its name.
 IF_EXISTS = r"(?:IF\s+(?:NOT\s+)?EXISTS\s+)?+(?:ONLY\s+)?+"
 
 _COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
 _ESCAPE_STRING = r"(?<=\W[Ee])'(?:[^'\\]++|\\(?s:.)|'')*+'"
-_STRETCH = rf"""{_COMMENT}|{_ESCAPE_STRING}|'[^']*+'|"[^"]*+"|[^-/'"]++|(?s:.)"""
+_STRETCH = rf"""[^-/'"]++|{_COMMENT}|{_ESCAPE_STRING}|'[^']*+'|"[^"]*+"|(?s:.)"""
 
 
 def _blanked(stretch: Column) -> Column:
     is_comment = stretch.startswith("--") | stretch.startswith("/*")
     return first_that_applies(
         [
-            (is_comment, F.regexp_replace(stretch, r"[^\n]", " ")),
+            (is_comment, F.regexp_replace(stretch, r"[^\n]+", " ")),
             (stretch.startswith("'"), F.regexp_replace(stretch, r"(?!\A)[^\n](?!\z)", "_")),
             (stretch.startswith('"'), F.regexp_replace(stretch, r'[^\w"\n]', "_")),
         ],
@@ -33,33 +32,59 @@ def _blanked(stretch: Column) -> Column:
 
 
 def code_only(content: ColumnOrName) -> Column:
-    """A script with its comments and the insides of its literals blanked; nothing changes place.
+    """A script with its comments and the insides of its literals blanked; all line ends stay.
 
     Dollar-quoted text counts as code, since that is how the bodies of routines are written.
     """
     return F.array_join(F.transform(extract_all(content, _STRETCH, 0), _blanked), "")
 
 
-def located_matches(text: ColumnOrName, pattern: str) -> Column:
-    """Each match as a struct of its ``excerpt`` and its first ``line_no``; null without any.
+def _last_lines(pieces: ColumnOrName) -> Column:
+    """For consecutive pieces of a text, the number of line ends up to the end of each."""
+    return running(F.transform(pieces, lambda piece: line_ends(piece)), operator.add)
+
 
-    The pattern may refer back to its groups only by name.
+def number_statements(texts: DataFrame, statements: Column) -> DataFrame:
+    """One row per ``statement`` of each text, with its ``stmt_no`` and its ``first_line``.
+
+    The statements must hold all line ends of the text. Lines are counted within the text's row,
+    which saves a window and its shuffle.
     """
-    with_lead_in = rf"\G(?s:.*?)(?:{pattern})"
-    line_counts = F.transform(extract_all(text, with_lead_in, 0), lambda part: line_ends(part))
-
-    def locate(excerpts: Column) -> Column:
-        return F.zip_with(
-            excerpts,
-            F.when(F.array_size(excerpts) > 0, running(line_counts, operator.add)),
-            lambda excerpt, lines: F.struct(
-                (lines - line_ends(excerpt) + 1).alias("line_no"), excerpt.alias("excerpt")
-            ),
-        )
+    located = F.arrays_zip(F.col("pieces").alias("text"), _last_lines("pieces").alias("line_ends"))
+    texts = compute_once(texts, "pieces", statements)
+    return explode_numbered(texts, located, "stmt_no", "piece").select(
+        "text_id",
+        "stmt_no",
+        F.col("piece.text").alias("statement"),
+        (F.col("piece.line_ends") - line_ends("piece.text") + 1).alias("first_line"),
+    )
+
 
-    return let(extract_all(text, pattern, 0), locate)
+def line_of(pattern: str) -> Column:
+    """The line of the text on which a pattern first matches a row of ``number_statements``."""
+    return F.col("first_line") + line_ends(text_before("statement", pattern))
 
 
-def find_in_code(scripts: DataFrame, pattern: str) -> DataFrame:
-    """A finding for each match in the ``code`` of scripts."""
-    return scripts.select("run_id", "rel_path", F.inline(located_matches("code", pattern)))
+def find_places(rows: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
+    """One row per match of each labelled pattern: its ``label``, ``excerpt`` and ``line_no``.
+
+    The other columns are kept, but for the text. A pattern may refer to its groups only by name.
+    """
+    found = (
+        F.when(
+            matches(text, pattern),
+            F.struct(
+                F.lit(label).alias("label"),
+                extract_all(text, pattern, 0).alias("excerpts"),
+                extract_all(text, rf"\G(?s:.*?)(?:{pattern})", 0).alias("with_lead_ins"),
+            ),
+        )
+        for label, pattern in patterns.items()
+    )
+    located = F.arrays_zip("excerpts", _last_lines("with_lead_ins"))
+    kept = rows.drop(text).columns
+    return (
+        rows.select(*kept, F.inline(present(*found)))
+        .select(*kept, "label", F.inline(located).alias("excerpt", "line_no"))
+        .withColumn("line_no", F.col("line_no") - line_ends("excerpt") + 1)
+    )

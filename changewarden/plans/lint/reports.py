@@ -6,40 +6,38 @@ from pyspark.sql import functions as F
 from changewarden.functions.arrays import length_of, or_no_elements
 from changewarden.functions.values import first_that_applies, or_zero
 from changewarden.operators.joins import lookup
-from changewarden.operators.rows import cached
-from changewarden.plans.lint.catalog import pattern_rules
+from changewarden.plans.lint.catalog import CatalogRule, pattern_rules
 from changewarden.plans.lint.findings import BUILT_IN_RULES, CHECK_METHOD, find_violations
+from changewarden.plans.lint.texts import distinct_texts, submissions
 from changewarden.plans.rule_reports.metrics import SEVERITIES, weighted_score
-from changewarden.plans.scripts.corpus import is_script
 from changewarden.sources.estate import Estate
+from changewarden.storage.scratch import materialize
 from changewarden.storage.tables import Table, output_folder
 
-_SCRIPT = ["run_id", "rel_path"]
+# A report that would list more files and violations than this is written in several parts.
+ENTRIES_PER_PART = 20_000
 
 
-def grade_scripts(input_files: DataFrame, violations: DataFrame, rule_count: int) -> DataFrame:
-    """Each pending script's status, its violations as a list, and their number by severity."""
-    listed = F.struct(
-        F.col("line_no").alias("line"),
-        F.col("col_no").alias("column"),
-        F.col("rule_id").alias("ruleId"),
-        "severity",
-        "message",
-    )
-    found = violations.groupBy(*_SCRIPT).agg(
-        F.sort_array(F.collect_list(listed)).alias("violations"),
-        *(F.count_if(F.lower("severity") == severity).alias(severity) for severity in SEVERITIES),
-    )
-    scripts = input_files.where(is_script()).select(
-        *_SCRIPT, F.col("content").isNull().alias("is_unreadable")
+def grade_scripts(input_files: DataFrame, catalog_rules: list[CatalogRule]) -> DataFrame:
+    """Each pending script's status, its ``violations`` as a list, and their number by severity."""
+    violation = F.struct("line_no", "col_no", "stmt_no", "rule_id", "severity", "message")
+    found = (
+        find_violations(distinct_texts(input_files), catalog_rules)
+        .groupBy("text_id")
+        .agg(
+            F.sort_array(F.collect_list(violation)).alias("violations"),
+            *(F.count_if(F.lower("severity") == name).alias(name) for name in SEVERITIES),
+        )
     )
     status = first_that_applies(
-        [(F.col("is_unreadable"), "ERROR"), (F.col("violations").isNotNull(), "FAIL")], "PASS"
+        [(F.col("text_id").isNull(), "ERROR"), (F.col("violations").isNotNull(), "FAIL")], "PASS"
     )
     # Each violation counts as one evaluation, and so does each rule that found nothing.
-    quiet_rules = rule_count - length_of(F.array_distinct("violations.ruleId"))
-    return scripts.join(found, _SCRIPT, "left").select(
-        *_SCRIPT,
+    rule_count = len(BUILT_IN_RULES) + len(catalog_rules)
+    quiet_rules = rule_count - length_of(F.array_distinct("violations.rule_id"))
+    return lookup(submissions(input_files), found, "text_id").select(
+        "run_id",
+        "rel_path",
         *(or_zero(severity).alias(severity) for severity in SEVERITIES),
         status.alias("file_status"),
         (quiet_rules + length_of("violations")).alias("evaluated"),
@@ -47,35 +45,60 @@ def grade_scripts(input_files: DataFrame, violations: DataFrame, rule_count: int
     )
 
 
-def _run_status() -> Column:
-    return F.when(F.every(F.col("file_status") == "PASS"), "PASS").otherwise("FAIL")
+def with_run_totals(graded: DataFrame) -> DataFrame:
+    """Add to the rows of ``grade_scripts`` a struct ``run`` with its status and summed figures."""
+    totals = F.struct(
+        F.when(F.every(F.col("file_status") == "PASS"), "PASS").otherwise("FAIL").alias("status"),
+        F.sum(length_of("violations.line_no") + 1).alias("entries"),
+        *(F.sum(name).alias(name) for name in ("evaluated", *SEVERITIES)),
+    )
+    return lookup(graded, graded.groupBy("run_id").agg(totals.alias("run")), "run_id")
+
+
+def _figures(scope: str = "") -> list[Column]:
+    counts = {severity: F.col(scope + severity) for severity in SEVERITIES}
+    evaluated = F.col(scope + "evaluated")
+    by_severity = F.struct(*(count.alias(severity) for severity, count in counts.items()))
+    metrics = F.struct(evaluated.alias("evaluated"), by_severity.alias("violationsBySeverity"))
+    score = F.round(weighted_score(counts, evaluated), 1)
+    return [score.alias("score"), metrics.alias("summaryMetrics")]
+
 
+def _as_listed(violation: Column) -> Column:
+    return F.struct(
+        violation["rule_id"].alias("ruleId"),
+        violation["severity"].alias("severity"),
+        violation["message"].alias("message"),
+        violation["line_no"].alias("line"),
+        violation["col_no"].alias("column"),
+    )
 
-def _figures() -> list[Column]:
-    counts = {severity: F.col(severity) for severity in SEVERITIES}
-    by_severity = F.struct(*SEVERITIES).alias("violationsBySeverity")
-    return [
-        F.round(weighted_score(counts, F.col("evaluated")), 1).alias("score"),
-        F.struct("evaluated", by_severity).alias("summaryMetrics"),
-    ]
 
+def compose_reports(scripts: DataFrame, entries_per_part: int = ENTRIES_PER_PART) -> DataFrame:
+    """One rule report ``body`` per run, from the rows of ``with_run_totals``.
 
-def compose_reports(graded: DataFrame) -> DataFrame:
-    """One rule report ``body`` per run, from the rows of ``grade_scripts``."""
+    The files of a run that is too large for one document are shared out among ``part_count``
+    bodies. Each has the summary of the whole run, so the gate decides the same on any of them.
+    """
     file_report = F.struct(
         F.col("rel_path").alias("fileName"),
         F.col("file_status").alias("status"),
         *_figures(),
-        "violations",
+        F.transform("violations", _as_listed).alias("violations"),
     )
-    runs = graded.groupBy("run_id").agg(
-        _run_status().alias("status"),
-        F.sort_array(F.collect_list(file_report)).alias("fileReport"),
-        *(F.sum(name).alias(name) for name in ("evaluated", *SEVERITIES)),
+    summary = F.struct(
+        F.col("run.status").alias("status"),
+        *_figures("run."),
+        F.struct(F.lit(CHECK_METHOD).alias("checkMethod")).alias("analyzerMetadata"),
+    )
+    body = F.to_json(F.struct(summary.alias("globalSummary"), "fileReport"))
+    return (
+        scripts.withColumn("part_count", F.ceil(F.col("run.entries") / entries_per_part))
+        .withColumn("part_no", F.pmod(F.xxhash64("rel_path"), "part_count") + 1)
+        .groupBy("run_id", "part_no", "part_count", "run")
+        .agg(F.sort_array(F.collect_list(file_report)).alias("fileReport"))
+        .select("run_id", "part_no", "part_count", body.alias("body"))
     )
-    analyzer = F.struct(F.lit(CHECK_METHOD).alias("checkMethod")).alias("analyzerMetadata")
-    summary = F.struct("status", *_figures(), analyzer).alias("globalSummary")
-    return runs.select("run_id", F.to_json(F.struct(summary, "fileReport")).alias("body"))
 
 
 def lint_pending_scripts(
@@ -88,11 +111,15 @@ def lint_pending_scripts(
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
     catalog_rules = pattern_rules(estate.table("rule_catalog"))
-    violations = find_violations(estate.texts("input_files"), catalog_rules)
-    violations = Table(output / "lint_violations").replace(violations).read()
-    rule_count = len(BUILT_IN_RULES) + len(catalog_rules)
-    with cached(grade_scripts(estate.table("input_files"), violations, rule_count)) as graded:
-        Table(output / "lint_reports").replace(compose_reports(graded))
-        statuses = graded.groupBy("run_id").agg(_run_status().alias("run_status"))
-        scripts = lookup(graded.drop("evaluated", "violations"), statuses, "run_id")
-        return Table(output / "lint_scripts").replace(scripts).read()
+    graded = materialize(grade_scripts(estate.table("input_files"), catalog_rules))
+    violations = graded.select(
+        "run_id", "rel_path", F.inline("violations"), F.lit(CHECK_METHOD).alias("check_method")
+    )
+    Table(output / "lint_violations").replace(violations)
+
+    scripts = with_run_totals(graded)
+    Table(output / "lint_reports").replace(compose_reports(scripts))
+    statuses = scripts.select(
+        "run_id", "rel_path", *SEVERITIES, "file_status", F.col("run.status").alias("run_status")
+    )
+    return Table(output / "lint_scripts").replace(statuses).read()

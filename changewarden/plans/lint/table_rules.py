@@ -1,16 +1,14 @@
 """The four rules that every ``CREATE TABLE`` must meet, checked with patterns on the text."""
 
-import operator
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changewarden.functions.arrays import running
-from changewarden.functions.patterns import extract, matches, text_before
-from changewarden.functions.text import line_ends, non_empty
+from changewarden.functions.patterns import extract, matches
+from changewarden.functions.text import non_empty
 from changewarden.functions.values import is_true
-from changewarden.operators.rows import compute_once, explode_numbered
-from changewarden.plans.scripts.corpus import readable_scripts
+from changewarden.operators.rows import compute_once
+from changewarden.plans.lint.lexing import line_of, number_statements
+from changewarden.plans.lint.texts import check_in_place
 from changewarden.plans.scripts.sql_text import statements, unqualified
 from changewarden.sources.estate import Estate
 
@@ -24,43 +22,13 @@ ALTERS_TABLE = r'(?i)\bALTER\s+TABLE\s+(?:IF\s+EXISTS\s+)?(?:ONLY\s+)?([\w."]+)'
 PRIMARY_KEY = r"(?i)\bPRIMARY\s+KEY\b"
 ENDS_WITH_TABLESPACE = r'(?i)\bTABLESPACE\s+[\w"]+\s*$'
 
-_PLACE = ("run_id", "rel_path", "stmt_no", "line_no", "table_name")
+_PLACE = ("text_id", "stmt_no", "line_no")
 
 
 def _table_name(statement: Column, pattern: str) -> Column:
     return unqualified(non_empty(extract(statement, pattern)))
 
 
-def number_statements(scripts: DataFrame, pieces: Column) -> DataFrame:
-    """One row per ``statement`` of the pieces of a script, with ``stmt_no`` and ``first_line``.
-
-    The pieces must hold all line ends of the script. Lines are counted within the script's row,
-    which saves a window and its shuffle.
-    """
-    line_counts = F.transform("pieces", lambda piece: line_ends(piece))
-    located = F.arrays_zip(
-        F.col("pieces").alias("text"), running(line_counts, operator.add).alias("line_ends")
-    )
-    scripts = compute_once(scripts, "pieces", pieces)
-    return explode_numbered(scripts, located, "stmt_no", "piece").select(
-        "run_id",
-        "rel_path",
-        "stmt_no",
-        F.col("piece.text").alias("statement"),
-        (F.col("piece.line_ends") - line_ends("piece.text") + 1).alias("first_line"),
-    )
-
-
-def pending_statements(input_files: DataFrame) -> DataFrame:
-    """The rows of ``number_statements`` for the plain-text view of all pending scripts."""
-    return number_statements(readable_scripts(input_files), statements("content"))
-
-
-def line_of(pattern: str) -> Column:
-    """The line of the script on which a pattern first matches in the statement."""
-    return F.col("first_line") + line_ends(text_before("statement", pattern))
-
-
 def with_table_name(statement_rows: DataFrame) -> DataFrame:
     """Add the ``table_name`` that a statement creates, or null."""
     name = _table_name(F.col("statement"), CREATES_TABLE)
@@ -88,58 +56,73 @@ def lacks_tablespace() -> Column:
     return ~matches("statement", ENDS_WITH_TABLESPACE)
 
 
-def _table_statements(input_files: DataFrame, pattern: str) -> DataFrame:
-    """The statements that match a pattern, in the scripts that may create a table."""
-    candidates = pending_statements(input_files.where(matches("content", r"(?i)\bCREATE\b")))
-    rows = with_table_name(candidates.where(matches("statement", pattern)))
-    return rows.withColumn("line_no", line_of(CREATES_TABLE))
+def _table_statements(texts: DataFrame, pattern: str) -> DataFrame:
+    """The statements that match a pattern, in the texts that may create a table."""
+    candidates = texts.where(matches("content", r"(?i)\bCREATE\b"))
+    found = number_statements(candidates, statements("content")).where(matches("statement", pattern))
+    return with_table_name(found).withColumn("line_no", line_of(CREATES_TABLE))
+
+
+def find_unaudited_tables(texts: DataFrame) -> DataFrame:
+    """New tables with their ``missing_columns``, if they lack any audit column."""
+    return (
+        _table_statements(texts, CREATES_TABLE)
+        .select(*_PLACE, "table_name", missing_audit_columns().alias("missing_columns"))
+        .where(F.col("missing_columns") != "")
+    )
+
+
+def find_misnamed_tables(texts: DataFrame) -> DataFrame:
+    """New tables whose name has a ``bad_prefix`` or is ``too_long``."""
+    return (
+        _table_statements(texts, CREATES_TABLE)
+        .select(*_PLACE, "table_name")
+        .withColumns({"bad_prefix": has_bad_prefix(), "too_long": has_long_name()})
+        .where(F.col("bad_prefix") | F.col("too_long"))
+    )
+
 
+def find_unplaced_tables(texts: DataFrame) -> DataFrame:
+    """New tables whose statement does not end by naming a tablespace."""
+    tables = _table_statements(texts, CREATES_TABLE)
+    return tables.where(lacks_tablespace()).select(*_PLACE, "table_name")
 
-def find_unkeyed_tables(input_files: DataFrame) -> DataFrame:
-    """New tables to which no other statement of their script adds a primary key."""
+
+def find_unkeyed_tables(texts: DataFrame) -> DataFrame:
+    """New tables to which no other statement of their text adds a primary key."""
     statement = F.col("statement")
     keyed_table = F.when(matches(statement, PRIMARY_KEY), _table_name(statement, ALTERS_TABLE))
     mentions = F.create_map(F.lit("creates"), "table_name", F.lit("keys"), keyed_table)
-    # A partition is one table within one script.
-    same_table = Window.partitionBy("run_id", "rel_path", F.upper("table_name"))
+    same_table = Window.partitionBy("text_id", F.upper("table_name"))
     key_no = F.when(F.col("role") == "keys", F.col("stmt_no"))
     is_keyed = (F.min(key_no).over(same_table) < F.col("stmt_no")) | (
         F.max(key_no).over(same_table) > F.col("stmt_no")
     )
     return (
-        _table_statements(input_files, f"{CREATES_TABLE}|{PRIMARY_KEY}")
-        .select(*_PLACE[:-1], F.explode(mentions).alias("role", "table_name"))
+        _table_statements(texts, f"{CREATES_TABLE}|{PRIMARY_KEY}")
+        .select(*_PLACE, F.explode(mentions).alias("role", "table_name"))
         .dropna(subset="table_name")
         .withColumn("is_keyed", is_true(is_keyed))
         .where((F.col("role") == "creates") & ~F.col("is_keyed"))
-        .select(*_PLACE)
+        .select(*_PLACE, "table_name")
     )
 
 
-def _created_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table_statements(Estate(spark, data_dir).texts("input_files"), CREATES_TABLE)
-
-
 def rule_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables that lack any of the three audit columns."""
-    tables = _created_tables(spark, data_dir).withColumn("missing_columns", missing_audit_columns())
-    return tables.where(F.col("missing_columns") != "").select(*_PLACE, "missing_columns")
+    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_unaudited_tables)
 
 
 def rule_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables whose name has no standard prefix or is too long."""
-    return (
-        _created_tables(spark, data_dir)
-        .select(*_PLACE, has_bad_prefix().alias("bad_prefix"), has_long_name().alias("too_long"))
-        .where(F.col("bad_prefix") | F.col("too_long"))
-    )
+    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_misnamed_tables)
 
 
 def rule_tablespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables that are not placed in a tablespace."""
-    return _created_tables(spark, data_dir).where(lacks_tablespace()).select(*_PLACE)
+    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_unplaced_tables)
 
 
 def rule_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables that get no primary key from a separate statement of their script."""
-    return find_unkeyed_tables(Estate(spark, data_dir).texts("input_files"))
+    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_unkeyed_tables)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewarden.functions.arrays import names_that_apply
 from changewarden.functions.paths import file_name, has_extension
 from changewarden.functions.text import join_text
 from changewarden.functions.values import mapped
@@ -57,7 +58,7 @@ def read_profiles(estate: Estate) -> DataFrame:
 
 def unmet_requirements() -> Column:
     """The names of the requirements that a repository's profile does not meet."""
-    return F.array_compact(F.array(*(F.when(~F.col(f"has_{name}"), name) for name in REQUIREMENTS)))
+    return names_that_apply({name: ~F.col(f"has_{name}") for name in REQUIREMENTS})
 
 
 def missing_layout(spark: SparkSession, data_dir: str) -> DataFrame:

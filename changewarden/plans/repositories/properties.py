@@ -1,11 +1,14 @@
 """Properties files, and the database engine that a repository's connection properties name."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewarden.functions.arrays import first_where, last_where, let
+from changewarden.functions.arrays import let
 from changewarden.functions.paths import has_extension
-from changewarden.functions.text import after_first, before_first, file_lines, trim
+from changewarden.functions.patterns import extract_all
+from changewarden.functions.text import ColumnOrName, after_first, before_first, file_lines, trim
 from changewarden.functions.values import first_that_applies
 from changewarden.operators.rows import explode_numbered
 from changewarden.plans.repositories.layout import read_profiles
@@ -32,18 +35,19 @@ def entry_value(line: Column) -> Column:
     return trim(after_first(line, "="))
 
 
-def _sets(line: Column, key: str) -> Column:
-    return line.contains(key) & (entry_key(line) == key)
+def _values(content: ColumnOrName, key: str) -> Column:
+    padding = r"[^\P{IsWhite_Space}\n]*+"
+    return extract_all(content, rf"(?m)^{padding}{re.escape(key)}{padding}=(.*)")
 
 
-def first_value(lines: Column, key: str) -> Column:
-    """The value of a key's first entry, which is the entry that a patch rewrites."""
-    return entry_value(first_where(lines, lambda line: _sets(line, key)))
+def first_value(content: ColumnOrName, key: str) -> Column:
+    """The value of a key's first entry in a file, which is the entry that a patch rewrites."""
+    return trim(F.get(_values(content, key), 0))
 
 
-def last_value(lines: Column, key: str) -> Column:
+def last_value(content: ColumnOrName, key: str) -> Column:
     """The value of a key's last entry, which is the one that a reader of the file ends up with."""
-    return entry_value(last_where(lines, lambda line: _sets(line, key)))
+    return trim(F.try_element_at(_values(content, key), F.lit(-1)))
 
 
 def split_properties(repo_files: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def _engine_named_by(key: str, markers: dict[str, str]) -> Column:
         signs = [(value.contains(piece), name) for piece, name in markers.items()]
         return first_that_applies(signs, otherwise="unknown")
 
-    return let(F.lower(last_value(file_lines(F.col("properties")), key)), engine)
+    return let(F.lower(last_value("properties", key)), engine)
 
 
 def decide_engine(profiles: DataFrame) -> DataFrame:

@@ -33,10 +33,6 @@ def _connection_files(repo_files: DataFrame) -> DataFrame:
     return files.select("repo_id", F.col("content").alias("properties")).dropna()
 
 
-def _with_lines(repositories: DataFrame) -> DataFrame:
-    return compute_once(repositories, "lines", file_lines(F.col("properties")))
-
-
 def with_template(repositories: DataFrame) -> DataFrame:
     """Add the ``properties`` as a format ``template``, and how many keys had to be ``appended``.
 
@@ -54,7 +50,8 @@ def with_template(repositories: DataFrame) -> DataFrame:
     lines = F.concat(
         F.transform("lines", template_line), F.transform(absent_keys, lambda k: mapped(k, blanks))
     )
-    keyed = compute_once(_with_lines(repositories), "keys", F.transform("lines", entry_key))
+    split = repositories.withColumn("lines", file_lines(F.col("properties")))
+    keyed = compute_once(split, "keys", F.transform("lines", entry_key))
     return keyed.select(
         *repositories.columns,
         join_text(F.array_join(lines, "\n"), "\n").alias("template"),
@@ -77,8 +74,8 @@ def patch_properties(runs: DataFrame, repo_files: DataFrame) -> DataFrame:
 
 def audit_property_changes(runs: DataFrame, repo_files: DataFrame) -> DataFrame:
     """The old and new value of each patched key, with the run's passwords hidden."""
-    originals = _with_lines(_connection_files(repo_files)).select(
-        "repo_id", *(or_empty(first_value(F.col("lines"), key)).alias(key) for key in PATCHED_KEYS)
+    originals = _connection_files(repo_files).select(
+        "repo_id", *(or_empty(first_value("properties", key)).alias(key) for key in PATCHED_KEYS)
     )
     passwords = F.filter(
         F.array("deploy_password", "db_password"),

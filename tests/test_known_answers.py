@@ -98,8 +98,8 @@ def test_terminal_debris_is_removed_in_one_pass(spark, estate):
 
 def test_injecting_the_jdbc_dependency_twice_changes_nothing(spark):
     def inject(pom: str) -> tuple:
-        files = spark.createDataFrame([repo_file("pom.xml", pom)])
-        return rows(inject_jdbc_driver(files.select("repo_id"), files), "pom_state", "content")[0]
+        profiles = spark.createDataFrame([{"pom": pom}])
+        return rows(inject_jdbc_driver(profiles), "pom_state", "pom")[0]
 
     head = "<plugin>other</plugin>\r\n<plugin>example.dbtools schema-release-plugin\n"
     state, pom = inject(f"{head}</plugin> ")
