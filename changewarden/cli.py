@@ -1,7 +1,8 @@
-"""The command line: run any query or job on a data folder, and look after its tables."""
+"""Run any query or job on a data folder, fill such a folder, and look after stored tables."""
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -9,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden import __version__
-from changewarden.entry_points import entry_points, is_job, parameters
+from changewarden.entry_points import by_subject, entry_points, is_job, parameters, purpose
 from changewarden.errors import UsageError
 from changewarden.plans.logs.events import LEVELS
 from changewarden.plans.runs.statuses import ABORTED, EXIT_CODES, FAILED, PASSED, USAGE_ERROR
 from changewarden.plans.runs.validation import validate_runs
 from changewarden.session import build_session
 from changewarden.sources.estate import Estate
+from changewarden.sources.folder_tables import IMPORTABLE_TABLES, import_folders
 from changewarden.storage.tables import Table, output_folder
 from changewarden.streaming.runner import Pace
 
@@ -34,15 +36,19 @@ _OPTIONS = {
 }
 
 
+def _add_print_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows", type=_positive, default=20, help="how many rows to print")
+    parser.add_argument("--json", action="store_true", help="print whole rows as JSON Lines")
+
+
 def _add_entry_point(commands, name: str, function: Callable) -> None:
-    description = inspect.getdoc(function).replace("``", "")
-    parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    parser = commands.add_parser(name, description=inspect.getdoc(function).replace("``", ""))
     parser.set_defaults(action=_run, function=function, strict=False)
     parser.add_argument("--input", required=True, metavar="DIR", help="the folder to read")
     parser.add_argument(
         "--output", required=is_job(function), metavar="DIR", help="the folder for the tables"
     )
-    parser.add_argument("--rows", type=_positive, default=20, help="how many rows to print")
+    _add_print_options(parser)
     for option in _OPTIONS.keys() & parameters(function):
         flag = "--" + option.replace("_", "-")
         parser.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
@@ -50,28 +56,50 @@ def _add_entry_point(commands, name: str, function: Callable) -> None:
         parser.add_argument("--files-per-batch", type=_positive, help="limit the size of batches")
         parser.add_argument("--poll-seconds", type=_positive, help="keep waiting for new files")
     if function is validate_runs:
-        parser.add_argument("--strict", action="store_true", help="exit with 1 unless all runs pass")
+        parser.add_argument("--strict", action="store_true", help="exit with 1 if any run fails")
+
+
+def _add_housekeeping(commands) -> None:
+    commands.add_parser("list", help="name the queries and jobs, which are commands too")
+
+    load = commands.add_parser("import", help="load folder trees into an input table")
+    load.add_argument("table", choices=IMPORTABLE_TABLES, help="the table to fill")
+    load.add_argument("--root", required=True, metavar="DIR", help="holds one folder per id")
+    load.add_argument("--into", required=True, metavar="DIR", help="the data folder")
+    load.add_argument("--file", metavar="PATH", help="where a run keeps its rule report or log")
+    load.add_argument("--append", action="store_true", help="add to the table if it exists")
+    load.set_defaults(action=_import)
+
+    show = commands.add_parser("show", help="print the first rows of a stored table")
+    show.add_argument("table", help="the table's folder")
+    _add_print_options(show)
+    show.set_defaults(action=_show)
+
+    compact = commands.add_parser("compact", help="merge a table's commits; list the spare folders")
+    compact.add_argument("table", help="the table's folder")
+    compact.set_defaults(action=_compact)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per query and job, and two for stored tables."""
+    """A parser with one command per query and job, and a few for tables."""
     parser = argparse.ArgumentParser(prog="changewarden", description=__doc__)
     parser.add_argument("--version", action="version", version=__version__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, function in sorted(entry_points().items()):
+    _add_housekeeping(commands)
+    for name, function in entry_points().items():
         _add_entry_point(commands, name, function)
-
-    show = commands.add_parser("show", help="Print the first rows of a stored table.")
-    show.add_argument("table", help="the table's folder")
-    show.add_argument("--rows", type=_positive, default=20, help="how many rows to print")
-    show.set_defaults(action=_show)
-    compact = commands.add_parser("compact", help="Merge a table's commits; list the spare folders.")
-    compact.add_argument("table", help="the table's folder")
-    compact.set_defaults(action=_compact)
     return parser
 
 
+def _print_rows(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.json:
+        for (line,) in rows.select(F.to_json(F.struct("*"))).take(args.rows):
+            print(line)
+    else:
+        rows.show(args.rows, truncate=60)
+
+
 def _compute(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     estate = Estate(spark, args.input)
     estate.require(*estate.present_tables())
@@ -88,13 +116,18 @@ def _compute(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> str:
     result = _compute(spark, args)
-    result.show(args.rows, truncate=60)
+    _print_rows(result, args)
     has_failures = args.strict and not result.where(F.col("status") != PASSED).isEmpty()
     return FAILED if has_failures else PASSED
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> str:
+    import_folders(Estate(spark, args.into), args.table, args.root, args.file, args.append)
+    return PASSED
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> str:
-    Table.open(spark, args.table).read().show(args.rows, truncate=60)
+    _print_rows(Table.open(spark, args.table).read(), args)
     return PASSED
 
 
@@ -103,11 +136,27 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> str:
     return PASSED
 
 
+def _list() -> str:
+    for subject, functions in by_subject().items():
+        print(f"{subject}:")
+        for function in functions:
+            print(f"  {function.__name__:28}{purpose(function)}")
+    return PASSED
+
+
+def _execute(args: argparse.Namespace) -> str:
+    if args.command == "list":
+        return _list()
+    return args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. Exits with 0 on success, 2 on a usage error and 130 when interrupted."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("changewarden").setLevel(logging.INFO)
     try:
-        status = args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+        status = _execute(args)
     except UsageError as error:
         print(f"changewarden: {error}", file=sys.stderr)
         status = USAGE_ERROR

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from types import ModuleType
 
@@ -34,6 +35,19 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def by_subject() -> dict[str, list[Callable[..., DataFrame]]]:
+    """The entry points by the package that holds them, such as ``runs`` or ``streaming``."""
+    subjects = defaultdict(list)
+    for _, function in sorted(entry_points().items()):
+        subjects[function.__module__.split(".")[-2]].append(function)
+    return dict(sorted(subjects.items()))
+
+
+def purpose(function: Callable) -> str:
+    """What an entry point does, in one line."""
+    return inspect.getdoc(function).splitlines()[0].replace("``", "`")
+
+
 def is_job(function: Callable) -> bool:
     """Whether an entry point writes tables of its own."""
     return "output_dir" in parameters(function)

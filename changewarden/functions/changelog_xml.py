@@ -1,4 +1,4 @@
-"""Reading the includes and database tags of an XML changelog.
+"""Reading the includes, database tags and scripts of an XML changelog.
 
 Spark's XPath functions fail the task on ill-formed XML, and broken changelogs are an everyday
 finding here, so the text goes through the expat parser in Arrow batches. Expat has no loader for
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.text import ColumnOrName
 
-_SPARK_TYPE = "struct<includes: array<string>, tags: array<string>>"
-_ARROW_TYPE = pa.struct([("includes", pa.list_(pa.string())), ("tags", pa.list_(pa.string()))])
+_SPARK_TYPE = "struct<includes: array<string>, tags: array<string>, scripts: array<string>>"
+_ARROW_TYPE = pa.struct(dict.fromkeys(("includes", "tags", "scripts"), pa.list_(pa.string())))
 
 
 def _read_changelog(content: str | None) -> dict | None:
     if content is None:
         return None
-    includes, tags, open_elements = [], [], []
+    includes, tags, scripts, open_elements = [], [], [], []
 
     def start(name: str, attributes: dict) -> None:
         open_elements.append(name.rpartition(":")[2])
@@ -29,6 +29,8 @@ def _read_changelog(content: str | None) -> dict | None:
                 includes.append(attributes.get("file", ""))
             case [_, "changeSet", "tagDatabase"]:
                 tags.append(attributes.get("tag", ""))
+            case [_, "changeSet", *_, "sqlFile"]:
+                scripts.append(attributes.get("path", ""))
 
     parser = expat.ParserCreate()
     parser.StartElementHandler = start
@@ -37,7 +39,7 @@ def _read_changelog(content: str | None) -> dict | None:
         parser.Parse(content, True)
     except expat.ExpatError:
         return None
-    return {"includes": includes, "tags": tags}
+    return {"includes": includes, "tags": tags, "scripts": scripts}
 
 
 def _read_batch(contents: pa.Array) -> pa.Array:
@@ -45,11 +47,12 @@ def _read_batch(contents: pa.Array) -> pa.Array:
 
 
 def parse_changelog(content: ColumnOrName) -> Column:
-    """A struct of ``includes`` and ``tags`` in document order; null unless well-formed.
+    """A struct of ``includes``, ``tags`` and ``scripts``, in order; null unless well-formed.
 
-    Includes are the ``file`` attributes of ``include`` elements directly under the root, tags the
-    ``tag`` attributes of ``tagDatabase`` elements directly under its change sets. An absent
-    attribute gives the empty text, and namespaces are ignored.
+    Includes are the ``file`` attributes of ``include`` elements directly under the root. Tags are
+    the ``tag`` attributes of ``tagDatabase`` elements directly under its change sets, and scripts
+    the ``path`` attributes of ``sqlFile`` elements anywhere in them. An absent attribute gives the
+    empty text, and namespaces are ignored.
     """
     return F.arrow_udf(_read_batch, _SPARK_TYPE)(content)
 

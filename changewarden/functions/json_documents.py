@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from changewarden.functions.arrays import let
+from changewarden.functions.text import join_text
 
 _OPTIONS = {
     "mode": "PERMISSIVE",
@@ -50,19 +51,21 @@ def parse_document(body: Column, schema: StructType) -> Column:
     or of the declared type. Fields that are not declared are ignored.
     """
     # The body is read as the first of two list elements. The second is only found where it
-    # belongs if nothing but white space follows the body's object.
-    element = _keeping_json_types(schema).add("_closing", "boolean")
+    # belongs if nothing but white space follows the body's object. It holds the hash of the
+    # body, so that no body can bring along a second element of its own.
+    seal = F.xxhash64(body)
+    element = _keeping_json_types(schema).add("_seal", "long")
     envelope = StructType().add("_elements", ArrayType(element)).add("_corrupt", "string")
-    wrapped = F.concat(F.lit('{"_elements":['), body, F.lit(',{"_closing":true}]}'))
+    wrapped = join_text('{"_elements":[', body, ',{"_seal":', seal, "}]}")
 
     def checked(parsed: Column) -> Column:
         document = F.get(parsed["_elements"], 0)
         is_valid = (
             parsed["_corrupt"].isNull()
-            & F.get(parsed["_elements"], 1)["_closing"]
+            & (F.get(parsed["_elements"], 1)["_seal"] == seal)
             & document.isNotNull()
             & _texts_are_texts(document, schema)
         )
-        return F.when(is_valid, document.dropFields("_closing").cast(schema))
+        return F.when(is_valid, document.dropFields("_seal").cast(schema))
 
     return let(F.from_json(wrapped, envelope, _OPTIONS), checked)

@@ -19,11 +19,6 @@ def period_number(timestamp: ColumnOrName, period_micros: int) -> Column:
     return whole_quotient(micros - F.pmod(micros, F.lit(period_micros)), period_micros)
 
 
-def utc_hour(timestamp: ColumnOrName) -> Column:
-    """The start of a timestamp's clock hour."""
-    return F.timestamp_micros(period_number(timestamp, MICROS_PER_HOUR) * MICROS_PER_HOUR)
-
-
 def utc_date(timestamp: ColumnOrName) -> Column:
     """The calendar date of a timestamp."""
     return F.date_from_unix_date(period_number(timestamp, MICROS_PER_DAY).cast("int"))

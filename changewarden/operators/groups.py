@@ -1,11 +1,12 @@
 """Handing sorted groups of rows to a Python function as a stream."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,7 +29,7 @@ def map_rows(
 
 
 def stream_groups(
-    rows: DataFrame, key: str, reduce_group: RowsFunction, columns: str, order: Sequence[Column] = ()
+    rows: DataFrame, key: str, reduce_group: RowsFunction, columns: str, order: Column | None = None
 ) -> DataFrame:
     """Turn each key's rows, in order, into tuples of the given columns, preceded by the key.
 
@@ -40,5 +41,7 @@ def stream_groups(
             for result in reduce_group(group):
                 yield value, *result
 
-    in_order = rows.repartition(key).sortWithinPartitions(key, *order)
+    # As a column, the order is computed once per row and not once per comparison.
+    placed = rows.withColumn("_place", F.lit(order))
+    in_order = placed.repartition(key).sortWithinPartitions(key, "_place").drop("_place")
     return map_rows(in_order, reduce_groups, f"{key} {dict(rows.dtypes)[key]}, {columns}")

@@ -89,4 +89,4 @@ def check_catalog_rules(input_files: DataFrame, rule_catalog: DataFrame) -> Data
 def catalog_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the catalog's pattern rules to every pending statement."""
     estate = Estate(spark, data_dir)
-    return check_catalog_rules(estate.texts("input_files"), estate.table("rule_catalog"))
+    return check_catalog_rules(estate.balanced("input_files"), estate.table("rule_catalog"))

@@ -55,4 +55,4 @@ def find_miscased_keywords(texts: DataFrame) -> DataFrame:
 
 def rule_keyword_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point out every reserved word in a pending script that is not in upper case."""
-    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_miscased_keywords)
+    return check_in_place(Estate(spark, data_dir).balanced("input_files"), find_miscased_keywords)

@@ -1,0 +1,23 @@
+-- The reported files that violate each pattern rule, by who says so.
+WITH listed AS (
+    SELECT DISTINCT run_id, file ->> 'fileName' AS file_name FROM reported_files
+),
+by_pattern AS (
+    SELECT DISTINCT run_id, split_part(rel_path, '/', -1) AS file_name, rule_id, true AS pattern
+    FROM catalog_rule_check
+),
+by_engine AS (
+    SELECT DISTINCT run_id, file_name, rule_id, true AS engine FROM violations_flatten
+),
+compared AS (
+    SELECT *
+    FROM by_pattern FULL JOIN by_engine USING (run_id, file_name, rule_id)
+    JOIN listed USING (run_id, file_name)
+)
+SELECT rule_id, title,
+    count(*) FILTER (pattern AND engine) AS found_by_both,
+    count(*) FILTER (pattern AND engine IS NULL) AS only_by_pattern,
+    count(*) FILTER (engine AND pattern IS NULL) AS only_by_engine
+FROM rule_catalog LEFT JOIN compared USING (rule_id)
+WHERE is_enabled AND find_regex IS NOT NULL
+GROUP BY ALL

@@ -110,19 +110,19 @@ def find_unkeyed_tables(texts: DataFrame) -> DataFrame:
 
 def rule_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables that lack any of the three audit columns."""
-    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_unaudited_tables)
+    return check_in_place(Estate(spark, data_dir).balanced("input_files"), find_unaudited_tables)
 
 
 def rule_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables whose name has no standard prefix or is too long."""
-    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_misnamed_tables)
+    return check_in_place(Estate(spark, data_dir).balanced("input_files"), find_misnamed_tables)
 
 
 def rule_tablespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables that are not placed in a tablespace."""
-    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_unplaced_tables)
+    return check_in_place(Estate(spark, data_dir).balanced("input_files"), find_unplaced_tables)
 
 
 def rule_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new tables that get no primary key from a separate statement of their script."""
-    return check_in_place(Estate(spark, data_dir).texts("input_files"), find_unkeyed_tables)
+    return check_in_place(Estate(spark, data_dir).balanced("input_files"), find_unkeyed_tables)

@@ -57,6 +57,14 @@ def date_raw_lines(events: DataFrame) -> DataFrame:
     )
 
 
+def escaped(text: Column) -> Column:
+    """A text as it is written between the quotes of an attribute."""
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for escape, character in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
 def _unquoted(value: Column) -> Column:
     def restore(piece: Column) -> Column:
         for escape, character in _ESCAPES.items():
@@ -88,7 +96,7 @@ def unpack_attributes(log_lines: DataFrame) -> DataFrame:
 
 def log_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the attributes of all log records into rows of key and value."""
-    return unpack_attributes(Estate(spark, data_dir).texts("log_lines"))
+    return unpack_attributes(Estate(spark, data_dir).balanced("log_lines"))
 
 
 def ingest_execution_logs(
@@ -101,7 +109,7 @@ def ingest_execution_logs(
     """
     location = output_folder(spark, output_dir) / "log_events"
     table = Table(location, key=["run_id", "line_no"], partition_by=["log_date"])
-    events = parse_lines(Estate(spark, data_dir).texts("log_lines")).select(*_EVENT_COLUMNS)
+    events = parse_lines(Estate(spark, data_dir).balanced("log_lines")).select(*_EVENT_COLUMNS)
     if table.exists():
         new = materialize(table.without_stored_keys(events))
         nearby = within_range_of(table.read(), new, "run_id").drop("log_date")

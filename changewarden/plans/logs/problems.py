@@ -71,7 +71,7 @@ def find_frequent_errors(log_lines: DataFrame) -> DataFrame:
 
 def log_problems_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each log line to the step that was running, and count its warnings and errors."""
-    return count_problems_by_step(Estate(spark, data_dir).texts("log_lines"))
+    return count_problems_by_step(Estate(spark, data_dir).balanced("log_lines"))
 
 
 def frequent_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ DURATION_MODEL = GroupedRegression(
 
 
 def _examples(estate: Estate, statuses: list[str], label: Column) -> DataFrame:
-    inputs = estate.table("runs"), estate.texts("input_files"), estate.table("run_steps")
+    inputs = estate.table("runs"), estate.balanced("input_files"), estate.table("run_steps")
     examples = sync_examples(*inputs).where(F.col("status").isin(statuses))
     return materialize(examples.withColumn("label", label))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changewarden.functions.arrays import first_where
 from changewarden.functions.changelog_xml import only_if_markup, parse_changelog
 from changewarden.functions.paths import has_extension, leaves_root, normalize
-from changewarden.functions.text import non_empty
+from changewarden.functions.text import ColumnOrName, non_empty
 from changewarden.functions.values import first_that_applies
 from changewarden.operators.graphs import IN_TASK_ROWS, reachable
 from changewarden.operators.rows import compute_once
@@ -24,6 +24,11 @@ def _included_path(attribute: Column) -> Column:
     return non_empty(normalize(F.translate(attribute, "\\", "/")))
 
 
+def named_paths(attributes: ColumnOrName) -> Column:
+    """The distinct paths from the repository's root that a changelog's attributes name."""
+    return F.array_distinct(F.array_compact(F.transform(attributes, _included_path)))
+
+
 def _readable_markup(repo_files: DataFrame) -> DataFrame:
     """Any readable file can be included, but only content that may be XML is worth keeping."""
     return repo_files.where(F.col("content").isNotNull()).select(
@@ -91,17 +96,13 @@ def find_rollback_tag(profiles: DataFrame, repo_files: DataFrame) -> DataFrame:
 def follow_includes(
     repos: DataFrame, repo_files: DataFrame, in_task_rows: int = IN_TASK_ROWS
 ) -> DataFrame:
-    """Every path that a master changelog leads to, with its depth and the state of its file."""
+    """Every path that a master changelog leads to: its depth, its file's state and ``scripts``."""
     files = materialize(
-        _readable_markup(repo_files).select(
-            "repo_id",
-            F.col("rel_path").alias("node"),
-            parse_changelog("markup")["includes"].alias("includes"),
-            F.lit(True).alias("is_found"),
-        )
+        _readable_markup(repo_files)
+        .withColumns({"changelog": parse_changelog("markup"), "is_found": F.lit(True)})
+        .select("repo_id", F.col("rel_path").alias("node"), "changelog.*", "is_found")
     )
-    targets = F.array_compact(F.transform("includes", _included_path))
-    edges = files.select("repo_id", "node", F.explode(F.array_distinct(targets)).alias("target"))
+    edges = files.select("repo_id", "node", F.explode(named_paths("includes")).alias("target"))
     masters = profile_repositories(repos, repo_files).select(
         "repo_id", F.col("master_path").alias("node")
     )
@@ -111,7 +112,8 @@ def follow_includes(
     return (
         reachable(masters.dropna(), edges, in_task_rows)
         .join(files, ["repo_id", "node"], "left")
-        .select("repo_id", F.col("node").alias("rel_path"), "depth", state.alias("file_state"))
+        .withColumnRenamed("node", "rel_path")
+        .select("repo_id", "rel_path", "depth", state.alias("file_state"), "scripts")
     )
 
 
@@ -136,4 +138,4 @@ def first_rollback_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_include_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all changelogs that a deployment would load, broken links included."""
     estate = Estate(spark, data_dir)
-    return follow_includes(estate.table("repos"), estate.table("repo_files"))
+    return follow_includes(estate.table("repos"), estate.table("repo_files")).drop("scripts")

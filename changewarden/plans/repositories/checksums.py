@@ -1,46 +1,111 @@
 """Checksums of files and whole trees, and a content cache that they keep up to date."""
 
 import hashlib
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.paths import walk_order
 from changewarden.functions.text import sha256, size_bytes, trim
 from changewarden.functions.values import set_fingerprint
-from changewarden.operators.groups import stream_groups
+from changewarden.operators.groups import map_rows, stream_groups
 from changewarden.operators.rows import compute_once
+from changewarden.operators.skew import split_by_size
 from changewarden.sources.estate import Estate
+from changewarden.storage.folders import open_in_tasks
+from changewarden.storage.scratch import materialize, scratch_folder
 from changewarden.storage.tables import Table, output_folder
 
+# A repository with more files than this is sorted by the whole cluster and not by one task.
+FILES_PER_SORT = 50_000
+
 _FILE_KEY = ["repo_id", "rel_path"]
+_COUNTS = "file_count bigint, total_bytes bigint"
+_CHECKSUM = f"tree_sha256 string, {_COUNTS}"
+_CHUNK_BYTES = 16 << 20
 
 
 def _readable_files(repo_files: DataFrame) -> DataFrame:
     return repo_files.where((F.col("kind") == "file") & F.col("content").isNotNull())
 
 
-def _hash_tree(files: Iterator[dict]) -> Iterator[tuple]:
-    digest, file_count, total_bytes = hashlib.sha256(), 0, 0
+def _feed(files: Iterable[dict], consume: Callable[[bytes], object]) -> tuple[int, int]:
+    """Pass on the path and content of each file, and count the files and their bytes."""
+    file_count = total_bytes = 0
     for file in files:
-        digest.update(file["rel_path"].encode())
-        digest.update(file["content"])
+        consume(file["rel_path"].encode() + file["content"])
         file_count += 1
         total_bytes += len(file["content"])
+    return file_count, total_bytes
+
+
+def _hash_files(files: Iterator[dict]) -> Iterator[tuple]:
+    digest = hashlib.sha256()
+    counts = _feed(files, digest.update)
+    yield digest.hexdigest(), *counts
+
+
+def _write_segments(store: fs.FileSystem, folder: str, rows: Iterator[dict]) -> Iterator[tuple]:
+    """Each attempt of a task writes files of its own, so a lost one leaves nothing that counts."""
+    for repo_id, files in groupby(rows, itemgetter("repo_id")):
+        first, segment = next(files), f"{folder}/{uuid.uuid4().hex}"
+        with store.open_output_stream(segment, buffer_size=_CHUNK_BYTES) as stream:
+            counts = _feed(chain([first], files), stream.write)
+        yield repo_id, first["rel_path"], segment, *counts
+
+
+def _hash_segments(store: fs.FileSystem, segments: Iterator[dict]) -> Iterator[tuple]:
+    digest, file_count, total_bytes = hashlib.sha256(), 0, 0
+    for segment in segments:
+        with store.open_input_stream(segment["segment"]) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                digest.update(chunk)
+        file_count += segment["file_count"]
+        total_bytes += segment["total_bytes"]
     yield digest.hexdigest(), file_count, total_bytes
 
 
-def hash_trees(repo_files: DataFrame) -> DataFrame:
+def _as_bytes(repo_files: DataFrame) -> DataFrame:
+    return _readable_files(repo_files).select(*_FILE_KEY, F.col("content").cast("binary"))
+
+
+def _hash_small_trees(repo_files: DataFrame) -> DataFrame:
+    files = _as_bytes(repo_files)
+    return stream_groups(files, "repo_id", _hash_files, _CHECKSUM, walk_order("rel_path"))
+
+
+def _hash_large_trees(repo_files: DataFrame) -> DataFrame:
+    store, folder = open_in_tasks(scratch_folder(repo_files.sparkSession, "segments").path)
+    in_order = (
+        _as_bytes(repo_files)
+        .withColumn("place", walk_order("rel_path"))
+        .repartitionByRange("repo_id", "place")
+        .sortWithinPartitions("repo_id", "place")
+        .drop("place")
+    )
+    columns = f"repo_id bigint, rel_path string, segment string, {_COUNTS}"
+    segments = materialize(map_rows(in_order, partial(_write_segments, store, folder), columns))
+    hash_segments = partial(_hash_segments, store)
+    return stream_groups(segments, "repo_id", hash_segments, _CHECKSUM, walk_order("rel_path"))
+
+
+def hash_trees(repo_files: DataFrame, files_per_sort: int = FILES_PER_SORT) -> DataFrame:
     """One SHA-256 per repository over the paths and contents of its files, in walk order.
 
-    SHA-256 cannot be put together from parts, so a repository's bytes must pass one task in
-    order. They are streamed from a spilling sort and never held. Where the value need not match
-    that of other tools, ``fingerprint_trees`` spreads even one repository over the cluster.
+    SHA-256 cannot be put together from parts, so one task must see all bytes of a repository. For
+    a large one that is all it does: the cluster sorts the files into segments in scratch space,
+    and the task reads through these without sorting or keeping anything. Where the value need not
+    match that of other tools, ``fingerprint_trees`` has no such serial step.
     """
-    files = _readable_files(repo_files).select(*_FILE_KEY, F.col("content").cast("binary"))
-    columns = "tree_sha256 string, file_count bigint, total_bytes bigint"
-    return stream_groups(files, "repo_id", _hash_tree, columns, order=[walk_order("rel_path")])
+    small, large = split_by_size(repo_files, "repo_id", files_per_sort)
+    checksums = _hash_small_trees(small)
+    return checksums if large is None else checksums.unionByName(_hash_large_trees(large))
 
 
 def fingerprint_trees(repo_files: DataFrame) -> DataFrame:

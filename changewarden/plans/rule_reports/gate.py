@@ -113,7 +113,7 @@ def first_deliveries(rule_reports: DataFrame) -> DataFrame:
 
 def offending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first five failing files of each report, and say how many fail in all."""
-    reports = valid_reports(Estate(spark, data_dir).texts("rule_reports"))
+    reports = valid_reports(Estate(spark, data_dir).balanced("rule_reports"))
     reports = reports.withColumn("offenders", _offenders(F.col("report")))
     named = F.slice("offenders", 1, NAMED_OFFENDERS)
     return (
@@ -125,7 +125,7 @@ def offending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the one-line explanation for each valid report that closes the gate."""
-    decisions = judge_reports(Estate(spark, data_dir).texts("rule_reports"))
+    decisions = judge_reports(Estate(spark, data_dir).balanced("rule_reports"))
     return decisions.where(F.col("outcome") == REJECTED).select("run_id", "message").distinct()
 
 
@@ -134,10 +134,10 @@ def gate_rule_reports(
 ) -> DataFrame:
     """Decide which runs may go on to the database; any doubt closes the gate.
 
-    Adds every raw report to ``gate_evidence`` first, and then writes ``gate_decisions``.
+    Adds every raw report to ``gate_evidence`` first, and then upserts into ``gate_decisions``.
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
-    rule_reports = estate.texts("rule_reports")
+    rule_reports = estate.balanced("rule_reports")
     Table(output / "gate_evidence", key=["run_id"]).insert_new(first_deliveries(rule_reports))
     decisions = gate_runs(estate.table("runs"), estate.table("repo_files"), rule_reports)
-    return Table(output / "gate_decisions").replace(decisions).read()
+    return Table(output / "gate_decisions", key=["run_id"]).upsert(decisions).read_last_write()

@@ -79,10 +79,10 @@ def top_rules_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five rules that each team breaks most often."""
     estate = Estate(spark, data_dir)
     context = map(estate.table, ("runs", "repos", "rule_catalog"))
-    return rank_rules(estate.texts("rule_reports"), *context)
+    return rank_rules(estate.balanced("rule_reports"), *context)
 
 
 def violation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the findings that each attempt fixed, kept and added since the one before it."""
     estate = Estate(spark, data_dir)
-    return compare_consecutive_reports(estate.texts("rule_reports"), estate.table("runs"))
+    return compare_consecutive_reports(estate.balanced("rule_reports"), estate.table("runs"))

@@ -58,7 +58,7 @@ def ingest_rule_reports(
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
     is_invalid = F.col("report").isNull()
-    deliveries = parse_reports(estate.texts("rule_reports"))
+    deliveries = parse_reports(estate.balanced("rule_reports"))
     reports = Table(output / "reports", key=["run_id"])
     with cached(deliveries.withColumn("body", F.when(is_invalid, F.col("body")))) as parsed:
         details = {

@@ -135,25 +135,25 @@ def score_reports(rule_reports: DataFrame) -> DataFrame:
 
 def violations_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every violation of every valid report, with its place in the report."""
-    reports = valid_reports(Estate(spark, data_dir).texts("rule_reports"))
+    reports = valid_reports(Estate(spark, data_dir).balanced("rule_reports"))
     return report_violations(reports).distinct()
 
 
 def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count violations by severity for each file and, as file 0, for each report."""
-    return count_severities(Estate(spark, data_dir).texts("rule_reports"))
+    return count_severities(Estate(spark, data_dir).balanced("rule_reports"))
 
 
 def severity_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reports whose own severity counts do not fit the violations that they list."""
-    return reconcile_severities(Estate(spark, data_dir).texts("rule_reports"))
+    return reconcile_severities(Estate(spark, data_dir).balanced("rule_reports"))
 
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute passed checks and coverage for each file and, as file 0, for each report."""
-    return measure_coverage(Estate(spark, data_dir).texts("rule_reports"))
+    return measure_coverage(Estate(spark, data_dir).balanced("rule_reports"))
 
 
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the severity-weighted score of each file and, as file 0, of each report."""
-    return score_reports(Estate(spark, data_dir).texts("rule_reports"))
+    return score_reports(Estate(spark, data_dir).balanced("rule_reports"))

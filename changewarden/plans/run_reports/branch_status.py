@@ -84,7 +84,7 @@ def upsert_branch_status(
         days = sorted(row.day for row in pending.select("day").collect())
         batches = list(batched(days, days_per_batch or len(days) or 1))
         for batch in batches or [()]:
-            received = _received_on(estate.texts("run_reports"), batch)
+            received = _received_on(estate.balanced("run_reports"), batch)
             with cached(inspect_deliveries(received)) as deliveries:
                 quarantine(output, deliveries)
                 _merge_batch(statuses, deliveries)

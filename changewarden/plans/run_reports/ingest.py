@@ -77,7 +77,7 @@ def ingest_run_reports(
         Table(output / name, key=["report_id"], partition_by=["run_date"])
         for name in ("reported_runs", "reported_steps")
     )
-    with cached(inspect_deliveries(Estate(spark, data_dir).texts("run_reports"))) as deliveries:
+    with cached(inspect_deliveries(Estate(spark, data_dir).balanced("run_reports"))) as deliveries:
         quarantine(output, deliveries)
         reports = latest_good_deliveries(deliveries)
         if runs.exists():

@@ -22,13 +22,14 @@ def publish_run_reports(
 ) -> DataFrame:
     """Publish each finished run's scrubbed JSON report, and return it as it reads back.
 
-    Writes ``published_reports`` as JSON Lines in folders by start date, one document per run.
+    Upserts one document per run into ``published_reports``: JSON Lines in folders by start date.
     Each document also carries its ``run_id``, so runs that start in the same second stay apart.
     """
     reports = build_reports(*map(Estate(spark, data_dir).table, REPORT_TABLES))
     location = output_folder(spark, output_dir) / "published_reports"
-    published = Table(location, partition_by=["run_date"], file_format="json").replace(reports)
-    return published.read().select(
+    table = Table(location, key=["run_id"], partition_by=["run_date"], file_format="json")
+    published = table.upsert(reports).read_last_write()
+    return published.select(
         "run_id",
         "run_dir",
         "status",
@@ -43,15 +44,16 @@ def publish_execution_logs(
 ) -> DataFrame:
     """Publish each finished run's scrubbed execution document, with all traces in full.
 
-    Writes ``execution_logs`` in folders by start date, one row per run.
+    Upserts one row per run into ``execution_logs``, in folders by start date.
     """
     documents = build_reports(*map(Estate(spark, data_dir).table, REPORT_TABLES)).select(
         "run_id", "run_dir", "run_date", execution_document().alias("document")
     )
     location = output_folder(spark, output_dir) / "execution_logs"
-    published = Table(location, partition_by=["run_date"]).replace(documents)
+    table = Table(location, key=["run_id"], partition_by=["run_date"])
+    published = table.upsert(documents).read_last_write()
     line_count = line_ends("document").cast("bigint")
-    return published.read().select("run_id", "run_dir", line_count.alias("line_count"), "document")
+    return published.select("run_id", "run_dir", line_count.alias("line_count"), "document")
 
 
 def export_run_folders(

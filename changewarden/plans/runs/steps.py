@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewarden.functions.arrays import first_where
+from changewarden.functions.arrays import first_where, names_that_apply
 from changewarden.functions.text import join_text, trim
 from changewarden.functions.values import first_that_applies, is_true, mapped, or_zero
 from changewarden.operators.sequences import Sequences
@@ -82,12 +82,10 @@ def audit_step_order(run_steps: DataFrame) -> DataFrame:
         "gap": (name != CLEANUP) & (rank > or_zero(previous_rank) + 1),
         "after_failure": (name != CLEANUP) & is_true("earlier_failure"),
     }
-    found = F.array(*(F.when(applies, problem) for problem, applies in problems.items()))
     along_the_way = (
         Sequences.numbered(steps, "run_id", "step_no")
         .with_latest_earlier(previous_rank=rank, earlier_failure=F.col("failure"))
-        .select("run_id", "step_no", F.explode(found).alias("problem"), name)
-        .dropna(subset="problem")
+        .select("run_id", "step_no", F.explode(names_that_apply(problems)).alias("problem"), name)
     )
     at_the_end = (
         run_steps.groupBy("run_id")

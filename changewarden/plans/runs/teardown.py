@@ -7,6 +7,9 @@ from changewarden.plans.runs.statuses import FAILED, PASSED
 from changewarden.plans.runs.verdicts import with_verdicts
 from changewarden.sources.estate import Estate
 
+REMOVED = "removed"
+RETAINED = "retained"
+
 
 def _fate(resource: str, if_created: Column | str) -> Column:
     was_created = F.array_contains("teardown.resource", resource)
@@ -26,9 +29,9 @@ def describe_teardown(runs: DataFrame, run_steps: DataFrame) -> DataFrame:
         "run_id",
         F.when(has_errors, FAILED).otherwise(PASSED).alias("cleanup_status"),
         F.when(has_errors, F.array_join(errors, "; ")).alias("errors"),
-        _fate("container", "removed"),
-        _fate("network", "removed"),
-        _fate("workspace", F.when(is_disposable, "removed").otherwise("retained")),
+        _fate("container", REMOVED),
+        _fate("network", REMOVED),
+        _fate("workspace", F.when(is_disposable, REMOVED).otherwise(RETAINED)),
     )
 
 

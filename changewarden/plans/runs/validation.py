@@ -17,6 +17,7 @@ from changewarden.plans.runs.statuses import (
     exit_code,
 )
 from changewarden.plans.runs.steps import with_outcomes
+from changewarden.plans.runs.verdicts import with_verdicts
 from changewarden.plans.scripts.corpus import with_input_counts
 from changewarden.sources.estate import Estate
 from changewarden.storage.tables import Table, output_folder
@@ -131,3 +132,11 @@ def validate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     verdicts = table.replace(judge_runs(*map(estate.table, INPUT_TABLES))).read()
     Table(output / "checks").replace(list_checks(verdicts))
     return verdicts.drop("stop_reason", "run_date")
+
+
+def outdated_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find runs that passed in their day but would be stopped now, and must be repeated."""
+    tables = {name: Estate(spark, data_dir).table(name) for name in INPUT_TABLES}
+    passed = with_verdicts(tables["runs"], tables["run_steps"]).where(F.col("status") == PASSED)
+    verdicts = judge_runs(**tables | {"runs": passed})
+    return verdicts.where(F.col("status") != PASSED).select("run_id", "repo_id", "stop_step")

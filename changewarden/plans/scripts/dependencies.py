@@ -60,4 +60,4 @@ def rank_tables(repo_files: DataFrame, in_task_rows: int = IN_TASK_ROWS) -> Data
 
 def table_dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each repository's tables so that parents come first, and reveal cycles."""
-    return rank_tables(Estate(spark, data_dir).texts("repo_files"))
+    return rank_tables(Estate(spark, data_dir).balanced("repo_files"))

@@ -29,7 +29,7 @@ def _name_part(capture: int) -> Column:
 def split_names(input_files: DataFrame) -> DataFrame:
     """The parts of each pending script's name; all null if it does not have the usual form."""
     script_type = F.upper(_name_part(_TYPE))
-    is_rollback = F.when(script_type.isNotNull(), _name_part(_ROLLBACK_MARK).isNotNull())
+    is_rollback = F.when(script_type.isNotNull(), _is_rollback())
     return input_files.where(is_script()).select(
         "run_id",
         "rel_path",
@@ -42,20 +42,31 @@ def split_names(input_files: DataFrame) -> DataFrame:
     )
 
 
+def _has_usual_form() -> Column:
+    return (F.col("kind") == "file") & matches(file_name("rel_path"), SCRIPT_NAME)
+
+
+def _is_rollback() -> Column:
+    return _name_part(_ROLLBACK_MARK).isNotNull()
+
+
+def _stem() -> Column:
+    return ascii_upper(_name_part(_STEM))
+
+
+def is_forward_script() -> Column:
+    """Whether a file is a script with a name of the usual form, and no rollback script."""
+    return _has_usual_form() & ~_is_rollback()
+
+
 def named_scripts(files: DataFrame) -> DataFrame:
     """Scripts of the usual form, with ``is_rollback`` and the ``stem`` that partners share."""
-    return files.where(
-        (F.col("kind") == "file") & matches(file_name("rel_path"), SCRIPT_NAME)
-    ).withColumns(
-        {
-            "stem": ascii_upper(_name_part(_STEM)),
-            "is_rollback": _name_part(_ROLLBACK_MARK).isNotNull(),
-        }
-    )
+    scripts = files.where(_has_usual_form())
+    return scripts.withColumns({"stem": _stem(), "is_rollback": _is_rollback()})
 
 
 def _forward_scripts(files: DataFrame) -> DataFrame:
-    forward = named_scripts(files).where(~F.col("is_rollback"))
+    forward = files.where(is_forward_script()).withColumn("stem", _stem())
     return forward.withColumn("script_code", F.substring("stem", 1, 5))
 
 

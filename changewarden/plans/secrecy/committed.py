@@ -135,4 +135,4 @@ def find_committed_secrets(runs: DataFrame, repo_files: DataFrame) -> DataFrame:
 def committed_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search every repository file for the secrets of every run."""
     estate = Estate(spark, data_dir)
-    return find_committed_secrets(estate.table("runs"), estate.texts("repo_files"))
+    return find_committed_secrets(estate.table("runs"), estate.balanced("repo_files"))

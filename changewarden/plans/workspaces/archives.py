@@ -37,22 +37,28 @@ def screen_entries(archive_entries: DataFrame, target_folder: str = TARGET_FOLDE
     )
 
 
-def unpack_entries(screened: DataFrame, runs: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """What each path holds once a run's archive is unpacked: its last kept entry."""
-    paths = (
+def last_entries(screened: DataFrame) -> DataFrame:
+    """What each path holds once a run's archive is unpacked: the last of its kept ``versions``."""
+    return (
         screened.where(F.col("clean_path") != "")
         .groupBy("run_id", F.col("clean_path").alias("rel_path"))
         .agg(
             F.max_by(F.struct("entry_no", "kind", "size_bytes"), "entry_no").alias("entry"),
             F.count("*").alias("versions"),
         )
+        .select("run_id", "rel_path", "entry.*", "versions")
     )
+
+
+def unpack_entries(screened: DataFrame, runs: DataFrame, repo_files: DataFrame) -> DataFrame:
+    """The rows of ``last_entries``, with the ``effect`` on the files of the run's repository."""
+    entries = last_entries(screened)
     existing = repo_files.select("repo_id", "rel_path", F.lit("updated").alias("effect"))
-    paths = lookup(paths, runs.select("run_id", "repo_id"), "run_id")
+    in_repositories = lookup(entries, runs.select("run_id", "repo_id"), "run_id")
     return (
-        lookup(paths, existing, ["repo_id", "rel_path"])
+        lookup(in_repositories, existing, ["repo_id", "rel_path"])
         .fillna({"effect": "created"})
-        .select("run_id", "rel_path", "entry.*", "versions", "effect")
+        .select(*entries.columns, "effect")
     )
 
 

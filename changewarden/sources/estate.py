@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changewarden.errors import UsageError
+from changewarden.operators.secret_columns import mark_secret
 from changewarden.storage.folders import Location
 
 SCHEMAS = {
@@ -46,12 +47,19 @@ SCHEMAS = {
     ),
 }
 
+# These columns of ``runs`` are masked if they ever reach an output table as they are.
+SECRET_COLUMNS = ("db_password", "deploy_password", "secrets", "settings")
+
 # Between these sizes a table is worth using every core on, and cheap to shuffle for that.
 _SPREAD_FROM_BYTES = 256 << 10
 _SPREAD_UP_TO_BYTES = 512 << 20
 _SPLIT_BYTES = 4 << 20
 
 
+def _schema(name: str) -> StructType:
+    return mark_secret(StructType.fromDDL(SCHEMAS[name]), SECRET_COLUMNS)
+
+
 class Estate:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
 
@@ -61,9 +69,9 @@ class Estate:
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._locate(name).path)
+        return self.spark.read.schema(_schema(name)).parquet(self._locate(name).path)
 
-    def texts(self, name: str) -> DataFrame:
+    def balanced(self, name: str) -> DataFrame:
         """Read a table for heavy work per row, dealing it out if its scan leaves cores idle."""
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
@@ -79,12 +87,16 @@ class Estate:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as a stream, oldest first."""
         self._locate(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(_schema(name)).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file source insists on a folder unless the path is a pattern; this one fits both.
         return reader.parquet((self._root / f"{{{name}.parquet}}").path)
 
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, which is created if need be."""
+        rows.to(_schema(name)).write.parquet((self._root / f"{name}.parquet").path, mode="append")
+
     def present_tables(self) -> list[str]:
         """The known tables that the folder holds."""
         return [name for name in SCHEMAS if (self._root / f"{name}.parquet").exists()]

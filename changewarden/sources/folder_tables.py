@@ -1,18 +1,20 @@
 """Estate tables from the folders that checkouts and runs leave behind.
 
-Each function gives the columns of the table that it is named for. Written to
-``<data_dir>/<table>.parquet``, the result feeds every query.
+Each ``load`` function gives the columns of the table that it is named for.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewarden.errors import UsageError
 from changewarden.functions.paths import file_name
 from changewarden.functions.text import file_lines
 from changewarden.operators.rows import explode_numbered
+from changewarden.sources.estate import Estate
 from changewarden.sources.trees import scan_trees
 
 REPORT_FILE = "report.json"
+IMPORTABLE_TABLES = ("repo_files", "input_files", "run_reports", "rule_reports", "log_lines")
 
 
 def load_repo_files(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +54,34 @@ def load_log_lines(spark: SparkSession, root: str, rel_path: str, runs: DataFram
     )
 
 
+def import_folders(
+    estate: Estate, table: str, root: str, rel_path: str | None = None, append: bool = False
+) -> None:
+    """Load the folders below ``root`` into one of the ``IMPORTABLE_TABLES`` of an estate.
+
+    Rule reports and logs are sought at ``rel_path`` in each run's folder. A table that exists is
+    only added to with ``append``, since loading a tree twice would double its files.
+    """
+    if table in estate.present_tables() and not append:
+        raise UsageError(f"table {table} exists already")
+    match table:
+        case "repo_files":
+            rows = load_repo_files(estate.spark, root)
+        case "input_files":
+            rows = load_input_files(estate.spark, root)
+        case "run_reports":
+            rows = load_run_reports(estate.spark, root)
+        case "rule_reports" | "log_lines" if not rel_path:
+            raise UsageError(f"table {table} needs the path of the file in each run's folder")
+        case "rule_reports":
+            rows = load_rule_reports(estate.spark, root, rel_path)
+        case "log_lines":
+            rows = load_log_lines(estate.spark, root, rel_path, estate.table("runs"))
+        case _:
+            raise UsageError(f"table {table} cannot be loaded from folders")
+    estate.add(table, rows)
+
+
 def _received_at() -> Column:
     """An unreadable file has no time of its own, yet must count as a broken delivery."""
     return F.coalesce("modified_at", F.timestamp_seconds(F.lit(0))).alias("received_at")

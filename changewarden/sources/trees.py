@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from changewarden.functions.text import after_first, before_first
 from changewarden.operators.groups import map_rows
 from changewarden.operators.rows import union_all
+from changewarden.storage.folders import open_in_tasks
 from changewarden.storage.scratch import materialize
 
 # A task opens this many folders below the one that it was given, and hands the rest back to be
@@ -28,12 +29,6 @@ _PATHS_PER_TASK = 10_000
 _FILES_PER_BATCH = 64
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    if ":/" not in root:
-        return fs.LocalFileSystem(), os.path.abspath(root)
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-
-
 def _local_kind(entry: os.DirEntry) -> str:
     if entry.is_symlink():
         return "symlink"
@@ -76,7 +71,7 @@ def list_tree(
     spark: SparkSession, root: str, folders_per_visit: int = FOLDERS_PER_VISIT
 ) -> DataFrame:
     """The ``path`` and ``kind`` of everything below a folder, to any depth."""
-    visit = partial(_visit, *_open_root(str(root)))
+    visit = partial(_visit, *open_in_tasks(root))
     columns = "path string, kind string, is_pending boolean"
     pending, budget, layers = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1, []
     while True:
@@ -115,7 +110,7 @@ def scan_trees(
     entries = (entries if wanted is None else entries.where(wanted)).select("path", "kind")
     loaded = map_rows(
         _dealt_out(entries, entries.count()),
-        partial(_read, *_open_root(str(root))),
+        partial(_read, *open_in_tasks(root)),
         "path string, kind string, content binary, modified_at timestamp",
         _FILES_PER_BATCH,
     )
@@ -142,4 +137,4 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     again writes the same bytes to the same paths.
     """
     manifest = files.drop("content").schema.toDDL()
-    return map_rows(files, partial(_write, *_open_root(str(root))), manifest)
+    return map_rows(files, partial(_write, *open_in_tasks(root)), manifest)

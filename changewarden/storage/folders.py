@@ -1,8 +1,10 @@
-"""The handful of file operations that DataFrames lack, on the session's own file systems."""
+"""The handful of file operations that DataFrames lack."""
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -60,3 +62,13 @@ class Location:
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+
+def open_in_tasks(folder: str) -> tuple[fs.FileSystem, str]:
+    """A file system that Python tasks can use, and the folder's path in it.
+
+    The folder is one that all executors have mounted, or the URI of a store that Arrow knows.
+    """
+    if ":/" not in str(folder):
+        return fs.LocalFileSystem(), os.path.abspath(folder)
+    return fs.FileSystem.from_uri(str(folder).replace("s3a://", "s3://", 1))

@@ -6,10 +6,12 @@ version. Here every write goes to a folder of its own and counts only once its m
     verdicts/commit=000001/run_date=2025-03-04/part-....parquet
     verdicts/_commits/000001.replace
 
-Nothing is ever changed in place or removed. A table has one writer at a time.
+Nothing is ever changed in place or removed. A table has one writer at a time. Columns that are
+marked as secret are masked on their way in.
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,9 +22,12 @@ from pyspark.sql.types import StructType
 
 from changewarden.errors import UsageError
 from changewarden.operators.joins import lookup, within_range_of
+from changewarden.operators.secret_columns import mask_marked
 from changewarden.storage.folders import Location
 from changewarden.storage.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     number: int
@@ -98,7 +103,7 @@ class Table:
 
     def _commit(self, rows: DataFrame, mode: str) -> "Table":
         number = max(self._numbers(), default=0) + 1
-        folder = self._folder(number)
+        folder, rows = self._folder(number), mask_marked(rows)
         if self.partition_by:
             # Gathers each partition into few files, yet splits one that is too big for a task.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -111,6 +116,7 @@ class Table:
         }
         (folder / "_table.json").create(json.dumps(description))
         (self.location / "_commits" / f"{number:06d}.{mode}").create()
+        _log.info("committed %s (%s)", folder.path, mode)
         return self
 
     def _load(self, commits: list[_Commit]) -> DataFrame:

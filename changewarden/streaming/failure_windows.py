@@ -18,11 +18,17 @@ def _first_arrivals(finishes: DataFrame) -> DataFrame:
     )
 
 
+def _in_windows_of(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+    """All finishes, old and new, in the windows that new ones fall into."""
+    recent = within_range_of(logged, arrived, "hour_no")
+    windows = arrived.select(*_WINDOW).distinct()
+    return _first_arrivals(lookup(recent, windows, _WINDOW, "left_semi"))
+
+
 def _hourly_figures(finishes: DataFrame) -> DataFrame:
     window_start = F.timestamp_micros(F.col("hour_no") * MICROS_PER_HOUR)
     return (
-        _first_arrivals(finishes)
-        .groupBy(window_start.alias("window_start"), "step_name")
+        finishes.groupBy(window_start.alias("window_start"), "step_name")
         .agg(
             F.count_if(~is_late()).alias("finished"),
             F.count_if(~is_late() & F.col("failed")).alias("failures"),
@@ -46,12 +52,12 @@ def stream_failure_windows(
     figures = Table(output / "hourly_failures", key=["window_start", "step_name"])
 
     def store(batch: DataFrame) -> None:
+        is_first_batch = not log.exists()
         arrived = log.append(_first_arrivals(batch)).read_last_write()
-        recent = within_range_of(log.read(), arrived, "hour_no")
-        touched = lookup(recent, arrived.select(*_WINDOW).distinct(), _WINDOW, "left_semi")
-        figures.upsert(_hourly_figures(touched))
+        finishes = arrived if is_first_batch else _in_windows_of(arrived, log.read())
+        figures.upsert(_hourly_figures(finishes))
 
     events = Estate(spark, data_dir).stream("step_events", pace.files_per_batch)
-    finishes = events.where("done").withColumn("hour_no", period_number("event_at", MICROS_PER_HOUR))
-    consume(finishes, store, output, "failure_windows", pace)
+    hourly = events.withColumn("hour_no", period_number("event_at", MICROS_PER_HOUR))
+    consume(hourly.where("done"), store, output, "failure_windows", pace)
     return figures.read()

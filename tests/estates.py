@@ -31,6 +31,14 @@ def write_estate(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def lay_out(root: Path, files: dict[str, str]) -> str:
+    """Write files with the given contents below a folder."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content.encode())
+    return str(root)
+
+
 def repo(repo_id: int = 1, **fields) -> dict:
     return {"repo_id": repo_id, "repo_name": f"db-{repo_id}"} | fields
 

@@ -1,5 +1,6 @@
 """A few rows with enormous texts and lists. All are made up, some to be as hard as possible."""
 
+from changewarden.plans.lint.full_ruleset import BUILT_IN_READINGS
 from changewarden.plans.repositories.layout import MASTER_FOLDER, PROPERTIES_FILE, RULESET_FILE
 from tests.estates import (
     at,
@@ -7,6 +8,7 @@ from tests.estates import (
     log_line,
     repo,
     repo_file,
+    rule,
     rule_report,
     run,
     script,
@@ -54,6 +56,7 @@ def giant_tables(size: int) -> dict[str, list[dict]]:
                 for n in range(3, size // 10)
             ),
         ],
+        "rule_catalog": [*map(rule, BUILT_IN_READINGS), rule("R1", r"\bGRANT\s+ALL\b")],
         "input_files": [script(*file) for file in scripts.items()],
         "rule_reports": [rule_report({"fileReport": listed_files}, n) for n in (1, 2)],
         "run_steps": [step(1, "sync", "FAILED", trace=trace + error + "\n" * size + "x")],

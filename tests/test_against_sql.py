@@ -4,6 +4,7 @@ import pytest
 
 from changewarden.entry_points import entry_points, parameters
 from tests.comparing import STATEMENTS, assert_matches_sql
+from tests.side_by_side import side_by_side
 
 ENTRY_POINTS = entry_points()
 STATED = sorted(ENTRY_POINTS.keys() & STATEMENTS.keys())
@@ -14,14 +15,20 @@ UNSTATED = sorted(
 )
 
 
+@pytest.fixture(scope="module")
+def data_dirs(medium_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"ordinary": medium_dir, "hostile": awkward_dir, "empty": empty_dir}
+
+
+@pytest.mark.parametrize("data", ["ordinary", "hostile", "empty"])
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_result_equals_its_statement(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(ENTRY_POINTS[name](spark, data_dir), data_dir, name)
+@side_by_side
+def test_result_equals_its_statement(spark, data_dirs, name, data):
+    assert_matches_sql(ENTRY_POINTS[name](spark, data_dirs[data]), data_dirs[data], name)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
+@side_by_side
 def test_other_results_cope_with_hostile_and_with_no_data(spark, awkward_dir, empty_dir, name):
     hostile, empty = (ENTRY_POINTS[name](spark, folder) for folder in (awkward_dir, empty_dir))
     assert hostile.dtypes == empty.dtypes

@@ -119,7 +119,7 @@ def test_only_one_well_typed_object_is_a_valid_document(check):
         *(None, "", "null", "[{}]", "{} {}", "{},{}", "{}]", "{}]}", "ok {}", '{"s": "a"'),
         *("{'s': 'a'}", '{"s": "a",}', '{"x": NaN}', '{"n": 01}', '{"s": "a\nb"}'),
         *('{"s": 5}', '{"s": {}}', '{"n": "5"}', '{"n": 5.0}', '{"n": ""}', '{"x": "NaN"}'),
-        *('{"l": {}}', '{"l": [1]}', '{"l": [{"t": true}]}'),
+        *('{"l": {}}', '{"l": [1]}', '{"l": [{"t": true}]}', '{},{"_seal": 1}]}'),
     ]
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     check(lambda body: parse_document(body, schema).isNotNull(), expected)
@@ -130,14 +130,15 @@ def test_changelogs_are_read_as_real_xml(check):
         <db:log xmlns:db="urn:a"><db:include file='a&#241;o&lt;'/><![CDATA[<include file="no"/>]]>
         <includeAll path="no"/><Include file="no"/><include/>
         <changeSet><rollback><tagDatabase tag="no"/></rollback><tagDatabase tag="ñ"/></changeSet>
+        <sqlFile path="no"/><changeSet><sqlFile path="a"/><rollback><sqlFile/></rollback></changeSet>
         </db:log>"""
     broken = ["", "<a>", "<a/><b/>", "<a>&nope;</a>", "<a b='1' b='2'/>", "<a/>text", None]
-    expected = {changelog: {"includes": ["año<", ""], "tags": ["ñ"]}} | dict.fromkeys(broken)
-    check(parse_changelog, expected)
+    entries = {"includes": ["año<", ""], "tags": ["ñ"], "scripts": ["a", ""]}
+    check(parse_changelog, {changelog: entries} | dict.fromkeys(broken))
 
 
 def test_external_entities_are_not_fetched(check, tmp_path):
     outside = tmp_path / "outside.xml"
     outside.write_text('<include file="fetched"/>')
     changelog = f'<!DOCTYPE log [<!ENTITY x SYSTEM "{outside.as_uri()}">]><log>&x;</log>'
-    check(parse_changelog, {changelog: {"includes": [], "tags": []}})
+    check(parse_changelog, {changelog: {"includes": [], "tags": [], "scripts": []}})

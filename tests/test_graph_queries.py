@@ -18,7 +18,7 @@ def test_large_repositories_get_the_same_distances_by_joins(spark, awkward_dir):
 
 def test_large_repositories_get_the_same_includes_by_joins(spark, awkward_dir):
     tables = map(Estate(spark, awkward_dir).table, ("repos", "repo_files"))
-    found = follow_includes(*tables, in_task_rows=5)
+    found = follow_includes(*tables, in_task_rows=5).drop("scripts")
     assert_matches_sql(found, awkward_dir, "changelog_include_closure")
 
 

@@ -7,8 +7,9 @@ from changewarden.plans.repositories.checksums import refresh_content_cache
 from changewarden.plans.rule_reports.ingest import ingest_rule_reports
 from changewarden.plans.run_reports.branch_status import upsert_branch_status
 from changewarden.plans.run_reports.ingest import ingest_run_reports
+from changewarden.plans.run_reports.publish import publish_run_reports
 from tests.comparing import assert_matches_sql, rows, stored, values
-from tests.estates import at, delivery, log_line, repo_file, rule_report, run, write_estate
+from tests.estates import at, delivery, log_line, repo_file, rule_report, run, step, write_estate
 from tests.stopping import stopped_while_writing
 
 
@@ -98,3 +99,11 @@ def test_a_refresh_rewrites_only_what_changed_since_the_last_one(spark, output,
     assert refresh("same", a="1", b="1") == []
     assert refresh("edited", a="1", b="2") == [("b", "changed")]
     assert values(stored(spark, output, "content_cache"), "content", "rel_path") == ["1", "2"]
+
+
+def test_publishing_again_replaces_the_reports_of_the_given_runs_only(spark, output, tmp_path):
+    publish_run_reports(spark, write_estate(tmp_path / "first", runs=[run(1), run(2)]), output)
+    amended = write_estate(tmp_path / "next", runs=[run(2)], run_steps=[step(1, "sync", run_id=2)])
+    assert rows(publish_run_reports(spark, amended, output), "run_id") == [(2,)]
+    published = stored(spark, output, "published_reports")
+    assert rows(published, "run_id", "status") == [(1, "ABORTED"), (2, "PASSED")]

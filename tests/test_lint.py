@@ -1,6 +1,7 @@
 """The script rules, on scripts whose faults are known."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 from changewarden.errors import UsageError
 from changewarden.plans.lint.catalog import catalog_rule_check
 from changewarden.plans.lint.full_ruleset import full_ruleset_check
-from changewarden.plans.lint.reports import lint_pending_scripts
+from changewarden.plans.lint.reports import (
+    compose_reports,
+    grade_scripts,
+    lint_pending_scripts,
+    with_run_totals,
+)
 from changewarden.plans.rule_reports.gate import judge_reports
 from changewarden.plans.rule_reports.metrics import reconcile_severities
 from changewarden.sources.estate import Estate
-from tests.comparing import rows, stored
+from tests.comparing import STATEMENTS, ask_duckdb, rows, stored
 from tests.estates import rule, script
 
 BAD_TABLE = """-- a table that breaks every rule
@@ -112,6 +118,17 @@ def test_lint_reports_are_read_by_the_gate(spark, estate, output):
     assert summary["analyzerMetadata"] == {"checkMethod": "text"}
 
 
+def test_a_huge_run_is_reported_in_parts_that_all_close_the_gate(spark, estate):
+    scripts = [script("bad.sql", BAD_TABLE), *(script(f"{n}.sql", "") for n in range(40))]
+    input_files = Estate(spark, estate(input_files=scripts)).table("input_files")
+    parts = compose_reports(with_run_totals(grade_scripts(input_files, [])), entries_per_part=10)
+    bodies = [json.loads(body) for (body,) in rows(parts, "body")]
+
+    assert len(bodies) == 5 and {body["globalSummary"]["status"] for body in bodies} == {"FAIL"}
+    listed = [file["fileName"] for body in bodies for file in body["fileReport"]]
+    assert sorted(listed) == sorted(row["rel_path"] for row in scripts)
+
+
 def test_invalid_patterns_stop_the_check_and_are_named(spark, estate):
     catalog = [
         rule("FINE", "a"),
@@ -135,6 +152,51 @@ def test_each_house_rule_finds_its_own_offender_and_nothing_else(spark, estate,
     ]
 
 
+def test_equal_scripts_are_judged_by_the_company_that_they_keep(spark, estate):
+    column = "ALTER TABLE tt ADD FC_NOTE TEXT;"
+    comment = script("b.sql", "COMMENT ON COLUMN tt.fc_note IS '';", run_id=1)
+    scripts = [script("a.sql", column, run_id=1), comment, script("a.sql", column, run_id=2)]
+    found = full_ruleset_check(spark, estate(input_files=scripts, rule_catalog=[rule("HR201")]))
+    assert rows(found, "run_id", "rule_id") == [(2, "HR201")]
+
+
+def test_a_pattern_in_the_catalog_overrules_the_built_in_reading(spark, estate):
+    scripts = [script("a.sql", "ALTER TABLE tt ADD FC_NOTE TEXT;\nCOMMIT;\nSAVEPOINT s;")]
+    catalog = [rule("HR201", "SAVEPOINT"), rule("HR211", "SAVEPOINT")]
+    found = full_ruleset_check(spark, estate(input_files=scripts, rule_catalog=catalog))
+    assert rows(found, "rule_id", "line_no") == [("HR201", 3), ("HR211", 3)]
+
+
+def lines_that_break(house_rule: dict, content: str) -> set[int]:
+    """Apply a pattern rule statement by statement, without comments and the insides of literals."""
+
+    def blank(found: re.Match) -> str:
+        return re.sub(r"[^'\n]", "_", found[0]) if found[0][0] == "'" else " "
+
+    lines, line_no = set(), 1
+    for statement in re.sub(r"--.*|'[^']*'", blank, content).split(";"):
+        offence, excuse = (
+            house_rule[field] and re.search(house_rule[field], statement, re.I | re.S | re.A)
+            for field in ("find_regex", "unless_regex")
+        )
+        if offence and not excuse:
+            lines.add(line_no + statement.count("\n", 0, offence.start()))
+        line_no += statement.count("\n")
+    return lines
+
+
+def test_pattern_rules_find_what_a_plain_loop_finds(spark, medium_dir, house_rules):
+    with_pattern = [given for given in house_rules if given["is_enabled"] and given["find_regex"]]
+    expected = [
+        (row["run_id"], row["rel_path"], given["rule_id"], line_no)
+        for row in ask_duckdb(medium_dir, STATEMENTS["pending_scripts"]).to_pylist()
+        for given in with_pattern
+        for line_no in lines_that_break(given, row["content"] or "")
+    ]
+    found = full_ruleset_check(spark, medium_dir).where(F.col("rule_id").startswith("HR1"))
+    assert expected and rows(found, "run_id", "rel_path", "rule_id", "line_no") == sorted(expected)
+
+
 def test_findings_never_quote_a_password(spark, estate, house_rules):
     content = f"CREATE USER app PASSWORD 'made-up-{'x' * 120}'"
     data_dir = estate(input_files=[script("a.sql", content)], rule_catalog=house_rules)

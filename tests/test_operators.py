@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from changewarden.operators.graphs import dependency_levels, reachable, walk, with_shortcuts
 from changewarden.operators.joins import lookup
 from changewarden.operators.sequences import Sequences
+from changewarden.operators.skew import split_by_size
 from tests.comparing import rows
 from tests.estates import at
 
@@ -23,6 +24,14 @@ def nodes(spark, *pairs):
     return spark.createDataFrame(pairs, "repo_id bigint, node string")
 
 
+@pytest.mark.parametrize("max_listed_keys", [1, 2])
+def test_large_groups_are_set_apart_whether_they_are_few_or_many(spark, max_listed_keys):
+    frame = spark.createDataFrame([(key,) for key in "aaabbcccd"], "key string")
+    small, large = split_by_size(frame, "key", 2, max_listed_keys)
+    assert ["".join(key for (key,) in rows(part)) for part in (small, large)] == ["bbd", "aaaccc"]
+    assert split_by_size(frame, "key", 3, max_listed_keys) == (frame, None)
+
+
 def test_numbered_sequences_equal_one_window_per_key(spark):
     dice = Random(1)
     data = [
@@ -30,6 +39,7 @@ def test_numbered_sequences_equal_one_window_per_key(spark):
         for key in (1, 2)
         for number in dice.sample(range(-200, 200), 150)
     ]
+    data += [(3, -50, 4), (3, 0, None), (3, 50, None)]
     frame = spark.createDataFrame(data * 2, "key int, number int, value int")
     sequences = Sequences.numbered(frame, "key", "number", block_size=7)
     in_order = Window.partitionBy("key").orderBy("number")

@@ -6,8 +6,12 @@ import pytest
 
 from changewarden.entry_points import entry_points
 from changewarden.plans.secrecy.committed import committed_secret_scan
-from tests.comparing import ask_duckdb, rows, stored
-from tests.estates import at, repo_file, run
+from changewarden.plans.secrecy.masking import scrub_log_lines
+from changewarden.sources.estate import Estate
+from changewarden.storage.folders import Location
+from changewarden.storage.tables import Table
+from tests.comparing import ask_duckdb, rows, stored, values
+from tests.estates import at, log_line, repo_file, run
 
 SHARING_JOBS = [
     "validate_runs",
@@ -50,3 +54,17 @@ def test_a_run_is_counted_once_however_many_of_its_secrets_a_file_holds(spark, e
         (1, "a", 2, 5, at(days=5)),
         (1, "b", 2, 2, at(days=2)),
     ]
+
+
+def test_a_secret_column_is_masked_in_any_table_that_it_reaches(spark, estate, output):
+    runs = Estate(spark, estate(runs=[run(secrets=["made-up-token"])])).table("runs")
+    careless = runs.withColumnRenamed("db_password", "login").join(runs.select("run_id"), "run_id")
+    written = Table(Location(spark, output)).replace(careless).read()
+    assert rows(written, "login", "secrets", "db_user") == [("***", "***", "scratch_admin")]
+    assert "made-up" not in str(rows(written))
+
+
+def test_a_secret_is_scrubbed_from_logs_in_its_escaped_spelling_too(spark, estate):
+    lines = [log_line(1, 'raw made"up\\pw'), log_line(2, 'pw="made\\"up\\\\pw"'), log_line(3, None)]
+    scrubbed = scrub_log_lines(spark, estate(runs=[run(secrets=['made"up\\pw'])], log_lines=lines))
+    assert values(scrubbed, "line", "line_no") == ["raw [REDACTED]", 'pw="[REDACTED]"', None]

@@ -14,14 +14,7 @@ from changewarden.sources import folder_tables
 from changewarden.sources.estate import SCHEMAS
 from changewarden.sources.trees import list_tree, write_files
 from tests.comparing import rows, stored
-from tests.estates import START, repo, run, step
-
-
-def lay_out(root: Path, files: dict[str, str]) -> str:
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content.encode())
-    return str(root)
+from tests.estates import START, lay_out, repo, run, step
 
 
 def test_scripts_are_loaded_byte_for_byte_wherever_they_hide(spark, tmp_path, output):
