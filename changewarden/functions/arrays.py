@@ -47,11 +47,6 @@ def last_where(array: ColumnOrName, condition: ElementFunction) -> Column:
     return F.try_element_at(F.filter(array, condition), F.lit(-1))
 
 
-def count_where(array: ColumnOrName, condition: ElementFunction) -> Column:
-    """The number of elements that meet a condition."""
-    return length_of(F.filter(array, condition))
-
-
 def sum_of(array: ColumnOrName, amount: ElementFunction) -> Column:
     """The sum of a whole number taken from each element, zero for a null array."""
     return or_zero(F.aggregate(array, F.lit(0).cast("bigint"), lambda total, x: total + amount(x)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changewarden.functions.text import ColumnOrName
+from changewarden.functions.text import ColumnOrName, join_text
 
 
 def has_extension(path: ColumnOrName, extension: str) -> Column:
@@ -29,9 +29,11 @@ def _follow(resolved: Column, component: Column) -> Column:
 
 def normalize(path: Column) -> Column:
     """Drop empty and ``.`` components and resolve ``..``; a ``..`` with no parent stays."""
-    plain = F.btrim(F.regexp_replace(path, r"(?<![^/])\.?(?:/|\z)", ""), F.lit("/"))
-    resolved = F.aggregate(F.split(plain, "/"), F.array().cast("array<string>"), _follow)
-    return F.when(path.contains(".."), F.array_join(resolved, "/")).otherwise(plain)
+    framed = join_text("/", path, "/")
+    is_plain = ~framed.contains("//") & ~framed.contains("./")
+    components = F.filter(F.split(path, "/"), lambda component: ~component.isin("", "."))
+    resolved = F.aggregate(components, F.array().cast("array<string>"), _follow)
+    return F.when(is_plain, path).otherwise(F.array_join(resolved, "/"))
 
 
 def leaves_root(normalized_path: Column) -> Column:

@@ -48,7 +48,8 @@ def non_empty(text: ColumnOrName) -> Column:
 
 def ascii_upper(text: ColumnOrName) -> Column:
     """Put ASCII letters in upper case and leave all other letters alone."""
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    letter_by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.octet_length(text) == F.length(text), F.upper(text)).otherwise(letter_by_letter)
 
 
 def join_text(*parts: Column | str) -> Column:

@@ -42,5 +42,5 @@ def set_fingerprint(digest: ColumnOrName) -> Column:
     The digests are combined by exclusive or, which needs no order and is aggregated before the
     shuffle, so a set of any size is never gathered in one place.
     """
-    words = (F.conv(F.substring(digest, start, 8), 16, 10) for start in range(1, 65, 8))
-    return F.format_string("%08x" * 8, *(F.bit_xor(word.cast("bigint")) for word in words))
+    words = (F.conv(F.substring(digest, start, 16), 16, -10) for start in range(1, 65, 16))
+    return F.format_string("%016x" * 4, *(F.bit_xor(word.cast("bigint")) for word in words))

@@ -51,7 +51,5 @@ def compare_with_engine(
 
 def rule_engine_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each catalog pattern's findings with those of the outside rule engine."""
-    estate = Estate(spark, data_dir)
-    return compare_with_engine(
-        estate.balanced("input_files"), estate.balanced("rule_reports"), estate.table("rule_catalog")
-    )
+    tables = "input_files", "rule_reports", "rule_catalog"
+    return compare_with_engine(*map(Estate(spark, data_dir).balanced, tables))

@@ -59,7 +59,8 @@ def lacks_tablespace() -> Column:
 def _table_statements(texts: DataFrame, pattern: str) -> DataFrame:
     """The statements that match a pattern, in the texts that may create a table."""
     candidates = texts.where(matches("content", r"(?i)\bCREATE\b"))
-    found = number_statements(candidates, statements("content")).where(matches("statement", pattern))
+    numbered = number_statements(candidates, statements("content"))
+    found = numbered.where(matches("statement", pattern))
     return with_table_name(found).withColumn("line_no", line_of(CREATES_TABLE))
 
 

@@ -27,7 +27,7 @@ def distinct_texts(input_files: DataFrame) -> DataFrame:
 
 
 def submissions(input_files: DataFrame) -> DataFrame:
-    """Each pending script with the id of its row in ``distinct_texts``; null if it is unreadable."""
+    """Each pending script with the id of its row in ``distinct_texts``; null if unreadable."""
     return input_files.where(is_script()).select("run_id", "rel_path", _content_id())
 
 

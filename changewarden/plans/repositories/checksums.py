@@ -149,7 +149,7 @@ def tree_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint each repository's tree in parallel, to detect any edit, move or removal."""
-    return fingerprint_trees(Estate(spark, data_dir).table("repo_files"))
+    return fingerprint_trees(Estate(spark, data_dir).balanced("repo_files"))
 
 
 def refresh_content_cache(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changewarden.functions.values import first_that_applies, is_true
 from changewarden.plans.repositories.changelogs import follow_includes, named_paths
 from changewarden.plans.repositories.layout import INPUT_FOLDER
-from changewarden.plans.scripts.names import is_forward_script
+from changewarden.plans.scripts.names import with_name_parts
 from changewarden.sources.estate import Estate
 
 
@@ -22,8 +22,8 @@ def find_deployment_gaps(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("is_named", F.lit(True))
     )
-    is_released = is_forward_script() & ~F.col("rel_path").startswith(INPUT_FOLDER)
-    readable = repo_files.where(F.col("content").isNotNull()).select(
+    is_released = is_true(~F.col("is_rollback") & ~F.col("rel_path").startswith(INPUT_FOLDER))
+    readable = with_name_parts(repo_files.where(F.col("content").isNotNull())).select(
         "repo_id", "rel_path", is_released.alias("is_released")
     )
     gap = first_that_applies(

@@ -74,9 +74,10 @@ def _listed(severity: Column) -> Column:
 def count_severities(rule_reports: DataFrame) -> DataFrame:
     """Violations by severity for each file, and for each report with zeros filled in."""
     always_shown = F.when(F.col("file_no") == WHOLE_REPORT, F.lit(list(SEVERITIES)))
+    shown = F.array_union(or_no_elements(always_shown), "severities")
     return (
         _scopes(rule_reports)
-        .withColumn("severity", F.explode(F.array_union(or_no_elements(always_shown), "severities")))
+        .withColumn("severity", F.explode(shown))
         .withColumn("violation_count", _listed(F.col("severity")))
         .select("run_id", "file_no", "severity", "violation_count")
         .distinct()

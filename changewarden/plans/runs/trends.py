@@ -135,4 +135,5 @@ def failure_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def flaky_change_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unchanged scripts whose verdict flipped, a sign of trouble in the environment."""
     estate = Estate(spark, data_dir)
-    return find_flaky_change_sets(*map(estate.table, ("runs", "input_files", "run_steps")))
+    input_files = estate.balanced("input_files")
+    return find_flaky_change_sets(estate.table("runs"), input_files, estate.table("run_steps"))

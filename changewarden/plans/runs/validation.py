@@ -119,6 +119,11 @@ def list_checks(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def _read_evidence(estate: Estate) -> dict[str, DataFrame]:
+    tables = {name: estate.table(name) for name in INPUT_TABLES}
+    return tables | {"rule_reports": estate.balanced("rule_reports")}
+
+
 def validate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every run's pending change by its repository, rule report and build results.
 
@@ -129,14 +134,14 @@ def validate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     estate.require(*INPUT_TABLES)
     output = output_folder(spark, output_dir)
     table = Table(output / "verdicts", partition_by=["run_date"])
-    verdicts = table.replace(judge_runs(*map(estate.table, INPUT_TABLES))).read()
+    verdicts = table.replace(judge_runs(**_read_evidence(estate))).read()
     Table(output / "checks").replace(list_checks(verdicts))
     return verdicts.drop("stop_reason", "run_date")
 
 
 def outdated_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs that passed in their day but would be stopped now, and must be repeated."""
-    tables = {name: Estate(spark, data_dir).table(name) for name in INPUT_TABLES}
+    tables = _read_evidence(Estate(spark, data_dir))
     passed = with_verdicts(tables["runs"], tables["run_steps"]).where(F.col("status") == PASSED)
     verdicts = judge_runs(**tables | {"runs": passed})
     return verdicts.where(F.col("status") != PASSED).select("run_id", "repo_id", "stop_step")

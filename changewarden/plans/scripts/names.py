@@ -1,14 +1,15 @@
 """The naming convention ``N0012_TA_DAILY_LEDGER[_RB].sql`` and the checks that rest on it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import first_where
 from changewarden.functions.paths import file_name
-from changewarden.functions.patterns import extract, matches
-from changewarden.functions.text import ascii_upper, non_empty
+from changewarden.functions.patterns import extract
+from changewarden.functions.text import after_first, ascii_upper, before_first, non_empty
 from changewarden.functions.values import is_true, or_zero
 from changewarden.operators.joins import lookup
+from changewarden.operators.rows import compute_once
 from changewarden.plans.repositories.layout import INPUT_FOLDER
 from changewarden.plans.scripts.corpus import is_script
 from changewarden.sources.estate import Estate
@@ -17,57 +18,52 @@ from changewarden.storage.scratch import materialize
 # The type codes that the convention allows.
 SCRIPT_TYPES = "TA SP FN PA IX SE TS PK FK TY DML GRT USR TBS INS DEL UPD".split()
 
-# Captures: the stem, and within it series, number, type and description; then the rollback mark.
-SCRIPT_NAME = r"(?i)^(([NU])(\d{4})_([A-Z]+)_(.+?))(_RB)?\.sql$"
-_STEM, _SERIES, _NUMBER, _TYPE, _DESCRIPTION, _ROLLBACK_MARK = range(1, 7)
+# Captures the stem: series, number, type and description, but not the rollback mark.
+SCRIPT_NAME = r"(?i)^([NU]\d{4}_[A-Z]+_.+?)(?:_RB)?\.sql$"
 
 
-def _name_part(capture: int) -> Column:
-    return non_empty(extract(file_name("rel_path"), SCRIPT_NAME, capture))
+def with_name_parts(files: DataFrame) -> DataFrame:
+    """Add the parts of each file's name, which are all null unless it has the usual form.
+
+    The ``stem`` is what a script and its rollback share, and ``script_code`` its series and number.
+    """
+    name, written, stem = file_name("rel_path"), F.col("written_stem"), F.col("stem")
+    return (
+        compute_once(files, "written_stem", extract(name, SCRIPT_NAME))
+        .withColumn("stem", ascii_upper(non_empty(written)))
+        .withColumns(
+            {
+                "script_code": before_first(stem, "_"),
+                "script_type": before_first(after_first(stem, "_"), "_"),
+                "description": after_first(after_first(written, "_"), "_"),
+                "is_rollback": F.length(name) - F.length(non_empty(written)) > len(".sql"),
+            }
+        )
+        .drop(written)
+    )
 
 
 def split_names(input_files: DataFrame) -> DataFrame:
-    """The parts of each pending script's name; all null if it does not have the usual form."""
-    script_type = F.upper(_name_part(_TYPE))
-    is_rollback = F.when(script_type.isNotNull(), _is_rollback())
-    return input_files.where(is_script()).select(
+    """The parts of each pending script's name, and whether it ``conforms`` to the convention."""
+    return with_name_parts(input_files.where(is_script())).select(
         "run_id",
         "rel_path",
-        F.upper(_name_part(_SERIES)).alias("series"),
-        _name_part(_NUMBER).cast("int").alias("script_no"),
-        script_type.alias("script_type"),
-        _name_part(_DESCRIPTION).alias("description"),
-        is_rollback.alias("is_rollback"),
-        is_true(script_type.isin(SCRIPT_TYPES)).alias("conforms"),
+        F.substring("script_code", 1, 1).alias("series"),
+        F.substring("script_code", 2, 4).cast("int").alias("script_no"),
+        "script_type",
+        "description",
+        "is_rollback",
+        is_true(F.col("script_type").isin(SCRIPT_TYPES)).alias("conforms"),
     )
 
 
-def _has_usual_form() -> Column:
-    return (F.col("kind") == "file") & matches(file_name("rel_path"), SCRIPT_NAME)
-
-
-def _is_rollback() -> Column:
-    return _name_part(_ROLLBACK_MARK).isNotNull()
-
-
-def _stem() -> Column:
-    return ascii_upper(_name_part(_STEM))
-
-
-def is_forward_script() -> Column:
-    """Whether a file is a script with a name of the usual form, and no rollback script."""
-    return _has_usual_form() & ~_is_rollback()
-
-
 def named_scripts(files: DataFrame) -> DataFrame:
-    """Scripts of the usual form, with ``is_rollback`` and the ``stem`` that partners share."""
-    scripts = files.where(_has_usual_form())
-    return scripts.withColumns({"stem": _stem(), "is_rollback": _is_rollback()})
+    """The scripts whose name has the usual form, with its parts."""
+    return with_name_parts(files.where(F.col("kind") == "file")).dropna(subset="is_rollback")
 
 
 def _forward_scripts(files: DataFrame) -> DataFrame:
-    forward = files.where(is_forward_script()).withColumn("stem", _stem())
-    return forward.withColumn("script_code", F.substring("stem", 1, 5))
+    return named_scripts(files).where(~F.col("is_rollback"))
 
 
 def find_number_collisions(
@@ -109,7 +105,7 @@ def find_number_collisions(
 
 def script_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the names of pending scripts apart and check them against the convention."""
-    return split_names(Estate(spark, data_dir).table("input_files"))
+    return split_names(Estate(spark, data_dir).balanced("input_files"))
 
 
 def script_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

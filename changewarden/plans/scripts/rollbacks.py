@@ -1,15 +1,16 @@
 """Whether a pending change can be undone, judged before any database is started."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewarden.functions.patterns import extract_all
+from changewarden.functions.patterns import extract, extract_all
 from changewarden.functions.text import after_first, before_first
 from changewarden.functions.values import first_that_applies, is_true
 from changewarden.operators.joins import lookup
 from changewarden.plans.scripts.names import named_scripts
 from changewarden.plans.scripts.sql_text import unqualified, without_comments
 from changewarden.sources.estate import Estate
+from changewarden.storage.scratch import materialize
 
 # Statements that create and drop an object; the captures are its kind and its name.
 _KINDS = "(TABLE|INDEX|SEQUENCE|TYPE|FUNCTION|PROCEDURE)"
@@ -39,24 +40,30 @@ def pair_rollbacks(input_files: DataFrame) -> DataFrame:
     )
 
 
-def _objects(scripts: DataFrame, pattern: str) -> DataFrame:
-    found = F.zip_with(
-        extract_all("code", pattern, 1),
-        extract_all("code", pattern, 2),
-        lambda kind, name: F.concat_ws(" ", F.upper(kind), F.lower(unqualified(name))),
-    )
-    return scripts.withColumn("code", without_comments("content")).select(
-        "run_id", "rel_path", "stem", F.explode(F.array_distinct(found)).alias("object")
-    )
+def _objects(code: Column, pattern: str) -> Column:
+    """The distinct objects that a pattern finds, each as its kind, a blank and its name."""
+
+    def spelled(statement: Column) -> Column:
+        kind, name = (extract(statement, pattern, group) for group in (1, 2))
+        return F.concat_ws(" ", F.upper(kind), F.lower(unqualified(name)))
+
+    return F.array_distinct(F.transform(extract_all(code, pattern, 0), spelled))
 
 
 def find_undropped_objects(input_files: DataFrame) -> DataFrame:
     """The objects that a forward script creates and none of its rollback scripts drops."""
-    scripts = named_scripts(input_files)
-    rollbacks = scripts.where("is_rollback")
-    created = _objects(scripts.where(~F.col("is_rollback")), CREATES_OBJECT)
-    dropped = _objects(rollbacks, DROPS_OBJECT).drop("rel_path").distinct()
-    partners = rollbacks.select("run_id", "stem", F.lit(True).alias("has_partner")).distinct()
+    code, is_rollback = without_comments("content"), F.col("is_rollback")
+    objects = first_that_applies(
+        [(is_rollback, _objects(code, DROPS_OBJECT))], otherwise=_objects(code, CREATES_OBJECT)
+    )
+    mentions = materialize(
+        named_scripts(input_files).select(
+            "run_id", "rel_path", "stem", is_rollback, F.explode_outer(objects).alias("object")
+        )
+    )
+    created = mentions.where(~is_rollback & F.col("object").isNotNull())
+    dropped = mentions.where(is_rollback).select("run_id", "stem", "object").distinct()
+    partners = dropped.select("run_id", "stem", F.lit(True).alias("has_partner")).distinct()
     undropped = lookup(created, dropped, dropped.columns, "left_anti")
     return lookup(undropped, partners, ["run_id", "stem"]).select(
         "run_id",
@@ -74,4 +81,4 @@ def rollback_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the objects that a pending script creates but its rollback script leaves behind."""
-    return find_undropped_objects(Estate(spark, data_dir).table("input_files"))
+    return find_undropped_objects(Estate(spark, data_dir).balanced("input_files"))

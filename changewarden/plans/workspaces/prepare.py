@@ -13,7 +13,7 @@ from changewarden.plans.repositories.properties import decide_engine
 from changewarden.plans.scripts.corpus import is_script, with_input_counts
 from changewarden.plans.workspaces.connection import patched_properties, with_template
 from changewarden.plans.workspaces.overlay import overlaid_path
-from changewarden.plans.workspaces.provisioning import database_needs
+from changewarden.plans.workspaces.provisioning import with_deploy_users
 from changewarden.sources.estate import Estate
 from changewarden.storage.tables import Table, output_folder
 
@@ -24,7 +24,6 @@ def configure_runs(
     """Each run's build file and properties, and a ``skip_reason`` if it gets no workspace."""
     profiles = profile_repositories(repos, repo_files)
     repositories = with_template(inject_jdbc_driver(decide_engine(profiles)))
-    users = database_needs(runs, repo_files, input_files).select("run_id", "deploy_user")
     skip_reason = first_that_applies(
         [
             (F.col("script_count") == 0, "no_pending_scripts"),
@@ -35,9 +34,10 @@ def configure_runs(
         otherwise=build_file_problem(),
     )
     properties = patched_properties(
-        F.coalesce("deploy_user", "db_user"), F.nvl2("deploy_user", "deploy_password", "db_password")
+        user=F.coalesce("deploy_user", "db_user"),
+        password=F.nvl2("deploy_user", "deploy_password", "db_password"),
     )
-    with_users = with_input_counts(runs, input_files).join(users, "run_id", "left")
+    with_users = with_deploy_users(with_input_counts(runs, input_files), repo_files, input_files)
     return lookup(with_users, repositories, "repo_id").select(
         "run_id",
         "repo_id",

@@ -3,6 +3,7 @@
 Everything is made up for the tests, including the secrets and the deliberately corrupted texts.
 """
 
+import hashlib
 import json
 from datetime import timedelta
 from random import Random
@@ -149,9 +150,11 @@ def _repo_files(dice: _Dice, repo_id: int) -> list[dict]:
         **{path: _changelog(dice) for path in masters + CHANGELOGS},
         **_scripts(dice, ["", "a/", "a-old/", "z/", INPUT_FOLDER], 16),
     }
-    checksums = (None, "stale", " e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855\n")
+    checksums = (None, "stale", f" {hashlib.sha256().hexdigest()}\n")
     return [
-        estates.repo_file(path, text, repo_id, kind=dice.kind(), cached_sha256=dice.choice(checksums))
+        estates.repo_file(
+            path, text, repo_id, kind=dice.kind(), cached_sha256=dice.choice(checksums)
+        )
         for path, text in files.items()
         if dice.random() > 0.04
     ]
@@ -273,7 +276,8 @@ def _rule_report(dice: _Dice, run_id: int) -> dict:
             violationsBySeverity=dice.document(Minor=1, **stated),
         )
         score = dice.pick(100, 5.9, 0.15, 0.25, 0.05, -0.04, 1234567.85)
-        return dice.document(status=dice.choice(statuses), score=score, summaryMetrics=metrics, **more)
+        status = dice.choice(statuses)
+        return dice.document(status=status, score=score, summaryMetrics=metrics, **more)
 
     def violation() -> dict:
         return dice.document(
@@ -323,11 +327,12 @@ def _deliveries(dice: _Dice, report_id: int) -> list[dict]:
 
 def _archive_entries(dice: _Dice, run_id: int) -> list[dict]:
     parts = [*"a a pom.xml .. .. . ... ..a out outer srv .git .GIT a\\.. a.".split(), "", "\n"]
+    starts = ["", "", "", "../../../srv/out/"]
     return [
         {
             "run_id": run_id,
             "entry_no": entry_no,
-            "entry_name": dice.pick("", "", "", "../../../srv/out/") + "/".join(dice.some(parts, 4)),
+            "entry_name": dice.choice(starts) + "/".join(dice.some(parts, 4)),
             "kind": dice.pick("file", "file", "dir", "symlink", "fifo"),
             "size_bytes": dice.randint(0, 99),
         }
@@ -366,7 +371,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "runs": [_run(dice, run_id) for run_id in range(RUNS)],
         "input_files": for_each(RUNS + 5, _input_files),
-        "rule_reports": dice.shuffled_with_copies([_rule_report(dice, n) for n in range(9, RUNS + 5)]),
+        "rule_reports": dice.shuffled_with_copies(
+            [_rule_report(dice, run_id) for run_id in range(9, RUNS + 5)]
+        ),
         "run_steps": dice.shuffled_with_copies(for_each(RUNS + 5, _steps)),
         "step_events": sorted(events, key=lambda row: row["arrived_at"]),
         "log_lines": dice.shuffled_with_copies(for_each(RUNS + 5, _log_lines)),

@@ -74,13 +74,16 @@ def step(step_no: int, step_name: str, status: str | None = "PASSED", **fields)
     return defaults | {"step_no": step_no, "step_name": step_name, "status": status} | fields
 
 
-def commit(commit_id: int, *parents: int | None, refs: list | None = None, repo_id: int = 1) -> dict:
+def commit(
+    commit_id: int, *parents: int | None, refs: list | None = None, repo_id: int = 1
+) -> dict:
     links = dict(zip(("parent_id", "merge_parent_id"), parents))
     return {"commit_id": commit_id, "repo_id": repo_id, "committed_at": START, "refs": refs} | links
 
 
 def log_line(line_no: int, line: str | None, **fields) -> dict:
-    return {"run_id": 1, "repo_id": 1, "line_no": line_no, "line": line, "arrived_at": START} | fields
+    defaults = {"run_id": 1, "repo_id": 1, "arrived_at": START}
+    return defaults | {"line_no": line_no, "line": line} | fields
 
 
 def event(step_name: str, done: bool, event_at: datetime, **fields) -> dict:

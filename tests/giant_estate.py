@@ -44,8 +44,9 @@ def giant_tables(size: int) -> dict[str, list[dict]]:
     listed_files = [{"violations": violations}, *[{"status": "FAIL", "violations": [{}]}] * size]
     trace = "".join(f"[INFO] line {n} made-up-token\n" for n in numbers)
     error = "[ERROR] " + " ".join(f"w{'abcdefghij'[n % 10]}" for n in numbers) + "x" * size
-    report = {"status": "PASSED", "timestamp": "2025-01-01T00:00:00Z", "steps": [{"name": "a"}] * size}
+    report = {"status": "PASSED", "timestamp": "2025-01-01T00:00:00Z"}
     lines = [RECORD + " a=b" * size, RECORD + 'a="' + '\\"x' * size + '"', error]
+    entry = {"run_id": 1, "entry_no": 1, "kind": "dir", "size_bytes": 0}
     return {
         "repos": [repo(origin_url="a://" * size)],
         "repo_files": [repo_file(*file) for file in files.items()],
@@ -61,8 +62,6 @@ def giant_tables(size: int) -> dict[str, list[dict]]:
         "rule_reports": [rule_report({"fileReport": listed_files}, n) for n in (1, 2)],
         "run_steps": [step(1, "sync", "FAILED", trace=trace + error + "\n" * size + "x")],
         "log_lines": [log_line(line_no, line) for line_no, line in enumerate(lines)],
-        "run_reports": [delivery(report)],
-        "archive_entries": [
-            {"run_id": 1, "entry_no": 1, "entry_name": "a/../" * size, "kind": "dir", "size_bytes": 0}
-        ],
+        "run_reports": [delivery(report | {"steps": [{"name": "a"}] * size})],
+        "archive_entries": [entry | {"entry_name": "a/../" * size}],
     }

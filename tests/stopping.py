@@ -7,6 +7,8 @@ import pytest
 
 from changewarden.storage.folders import Location
 
+_STOPPED = "stopped by the test"
+
 
 @contextmanager
 def stopped_while_writing(table: str, after_commits: int = 0) -> Iterator[None]:
@@ -16,10 +18,10 @@ def stopped_while_writing(table: str, after_commits: int = 0) -> Iterator[None]:
     def create_or_stop(location: Location, text: str = "") -> None:
         if f"/{table}/_commits/" in location.path:
             if len(commits) == after_commits:
-                raise RuntimeError("stopped by the test")
+                raise RuntimeError(_STOPPED)
             commits.append(location)
         create(location, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_STOPPED):
         patch.setattr(Location, "create", create_or_stop)
         yield

@@ -12,13 +12,15 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, large_dir, a
         SELECT step_name, list(duration_ms ORDER BY duration_ms) AS durations
         FROM ({STATEMENTS["settled_steps"]}) WHERE status = 'PASSED' GROUP BY step_name"""
     for data_dir in (large_dir, awkward_dir):
-        exact = {r["step_name"]: r["durations"] for r in ask_duckdb(data_dir, exact_sql).to_pylist()}
+        groups = ask_duckdb(data_dir, exact_sql).to_pylist()
+        exact = {group["step_name"]: group["durations"] for group in groups}
         for name, count, longest, *estimates in rows(step_duration_percentiles(spark, data_dir)):
             durations = exact.pop(name)
             assert (count, longest) == (len(durations), durations[-1])
             for percentile, estimate in zip(PERCENTILES, estimates, strict=True):
                 first = max(math.floor((percentile - 0.5) / 100 * count), 1)
-                assert estimate in durations[first - 1 : math.ceil((percentile + 0.5) / 100 * count)]
+                last = math.ceil((percentile + 0.5) / 100 * count)
+                assert estimate in durations[first - 1 : last]
         assert not exact
 
 
@@ -33,6 +35,7 @@ def test_distinct_scripts_are_within_five_percent(spark, large_dir, awkward_dir)
         GROUP BY ROLLUP (week) ORDER BY 1"""
     for data_dir in (large_dir, awkward_dir):
         exact = [tuple(row.values()) for row in ask_duckdb(data_dir, exact_sql).to_pylist()]
-        for found, true in zip(rows(distinct_scripts_estimate(spark, data_dir)), exact, strict=True):
+        estimates = rows(distinct_scripts_estimate(spark, data_dir))
+        for found, true in zip(estimates, exact, strict=True):
             assert found[:2] == true[:2]
             assert abs(found[2] - true[2]) <= max(2, 0.05 * true[2])

@@ -130,7 +130,8 @@ def test_changelogs_are_read_as_real_xml(check):
         <db:log xmlns:db="urn:a"><db:include file='a&#241;o&lt;'/><![CDATA[<include file="no"/>]]>
         <includeAll path="no"/><Include file="no"/><include/>
         <changeSet><rollback><tagDatabase tag="no"/></rollback><tagDatabase tag="ñ"/></changeSet>
-        <sqlFile path="no"/><changeSet><sqlFile path="a"/><rollback><sqlFile/></rollback></changeSet>
+        <sqlFile path="no"/>
+        <changeSet><sqlFile path="a"/><rollback><sqlFile/></rollback></changeSet>
         </db:log>"""
     broken = ["", "<a>", "<a/><b/>", "<a>&nope;</a>", "<a b='1' b='2'/>", "<a/>text", None]
     entries = {"includes": ["año<", ""], "tags": ["ñ"], "scripts": ["a", ""]}

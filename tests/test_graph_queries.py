@@ -30,7 +30,8 @@ def test_large_repositories_get_the_same_levels_by_joins(spark, medium_dir):
 def test_merged_commits_count_once_however_long_the_history(spark, estate):
     tips = {10: ["origin/main"], 20: ["main", "qa"]}
     ladder = [commit(n, n - 1, n - 2, refs=tips.get(n)) for n in range(1, DEPTH + 1)]
-    data_dir = estate(git_commits=[*ladder, commit(-5, refs=["uat"])], runs=[run(head_commit_id=DEPTH)])
+    unrelated = commit(-5, refs=["uat"])
+    data_dir = estate(git_commits=[*ladder, unrelated], runs=[run(head_commit_id=DEPTH)])
     assert rows(branch_distances(spark, data_dir)) == [
         (1, "main", "origin/main", DEPTH - 10),
         (1, "qa", "qa", DEPTH - 20),

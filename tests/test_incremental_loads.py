@@ -35,7 +35,8 @@ def test_bad_deliveries_are_quarantined_with_body_and_reason(spark, estate, outp
     bodies = ["[]", '{"status": "passed"}', '{"status": "PASSED", "timestamp": "today"}']
     deliveries = [delivery(body, report_id) for report_id, body in enumerate(bodies)]
     assert ingest_run_reports(spark, estate(run_reports=deliveries * 2), output).isEmpty()
-    assert rows(stored(spark, output, "quarantined_run_reports"), "report_id", "defect", "body") == [
+    quarantined = stored(spark, output, "quarantined_run_reports")
+    assert rows(quarantined, "report_id", "defect", "body") == [
         (0, "invalid_body", bodies[0]),
         (1, "bad_status", bodies[1]),
         (2, "bad_timestamp", bodies[2]),

@@ -60,7 +60,9 @@ def test_granted_roles(spark, repositories):
 
 def test_the_first_schema_in_walk_order_names_the_deploy_user(spark, estate):
     paths = ["a.SQL", "a-old/b.sql", "a/b.sql"]
-    files = [repo_file(path, f'create schema if not exists "S{n}";') for n, path in enumerate(paths)]
+    files = [
+        repo_file(path, f'create schema if not exists "S{n}";') for n, path in enumerate(paths)
+    ]
     assert rows(schema_of_repo(spark, estate(repos=[repo(1), repo(2)], repo_files=files))) == [
         (1, "S2", "a/b.sql", "lb_S2"),
         (2, None, None, "scratch_admin"),

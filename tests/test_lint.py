@@ -103,7 +103,8 @@ def test_a_bad_table_breaks_the_built_in_rules_at_known_places(spark, estate, ou
 
 def test_lint_reports_are_read_by_the_gate(spark, estate, output):
     scripts = [script("bad.sql", BAD_TABLE), script("ok.sql", "", 2), script("lost.sql", None, 3)]
-    lint_pending_scripts(spark, estate(input_files=scripts, rule_catalog=[rule("R1", "x{9}")]), output)
+    data_dir = estate(input_files=scripts, rule_catalog=[rule("R1", "x{9}")])
+    lint_pending_scripts(spark, data_dir, output)
     reports = stored(spark, output, "lint_reports").withColumn("received_at", F.current_timestamp())
 
     decisions = rows(judge_reports(reports), "run_id", "outcome", "message")
@@ -146,7 +147,8 @@ def test_each_house_rule_finds_its_own_offender_and_nothing_else(spark, estate,
         for run_id, (rule_id, (content, _)) in enumerate(OFFENDERS.items())
     ]
     clean = script("clean.sql", CLEAN_CHANGE, run_id=99)
-    found = full_ruleset_check(spark, estate(input_files=[*scripts, clean], rule_catalog=house_rules))
+    data_dir = estate(input_files=[*scripts, clean], rule_catalog=house_rules)
+    found = full_ruleset_check(spark, data_dir)
     assert rows(found, "rel_path", "rule_id", "line_no") == [
         (f"{rule_id}.sql", rule_id, line_no) for rule_id, (_, line_no) in OFFENDERS.items()
     ]

@@ -81,7 +81,9 @@ def test_failures_are_grouped_by_cause_and_not_by_their_details(spark, estate, o
             "sync",
             "FAILED",
             run_id=run_id,
-            trace=f"[INFO] {word}\n" * 300 + cause.format(word=word, number=run_id) + "\n[ERROR] stop",
+            trace=f"[INFO] {word}\n" * 300
+            + cause.format(word=word, number=run_id)
+            + "\n[ERROR] stop",
         )
         for cause_no, cause in enumerate(causes)
         for run_id, word in enumerate(["ann", "bo", "cy", "dee", "eli"])

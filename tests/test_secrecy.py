@@ -35,7 +35,9 @@ def test_no_table_holds_a_secret_of_its_run(spark, medium_dir, output, name):
             assert not [secret for secret in own if secret in str(row)]
 
 
-@pytest.mark.parametrize("secret", ["tk_12345678", "a.b*c$1(x)\\d", "!@#$%^&*", "пароль", "-a b\nc-d-"])
+@pytest.mark.parametrize(
+    "secret", ["tk_12345678", "a.b*c$1(x)\\d", "!@#$%^&*", "пароль", "-a b\nc-d-"]
+)
 def test_a_secret_counts_only_between_non_word_characters(spark, estate, secret):
     found = {"alone": secret, "framed": f"x={secret};", "second": f"x{secret} é{secret}é"}
     missed = {"prefixed": f"_{secret}", "suffixed": f"{secret}9", "cut": secret[:-1]}

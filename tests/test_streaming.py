@@ -78,7 +78,8 @@ def test_a_finish_sent_again_days_later_is_not_late(spark, estate, output):
     finish = event("sync", True, at(), failed=True)
     stream_failure_windows(spark, estate(step_events=[finish]), output)
     again = finish | {"arrived_at": at(days=9)}
-    figures = stream_failure_windows(spark, estate(step_events=[again, again | {"run_id": 2}]), output)
+    data_dir = estate(step_events=[again, again | {"run_id": 2}])
+    figures = stream_failure_windows(spark, data_dir, output)
     assert rows(figures, "finished", "failures", "late_count") == [(1, 1, 1)]
 
 
@@ -114,5 +115,6 @@ def test_evidence_is_stored_before_the_decision_which_never_changes(spark, estat
         stream_rules_gate(spark, data_dir, output)
     assert rows(stored(spark, output, "arrived_reports"), "body") == [("cut {",)]
 
-    estate(rule_reports=[rule_report({"globalSummary": {"status": "PASS"}}, received_at=at(days=1))])
+    passing = {"globalSummary": {"status": "PASS"}}
+    estate(rule_reports=[rule_report(passing, received_at=at(days=1))])
     assert rows(stream_rules_gate(spark, data_dir, output), "outcome") == [("no_report",)]

@@ -1,6 +1,5 @@
 """Reading and writing folder trees."""
 
-import json
 from pathlib import Path
 
 import pytest
@@ -46,7 +45,8 @@ def test_an_absent_folder_is_empty(spark, tmp_path):
 def test_a_large_tree_is_shared_out_without_losing_entries(spark, tmp_path):
     lay_out(tmp_path, {f"1/{a}/{b}/{c}/x": "" for a in "ab" for b in "cde" for c in "fg"})
     listed = list_tree(spark, tmp_path.as_uri(), folders_per_visit=2)
-    assert rows(listed, "path") == sorted((str(p.relative_to(tmp_path)),) for p in tmp_path.rglob("*"))
+    on_disk = [(str(path.relative_to(tmp_path)),) for path in tmp_path.rglob("*")]
+    assert rows(listed, "path") == sorted(on_disk)
 
 
 def test_folders_become_estate_tables(spark, tmp_path):

@@ -35,8 +35,10 @@ def tables(*cases: dict) -> dict[str, list[dict]]:
         made["repos"] += [repo(number)]
         made["runs"] += [run(number, repo_id=number)]
         made["repo_files"] += [repo_file(p, text, number) for p, text in files.items() if text]
-        made["input_files"] += [script("a.sql", given["content"], number)] * (given["content"] != "")
-        made["rule_reports"] += [rule_report({"globalSummary": {"status": given["report"]}}, number)]
+        if given["content"] != "":
+            made["input_files"] += [script("a.sql", given["content"], number)]
+        summary = {"status": given["report"]}
+        made["rule_reports"] += [rule_report({"globalSummary": summary}, number)]
         made["run_steps"] += [
             step(step_no, name, None, run_id=number, exit_code=given[name])
             for step_no, name in enumerate(("sync", "rollback"))
