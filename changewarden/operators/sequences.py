@@ -11,13 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changewarden.functions.times import MICROS_PER_HOUR, period_number
 from changewarden.functions.values import or_zero
-from changewarden.operators.rows import union_all
 from changewarden.operators.skew import split_by_size
+from changewarden.storage.scratch import materialize
 
 BLOCK_SIZE = 4096
 _BLOCK = "_block"
+_KEY = "_key"
 
 
 class _LookBack(NamedTuple):
@@ -31,11 +31,11 @@ class _LookBack(NamedTuple):
 
 @dataclass(frozen=True)
 class Sequences:
-    """One ordered sequence of rows per key. Build it with ``numbered`` or ``timed``."""
+    """One ordered sequence of rows per key. Build it with ``numbered`` or ``ordered``."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    short: DataFrame | None
+    short: DataFrame
     in_blocks: DataFrame | None
 
     @classmethod
@@ -55,10 +55,20 @@ class Sequences:
         return cls([key], [number], short, long)
 
     @classmethod
-    def timed(cls, rows: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> "Sequences":
-        """Sequences ordered by a timestamp, then a unique column, in blocks of one hour."""
-        in_blocks = rows.withColumn(_BLOCK, or_zero(period_number(time, MICROS_PER_HOUR)))
-        return cls(keys, [time, tie_break], None, in_blocks.dropna(subset=list(keys)))
+    def ordered(
+        cls, rows: DataFrame, keys: list[str], order: list[str], block_size: int = BLOCK_SIZE
+    ) -> "Sequences":
+        """Sequences in any order without ties. Rows with a null key belong to none.
+
+        Those of more than ``block_size`` rows are cut where a range partitioning cuts them. Its
+        bounds come from a sample, so the blocks are stored and never worked out a second time.
+        """
+        keyed = materialize(rows.dropna(subset=keys).withColumn(_KEY, F.xxhash64(*keys)))
+        short, long = split_by_size(keyed, _KEY, block_size)
+        if long is not None:
+            ranges = long.drop(_KEY).repartitionByRange(*keys, *order)
+            long = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        return cls(keys, order, short.drop(_KEY), long)
 
     def with_latest_earlier(self, **values: Column) -> DataFrame:
         """Add, under each name, the value's last non-null occurrence in an earlier row."""
@@ -86,14 +96,10 @@ class Sequences:
         return self._with_columns({name: rows_before}).withColumn(name, F.col(name) + 1)
 
     def _with_columns(self, columns: dict[str, _LookBack]) -> DataFrame:
-        parts = []
-        if self.short is not None:
-            earlier_rows = _earlier(self.keys, self.order)
-            found = {name: look.over_rows.over(earlier_rows) for name, look in columns.items()}
-            parts.append(self.short.withColumns(found))
-        if self.in_blocks is not None:
-            parts.append(self._by_blocks(columns))
-        return union_all(parts)
+        earlier_rows = _earlier(self.keys, self.order)
+        found = {name: look.over_rows.over(earlier_rows) for name, look in columns.items()}
+        short = self.short.withColumns(found)
+        return short if self.in_blocks is None else short.unionByName(self._by_blocks(columns))
 
     def _by_blocks(self, columns: dict[str, _LookBack]) -> DataFrame:
         block = [*self.keys, _BLOCK]

@@ -38,6 +38,13 @@ def describe_changes(input_files: DataFrame) -> DataFrame:
     )
 
 
+def with_features(runs: DataFrame, input_files: DataFrame) -> DataFrame:
+    """Add the ``features`` of each run's change, which are known before the run has begun."""
+    features = F.array(*(F.log1p(or_zero(name)) for name in FEATURES)).alias("features")
+    described = runs.join(describe_changes(input_files), "run_id", "left")
+    return described.select(*runs.columns, features)
+
+
 def sync_examples(runs: DataFrame, input_files: DataFrame, run_steps: DataFrame) -> DataFrame:
     """Each run's first ``sync`` step, with ``status``, ``duration_ms`` and the ``features``."""
     first_sync = F.min_by(F.struct("status", "duration_ms"), "step_no")
@@ -46,9 +53,5 @@ def sync_examples(runs: DataFrame, input_files: DataFrame, run_steps: DataFrame)
         .groupBy("run_id")
         .agg(first_sync.alias("sync"))
     )
-    features = F.array(*(F.log1p(or_zero(name)) for name in FEATURES)).alias("features")
-    return (
-        runs.join(syncs, "run_id")
-        .join(describe_changes(input_files), "run_id", "left")
-        .select("run_id", "repo_id", "developer", "started_at", "sync.*", features)
-    )
+    synced = runs.select("run_id", "repo_id", "developer", "started_at").join(syncs, "run_id")
+    return with_features(synced.select("*", "sync.*").drop("sync"), input_files)

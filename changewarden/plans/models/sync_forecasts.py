@@ -35,6 +35,19 @@ DURATION_MODEL = GroupedRegression(
 )
 
 
+def forecast_failures(changes: DataFrame, model_dir: str) -> DataFrame:
+    """Add the ``failure_probability`` by a saved model to rows of ``with_features``."""
+    scored = FAILURE_MODEL.predict(changes, Location(changes.sparkSession, model_dir))
+    return scored.withColumn("failure_probability", F.round("prediction", 6))
+
+
+def forecast_durations(changes: DataFrame, model_dir: str) -> DataFrame:
+    """Add the ``predicted_ms`` by a saved model to rows of ``with_features``."""
+    scored = DURATION_MODEL.predict(changes, Location(changes.sparkSession, model_dir))
+    millis = F.round(F.expm1("prediction"), 1)
+    return scored.withColumn("predicted_ms", F.greatest(millis, F.lit(0.1)))
+
+
 def _examples(estate: Estate, statuses: list[str], label: Column) -> DataFrame:
     inputs = estate.table("runs"), estate.balanced("input_files"), estate.table("run_steps")
     examples = sync_examples(*inputs).where(F.col("status").isin(statuses))
@@ -70,8 +83,8 @@ def predict_sync_failure(
     model = _new_model_folder(output, "sync_failure")
     FAILURE_MODEL.train(examples.where(trains), model)
 
-    forecasts = FAILURE_MODEL.predict(examples.where(~trains), model).select(
-        "run_id", failed.alias("sync_failed"), F.round("prediction", 6).alias("failure_probability")
+    forecasts = forecast_failures(examples.where(~trains), model.path).select(
+        "run_id", failed.alias("sync_failed"), "failure_probability"
     )
     forecasts = Table(output / "sync_failure_forecasts").replace(forecasts).read()
     miss = F.col("failure_probability") - F.col("sync_failed").cast("double")
@@ -104,10 +117,8 @@ def predict_sync_duration(
     model = _new_model_folder(output, "sync_duration")
     DURATION_MODEL.train(examples.where(trains), model)
 
-    forecasts = DURATION_MODEL.predict(examples.where(~trains), model).select(
-        "run_id",
-        F.col("duration_ms").alias("actual_ms"),
-        F.greatest(F.round(F.expm1("prediction"), 1), F.lit(0.1)).alias("predicted_ms"),
+    forecasts = forecast_durations(examples.where(~trains), model.path).select(
+        "run_id", F.col("duration_ms").alias("actual_ms"), "predicted_ms"
     )
     forecasts = Table(output / "sync_duration_forecasts").replace(forecasts).read()
     median = examples.where(trains).agg(F.percentile_approx("label", 0.5)).scalar()

@@ -62,7 +62,7 @@ def compare_consecutive_reports(rule_reports: DataFrame, runs: DataFrame) -> Dat
     attempts = findings.distinct().join(runs.select("run_id", *owner, "started_at"), "run_id")
     kept = length_of(F.array_intersect("findings", "previous.findings"))
     return (
-        Sequences.timed(attempts, owner, "started_at", "run_id")
+        Sequences.ordered(attempts, owner, ["started_at", "run_id"])
         .with_latest_earlier(previous=F.struct("run_id", "findings"))
         .dropna(subset="previous")
         .select(

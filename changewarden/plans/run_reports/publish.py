@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import length_of
 from changewarden.functions.text import line_ends, size_bytes
-from changewarden.plans.run_reports.documents import build_reports, report_json
-from changewarden.plans.run_reports.rendering import REPORT_TABLES, execution_document
+from changewarden.plans.run_reports.documents import JSON_VIEWS, read_reports, report_json
+from changewarden.plans.run_reports.rendering import DOCUMENT_VIEWS, execution_document
 from changewarden.sources.estate import Estate
 from changewarden.sources.folder_tables import REPORT_FILE
 from changewarden.sources.trees import write_files
@@ -25,7 +25,7 @@ def publish_run_reports(
     Upserts one document per run into ``published_reports``: JSON Lines in folders by start date.
     Each document also carries its ``run_id``, so runs that start in the same second stay apart.
     """
-    reports = build_reports(*map(Estate(spark, data_dir).table, REPORT_TABLES))
+    reports = read_reports(Estate(spark, data_dir), JSON_VIEWS)
     location = output_folder(spark, output_dir) / "published_reports"
     table = Table(location, key=["run_id"], partition_by=["run_date"], file_format="json")
     published = table.upsert(reports).read_last_write()
@@ -46,7 +46,7 @@ def publish_execution_logs(
 
     Upserts one row per run into ``execution_logs``, in folders by start date.
     """
-    documents = build_reports(*map(Estate(spark, data_dir).table, REPORT_TABLES)).select(
+    documents = read_reports(Estate(spark, data_dir), DOCUMENT_VIEWS).select(
         "run_id", "run_dir", "run_date", execution_document().alias("document")
     )
     location = output_folder(spark, output_dir) / "execution_logs"
@@ -71,7 +71,7 @@ def export_run_folders(
     )
     path = F.concat_ws("/", "run_date", F.concat_ws("_", "run_dir", "run_id"), "name")
     files = (
-        build_reports(*map(Estate(spark, data_dir).table, REPORT_TABLES))
+        read_reports(Estate(spark, data_dir), JSON_VIEWS | DOCUMENT_VIEWS)
         .select("*", F.explode(documents).alias("name", "content"))
         .select("run_id", path.alias("path"), size_bytes("content").alias("size_bytes"), "content")
     )

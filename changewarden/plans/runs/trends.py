@@ -63,7 +63,7 @@ def measure_recoveries(runs: DataFrame, run_steps: DataFrame) -> DataFrame:
     )
     passed = F.col("passed")
     return (
-        Sequences.timed(attempts, owner, "started_at", "run_id")
+        Sequences.ordered(attempts, owner, ["started_at", "run_id"])
         .with_latest_earlier(previous_pass=F.when(passed, F.col("run_id")))
         .groupBy(*owner, "previous_pass")
         .agg(

@@ -55,6 +55,9 @@ _SPREAD_FROM_BYTES = 256 << 10
 _SPREAD_UP_TO_BYTES = 512 << 20
 _SPLIT_BYTES = 4 << 20
 
+# By default a stream ignores a file that turns up with a time stamp more than a week old.
+_STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def _schema(name: str) -> StructType:
     return mark_secret(StructType.fromDDL(SCHEMAS[name]), SECRET_COLUMNS)
@@ -87,7 +90,7 @@ class Estate:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as a stream, oldest first."""
         self._locate(name)
-        reader = self.spark.readStream.schema(_schema(name)).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(_schema(name)).options(**_STREAM_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file source insists on a folder unless the path is a pattern; this one fits both.

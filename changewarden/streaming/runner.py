@@ -4,12 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from changewarden.errors import UsageError
 from changewarden.functions.times import MICROS_PER_HOUR, micros_between
 from changewarden.storage.folders import Location
 
 ALLOWED_LATENESS_MICROS = MICROS_PER_HOUR
 
+_WATCH_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,6 +32,16 @@ def is_late() -> Column:
     return micros_between("event_at", "arrived_at") > ALLOWED_LATENESS_MICROS
 
 
+def _refuse_losses(query: StreamingQuery) -> None:
+    """Watermarks are there to release state. If one drops a row, the result is no longer whole."""
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise UsageError(
+            "rows were lost because the files did not come in order of arrival; "
+            "load them in one batch into a new output folder"
+        )
+
+
 def consume(
     stream: DataFrame, store: Callable[[DataFrame], None], output: Location, name: str, pace: Pace
 ) -> None:
@@ -43,6 +57,8 @@ def consume(
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_WATCH_SECONDS):
+            _refuse_losses(query)
+        _refuse_losses(query)
     finally:
         query.stop()

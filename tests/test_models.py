@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from changewarden.plans.models.failure_clusters import cluster_failure_traces
+from changewarden.plans.models.sync_examples import with_features
 from changewarden.plans.models.sync_forecasts import (
     TRAIN_BEFORE,
+    forecast_failures,
     predict_sync_duration,
     predict_sync_failure,
 )
+from changewarden.sources.estate import Estate
 from tests.comparing import STATEMENTS, ask_duckdb, rows, stored
 from tests.estates import at, run, step
 
@@ -62,6 +65,17 @@ def test_the_steps_of_scored_runs_do_not_reach_any_forecast(spark, medium_dir, e
     assert original and original.items() <= tampered.items()
 
 
+def test_a_saved_model_scores_runs_that_have_no_steps_yet(spark, medium_dir, output):
+    known = rows(predict_sync_failure(spark, medium_dir, output), "run_id", "failure_probability")
+    model_dir = stored(spark, output, "sync_failure_quality").first().model
+    runs, input_files = map(Estate(spark, medium_dir).table, ("runs", "input_files"))
+
+    scored = forecast_failures(with_features(runs, input_files), model_dir)
+
+    forecasts = rows(scored, "run_id", "failure_probability")
+    assert len(forecasts) == runs.count() and set(known) < set(forecasts)
+
+
 def test_forecasts_exist_without_any_training_run(spark, estate):
     data_dir = estate(runs=[run(started_at=at(days=60))], run_steps=[step(1, "sync")])
     assert 0 < predict_sync_failure(spark, data_dir).first().failure_probability < 1

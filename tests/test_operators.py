@@ -53,10 +53,13 @@ def test_numbered_sequences_equal_one_window_per_key(spark):
     )
 
 
-def test_timed_sequences_look_back_across_hours_and_break_ties(spark):
+@pytest.mark.parametrize("block_size", [1, 100])
+def test_ordered_sequences_look_back_across_blocks_and_break_ties(spread_session, block_size):
     data = [("a", at(), 2), ("a", at(), 1), ("a", at(days=9), 0), ("b", at(hours=1), 3)]
-    frame = spark.createDataFrame(data, "key string, time timestamp, id int")
-    found = Sequences.timed(frame, ["key"], "time", "id").with_latest_earlier(previous=F.col("id"))
+    columns = "key string, time timestamp, id int"
+    frame = spread_session.createDataFrame([*data, (None, at(), 4)], columns)
+    sequences = Sequences.ordered(frame, ["key"], ["time", "id"], block_size)
+    found = sequences.with_latest_earlier(previous=F.col("id"))
     assert rows(found, "id", "previous") == [(0, 2), (1, None), (2, 1), (3, None)]
 
 

@@ -63,19 +63,19 @@ def hot_run_dir(spark, tmp_path_factory) -> str:
         "first_failing_step",
         "ingest_execution_logs",
         "log_problems_by_step",
+        "publish_execution_logs",
+        "publish_run_reports",
         "step_detail_blocks",
         "step_sequence_check",
     ],
 )
 @side_by_side
-def test_a_hot_run_changes_no_result(spark, hot_run_dir, name):
-    assert_matches_sql(ENTRY_POINTS[name](spark, hot_run_dir), hot_run_dir, name)
+def test_a_hot_run_changes_no_result(spread_session, hot_run_dir, name):
+    assert_matches_sql(ENTRY_POINTS[name](spread_session, hot_run_dir), hot_run_dir, name)
 
 
-def test_trees_that_the_cluster_sorts_get_the_same_checksums(spark, awkward_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    found = hash_trees(Estate(session, awkward_dir).table("repo_files"), files_per_sort=20)
+def test_trees_that_the_cluster_sorts_get_the_same_checksums(spread_session, awkward_dir):
+    found = hash_trees(Estate(spread_session, awkward_dir).table("repo_files"), files_per_sort=20)
     assert_matches_sql(found, awkward_dir, "tree_checksums")
 
 

@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut into batches, stopped and resumed."""
 
+import os
 from datetime import timedelta
 from itertools import batched
 from pathlib import Path
@@ -62,6 +63,19 @@ def test_a_step_is_paired_across_midnight_and_late_events_are_counted(spark, est
     assert rows(counts.agg(F.sum("late_events"))) == [(2,)]
 
 
+def test_files_far_out_of_order_stop_the_pairing_instead_of_being_lost(spark, estate, output):
+    stream_step_pairs(spark, estate(step_events=[event("sync", False, at(days=9))]), output)
+    with pytest.raises(UsageError, match="order of arrival"):
+        stream_step_pairs(spark, estate(step_events=[event("clone", True, at())]), output)
+
+
+def test_a_file_that_turns_up_with_an_old_time_stamp_is_read(spark, estate, output):
+    stream_rules_gate(spark, estate(rule_reports=[rule_report("{}", run_id=1)]), output)
+    data_dir = estate(rule_reports=[rule_report("{}", run_id=2)])
+    os.utime(Path(data_dir, "rule_reports.parquet/part-001.parquet"), (at().timestamp(),) * 2)
+    assert rows(stream_rules_gate(spark, data_dir, output), "run_id") == [(1,), (2,)]
+
+
 def test_a_closed_run_leaves_the_table_and_never_returns(spark, estate, output):
     def after(*events):
         runs = stream_open_runs(spark, estate(step_events=list(events)), output)
