@@ -54,7 +54,7 @@ def parse_changelog(content: ColumnOrName) -> Column:
     the ``path`` attributes of ``sqlFile`` elements anywhere in them. An absent attribute gives the
     empty text, and namespaces are ignored.
     """
-    return F.arrow_udf(_read_batch, _SPARK_TYPE)(content)
+    return F.arrow_udf(_read_batch, _SPARK_TYPE)(F.make_valid_utf8(content))
 
 
 def only_if_markup(content: Column) -> Column:

@@ -15,7 +15,10 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from changewarden.functions.arrays import let
 from changewarden.functions.text import join_text
 
-_OPTIONS = {
+# By default the parser gives up on a text of more than 20 million characters.
+ANY_TEXT_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+_OPTIONS = ANY_TEXT_LENGTH | {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",

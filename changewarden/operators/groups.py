@@ -13,6 +13,21 @@ from pyspark.sql.types import StructType
 RowsFunction = Callable[[Iterator[dict]], Iterable[tuple]]
 
 
+def _values(column: pa.Array) -> list:
+    """The way through NumPy is several times faster, but exact only for these types."""
+    is_whole = pa.types.is_integer(column.type) and not column.null_count
+    if is_whole or column.type in (pa.string(), pa.binary()):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        names = batch.schema.names
+        for values in zip(*map(_values, batch.columns)):
+            yield dict(zip(names, values))
+
+
 def map_rows(
     rows: DataFrame, transform: RowsFunction, columns: str, batch_rows: int = 10_000
 ) -> DataFrame:
@@ -21,7 +36,7 @@ def map_rows(
     row_type = pa.struct(to_arrow_schema(schema))
 
     def transform_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(transform(row for batch in batches for row in batch.to_pylist()))
+        results = iter(transform(_records(batches)))
         while chunk := list(islice(results, batch_rows)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,10 +25,10 @@ def lookup(
     return _repartitionable(rows.join(_repartitionable(facts, keys[0]), keys, how), keys[0])
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Narrow a large table to the span of a whole-number column that a batch covers.
+def in_span_of(batch: DataFrame, column: str) -> Column:
+    """A condition that narrows a large table to the span of a whole-number column in a batch.
 
     The bounds become literals, so Parquet statistics skip the files that cannot match.
     """
     least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(least, greatest))
+    return F.col(column).between(least, greatest)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changewarden.functions.patterns import extract_all, matches
 from changewarden.functions.text import after_first, before_first
 from changewarden.functions.times import from_utc_clock, utc_date
-from changewarden.operators.joins import lookup, within_range_of
+from changewarden.operators.joins import in_span_of, lookup
 from changewarden.operators.rows import explode_numbered
 from changewarden.operators.sequences import Sequences
 from changewarden.sources.estate import Estate
@@ -112,7 +112,7 @@ def ingest_execution_logs(
     events = parse_lines(Estate(spark, data_dir).balanced("log_lines")).select(*_EVENT_COLUMNS)
     if table.exists():
         new = materialize(table.without_stored_keys(events))
-        nearby = within_range_of(table.read(), new, "run_id").drop("log_date")
+        nearby = table.read(in_span_of(new, "run_id")).drop("log_date")
         stored = lookup(nearby, new.select("run_id").distinct(), "run_id", "left_semi")
         changes = date_raw_lines(new.unionByName(stored)).subtract(stored)
     else:

@@ -16,12 +16,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changewarden.errors import UsageError
-from changewarden.operators.joins import lookup, within_range_of
+from changewarden.functions.json_documents import ANY_TEXT_LENGTH
+from changewarden.operators.joins import in_span_of, lookup
 from changewarden.operators.secret_columns import mask_marked
 from changewarden.storage.folders import Location
 from changewarden.storage.scratch import scratch_folder
@@ -47,10 +48,13 @@ class Table:
         """Whether any write has been completed."""
         return bool(self._live_commits())
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not affect the returned DataFrame."""
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The rows as of now; later writes do not affect the returned DataFrame.
+
+        ``keys`` is a condition on key columns. It is applied before the commits are merged.
+        """
         commits = self._live_commits()
-        rows = self._load(commits)
+        rows = self._load(commits) if keys is None else self._load(commits).where(keys)
         columns = rows.drop("commit").columns
         upserts = [commit.number for commit in commits[1:] if commit.mode == "upsert"]
         if upserts:
@@ -92,7 +96,7 @@ class Table:
         """The rows whose key is not in the table."""
         if not self.exists():
             return rows
-        stored = within_range_of(self.read(), rows, self.key[0]).select(*self.key)
+        stored = self.read(in_span_of(rows, self.key[0])).select(*self.key)
         return lookup(rows, stored, self.key, "left_anti").select(*rows.columns)
 
     def compact(self) -> list[str]:
@@ -126,6 +130,8 @@ class Table:
             format=self.file_format,
             schema=schema,
             basePath=self.location.path,
+            mode="FAILFAST",
+            **ANY_TEXT_LENGTH,
         ).select(*schema.names)
 
     def _folder(self, number: int) -> Location:

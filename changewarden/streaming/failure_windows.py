@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.times import MICROS_PER_HOUR, period_number
-from changewarden.operators.joins import lookup, within_range_of
+from changewarden.operators.joins import in_span_of, lookup
 from changewarden.sources.estate import Estate
 from changewarden.storage.tables import Table, output_folder
 from changewarden.streaming.runner import Pace, consume, is_late
@@ -20,7 +20,7 @@ def _first_arrivals(finishes: DataFrame) -> DataFrame:
 
 def _in_windows_of(arrived: DataFrame, logged: DataFrame) -> DataFrame:
     """All finishes, old and new, in the windows that new ones fall into."""
-    recent = within_range_of(logged, arrived, "hour_no")
+    recent = logged.where(in_span_of(arrived, "hour_no"))
     windows = arrived.select(*_WINDOW).distinct()
     return _first_arrivals(lookup(recent, windows, _WINDOW, "left_semi"))
 

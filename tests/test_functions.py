@@ -143,3 +143,9 @@ def test_external_entities_are_not_fetched(check, tmp_path):
     outside.write_text('<include file="fetched"/>')
     changelog = f'<!DOCTYPE log [<!ENTITY x SYSTEM "{outside.as_uri()}">]><log>&x;</log>'
     check(parse_changelog, {changelog: {"includes": [], "tags": [], "scripts": []}})
+
+
+def test_a_changelog_that_is_not_in_utf_8_does_not_stop_the_job(evaluate):
+    in_latin_1 = '<log><!-- año --><include file="a.xml"/></log>'.encode("latin-1")
+    found = evaluate(lambda value: parse_changelog(value.cast("string")), [in_latin_1], "binary")
+    assert found[0]["includes"] == ["a.xml"]

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from changewarden.functions.times import iso_text
 from changewarden.plans.logs.events import ingest_execution_logs
 from changewarden.plans.repositories.checksums import refresh_content_cache
 from changewarden.plans.rule_reports.ingest import ingest_rule_reports
@@ -108,3 +109,11 @@ def test_publishing_again_replaces_the_reports_of_the_given_runs_only(spark, out
     assert rows(publish_run_reports(spark, amended, output), "run_id") == [(2,)]
     published = stored(spark, output, "published_reports")
     assert rows(published, "run_id", "status") == [(1, "ABORTED"), (2, "PASSED")]
+
+
+def test_the_first_and_the_last_day_of_the_calendar_can_be_stored(spark, estate, output):
+    times = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+    bodies = [{"status": "PASSED", "timestamp": time} for time in times]
+    data_dir = estate(run_reports=[delivery(body, number) for number, body in enumerate(bodies)])
+    loaded = ingest_run_reports(spark, data_dir, output).withColumn("time", iso_text("started_at"))
+    assert values(loaded, "time", "report_id") == times

@@ -8,9 +8,11 @@ from changewarden.entry_points import entry_points, is_job
 from changewarden.operators.sequences import BLOCK_SIZE
 from changewarden.plans.repositories.checksums import hash_trees
 from changewarden.sources.estate import Estate
+from changewarden.storage.folders import Location
+from changewarden.storage.tables import Table
 from tests.awkward_estate import awkward_tables
-from tests.comparing import assert_matches_sql
-from tests.estates import write_estate
+from tests.comparing import assert_matches_sql, rows
+from tests.estates import delivery, run, step, write_estate
 from tests.giant_estate import giant_tables
 from tests.side_by_side import side_by_side
 
@@ -93,6 +95,14 @@ def test_every_column_of_a_giant_script_is_checked(spark, giant_dir):
     assert uncommented.first()[0] == 2 * GIANT
 
 
+def test_a_trace_of_many_megabytes_is_published_and_loaded_whole(spark, estate):
+    trace = "x" * 21_000_000
+    data_dir = estate(runs=[run()], run_steps=[step(1, "sync", trace=trace)])
+    report = ENTRY_POINTS["publish_run_reports"](spark, data_dir).first().report
+    loaded = ENTRY_POINTS["ingest_run_reports"](spark, estate(run_reports=[delivery(report)]))
+    assert rows(loaded.selectExpr("length(trace)")) == [(len(trace),)]
+
+
 def physical_plan(result) -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
@@ -123,3 +133,10 @@ def test_all_checks_of_a_repository_share_two_scans_of_its_files(spark, small_di
     plan = physical_plan(ENTRY_POINTS["outdated_passes"](spark, small_dir))
     assert len(re.findall(r"Location: .*repo_files\.parquet", plan)) == 2
     assert re.search(r"PushedFilters: .*StringStartsWith\(rel_path", plan)
+
+
+def test_a_small_batch_is_checked_against_only_its_span_of_a_stored_table(spark, output):
+    table = Table(Location(spark, output), key=["id"]).upsert(spark.range(9)).upsert(spark.range(3))
+    new_rows = table.without_stored_keys(spark.range(7, 12))
+    pushed = re.findall("PushedFilters: (.*)", physical_plan(new_rows))
+    assert len(pushed) == 2 and all("GreaterThanOrEqual(id,7)" in scan for scan in pushed)
