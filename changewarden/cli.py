@@ -66,7 +66,7 @@ def _add_housekeeping(commands) -> None:
     load.add_argument("table", choices=IMPORTABLE_TABLES, help="the table to fill")
     load.add_argument("--root", required=True, metavar="DIR", help="holds one folder per id")
     load.add_argument("--into", required=True, metavar="DIR", help="the data folder")
-    load.add_argument("--file", metavar="PATH", help="where a run keeps its rule report or log")
+    load.add_argument("--file", metavar="PATH", help="each run's rule report, log or archive")
     load.add_argument("--append", action="store_true", help="add to the table if it exists")
     load.set_defaults(action=_import)
 

@@ -9,7 +9,7 @@ Edges have the columns ``repo_id``, ``node`` and ``target``.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -42,14 +42,14 @@ def solve_per_repository(
     return solved if large is None else solved.unionByName(by_joins(materialize(large)))
 
 
-def depths_from(starts: Iterable, targets: Mapping) -> dict:
+def depths_from(starts: Iterable, targets: Mapping, avoiding: Container = ()) -> dict:
     """The least number of edges to each node that the starts reach in a small graph."""
-    depths = dict.fromkeys(starts, 0)
+    depths = {start: 0 for start in starts if start not in avoiding}
     waiting = deque(depths)
     while waiting:
         node = waiting.popleft()
         for target in targets.get(node, ()):
-            if target not in depths:
+            if target not in depths and target not in avoiding:
                 depths[target] = depths[node] + 1
                 waiting.append(target)
     return depths

@@ -1,5 +1,6 @@
 """How many commits a run's head is ahead of each long-lived branch."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,34 +31,69 @@ def _branch_of(ref_name: str) -> Column:
 
 def _tips(git_commits: DataFrame) -> DataFrame:
     """The commit of each branch. A local branch may lag, so it only stands in for the remote."""
-    ref_name = F.explode(F.array_intersect("refs", F.lit(_REF_NAMES))).alias("ref_name")
     preference = F.struct(F.col("ref_name").startswith(REMOTE_PREFIX), "commit_id", "ref_name")
     return (
-        git_commits.select("repo_id", "commit_id", ref_name)
+        git_commits.select("repo_id", "commit_id", F.explode("refs").alias("ref_name"))
+        .where(F.col("ref_name").isin(_REF_NAMES))
         .groupBy("repo_id", _branch_of("ref_name"))
         .agg(F.max(preference).alias("tip"))
         .select("repo_id", F.col("tip.commit_id").alias("node"), "tip.ref_name")
     )
 
 
+def _first_parent_forest(heads: set, parents: dict) -> dict:
+    """The children of each commit on the first-parent lines of the heads; roots stand at None."""
+    children, placed = defaultdict(list), {None}
+    for commit in heads:
+        line = set()
+        while commit not in placed:
+            line.add(commit)
+            first_parent = next((parent for parent in parents[commit] if parent not in line), None)
+            children[first_parent].append(commit)
+            commit = first_parent
+        placed |= line
+    return children
+
+
+def _count_ahead(heads: set, tips: dict, parents: dict) -> Iterator[tuple]:
+    """The distance of each head from each tip that it shares history with.
+
+    This goes up the first-parent lines, adding what each commit brings in and taking it out again
+    on the way back. History that heads have in common is walked once, and not once per head.
+    """
+    branches_of = defaultdict(list)
+    for ref_name, tip in tips.items():
+        for commit in depths_from([tip], parents):
+            branches_of[commit].append(ref_name)
+    children = _first_parent_forest(heads, parents)
+    reached, path = set(), [(None, (), Counter())]
+    while path:
+        commit, brought_in, shared = path[-1]
+        if not children.get(commit):
+            reached.difference_update(brought_in)
+            path.pop()
+            continue
+        child = children[commit].pop()
+        brought_in = tuple(depths_from([child], parents, avoiding=reached))
+        reached.update(brought_in)
+        if ref_names := [name for new in brought_in for name in branches_of.get(new, ())]:
+            shared = shared + Counter(ref_names)
+        path.append((child, brought_in, shared))
+        if child in heads:
+            yield from ((child, name, len(reached) - count) for name, count in shared.items())
+
+
 def _distances_in_task(rows: Iterator[dict]) -> Iterator[tuple]:
-    parents, tips, heads = {}, {}, []
+    parents, tips, heads = {}, {}, set()
     for row in rows:
         if row["parents"] is not None:
             parents[row["node"]] = row["parents"]
         elif row["ref_name"] is not None:
             tips[row["ref_name"]] = row["node"]
         else:
-            heads.append(row["node"])
+            heads.add(row["node"])
     parents = {commit: [p for p in named if p in parents] for commit, named in parents.items()}
-    for ref_name, tip in tips.items():
-        on_branch = depths_from([tip], parents)
-        off_branch = {commit: named for commit, named in parents.items() if commit not in on_branch}
-        for head in heads:
-            reached = depths_from([head], off_branch)
-            ahead = sum(commit not in on_branch for commit in reached)
-            if ahead < len(reached):
-                yield head, ref_name, ahead
+    return _count_ahead(heads & parents.keys(), tips, parents)
 
 
 def _distances_by_joins(rows: DataFrame) -> DataFrame:

@@ -10,11 +10,14 @@ from changewarden.errors import UsageError
 from changewarden.functions.paths import file_name
 from changewarden.functions.text import file_lines
 from changewarden.operators.rows import explode_numbered
+from changewarden.sources.archives import load_archive_entries
 from changewarden.sources.estate import Estate
 from changewarden.sources.trees import scan_trees
 
 REPORT_FILE = "report.json"
-IMPORTABLE_TABLES = ("repo_files", "input_files", "run_reports", "rule_reports", "log_lines")
+
+_FROM_ONE_FILE_PER_RUN = ("rule_reports", "log_lines", "archive_entries")
+IMPORTABLE_TABLES = ("repo_files", "input_files", "run_reports", *_FROM_ONE_FILE_PER_RUN)
 
 
 def load_repo_files(spark: SparkSession, root: str) -> DataFrame:
@@ -59,11 +62,13 @@ def import_folders(
 ) -> None:
     """Load the folders below ``root`` into one of the ``IMPORTABLE_TABLES`` of an estate.
 
-    Rule reports and logs are sought at ``rel_path`` in each run's folder. A table that exists is
-    only added to with ``append``, since loading a tree twice would double its files.
+    Rule reports, logs and archives are sought at ``rel_path`` in each run's folder. A table that
+    exists is only added to with ``append``, since loading a tree twice would double its files.
     """
     if table in estate.present_tables() and not append:
         raise UsageError(f"table {table} exists already")
+    if table in _FROM_ONE_FILE_PER_RUN and not rel_path:
+        raise UsageError(f"table {table} needs the path of the file in each run's folder")
     match table:
         case "repo_files":
             rows = load_repo_files(estate.spark, root)
@@ -71,12 +76,12 @@ def import_folders(
             rows = load_input_files(estate.spark, root)
         case "run_reports":
             rows = load_run_reports(estate.spark, root)
-        case "rule_reports" | "log_lines" if not rel_path:
-            raise UsageError(f"table {table} needs the path of the file in each run's folder")
         case "rule_reports":
             rows = load_rule_reports(estate.spark, root, rel_path)
         case "log_lines":
             rows = load_log_lines(estate.spark, root, rel_path, estate.table("runs"))
+        case "archive_entries":
+            rows = load_archive_entries(estate.spark, root, rel_path)
         case _:
             raise UsageError(f"table {table} cannot be loaded from folders")
     estate.add(table, rows)

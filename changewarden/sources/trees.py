@@ -82,41 +82,49 @@ def list_tree(
         pending, budget = _dealt_out(pending, count), folders_per_visit
 
 
+def find_entries(
+    spark: SparkSession, root: str, owner: str, wanted: Column | None = None
+) -> DataFrame:
+    """The entries of trees that are laid out as ``root/<number>/<rel_path>``, dealt out to tasks.
+
+    Gives the number under the name ``owner``, then ``rel_path``, ``kind`` and the whole ``path``
+    below the root. ``wanted`` chooses by ``rel_path`` and ``kind``.
+    """
+    entries = list_tree(spark, root).select(
+        before_first("path", "/").try_cast("bigint").alias(owner),
+        after_first("path", "/").alias("rel_path"),
+        "kind",
+        "path",
+    )
+    entries = (entries if wanted is None else entries.where(wanted)).dropna()
+    return _dealt_out(entries, entries.count())
+
+
 def _read(file_system: fs.FileSystem, base: str, entries: Iterator[dict]) -> Iterator[tuple]:
     for entry in entries:
-        location, content, modified_at = posixpath.join(base, entry["path"]), None, None
+        location, content, modified_at = posixpath.join(base, entry.pop("path")), None, None
         if entry["kind"] == "file":
             with suppress(FileNotFoundError, PermissionError):
                 with file_system.open_input_file(location) as file:
                     content = file.read()
                 modified_at = file_system.get_file_info(location).mtime
-        yield entry["path"], entry["kind"], content, modified_at
+        yield *entry.values(), content, modified_at
 
 
 def scan_trees(
     spark: SparkSession, root: str, owner: str, wanted: Column | None = None
 ) -> DataFrame:
-    """Load trees that are laid out as ``root/<number>/<rel_path>``.
+    """The rows of ``find_entries``, with ``content`` and ``modified_at`` in place of the path.
 
-    Gives the number under the name ``owner``, then ``rel_path``, ``kind``, ``content`` and
-    ``modified_at``. Content is exact to the byte, and null unless the entry is a readable file.
-    ``wanted`` chooses by ``rel_path`` and ``kind`` before anything is read.
+    Content is exact to the byte, and null unless the entry is a readable file.
     """
-    parts = {
-        owner: before_first("path", "/").try_cast("bigint"),
-        "rel_path": after_first("path", "/"),
-    }
-    entries = list_tree(spark, root).withColumns(parts).dropna()
-    entries = (entries if wanted is None else entries.where(wanted)).select("path", "kind")
     loaded = map_rows(
-        _dealt_out(entries, entries.count()),
+        find_entries(spark, root, owner, wanted),
         partial(_read, *open_in_tasks(root)),
-        "path string, kind string, content binary, modified_at timestamp",
+        f"{owner} bigint, rel_path string, kind string, content binary, modified_at timestamp",
         _FILES_PER_BATCH,
     )
-    return loaded.withColumns(parts).select(
-        *parts, "kind", F.col("content").cast("string"), "modified_at"
-    )
+    return loaded.withColumn("content", F.col("content").cast("string"))
 
 
 def _write(file_system: fs.FileSystem, base: str, files: Iterator[dict]) -> Iterator[tuple]:

@@ -1,6 +1,8 @@
 """The commands that list entry points, import folders and print rows."""
 
 import json
+import re
+from pathlib import Path
 
 from changewarden import cli
 from changewarden.entry_points import entry_points
@@ -15,6 +17,11 @@ def test_every_entry_point_is_listed_with_its_purpose(capsys):
     assert {line[0] for line in lines if len(line) == 2} == entry_points().keys()
 
 
+def test_the_documentation_names_every_entry_point():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert set(re.findall(r"(?m)^\| `(\w+)`", listing)) == entry_points().keys()
+
+
 def test_imported_checkouts_can_be_queried(spark, tmp_path, capsys):
     root = lay_out(tmp_path / "checkouts", {"7/db/a.sql": "GRANT ALL ON t TO app;"})
     data_dir = str(tmp_path / "data")

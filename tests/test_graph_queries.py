@@ -38,6 +38,17 @@ def test_merged_commits_count_once_however_long_the_history(spark, estate):
     ]
 
 
+def test_many_heads_on_a_deep_history_are_measured_against_an_abandoned_branch(spark, estate):
+    depth = 30 * DEPTH
+    tips = {5: ["prod"], depth: ["main"]}
+    history = [commit(n, n - 1, n - 7, refs=tips.get(n)) for n in range(1, depth + 1)]
+    heads = range(10, depth, 10)
+    data_dir = estate(git_commits=history, runs=[run(n, head_commit_id=n) for n in heads])
+    assert rows(branch_distances(spark, data_dir), "run_id", "branch", "distance") == [
+        row for n in heads for row in ((n, "main", 0), (n, "prod", n - 5))
+    ]
+
+
 def test_includes_are_followed_to_any_depth(spark, estate):
     paths = [f"{MASTER_FOLDER}/master.xml", *(f"{n}.xml" for n in range(DEPTH))]
     files = [repo_file(a, f'<log><include file="{b}"/></log>') for a, b in zip(paths, paths[1:])]

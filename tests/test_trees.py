@@ -1,5 +1,7 @@
 """Reading and writing folder trees."""
 
+import tarfile
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,9 @@ from pyspark.sql.types import StructType
 from changewarden.plans.run_reports.ingest import ingest_run_reports
 from changewarden.plans.run_reports.publish import export_run_folders, publish_execution_logs
 from changewarden.plans.scripts.ingest import ingest_script_trees
+from changewarden.plans.workspaces.archives import screen_entries
 from changewarden.sources import folder_tables
+from changewarden.sources.archives import load_archive_entries
 from changewarden.sources.estate import SCHEMAS
 from changewarden.sources.trees import list_tree, write_files
 from tests.comparing import rows, stored
@@ -71,6 +75,38 @@ def test_folders_become_estate_tables(spark, tmp_path):
     assert rows(tables["log_lines"], "line_no", "line") == [(1, "a"), (2, ""), (3, "b")]
 
 
+def test_a_tar_archive_is_listed_and_screened_without_being_unpacked(spark, tmp_path):
+    members = {"src": tarfile.DIRTYPE, "../../evil": tarfile.REGTYPE, "pipe": tarfile.FIFOTYPE}
+    (tmp_path / "7").mkdir()
+    with tarfile.open(tmp_path / "7/back.tgz", "w:gz") as archive:
+        for name, member_type in members.items():
+            member = tarfile.TarInfo(name)
+            member.type = member_type
+            archive.addfile(member)
+
+    entries = screen_entries(load_archive_entries(spark, str(tmp_path), "back.tgz"))
+
+    assert rows(entries, "run_id", "entry_no", "entry_name", "kind", "decision") == [
+        (7, 1, "src", "dir", "kept"),
+        (7, 2, "../../evil", "file", "escapes"),
+        (7, 3, "pipe", "fifo", "special_kind"),
+    ]
+    assert len(list(tmp_path.rglob("*"))) == 2
+
+
+def test_a_zip_archive_is_listed_unless_it_is_damaged(spark, tmp_path):
+    root = lay_out(tmp_path, {"7/cut.zip": "PK"})
+    with zipfile.ZipFile(tmp_path / "7/back.zip", "w") as archive:
+        archive.mkdir("src")
+        archive.writestr("src/año.sql", "SELECT 1;")
+    assert rows(load_archive_entries(spark, root, "back.zip")) == [
+        (7, 1, "src/", "dir", 0),
+        (7, 2, "src/año.sql", "file", 9),
+    ]
+    with pytest.raises(PythonException, match="cut.zip is damaged"):
+        load_archive_entries(spark, root, "cut.zip").collect()
+
+
 def test_exported_reports_can_be_loaded_again(spark, estate, output, tmp_path):
     data_dir = estate(
         repos=[repo(base_branch="main")],
