@@ -1,25 +1,26 @@
-"""How far the catalog's patterns can stand in for the outside rule engine."""
+"""How far this library's rule checks can stand in for the outside rule engine."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.paths import file_name
 from changewarden.operators.joins import lookup
-from changewarden.plans.lint.catalog import check_catalog_rules
+from changewarden.plans.lint.full_ruleset import full_ruleset_check
 from changewarden.plans.rule_reports.documents import report_files, valid_reports
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
 _FILE = ["run_id", "file_name"]
-_COUNTS = ["found_by_both", "only_by_pattern", "only_by_engine"]
+_COUNTS = ["found_by_both", "only_by_library", "only_by_engine"]
 
 
 def compare_with_engine(
-    input_files: DataFrame, rule_reports: DataFrame, rule_catalog: DataFrame
+    findings: DataFrame, rule_reports: DataFrame, rule_catalog: DataFrame
 ) -> DataFrame:
-    """For each enabled pattern rule, the number of files that either side says violate it.
+    """For each enabled rule, the number of files that either side says violate it.
 
-    Only files that a valid report lists are compared. Reports know a file by its name alone.
+    Findings have a ``run_id``, a ``rel_path`` and a ``rule_id``. Only files that a valid report
+    lists are compared, and reports know a file by its name alone.
     """
     reported = materialize(
         report_files(valid_reports(rule_reports)).select(
@@ -29,27 +30,26 @@ def compare_with_engine(
         )
     ).dropna(subset="file_name")
     by_engine = reported.select(*_FILE, F.explode("rule_ids").alias("rule_id"))
-    by_pattern = check_catalog_rules(input_files, rule_catalog).select(
-        "run_id", file_name("rel_path").alias("file_name"), "rule_id"
-    )
-    by_pattern = lookup(by_pattern, reported.select(*_FILE).distinct(), _FILE, "left_semi")
+    by_library = findings.select("run_id", file_name("rel_path").alias("file_name"), "rule_id")
+    by_library = lookup(by_library, reported.select(*_FILE).distinct(), _FILE, "left_semi")
     counts = (
         by_engine.withColumn("is_reported", F.lit(True))
-        .unionByName(by_pattern.withColumn("is_reported", F.lit(False)))
+        .unionByName(by_library.withColumn("is_reported", F.lit(False)))
         .groupBy(*_FILE, "rule_id")
-        .agg(F.bool_or("is_reported").alias("engine"), (~F.every("is_reported")).alias("pattern"))
+        .agg(F.bool_or("is_reported").alias("engine"), (~F.every("is_reported")).alias("library"))
         .groupBy("rule_id")
         .agg(
-            F.count_if(F.col("engine") & F.col("pattern")).alias("found_by_both"),
-            F.count_if(~F.col("engine")).alias("only_by_pattern"),
-            F.count_if(~F.col("pattern")).alias("only_by_engine"),
+            F.count_if(F.col("engine") & F.col("library")).alias("found_by_both"),
+            F.count_if(~F.col("engine")).alias("only_by_library"),
+            F.count_if(~F.col("library")).alias("only_by_engine"),
         )
     )
-    rules = rule_catalog.where(F.col("is_enabled") & F.col("find_regex").isNotNull())
-    return rules.select("rule_id", "title").join(counts, "rule_id", "left").fillna(0, _COUNTS)
+    rules = rule_catalog.where("is_enabled").select("rule_id", "title")
+    return rules.join(counts, "rule_id", "left").fillna(0, _COUNTS)
 
 
 def rule_engine_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each catalog pattern's findings with those of the outside rule engine."""
-    tables = "input_files", "rule_reports", "rule_catalog"
-    return compare_with_engine(*map(Estate(spark, data_dir).balanced, tables))
+    """Compare the findings of the full rule check with the outside rule engine's, rule by rule."""
+    estate = Estate(spark, data_dir)
+    reports, catalog = estate.balanced("rule_reports"), estate.table("rule_catalog")
+    return compare_with_engine(full_ruleset_check(spark, data_dir), reports, catalog)

@@ -140,7 +140,7 @@ def validate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def outdated_passes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs that passed in their day but would be stopped now, and must be repeated."""
+    """Find runs that recorded a pass but are stopped on the present evidence."""
     tables = _read_evidence(Estate(spark, data_dir))
     passed = with_verdicts(tables["runs"], tables["run_steps"]).where(F.col("status") == PASSED)
     verdicts = judge_runs(**tables | {"runs": passed})

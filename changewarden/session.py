@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Scripts and logs compress so well that a small shuffle partition can be a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Streams and graph walks repeat more stages than the default keeps the compiled code of.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

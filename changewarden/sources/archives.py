@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
 
-from pyarrow import fs
+from pyarrow import ArrowInvalid, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +55,7 @@ def _list(file_system: fs.FileSystem, base: str, archives: Iterator[dict]) -> It
             with file_system.open_input_file(path) as file:
                 for entry_no, member in enumerate(members(file), start=1):
                     yield archive["run_id"], entry_no, *member
-        except (tarfile.TarError, zipfile.BadZipFile) as error:
+        except (tarfile.TarError, zipfile.BadZipFile, ArrowInvalid) as error:
             raise ValueError(f"the archive {path} is damaged") from error
 
 

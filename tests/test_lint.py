@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changewarden.errors import UsageError
+from changewarden.plans.lint.agreement import rule_engine_agreement
 from changewarden.plans.lint.catalog import catalog_rule_check
 from changewarden.plans.lint.full_ruleset import full_ruleset_check
 from changewarden.plans.lint.reports import (
@@ -19,7 +20,7 @@ from changewarden.plans.rule_reports.gate import judge_reports
 from changewarden.plans.rule_reports.metrics import reconcile_severities
 from changewarden.sources.estate import Estate
 from tests.comparing import STATEMENTS, ask_duckdb, rows, stored
-from tests.estates import rule, script
+from tests.estates import rule, rule_report, script
 
 BAD_TABLE = """-- a table that breaks every rule
 CREATE TABLE bad_table_name (
@@ -199,6 +200,27 @@ def test_pattern_rules_find_what_a_plain_loop_finds(spark, medium_dir, house_rul
     assert expected and rows(found, "run_id", "rel_path", "rule_id", "line_no") == sorted(expected)
 
 
+def test_agreement_counts_each_file_that_a_valid_report_lists_once(spark, estate):
+    def listed(name: str | None, *rule_ids: str | None) -> dict:
+        return {"fileName": name, "violations": [{"ruleId": rule_id} for rule_id in rule_ids]}
+
+    offending = ["x/both.sql", "y/both.sql", "ours.sql", "also_ours.sql", "unlisted.sql"]
+    files = [
+        *(listed("both.sql", "R1", "R1"), listed("theirs.sql", "R1", "R2", "OFF", "UNKNOWN")),
+        *(listed("ours.sql"), listed("also_ours.sql", None), listed(None, "R1"), None),
+    ]
+    data_dir = estate(
+        input_files=[script(path, "bad;\nbad", run_id) for path in offending for run_id in (1, 2)],
+        rule_reports=[rule_report({"fileReport": files})] * 2 + [rule_report(None, run_id=2)],
+        rule_catalog=[rule("R1", "bad"), rule("R2"), rule("R3"), rule("OFF", is_enabled=False)],
+    )
+    assert rows(rule_engine_agreement(spark, data_dir).drop("title")) == [
+        ("R1", 1, 2, 1),
+        ("R2", 0, 0, 1),
+        ("R3", 0, 0, 0),
+    ]
+
+
 def test_findings_never_quote_a_password(spark, estate, house_rules):
     content = f"CREATE USER app PASSWORD 'made-up-{'x' * 120}'"
     data_dir = estate(input_files=[script("a.sql", content)], rule_catalog=house_rules)
