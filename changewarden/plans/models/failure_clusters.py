@@ -15,7 +15,6 @@ from changewarden.functions.redaction import scrub
 from changewarden.functions.text import drop_terminal_escapes, non_empty, or_empty, sha256, trim
 from changewarden.operators.joins import lookup
 from changewarden.operators.rows import compute_once
-from changewarden.plans.logs.problems import error_signature
 from changewarden.plans.runs.statuses import FAILED
 from changewarden.plans.runs.steps import with_outcomes
 from changewarden.plans.secrecy.masking import with_secrets
@@ -35,6 +34,8 @@ _LEVEL_PREFIX = r"^(?:\[(?:ERROR|FATAL|SEVERE)\]|(?i:error|fatal):)\s*"
 
 # URLs and paths, single-quoted names, hashes, and identifiers with an underscore.
 _PARAMETER = r"(?<!\S)[^\s/]*+/\S*|\B'[^']*'\B|\b(?=[a-f]*\d)[0-9a-f]{7,}\b|\b[^\W_]*+_\S*"
+# An exit code is kept, since it tells a killed build from one that could not start.
+_NUMBER = r"(?<!code )(?<!\d)\d+"
 
 _STEP = ["run_id", "step_no"]
 
@@ -52,7 +53,7 @@ def _cause(trace: Column, error: Column) -> Column:
 
 def _signature(cause: Column) -> Column:
     message = F.regexp_replace(F.regexp_replace(cause, _LEVEL_PREFIX, ""), '"[^"]*"', '"?"')
-    blanked = error_signature(replace_all(message, _PARAMETER, WILDCARD))
+    blanked = replace_all(replace_all(message, _PARAMETER, WILDCARD), _NUMBER, "#")
     return F.regexp_replace(blanked, r"\s+", " ")
 
 
@@ -85,8 +86,9 @@ def learn_templates(signatures: DataFrame) -> DataFrame:
         )
         .withColumn("context", F.col("whole").bitwiseXOR(F.xxhash64("place", "word")))
     )
+    is_exit_code = matches("word", r"^\d+$")
     variable = (
-        places.where(F.col("length") >= MIN_WORDS)
+        places.where((F.col("length") >= MIN_WORDS) & ~is_exit_code)
         .groupBy("context")
         .agg(F.count("*").alias("variants"))
         .where(F.col("variants") >= MIN_VARIANTS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.values import or_zero
 from changewarden.operators.joins import lookup
+from changewarden.operators.rows import cached
 from changewarden.storage.folders import Location
 from changewarden.storage.tables import Table
 
@@ -34,7 +35,7 @@ class GroupedRegression:
 
     def train(self, examples: DataFrame, folder: Location) -> None:
         """Fit the model and save it in a folder that does not exist yet."""
-        priors = examples.sparkSession.range(1).select(
+        priors = examples.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(list(self.prior_labels))).alias("label"),
             F.array_repeat(F.lit(0.0), self.feature_count).alias("features"),
             F.lit(_PRIOR_WEIGHT).alias("weight"),
@@ -43,7 +44,8 @@ class GroupedRegression:
         estimator = GeneralizedLinearRegression(
             family=self.family, regParam=_RIDGE, weightCol="weight", linkPredictionCol="linear"
         )
-        shared = estimator.fit(_with_vectors(weighted))
+        with cached(_with_vectors(weighted)) as vectors:
+            shared = estimator.fit(vectors)
         shared.save((folder / "shared").path)
 
         scored = shared.transform(_with_vectors(examples))

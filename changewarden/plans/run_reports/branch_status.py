@@ -3,11 +3,11 @@
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.text import or_empty
-from changewarden.functions.times import utc_date
+from changewarden.functions.times import MICROS_PER_DAY, utc_date
 from changewarden.operators.rows import cached
 from changewarden.plans.run_reports.documents import inspect_deliveries
 from changewarden.plans.run_reports.ingest import quarantine
@@ -15,6 +15,8 @@ from changewarden.plans.runs.statuses import PASSED
 from changewarden.sources.estate import Estate
 from changewarden.storage.tables import Table, output_folder
 
+DAYS_PER_BATCH = 35
+
 _BRANCH = ["repo_id", "base_branch"]
 
 
@@ -57,22 +59,30 @@ def _delivery_days(run_reports: DataFrame) -> DataFrame:
     )
 
 
+def _utc_midnight(day: date, days_later: int = 0) -> Column:
+    return F.timestamp_micros((F.unix_date(F.lit(day)) + days_later) * MICROS_PER_DAY)
+
+
 def _received_on(run_reports: DataFrame, days: tuple[date, ...]) -> DataFrame:
-    since = F.lit(f"{days[0]}T00:00:00Z").cast("timestamp") if days else F.lit(None)
-    return run_reports.where((F.col("received_at") >= since) & utc_date("received_at").isin(*days))
+    """The deliveries of some days, given in order. The outer bounds reach the Parquet scan."""
+    if not days:
+        return run_reports.limit(0)
+    since, until = _utc_midnight(days[0]), _utc_midnight(days[-1], days_later=1)
+    is_within_bounds = F.col("received_at").between(since, until)
+    return run_reports.where(is_within_bounds & utc_date("received_at").isin(*days))
 
 
 def upsert_branch_status(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    days_per_batch: int | None = None,
+    days_per_batch: int = DAYS_PER_BATCH,
 ) -> DataFrame:
     """Bring the latest verdict of each repository and branch up to date.
 
     Upserts into ``branch_status``, notes each finished day in ``merged_days`` and quarantines
-    unusable deliveries. All pending days make one batch unless ``days_per_batch`` is given, which
-    lets a long backfill resume in the middle.
+    unusable deliveries. A backlog is merged ``days_per_batch`` days at a time, and resumes after
+    the last finished batch if it is stopped.
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
     statuses = Table(output / "branch_status", key=_BRANCH)
@@ -82,8 +92,8 @@ def upsert_branch_status(
         pending = pending.subtract(merged_days.read())
     with cached(pending):
         days = sorted(row.day for row in pending.select("day").collect())
-        batches = list(batched(days, days_per_batch or len(days) or 1))
-        for batch in batches or [()]:
+        # Without any pending day, one empty batch sees to it that the tables exist.
+        for batch in batched(days, days_per_batch) if days else [()]:
             received = _received_on(estate.balanced("run_reports"), batch)
             with cached(inspect_deliveries(received)) as deliveries:
                 quarantine(output, deliveries)

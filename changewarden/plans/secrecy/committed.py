@@ -4,6 +4,9 @@ Both the files and the secrets grow with the estate, so neither is broadcast and
 compared pairwise. Each secret is reduced to an *anchor*, a piece that any file holding the secret
 must also have. An equi-join on anchors says where to look, the text there is cut out, and a second
 equi-join says whether it is a secret.
+
+The anchor of ``p@ss-word_42!``, for one, is ``word_42`` with five characters before it and one
+after. Only files with that word are looked at, and only those thirteen characters of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

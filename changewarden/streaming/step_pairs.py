@@ -61,7 +61,8 @@ def stream_step_pairs(
 ) -> DataFrame:
     """Follow the step events and give each step its start, finish, outcome and duration.
 
-    Upserts into ``step_pairs``, whose ``late_events`` column counts the events that were dropped.
+    Upserts into ``step_pairs``, one row per step and day of arrival, whose ``late_events`` column
+    counts the events that were dropped. ``settle_pairs`` and ``count_late_events`` sum it up.
     """
     output = output_folder(spark, output_dir)
     pairs = Table(output / "step_pairs", key=[*_STEP, "arrival"])

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from changewarden.session import build_session
+from changewarden.storage.folders import Location
 from tests.awkward_estate import awkward_tables
 from tests.estates import write_estate
+from tests.stopping import create_or_stop
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,19 @@ def spread_session(spark):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "create", create_or_stop)
+        yield
+
+
+@pytest.fixture(scope="module")
+def shared_folder(tmp_path_factory) -> Path:
+    """Where cases that run side by side make their own folders."""
+    return tmp_path_factory.mktemp("cases")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

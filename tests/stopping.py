@@ -8,20 +8,26 @@ import pytest
 from changewarden.storage.folders import Location
 
 _STOPPED = "stopped by the test"
+_create = Location.create
+_commits_left: dict[str, int] = {}
+
+
+def create_or_stop(location: Location, text: str = "") -> None:
+    """Stands in for ``Location.create`` throughout the tests."""
+    table = location.path.partition("/_commits/")[0]
+    if table in _commits_left:
+        if not _commits_left[table]:
+            raise RuntimeError(_STOPPED)
+        _commits_left[table] -= 1
+    _create(location, text)
 
 
 @contextmanager
-def stopped_while_writing(table: str, after_commits: int = 0) -> Iterator[None]:
+def stopped_while_writing(output: str, table: str, after_commits: int = 0) -> Iterator[None]:
     """Expect the enclosed job to be stopped just before a commit to the named table."""
-    create, commits = Location.create, []
-
-    def create_or_stop(location: Location, text: str = "") -> None:
-        if f"/{table}/_commits/" in location.path:
-            if len(commits) == after_commits:
-                raise RuntimeError(_STOPPED)
-            commits.append(location)
-        create(location, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_STOPPED):
-        patch.setattr(Location, "create", create_or_stop)
-        yield
+    _commits_left[f"{output}/{table}"] = after_commits
+    try:
+        with pytest.raises(Exception, match=_STOPPED):
+            yield
+    finally:
+        del _commits_left[f"{output}/{table}"]

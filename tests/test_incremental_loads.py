@@ -45,7 +45,7 @@ def test_bad_deliveries_are_quarantined_with_body_and_reason(spark, estate, outp
 
 
 def test_branch_status_resumes_day_by_day(spark, awkward_dir, output):
-    with stopped_while_writing("merged_days", after_commits=2):
+    with stopped_while_writing(output, "merged_days", after_commits=2):
         upsert_branch_status(spark, awkward_dir, output, days_per_batch=1)
     assert stored(spark, output, "merged_days").count() == 2
 

@@ -222,6 +222,7 @@ def test_agreement_counts_each_file_that_a_valid_report_lists_once(spark, estate
 
 
 def test_findings_never_quote_a_password(spark, estate, house_rules):
+    # The password is made up for the test.
     content = f"CREATE USER app PASSWORD 'made-up-{'x' * 120}'"
     data_dir = estate(input_files=[script("a.sql", content)], rule_catalog=house_rules)
     found = rows(full_ruleset_check(spark, data_dir), "rule_id", "excerpt")

@@ -17,7 +17,7 @@ from changewarden.plans.models.sync_forecasts import (
     predict_sync_failure,
 )
 from changewarden.sources.estate import Estate
-from tests.comparing import STATEMENTS, ask_duckdb, rows, stored
+from tests.comparing import STATEMENTS, ask_duckdb, rows, stored, values
 from tests.estates import at, run, step
 
 
@@ -114,3 +114,10 @@ def test_failures_are_grouped_by_cause_and_not_by_their_details(spark, estate, o
     ]
     members = stored(spark, output, "failure_cluster_members")
     assert members.select("step_no", "cluster_id").distinct().count() == 3
+
+
+def test_builds_that_die_without_a_word_are_told_apart_by_their_exit_code(spark, estate):
+    codes = [137, 127, 137, 139, 143]
+    steps = [step(n, "sync", None, exit_code=code) for n, code in enumerate(codes)]
+    clusters = cluster_failure_traces(spark, estate(run_steps=steps))
+    assert values(clusters, "failure_count", "cause") == [1, 2, 1, 1]

@@ -12,6 +12,7 @@ from changewarden.storage.folders import Location
 from changewarden.storage.tables import Table
 from tests.comparing import ask_duckdb, rows, stored, values
 from tests.estates import at, log_line, repo_file, run
+from tests.side_by_side import side_by_side
 
 SHARING_JOBS = [
     "validate_runs",
@@ -25,7 +26,9 @@ SHARING_JOBS = [
 
 
 @pytest.mark.parametrize("name", SHARING_JOBS)
-def test_no_table_holds_a_secret_of_its_run(spark, medium_dir, output, name):
+@side_by_side
+def test_no_table_holds_a_secret_of_its_run(spark, medium_dir, shared_folder, name):
+    output = str(shared_folder / name)
     runs = ask_duckdb(medium_dir, "SELECT run_id, secrets FROM runs").to_pylist()
     secrets = {r["run_id"]: [s for s in r["secrets"] if s and len(s) > 10] for r in runs}
     entry_points()[name](spark, medium_dir, output)

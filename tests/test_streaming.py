@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -19,7 +20,8 @@ from changewarden.streaming.runner import Pace
 from changewarden.streaming.step_pairs import count_late_events, stream_step_pairs
 from tests.awkward_estate import awkward_tables
 from tests.comparing import assert_matches_sql, rows, stored
-from tests.estates import at, event, log_line, rule_report, run
+from tests.estates import at, event, log_line, rule_report, run, write_estate
+from tests.side_by_side import side_by_side
 from tests.stopping import stopped_while_writing
 
 # Each stream's input and the table that it writes last.
@@ -34,14 +36,17 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_restarts_do_not_show_in_the_result(spark, estate, output, name):
+@side_by_side
+def test_batches_and_restarts_do_not_show_in_the_result(spark, shared_folder, name):
+    folder = shared_folder / name
+    estate, output = partial(write_estate, folder / "estate"), str(folder / "output")
     (source, last_table), job, tables = STREAMS[name], entry_points()[name], awkward_tables(seed=2)
     *early_parts, last_part = batched(tables[source], len(tables[source]) // 4 + 1)
     data_dir, one_by_one = estate(runs=tables["runs"]), Pace(files_per_batch=1)
     for part in early_parts:
         estate(**{source: list(part)})
 
-    with stopped_while_writing(last_table, after_commits=2):
+    with stopped_while_writing(output, last_table, after_commits=2):
         job(spark, data_dir, output, one_by_one)
     assert_matches_sql(job(spark, data_dir, output, one_by_one), data_dir, name)
 
@@ -109,7 +114,7 @@ def test_a_belated_event_joins_two_sessions(spark, estate, output):
 
 
 def test_an_error_in_the_quiet_sink_holds_back_the_complete_one(spark, estate, output):
-    with stopped_while_writing("console_log"):
+    with stopped_while_writing(output, "console_log"):
         stream_log_fanout(spark, estate(log_lines=[log_line(1, "x")]), output)
     assert not Path(output, "file_log").exists()
 
@@ -125,7 +130,7 @@ def test_the_threshold_of_the_quiet_sink_can_be_raised(spark, estate, output):
 
 def test_evidence_is_stored_before_the_decision_which_never_changes(spark, estate, output):
     data_dir = estate(rule_reports=[rule_report("cut {")])
-    with stopped_while_writing("live_decisions"):
+    with stopped_while_writing(output, "live_decisions"):
         stream_rules_gate(spark, data_dir, output)
     assert rows(stored(spark, output, "arrived_reports"), "body") == [("cut {",)]
 
