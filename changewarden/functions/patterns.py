@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from changewarden.functions.text import ColumnOrName
 
 _SYNTAX = re.compile(
-    r"\\b(?P<initial>[A-Za-z])(?![?*+{])"
-    r"|\\b(?=\((?:\?:)?(?P<words>[A-Za-z]+(?:\|[A-Za-z]+)*)\)(?![?*{]))"
-    r"|\[(?P<members>\^?\]?(?:\\.|[^\]\\])*)\]"
-    r"|\\.|\$",
-    re.DOTALL,
+    r"""
+    \\b(?P<initial>[A-Za-z])(?![?*+{])                                  # a boundary before a word
+    | \\b(?=\((?:\?:)?(?P<words>[A-Za-z]+(?:\|[A-Za-z]+)*)\)(?![?*{]))  # ... or a choice of words
+    | \[(?P<members>\^?\]?(?:\[:[a-z]+:\]|\\.|[^\]\\])*)\]              # a character class
+    | \\Q.*?\\E | \\. | \$                                              # quoted text, escape, end
+    """,
+    re.DOTALL | re.VERBOSE,
 )
+_CLASS_SYNTAX = re.compile(r"\[:(?P<posix>[a-z]+):\]|(?P<escape>\\.)|[\[&]")
 _ASSERTIONS = {
     r"\b": r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))",
     r"\B": r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
@@ -26,6 +29,14 @@ _ASSERTIONS = {
 }
 
 
+def _rewrite_in_class(token: re.Match) -> str:
+    """Java spells POSIX classes in its own way, and gives ``[`` and ``&`` a meaning in classes."""
+    if token["posix"]:
+        name = "XDigit" if token["posix"] == "xdigit" else token["posix"].capitalize()
+        return rf"\p{{{name}}}"
+    return token["escape"] or "\\" + token[0]
+
+
 def _rewrite(token: re.Match) -> str:
     # Testing a word's first letter before its boundary lets the matcher skip most places at once.
     if token["initial"]:
@@ -34,7 +45,7 @@ def _rewrite(token: re.Match) -> str:
         initials = "".join(word[0] for word in token["words"].split("|"))
         return rf"(?=[{initials}])(?<!\w)"
     if token["members"] is not None:
-        members = re.sub(r"(\\.)|[\[&]", lambda m: m[1] or "\\" + m[0], token["members"])
+        members = _CLASS_SYNTAX.sub(_rewrite_in_class, token["members"])
         return f"[{members}]"
     return _ASSERTIONS.get(token[0], token[0])
 

@@ -13,25 +13,37 @@ _COMPARED_TO = r"\s*(?:[<>!]?=|<>|[<>])\s*"
 
 # Sought in a script as it is written.
 LAYOUT_PATTERNS = {
+    # Uneven indentation.
     "HR202": r"(?m)^(?: ++\t|\t++ |(?:  )*+ (?=[^\s*]))[ \t]*+\S+",
+    # No ticket in the opening comments.
     "HR205": rf"\A(?!\W*?(?:--(?:(?!{_TICKET}).)*+\s*+)++(?:{_TICKET}))\s*\S[^\r\n]*",
+    # A line that is too long.
     "HR208": rf"(?m)^[^\r\n]{{{MAX_LINE_LENGTH + 1},}}",
+    # No final line end.
     "HR216": r"(?m)^[^\n]++\z",
 }
 
 # Sought in a script's code, without comments and literals.
 CODE_PATTERNS = {
+    # A constraint without the prefix of its kind.
     "HR207": r'(?i)\bCONSTRAINT\s++"?+(?:{})\b'.format(
         "|".join(rf'(?!{prefix})\w+"?\s+{kind}' for kind, prefix in CONSTRAINT_PREFIXES.items())
     ),
+    # A handler that swallows every exception.
     "HR209": r"(?i)\bWHEN\s+OTHERS\s+THEN\s+(?:NULL\s*;|END\b)",
+    # A commit.
     "HR211": r"(?i)\bCOMMIT(?:\s+(?:WORK|TRANSACTION))?\s*(?:;|\z)",
+    # A column compared to a literal of another type than its prefix stands for.
     "HR212": (
         r"(?i)\b(?:WHERE|AND|OR|ON)\s+(?:\w+\.)*+"
         rf"(?:F[IN]_\w+{_COMPARED_TO}'[^']*'|F[CD]_\w+{_COMPARED_TO}\d++)(?!::)"
     ),
+    # A table alias of one letter.
     "HR213": r'(?i)\b(?:FROM|JOIN|UPDATE)\s+[\w."]++\s+(?:AS\s+)?[A-Z]\b',
+    # An unquoted value joined into a dynamic statement.
     "HR214": r"(?i)\bEXECUTE\s+(?!ON\b|FUNCTION\b|PROCEDURE\b)[^;]*?\|\|\s*+(?!quote_|')\w+",
+    # A sequence without an upper bound.
     "HR215": r"(?i)\bCREATE\s+SEQUENCE\b(?![^;]*\bMAXVALUE\s+\d)[^;]*",
+    # A default that the column would have anyway.
     "HR218": r"(?i)\bDEFAULT\s+NULL\b",
 }

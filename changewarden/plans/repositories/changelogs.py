@@ -119,7 +119,7 @@ def follow_includes(
 
 def changelog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the includes and database tags of every changelog, and the files that do not parse."""
-    return list_entries(Estate(spark, data_dir).table("repo_files"))
+    return list_entries(Estate(spark, data_dir).balanced("repo_files"))
 
 
 def master_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +138,4 @@ def first_rollback_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_include_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all changelogs that a deployment would load, broken links included."""
     estate = Estate(spark, data_dir)
-    return follow_includes(estate.table("repos"), estate.table("repo_files")).drop("scripts")
+    return follow_includes(estate.table("repos"), estate.balanced("repo_files")).drop("scripts")

@@ -76,7 +76,7 @@ def restore_workspace_archives(
     Upserts into ``workspace_listing`` and adds the unsafe entries to ``skipped_entries``.
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
-    screened = screen_entries(estate.table("archive_entries"))
+    screened = screen_entries(estate.balanced("archive_entries"))
     skipped = screened.where(F.col("decision") != KEPT).drop("clean_path")
     Table(output / "skipped_entries", key=["run_id", "entry_no"]).insert_new(skipped)
     listing = Table(output / "workspace_listing", key=["run_id", "rel_path"])

@@ -81,7 +81,7 @@ def prepare_workspaces(
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
     input_files = estate.table("input_files")
-    context = map(estate.table, ("runs", "repos", "repo_files"))
+    context = estate.balanced("runs"), estate.table("repos"), estate.table("repo_files")
     with cached(configure_runs(*context, input_files)) as configured:
         skipped = configured.select("run_id", "repo_id", "skip_reason").dropna(subset="skip_reason")
         Table(output / "skipped_workspaces").replace(skipped)

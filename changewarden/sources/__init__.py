@@ -1 +1 @@
-"""Readers for the estate's tables and for folder trees."""
+"""Readers for the estate's tables, for folder trees and for archives."""

@@ -75,6 +75,11 @@ def test_patterns_mean_what_they_mean_in_ascii_python(evaluate, pattern):
     assert evaluate(lambda value: patterns.extract_all(value, pattern, 0), inputs) == expected
 
 
+def test_posix_classes_and_quoted_text_keep_their_meaning(check):
+    pattern = r"^[[:alpha:]_][^[:xdigit:]]\Q$[\E$"
+    check(lambda value: patterns.matches(value, pattern), {"zg$[": True, "_f$[": False})
+
+
 def test_dollar_means_the_very_end(check):
     check(lambda value: patterns.matches(value, "a$"), {"a": True, "a\n": False})
 
