@@ -53,6 +53,11 @@ def _checks() -> dict[str, Column]:
     }
 
 
+def _report_outcomes(rule_reports: DataFrame) -> DataFrame:
+    """Should deliveries for a run ever differ, any other outcome sorts after ``accepted``."""
+    return judge_reports(rule_reports).groupBy("run_id").agg(F.max("outcome").alias("outcome"))
+
+
 def _build_results(run_steps: DataFrame) -> DataFrame:
     name, passed = F.col("step_name"), F.col("status") == PASSED
     return (
@@ -77,7 +82,7 @@ def judge_runs(
     """
     evidence = (
         with_input_counts(runs.select("run_id", "repo_id", "started_at"), input_files)
-        .join(judge_reports(rule_reports).select("run_id", "outcome").distinct(), "run_id", "left")
+        .join(_report_outcomes(rule_reports), "run_id", "left")
         .join(_build_results(run_steps), "run_id", "left")
     )
     evidence = lookup(evidence, check_repositories(repos, repo_files), "repo_id")

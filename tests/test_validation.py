@@ -77,6 +77,12 @@ def test_each_check_stops_the_run_that_fails_it(spark, estate, output):
     ]
 
 
+def test_a_run_with_conflicting_reports_gets_one_verdict_and_fails(spark, estate):
+    estate(**tables(case()))
+    data_dir = estate(rule_reports=tables(case(report="FAIL"))["rule_reports"])
+    assert rows(validate_runs(spark, data_dir), "stop_step") == [("pre-sync-validate",)]
+
+
 def test_readiness_findings_name_every_failed_check(spark, estate, output):
     broken = case({RULESET_FILE: None, "pom.xml": None, "db/first.xml": None})
     estate_readiness(spark, estate(**tables(case(), broken)), output)
