@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 
@@ -144,10 +145,18 @@ def _list() -> str:
     return PASSED
 
 
+def _start_session(master: str | None) -> SparkSession:
+    spark = build_session(master)
+    # PySpark's own handler calls the JVM on the connection that is just waiting for it, which
+    # turns an interrupt into a protocol error.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
+    return spark
+
+
 def _execute(args: argparse.Namespace) -> str:
     if args.command == "list":
         return _list()
-    return args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+    return args.action(SparkSession.getActiveSession() or _start_session(args.master), args)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
