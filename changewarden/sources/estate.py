@@ -1,5 +1,7 @@
 """The input tables: repositories, their files, and the validation runs started on them."""
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,21 @@ def _schema(name: str) -> StructType:
     return mark_secret(StructType.fromDDL(SCHEMAS[name]), SECRET_COLUMNS)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a small file scan that would leave most cores idle."""
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = scan.inputFiles()
+    if len(files) >= cores:
+        return scan
+    size = sum(Location(spark, unquote(file)).size_bytes() for file in files)
+    if not _SPREAD_FROM_BYTES <= size <= _SPREAD_UP_TO_BYTES:
+        return scan
+    # A file is split only between its row groups, so its size alone does not tell.
+    busy = 1 if size < _SPLIT_BYTES else scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if busy * 2 <= cores else scan
+
+
 class Estate:
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
 
@@ -76,16 +93,7 @@ class Estate:
 
     def balanced(self, name: str) -> DataFrame:
         """Read a table for heavy work per row, dealing it out if its scan leaves cores idle."""
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        size = self._locate(name).size_bytes()
-        if not _SPREAD_FROM_BYTES <= size <= _SPREAD_UP_TO_BYTES:
-            return rows
-        # A file is split only between its row groups, so its size alone does not tell.
-        busy = 1 if size < _SPLIT_BYTES else rows.select(F.spark_partition_id()).distinct().count()
-        return rows.repartition(cores) if busy * 2 <= cores else rows
+        return spread(self.table(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as a stream, oldest first."""
