@@ -1,8 +1,8 @@
 """The exact Jaccard self-join on word shingles, as a prefix-tree join.
 
 1. All shingles get one order, the rare ones first. Two sets can only be similar enough if the first
-   shingle that they have in common lies in a short prefix of both.
-2. Each shingle in the prefixes of different sets belongs to a *group*, named after the least of
+   shingles that they have in common lie in a short prefix of both.
+2. Each shingle that can be the first for different sets belongs to a *group*, named after one of
    those sets. Near copies share most of their prefix, so a set joins few groups.
 3. A group is cut into blocks of bounded size. For each two blocks, a task stores one in a prefix
    tree and sends the other down it. A pair counts in the group of its first common shingle alone.
@@ -52,13 +52,28 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def prefixes(self, sets: list[np.ndarray]) -> list[np.ndarray]:
-        """The leading shingles of each set, of which any set that links with it holds one."""
+        """The leading shingles of each set: all that a linked set may lack, and a margin."""
         part, whole = self.ratio.as_integer_ratio()
-        return [keys[: len(keys) * (whole - part) // whole + 1] for keys in sets]
+        return [keys[: len(keys) * (whole - part) // whole + _margin(len(keys))] for keys in sets]
+
+    def leads(self, sets: list[np.ndarray], shared: KeyFilter) -> list[np.ndarray]:
+        """The shingles of each set that can be the first which it has in common with a linked one.
+
+        Linked sets have the smaller one's margin in common within their prefixes, so that many
+        shared shingles must start at a lead. A set that shares only a line or two has no lead.
+        """
+        part, whole = self.ratio.as_integer_ratio()
+        found = [prefix[shared.may_hold(prefix)] for prefix in self.prefixes(sets)]
+        needed = [_margin(len(keys) * part // whole) for keys in sets]
+        return [keys[: max(0, len(keys) - least + 1)] for keys, least in zip(found, needed)]
+
+
+def _margin(size: int) -> int:
+    return 1 + size // 20
 
 
 def _shared_shingles(texts: DataFrame, order: ShingleOrder, similarity: Similarity) -> DataFrame:
-    """Each ``shingle`` that is in the prefixes of different sets, with its ``group``."""
+    """Each ``shingle`` that is in the prefixes of different sets."""
 
     def list_prefixes(parts):
         for part in parts:
@@ -70,21 +85,21 @@ def _shared_shingles(texts: DataFrame, order: ShingleOrder, similarity: Similari
     return (
         map_slices(texts.select("text"), list_prefixes, "shingle long, tag long")
         .groupBy("shingle")
-        .agg(F.min("tag").alias("group"), F.max("tag").alias("last"))
-        .where(F.col("group") != F.col("last"))
-        .drop("last")
+        .agg((F.min("tag") != F.max("tag")).alias("is_shared"))
+        .where("is_shared")
+        .select("shingle")
     )
 
 
 def _profiles(
     texts: DataFrame, order: ShingleOrder, similarity: Similarity, shared: KeyFilter
 ) -> DataFrame:
-    """Describe the set of every row, and spell out those that may share a prefix shingle."""
+    """Describe the set of every row, and spell out those that have leads."""
 
     def describe(parts):
         for part in parts:
             sets = order.sets(part["text"])
-            leads = [prefix[shared.may_hold(prefix)] for prefix in similarity.prefixes(sets)]
+            leads = similarity.leads(sets, shared)
             yield (
                 part["doc_id"],
                 part["checksum"],
@@ -101,11 +116,16 @@ def _profiles(
     return map_slices(texts.withColumn("checksum", F.xxhash64("text")), describe, schema)
 
 
-def _block_pairs(sets: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+def _block_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each set to the pairs of blocks, ``low`` and ``high``, that it is in."""
     leads = sets.select("digest", "n_shingles", F.explode("leads").alias("shingle"))
+    meetings = (
+        leads.groupBy("shingle")
+        .agg(F.min(F.xxhash64("digest")).alias("group"), F.count("*").alias("sets"))
+        .where("sets > 1")
+    )
     members = stage(
-        lookup(leads, shared, "shingle", "inner")
+        lookup(leads, meetings, "shingle", "inner")
         .groupBy("group", "digest", "n_shingles")
         .agg(F.collect_list("shingle").alias("openers"))
     )
@@ -185,7 +205,7 @@ def _judged(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return _forest(rows, _links_in_blocks(rows, threshold))
 
     forest = stage(
-        _block_pairs(candidates, shared, similarity)
+        _block_pairs(candidates, similarity)
         .groupBy("group", "low", "high")
         .applyInArrow(join_blocks, "digest binary, set_id long, root long, links long")
     )
