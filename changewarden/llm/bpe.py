@@ -17,19 +17,14 @@ from pyspark.sql import functions as F
 from changewarden.errors import UsageError
 from changewarden.llm.arrays import binaries, bounds_of, concatenated, flat_bytes
 from changewarden.llm.frames import among_most_frequent, ids_and_texts, map_slices, stage
-from changewarden.llm.tokenizing import (
-    ID_TYPE,
-    WORD_SLICE_BYTES,
-    Vocabulary,
-    encode_words,
-    split_words,
-)
+from changewarden.llm.tokenizing import ID_TYPE, KnownWords, Vocabulary, encode_words, split_words
 from changewarden.operators.joins import lookup
 
 # With the number of frequent words, this bounds the bytes that are sent to every task.
 _LONGEST_FREQUENT_WORD = 32
 # Codes take up to three bytes of seven bits. Code 0 stands for any word that is not frequent.
 _MOST_CODES = 1 << 21
+_CODE_SLICE_BYTES = 1 << 18
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -38,7 +33,8 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def count(parts):
         for part in parts:
-            yield pc.value_counts(split_words(part["text"])[0]).flatten()
+            words, _ = split_words(part["text"])
+            yield words.dictionary, np.bincount(words.indices)
 
     def encode(parts):
         tokenizer = vocabulary.tokenizer()
@@ -47,7 +43,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     schema = "word string, occurrences long"
     texts = ids_and_texts(docs).select("text")
-    counted = map_slices(texts, count, schema, slice_bytes=WORD_SLICE_BYTES)
+    counted = map_slices(texts, count, schema)
     distinct = counted.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
     return map_slices(distinct, encode, f"{schema}, ids binary", sized_by="word")
 
@@ -75,21 +71,22 @@ def _unpack_codes(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.searchsorted(lasts, offsets)
 
 
-def _rare_word_ids(texts: DataFrame, frequent: pa.Array, rare: DataFrame) -> DataFrame:
+def _rare_word_ids(texts: DataFrame, frequent: KnownWords, table: DataFrame) -> DataFrame:
     """For each text that has any, the ids of its rare words in the order of their positions."""
 
     def positions(parts):
         for part in parts:
             words, bounds = split_words(part["text"])
-            found = np.flatnonzero(~pc.is_in(words, frequent).to_numpy(zero_copy_only=False))
+            found = np.flatnonzero((frequent.find(words.dictionary) < 0)[words.indices])
             text = np.searchsorted(bounds, found, side="right") - 1
-            yield part["key"].take(text), found - bounds[text], words.take(found)
+            rare = words.take(found).dictionary_decode()
+            yield part["key"].take(text), found - bounds[text], rare
 
     schema = "key struct<doc_id: long, text_hash: long>, position int, word string"
-    occurrences = map_slices(texts, positions, schema, slice_bytes=WORD_SLICE_BYTES)
+    occurrences = map_slices(texts, positions, schema)
     in_order = F.sort_array(F.collect_set(F.struct("position", F.base64("ids").alias("ids"))))
     return (
-        lookup(occurrences, rare.select("word", "ids"), "word", "inner")
+        lookup(occurrences, table.select("word", "ids"), "word", "inner")
         .groupBy("key")
         .agg(F.transform(in_order, lambda word: F.unbase64(word.ids)).alias("rare_ids"))
     )
@@ -110,13 +107,15 @@ def encode_documents(
     is_frequent = among_most_frequent(table, frequent_words) & (
         F.octet_length("word") <= _LONGEST_FREQUENT_WORD
     )
-    frequent = table.where(is_frequent).toArrow().sort_by([("occurrences", "descending")])
-    words, word_ids = (frequent[name].combine_chunks() for name in ("word", "ids"))
+    head = table.where(is_frequent).toArrow().sort_by([("occurrences", "descending")])
+    frequent = KnownWords()
+    frequent.add(head["word"].combine_chunks(), head["ids"].combine_chunks())
+    word_ids = frequent.ids
 
     def code(parts):
         for part in parts:
-            found, bounds = split_words(part["text"])
-            codes = pc.index_in(found, words).fill_null(-1).to_numpy() + 1
+            words, bounds = split_words(part["text"])
+            codes = (frequent.find(words.dictionary) + 1)[words.indices]
             yield part["key"], _pack_codes(codes, bounds)
 
     def assemble(parts):
@@ -129,10 +128,11 @@ def encode_documents(
 
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     texts = ids_and_texts(docs).select(key.alias("key"), "text")
-    rare = stage(_rare_word_ids(texts, words, table.where(~is_frequent)))
+    rare = stage(_rare_word_ids(texts, frequent, table))
     schema = "key struct<doc_id: long, text_hash: long>, codes binary"
-    coded = map_slices(texts, code, schema, slice_bytes=WORD_SLICE_BYTES)
-    return map_slices(coded.join(rare, "key", "left"), assemble, "doc_id long, ids binary", "codes")
+    coded = map_slices(texts, code, schema)
+    joined = coded.join(rare, "key", "left")
+    return map_slices(joined, assemble, "doc_id long, ids binary", "codes", _CODE_SLICE_BYTES)
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -165,16 +165,18 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     become U+FFFD. Repeated rows get a result each. Other columns are ignored.
     """
     table, separator = piece_table(vocabulary)
-    known, pieces = (column.combine_chunks() for column in table.columns)
+    pieces = table["piece"].combine_chunks()
+    # Ids are dense, so the index of the join is an array. Its last entry is for all larger ids.
+    row_of = np.full(pc.max(table["id"]).as_py() + 2, -1, np.int32)
+    row_of[table["id"]] = np.arange(len(table))
 
     def decode(parts):
         for part in parts:
             data, offsets = flat_bytes(part["ids"])
-            matches = pc.index_in(pa.array(data.view(ID_TYPE)), known)
-            unknown = pc.indices_nonzero(matches.is_null()).to_numpy().astype(np.int64)
+            matches = row_of.take(data.view(ID_TYPE), mode="clip")
             bounds = offsets // ID_TYPE.itemsize
-            bounds -= np.searchsorted(unknown, bounds)
-            spelled = pa.LargeListArray.from_arrays(bounds, pieces.take(matches.drop_null()))
+            bounds -= np.flatnonzero(matches < 0).searchsorted(bounds)
+            spelled = pa.LargeListArray.from_arrays(bounds, pieces.take(matches[matches >= 0]))
             texts = pc.binary_join(spelled, separator).to_pylist()
             yield *part.columns, [text.decode(errors="replace") for text in texts]
 

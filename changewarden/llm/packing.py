@@ -15,7 +15,7 @@ from changewarden.errors import UsageError
 from changewarden.llm.arrays import binaries, bounds_of, flat_bytes, owners, ranges
 from changewarden.llm.cutting_stock import cutting_plan
 from changewarden.llm.frames import ids_and_texts, map_slices, stage
-from changewarden.llm.tokenizing import ID_TYPE, WORD_SLICE_BYTES, TextEncoder, Vocabulary
+from changewarden.llm.tokenizing import ID_TYPE, TextEncoder, Vocabulary
 
 # The pieces of one size are ranked in lanes, so that no task sorts all of a common size.
 _FEWEST_LANES = 64
@@ -50,7 +50,7 @@ def cut_documents(
             yield part["doc_id"].take(doc), start, length, tokens[doc], ids
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_slices(ids_and_texts(docs), cut, schema, slice_bytes=WORD_SLICE_BYTES)
+    return map_slices(ids_and_texts(docs), cut, schema)
 
 
 def _places(histogram: dict[int, int], capacity: int) -> pa.Table:

@@ -16,12 +16,10 @@ from tokenizers import Tokenizer
 
 from changewarden.errors import UsageError
 from changewarden.llm.arrays import binaries, bounds_of, concatenated, flat_bytes
+from changewarden.llm.words import span_hashes
 
 ID_TYPE = np.dtype("<u4")
 
-# Each lookup hashes the known words anew, so tokenizing pays off on larger slices of text.
-WORD_SLICE_BYTES = 4 << 20
-
 _SPACE, _LETTER, _STOP = 1, 2, 3
 _KIND_OF = (
     dict.fromkeys(string.whitespace, _SPACE)
@@ -37,7 +35,7 @@ _WORDS_PER_CALL = 500
 _MEMO_BYTES = 32 << 20
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts where no token can span, giving the words and each text's bounds.
 
     That is before white space, and between a letter and a stop. No byte is lost: a word keeps the
@@ -52,7 +50,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[gaps] = ~_IN_WIDE_SPACE[data[gaps - 2]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+    return binaries(data, cuts).view(pa.string()).dictionary_encode(), cuts.searchsorted(offsets)
 
 
 def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
@@ -97,20 +95,53 @@ class Vocabulary:
             raise UsageError("this tokenizer cannot be applied word by word")
 
 
+class KnownWords:
+    """Words with their ids, in flat arrays that are searched by hash and then compared."""
+
+    def __init__(self):
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    @staticmethod
+    def _by_hash(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = flat_bytes(words)
+        hashes = span_hashes(data.tobytes() + bytes(8), bounds[:-1], np.diff(bounds))
+        order = hashes.argsort()
+        return hashes[order], order
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Append words, which are numbered on from those before them."""
+        hashes, order = self._by_hash(words)
+        places = self._hashes.searchsorted(hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._numbers = np.insert(self._numbers, places, len(self.words) + order)
+        self.words = pa.concat_arrays([self.words, words.cast(pa.string())])
+        self.ids = pa.concat_arrays([self.ids, ids.cast(pa.binary())])
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or -1. Of known words with one hash, only one is found."""
+        numbers = np.full(len(words), -1, np.int32)
+        if len(self.words):
+            hashes, order = self._by_hash(words)
+            numbers[order] = self._numbers.take(self._hashes.searchsorted(hashes), mode="clip")
+            numbers[np.asarray(pc.not_equal(self.words.take(numbers), words))] = -1
+        return numbers
+
+
 class TextEncoder:
     """Encodes the texts of one task, and remembers a bounded number of words while it does."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = vocabulary.tokenizer()
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.binary())
+        self._known = KnownWords()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
+        if self._known.words.nbytes + self._known.ids.nbytes > _MEMO_BYTES:
+            self._known = KnownWords()
         words, bounds = split_words(texts)
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        ids = pa.concat_arrays([self._ids, encode_words(self.tokenizer, coded.dictionary[known:])])
-        if ids.nbytes + coded.dictionary.nbytes <= _MEMO_BYTES:
-            self._words, self._ids = coded.dictionary, ids
-        return concatenated(ids.take(coded.indices[known:]), bounds)
+        numbers = self._known.find(words.dictionary)
+        new = words.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known.words) + np.arange(len(new))
+        self._known.add(new, encode_words(self.tokenizer, new))
+        return concatenated(self._known.ids.take(numbers).take(words.indices), bounds)

@@ -40,6 +40,19 @@ def short_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray | int, see
     return mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)] ^ seed)
 
 
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash spans of any length to 64 bits. The data must end in eight spare bytes."""
+    hashes = short_hashes(data, starts, lengths, lengths.astype(np.uint64) * _MULTIPLIER)
+    rest = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        left = lengths[rest] - done
+        hashes[rest] = short_hashes(data, starts[rest] + done, left, hashes[rest])
+        rest = rest[left > 8]
+    for span, start, length in zip(rest, starts[rest], lengths[rest]):
+        hashes[span] = xxhash.xxh3_64_intdigest(data[start : start + length])
+    return hashes
+
+
 class Shingles(NamedTuple):
     """Runs of consecutive words: their hashes, first words and widths, and each text's bounds."""
 
@@ -70,16 +83,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        starts, lengths = self.starts, self.lengths
-        hashes = short_hashes(self.data, starts, lengths, lengths.astype(np.uint64) * _MULTIPLIER)
-        rest = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONG_WORD, 8):
-            left = lengths[rest] - done
-            hashes[rest] = short_hashes(self.data, starts[rest] + done, left, hashes[rest])
-            rest = rest[left > 8]
-        for word, start, length in zip(rest, starts[rest], lengths[rest]):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + length])
-        return hashes
+        return span_hashes(self.data, self.starts, self.lengths)
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """One occurrence of each distinct word, and for every word its place among those."""
