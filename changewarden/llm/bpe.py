@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from changewarden.errors import UsageError
 from changewarden.llm.arrays import binaries, bounds_of, concatenated, flat_bytes
 from changewarden.llm.frames import among_most_frequent, ids_and_texts, map_slices, stage
-from changewarden.llm.tokenizing import ID_TYPE, KnownWords, Vocabulary, encode_words, split_words
+from changewarden.llm.tokenizing import (
+    ID_TYPE,
+    KnownWords,
+    Vocabulary,
+    byte_alphabet,
+    encode_words,
+    split_words,
+)
 from changewarden.operators.joins import lookup
 
 # With the number of frequent words, this bounds the bytes that are sent to every task.
@@ -135,20 +142,13 @@ def encode_documents(
     return map_slices(joined, assemble, "doc_id long, ids binary", "codes", _CODE_SLICE_BYTES)
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The characters by which byte-level vocabularies spell bytes."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-
-
 def piece_table(vocabulary: Vocabulary) -> tuple[pa.Table, bytes]:
     """The ``id`` and ``piece`` of every token, and the bytes that go between two pieces."""
     tokens = vocabulary.tokenizer().get_vocab(with_added_tokens=True)
     decoder = (json.loads(vocabulary.definition)["decoder"] or {}).get("type")
     if decoder not in (None, "ByteLevel"):
         raise UsageError(f"decoders of type {decoder} are not supported")
-    alphabet = _byte_alphabet() if decoder else {}
+    alphabet = byte_alphabet() if decoder else {}
     pieces = [
         bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
         for token in tokens

@@ -4,14 +4,17 @@ Token ids travel as binaries of little-endian unsigned 32-bit integers, the form
 reads with ``numpy.frombuffer(ids, "<u4")``.
 """
 
+import json
 import os
 import string
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from changewarden.errors import UsageError
@@ -30,6 +33,12 @@ _KINDS = bytes(_KIND_OF.get(chr(byte), 0) for byte in range(256))
 # The last byte but one of every white space character outside ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
+# How byte-level tokenizers split text, and the words on whose character classes all libraries agree:
+# Latin script without the bracket that opens special tokens.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PLAIN_WORD = r"^[\n -;=-~\x{a1}-\x{24f}]{1,64}$"
+_WORD_END, _WORD_END_ID = "<", 2**31
+
 _PROBE = "It's 12345.6,  or so:\n\n Café au lait.\nwww.example.org! \tWe'll see?Yes "
 _WORDS_PER_CALL = 500
 _MEMO_BYTES = 32 << 20
@@ -64,6 +73,13 @@ def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     return binaries(np.concatenate(ids), ID_TYPE.itemsize * bounds_of(np.concatenate(counts)))
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The characters by which byte-level vocabularies spell bytes."""
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The content of a tokenizer file. It travels with the tasks, so executors need no copy."""
@@ -85,6 +101,22 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def ranks(self) -> dict[bytes, int] | None:
+        """The ids by their bytes, if this is a plain byte-level BPE whose ids rank its merges."""
+        stated, alphabet = json.loads(self.definition), byte_alphabet()
+        model, splitter = stated["model"], stated["pre_tokenizer"] or {}
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        affixed = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+        bracketed = all(_WORD_END in token["content"] for token in stated["added_tokens"])
+        if stated["normalizer"] or affixed or not bracketed or plain.items() - splitter.items():
+            return None
+        tokens = [*alphabet, *("".join(pair).replace(" ", "") for pair in model["merges"])]
+        ids = [model["vocab"].get(token) for token in tokens]
+        if None in ids or ids[len(alphabet) :] != sorted(set(ids[len(alphabet) :])):
+            return None
+        return {bytes(map(alphabet.get, token)): number for token, number in zip(tokens, ids)}
+
     def require_word_tokens(self) -> None:
         """Refuse a tokenizer that is seen to make tokens across the cuts of ``split_words``."""
         encoder = TextEncoder(self)
@@ -132,9 +164,37 @@ class TextEncoder:
     """Encodes the texts of one task, and remembers a bounded number of words while it does."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.tokenizer = vocabulary.tokenizer()
+        self._vocabulary = vocabulary
         self._known = KnownWords()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer whose ids this gives."""
+        return self._vocabulary.tokenizer()
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "words",
+            pat_str=_BYTE_LEVEL_SPLIT,
+            mergeable_ranks=self._vocabulary.ranks,
+            special_tokens={_WORD_END: _WORD_END_ID},
+        )
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Merging by rank gives the same ids several times faster, where it applies."""
+        if not self._vocabulary.ranks:
+            return encode_words(self.tokenizer, words)
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        text = _WORD_END.join([*np.asarray(words.filter(is_plain)), ""])
+        ended = self._by_rank.encode_to_numpy(text, allowed_special="all")
+        counts = np.diff(np.flatnonzero(ended == _WORD_END_ID), prepend=-1) - 1
+        ids = binaries(ended[ended != _WORD_END_ID], ID_TYPE.itemsize * bounds_of(counts))
+        if is_plain.all():
+            return ids
+        ids = pa.concat_arrays([ids, encode_words(self.tokenizer, words.filter(~is_plain))])
+        return ids.take(np.argsort(~is_plain, kind="stable").argsort())
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         if self._known.words.nbytes + self._known.ids.nbytes > _MEMO_BYTES:
@@ -143,5 +203,5 @@ class TextEncoder:
         numbers = self._known.find(words.dictionary)
         new = words.dictionary.filter(numbers < 0)
         numbers[numbers < 0] = len(self._known.words) + np.arange(len(new))
-        self._known.add(new, encode_words(self.tokenizer, new))
+        self._known.add(new, self._encode_words(new))
         return concatenated(self._known.ids.take(numbers).take(words.indices), bounds)

@@ -33,6 +33,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary):
         assert list(map(list, found)) == [encoder.tokenizer.encode(text).ids for text in texts]
 
 
+def test_merging_by_rank_agrees_on_every_token_and_latin_character(byte_vocabulary):
+    encoder = TextEncoder(byte_vocabulary)
+    texts = [token.decode(errors="ignore") for token in byte_vocabulary.ranks]
+    texts += [f"a{letter}b 1{letter}2 {letter}!{letter}" for letter in map(chr, range(0x260))]
+    expected = [np.uint32(encoder.tokenizer.encode(text).ids).tobytes() for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+    assert encoder.encode(pa.array(["", texts[300]])).to_pylist() == [b"", expected[300]]
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(byte_vocabulary):
     spaced = re.sub(r'("add_prefix_space": ?)false', r"\1true", byte_vocabulary.definition)
     with pytest.raises(UsageError, match="word by word"):
