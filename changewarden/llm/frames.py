@@ -88,8 +88,8 @@ def one_row_each(docs: DataFrame, text: Column, chosen: DataFrame) -> DataFrame:
     checksum = F.xxhash64(text).alias("checksum")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), checksum)
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    keys = chosen.select(F.struct("doc_id", "checksum").alias("key"))
-    return rows.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    keys = chosen.select(F.struct("doc_id", "checksum").alias("key")).distinct()
+    return rows.join(keys, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def sum_over_tasks(
