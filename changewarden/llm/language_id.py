@@ -176,13 +176,14 @@ def train_language_model(
     return fit_language_model(sample, dimension, buckets, steps_per_language)
 
 
-def language_of(text: Column | str, model: LanguageModel, least_confidence: float = 0.5) -> Column:
+def language_of(text: Column | str, model: LanguageModel, least_confidence: float = 0.4) -> Column:
     """A struct of the likeliest ``lang``, its calibrated ``score``, and whether it is ``accepted``.
 
-    A text is rejected if the score is below ``least_confidence`` or it is like no known language. A
-    text that is null, empty or without a letter is ``und`` with score 0 and rejected, as is every
-    text if the model knows no language. Long texts count whole, equal texts get equal results, and
-    a tie goes to the language that sorts first.
+    A text is rejected if it is like no known language, or if the score is below
+    ``least_confidence``, whose default lets an even mix of two known languages pass. A text that is
+    null, empty or without a letter is ``und`` with score 0 and rejected, as is every text if the
+    model knows no language. Long texts count whole, equal texts get equal results, and a tie goes
+    to the language that sorts first.
     """
     result = "struct<lang: string, score: double, accepted: boolean>"
     return per_text(text, result, lambda texts: model.predict(texts, least_confidence), _SLICE_BYTES)
