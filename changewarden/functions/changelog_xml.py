@@ -5,32 +5,37 @@ finding here, so the text goes through the expat parser in Arrow batches. Expat
 external entities or schemas unless one is installed, and none is.
 """
 
+from collections.abc import Callable
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from changewarden.functions.text import ColumnOrName
 
-_SPARK_TYPE = "struct<includes: array<string>, tags: array<string>, scripts: array<string>>"
-_ARROW_TYPE = pa.struct(dict.fromkeys(("includes", "tags", "scripts"), pa.list_(pa.string())))
+_SUMMARY_TYPE = pa.struct(dict.fromkeys(("includes", "tags"), pa.list_(pa.string())))
+_ENTRY_TYPE = pa.struct({"kind": pa.string(), "value": pa.string(), "is_relative": pa.bool_()})
 
 
-def _read_changelog(content: str | None) -> dict | None:
+def _read_entries(content: str | None) -> list[tuple] | None:
     if content is None:
         return None
-    includes, tags, scripts, open_elements = [], [], [], []
+    entries, open_elements = [], []
 
     def start(name: str, attributes: dict) -> None:
         open_elements.append(name.rpartition(":")[2])
+        is_relative = attributes.get("relativeToChangelogFile") == "true"
         match open_elements:
             case [_, "include"]:
-                includes.append(attributes.get("file", ""))
+                entries.append(("include", attributes.get("file", ""), is_relative))
+            case [_, "includeAll"]:
+                entries.append(("folder", attributes.get("path", ""), is_relative))
             case [_, "changeSet", "tagDatabase"]:
-                tags.append(attributes.get("tag", ""))
-            case [_, "changeSet", *_, "sqlFile"]:
-                scripts.append(attributes.get("path", ""))
+                entries.append(("tag", attributes.get("tag", ""), False))
+            case [_, "changeSet", *between, "sqlFile"] if "rollback" not in between:
+                entries.append(("script", attributes.get("path", ""), is_relative))
 
     parser = expat.ParserCreate()
     parser.StartElementHandler = start
@@ -39,22 +44,39 @@ def _read_changelog(content: str | None) -> dict | None:
         parser.Parse(content, True)
     except expat.ExpatError:
         return None
-    return {"includes": includes, "tags": tags, "scripts": scripts}
+    return entries
 
 
-def _read_batch(contents: pa.Array) -> pa.Array:
-    return pa.array(map(_read_changelog, contents.to_pylist()), _ARROW_TYPE)
+def _summarize(content: str | None) -> tuple | None:
+    if (entries := _read_entries(content)) is None:
+        return None
+    return tuple([value for kind, value, _ in entries if kind == k] for k in ("include", "tag"))
+
+
+def _parsed(content: ColumnOrName, read: Callable, result: pa.DataType) -> Column:
+    def read_batch(contents: pa.Array) -> pa.Array:
+        return pa.array(map(read, contents.to_pylist()), result)
+
+    return F.arrow_udf(read_batch, from_arrow_type(result))(F.make_valid_utf8(content))
 
 
 def parse_changelog(content: ColumnOrName) -> Column:
-    """A struct of ``includes``, ``tags`` and ``scripts``, in order; null unless well-formed.
+    """A struct of ``includes`` and ``tags``, each in order; null unless well-formed.
 
     Includes are the ``file`` attributes of ``include`` elements directly under the root. Tags are
-    the ``tag`` attributes of ``tagDatabase`` elements directly under its change sets, and scripts
-    the ``path`` attributes of ``sqlFile`` elements anywhere in them. An absent attribute gives the
-    empty text, and namespaces are ignored.
+    the ``tag`` attributes of ``tagDatabase`` elements directly under its change sets. An absent
+    attribute gives the empty text, and namespaces are ignored.
+    """
+    return _parsed(content, _summarize, _SUMMARY_TYPE)
+
+
+def deployed_entries(content: ColumnOrName) -> Column:
+    """All that a deployment meets in a changelog, in order; null unless well-formed.
+
+    The ``kind`` is ``include``, ``tag``, ``folder`` for an ``includeAll``, or ``script`` for a
+    ``sqlFile`` outside any ``rollback``. A ``value`` that ``is_relative`` starts at the changelog.
     """
-    return F.arrow_udf(_read_batch, _SPARK_TYPE)(F.make_valid_utf8(content))
+    return _parsed(content, _read_entries, pa.list_(_ENTRY_TYPE))
 
 
 def only_if_markup(content: Column) -> Column:

@@ -57,7 +57,7 @@ def parse_document(body: Column, schema: StructType) -> Column:
     # belongs if nothing but white space follows the body's object. It holds the hash of the
     # body, so that no body can bring along a second element of its own.
     seal = F.xxhash64(body)
-    element = _keeping_json_types(schema).add("_seal", "long")
+    element = _keeping_json_types(schema).add("_seal", VariantType())
     envelope = StructType().add("_elements", ArrayType(element)).add("_corrupt", "string")
     wrapped = join_text('{"_elements":[', body, ',{"_seal":', seal, "}]}")
 
@@ -65,7 +65,7 @@ def parse_document(body: Column, schema: StructType) -> Column:
         document = F.get(parsed["_elements"], 0)
         is_valid = (
             parsed["_corrupt"].isNull()
-            & (F.get(parsed["_elements"], 1)["_seal"] == seal)
+            & (F.get(parsed["_elements"], 1)["_seal"].try_cast("long") == seal)
             & document.isNotNull()
             & _texts_are_texts(document, schema)
         )

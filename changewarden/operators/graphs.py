@@ -107,6 +107,54 @@ def reachable(starts: DataFrame, edges: DataFrame, in_task_rows: int = IN_TASK_R
     return solve_per_repository(rows, columns, in_task, by_joins, in_task_rows)
 
 
+def first_routes(
+    starts: DataFrame, edges: DataFrame, in_task_rows: int = IN_TASK_ROWS
+) -> DataFrame:
+    """The nodes that a depth-first walk enters, each with the ``route`` by which it does.
+
+    There is one start per repository. Edges are taken in the order of their ``turn``, a whole
+    number, and a route lists the turns taken; so routes sort in the order of the walk.
+    """
+    columns = f"node {dict(starts.dtypes)['node']}, route array<bigint>"
+    rows = starts.unionByName(edges, allowMissingColumns=True)
+    return solve_per_repository(rows, columns, _routes_in_task, _routes_by_joins, in_task_rows)
+
+
+def _routes_in_task(rows: Iterator[dict]) -> Iterable[tuple]:
+    waiting, exits, routes = [], defaultdict(list), {}
+    for row in rows:
+        if row["target"] is None:
+            waiting.append((row["node"], []))
+        else:
+            exits[row["node"]].append((row["turn"], row["target"]))
+    while waiting:
+        node, route = waiting.pop()
+        if node not in routes:
+            routes[node] = route
+            waiting += [(to, [*route, turn]) for turn, to in sorted(exits[node], reverse=True)]
+    return routes.items()
+
+
+def _routes_by_joins(rows: DataFrame) -> DataFrame:
+    """The walk takes the least route without a repeated node, so routes are bettered until none is."""
+    starts, edges = _nodes_and_edges(rows)
+    way = F.struct(F.array().cast("array<bigint>").alias("route"), F.array("node").alias("passed"))
+    best = materialize(starts.select(*_NODE, way.alias("way"), F.lit(True).alias("is_new")))
+    while not (news := best.where("is_new")).isEmpty():
+        longer = F.struct(
+            F.array_append("way.route", F.col("turn")).alias("route"),
+            F.array_append("way.passed", F.col("target")).alias("passed"),
+        )
+        offers = (
+            lookup(news, edges, _NODE, "inner")
+            .where(~F.array_contains("way.passed", F.col("target")))
+            .select("repo_id", "target", longer, "is_new")
+        )
+        least = F.min(F.struct("way", "is_new")).alias("least")
+        best = materialize(best.union(offers).groupBy(*_NODE).agg(least).select(*_NODE, "least.*"))
+    return best.select(*_NODE, "way.route")
+
+
 def dependency_levels(
     nodes: DataFrame, edges: DataFrame, in_task_rows: int = IN_TASK_ROWS
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewarden.operators.joins import lookup
@@ -37,3 +37,12 @@ def split_by_size(
     return GroupsBySize(
         lookup(rows, large_keys, key, "left_anti"), lookup(rows, large_keys, key, "left_semi")
     )
+
+
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A condition that spares the scan before a join the rows that match none of these.
+
+    It lists the values if they are few, and otherwise holds for every row.
+    """
+    listed = [value for (value,) in rows.select(column).distinct().take(MAX_LISTED_KEYS + 1)]
+    return F.col(column).isin(listed) if len(listed) <= MAX_LISTED_KEYS else F.lit(True)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from changewarden.operators.graphs import (
     with_shortcuts,
 )
 from changewarden.operators.joins import lookup
+from changewarden.plans.branches.condensing import condense
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
@@ -23,6 +25,7 @@ REMOTE_PREFIX = "origin/"
 
 _REF_NAMES = [prefix + branch for branch in BRANCHES for prefix in (REMOTE_PREFIX, "")]
 _COMMIT = ["repo_id", "node"]
+_DISTANCE = "head bigint, ref_name string, distance bigint"
 
 
 def _branch_of(ref_name: str) -> Column:
@@ -55,7 +58,7 @@ def _first_parent_forest(heads: set, parents: dict) -> dict:
     return children
 
 
-def _count_ahead(heads: set, tips: dict, parents: dict) -> Iterator[tuple]:
+def _count_ahead(heads: set, tips: dict, parents: dict, weights: dict) -> Iterator[tuple]:
     """The distance of each head from each tip that it shares history with.
 
     This goes up the first-parent lines, adding what each commit brings in and taking it out again
@@ -66,9 +69,9 @@ def _count_ahead(heads: set, tips: dict, parents: dict) -> Iterator[tuple]:
         for commit in depths_from([tip], parents):
             branches_of[commit].append(ref_name)
     children = _first_parent_forest(heads, parents)
-    reached, path = set(), [(None, (), Counter())]
+    reached, path = set(), [(None, (), 0, Counter())]
     while path:
-        commit, brought_in, shared = path[-1]
+        commit, brought_in, total, shared = path[-1]
         if not children.get(commit):
             reached.difference_update(brought_in)
             path.pop()
@@ -76,24 +79,27 @@ def _count_ahead(heads: set, tips: dict, parents: dict) -> Iterator[tuple]:
         child = children[commit].pop()
         brought_in = tuple(depths_from([child], parents, avoiding=reached))
         reached.update(brought_in)
-        if ref_names := [name for new in brought_in for name in branches_of.get(new, ())]:
-            shared = shared + Counter(ref_names)
-        path.append((child, brought_in, shared))
+        shared = shared.copy()
+        for new in brought_in:
+            total += weights[new]
+            for name in branches_of.get(new, ()):
+                shared[name] += weights[new]
+        path.append((child, brought_in, total, shared))
         if child in heads:
-            yield from ((child, name, len(reached) - count) for name, count in shared.items())
+            yield from ((child, name, total - count) for name, count in shared.items())
 
 
 def _distances_in_task(rows: Iterator[dict]) -> Iterator[tuple]:
-    parents, tips, heads = {}, {}, set()
+    parents, weights, tips, heads = {}, {}, {}, set()
     for row in rows:
         if row["parents"] is not None:
-            parents[row["node"]] = row["parents"]
+            parents[row["node"]], weights[row["node"]] = row["parents"], row["weight"]
         elif row["ref_name"] is not None:
             tips[row["ref_name"]] = row["node"]
         else:
             heads.add(row["node"])
     parents = {commit: [p for p in named if p in parents] for commit, named in parents.items()}
-    return _count_ahead(heads & parents.keys(), tips, parents)
+    return _count_ahead(heads & parents.keys(), tips, parents, weights)
 
 
 def _distances_by_joins(rows: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def _distances_by_joins(rows: DataFrame) -> DataFrame:
     second walk ends there and never enters the common history.
     """
     commits = rows.where(F.col("parents").isNotNull()).drop("ref_name")
-    tips = rows.where(F.col("ref_name").isNotNull()).drop("parents")
+    tips = rows.where(F.col("ref_name").isNotNull()).select(*_COMMIT, "ref_name")
     heads = rows.where(F.col("parents").isNull() & F.col("ref_name").isNull())
     heads = heads.join(commits, _COMMIT, "left_semi").select(*_COMMIT, F.col("node").alias("head"))
 
@@ -117,19 +123,38 @@ def _distances_by_joins(rows: DataFrame) -> DataFrame:
     branches = tips.groupBy("repo_id").agg(F.collect_set("ref_name").alias("ref_names"))
     common = lookup(marks, branches, "repo_id").where(F.size("in_branches") == F.size("ref_names"))
     reached = walk(heads, lookup(edges, common, _COMMIT, "left_anti"))
+    reached = lookup(reached, commits.select(*_COMMIT, "weight"), _COMMIT)
 
     is_on_branch = F.array_contains("in_branches", F.col("ref_name"))
     return (
         lookup(lookup(reached, marks, _COMMIT), branches, "repo_id", "inner")
         .withColumn("ref_name", F.explode("ref_names"))
         .groupBy("repo_id", "head", "ref_name")
-        .agg(F.count("*").alias("reached"), F.count_if(is_on_branch).alias("shared"))
+        .agg(
+            F.sum("weight").alias("reached"),
+            F.sum(F.when(is_on_branch, F.col("weight"))).alias("shared"),
+        )
         .where(F.col("shared") > 0)
         .withColumn("distance", F.col("reached") - F.col("shared"))
         .drop("reached", "shared")
     )
 
 
+def _condense_and_solve(in_task_rows: int, rows: DataFrame) -> DataFrame:
+    """Condense large histories for as long as that helps; only what stays large is walked."""
+    condensed = materialize(condense(rows, in_task_rows))
+    if 4 * condensed.count() > 3 * rows.count():
+        return solve_per_repository(
+            condensed, _DISTANCE, _distances_in_task, _distances_by_joins, in_task_rows
+        )
+    return _solve(condensed, in_task_rows)
+
+
+def _solve(rows: DataFrame, in_task_rows: int) -> DataFrame:
+    solve_large = partial(_condense_and_solve, in_task_rows)
+    return solve_per_repository(rows, _DISTANCE, _distances_in_task, solve_large, in_task_rows)
+
+
 def measure_distances(
     runs: DataFrame, git_commits: DataFrame, in_task_rows: int = IN_TASK_ROWS
 ) -> DataFrame:
@@ -139,16 +164,12 @@ def measure_distances(
         "repo_id",
         F.col("commit_id").alias("node"),
         F.array_compact(F.array("parent_id", "merge_parent_id")).alias("parents"),
+        F.lit(1).cast("bigint").alias("weight"),
+        F.unix_micros("committed_at").alias("time"),
     )
     heads = run_heads.select("repo_id", F.col("head").alias("node")).distinct()
     rows = commits.unionByName(_tips(git_commits), True).unionByName(heads, True)
-    distances = solve_per_repository(
-        rows,
-        "head bigint, ref_name string, distance bigint",
-        _distances_in_task,
-        _distances_by_joins,
-        in_task_rows,
-    )
+    distances = _solve(rows, in_task_rows)
     return lookup(run_heads, distances, ["repo_id", "head"], "inner").select(
         "run_id", _branch_of("ref_name"), "ref_name", "distance"
     )

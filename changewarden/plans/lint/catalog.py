@@ -1,6 +1,8 @@
 """House rules that are kept as patterns in the ``rule_catalog`` table."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +11,14 @@ from pyspark.sql import functions as F
 from changewarden.errors import UsageError
 from changewarden.functions.arrays import present
 from changewarden.functions.patterns import matches
-from changewarden.operators.rows import explode_numbered
+from changewarden.operators.rows import explode_numbered, union_all
 from changewarden.plans.scripts.corpus import readable_scripts
 from changewarden.plans.scripts.sql_text import statements
 from changewarden.sources.estate import Estate
 
 # Rules are configuration: they become part of the plan, so that each pattern is compiled once.
-MAX_RULES = 10_000
+# A large catalog takes several passes, which keeps each expression small.
+RULES_PER_PASS = 250
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class CatalogRule:
         return [matches(statement, f"(?is){p}") for p in patterns if p is not None]
 
 
-def _compiles(spark: SparkSession, rules: list[CatalogRule]) -> bool:
+def _compiles(spark: SparkSession, rules: Sequence[CatalogRule]) -> bool:
     try:
         spark.sql("VALUES (0)").select(*(t for r in rules for t in r._tests(F.lit("")))).collect()
     except PySparkException:
@@ -54,13 +57,11 @@ def _compiles(spark: SparkSession, rules: list[CatalogRule]) -> bool:
 def enabled_rules(rule_catalog: DataFrame) -> list[CatalogRule]:
     """The enabled rules. A bad pattern stops the job here, before any script is read."""
     spark = rule_catalog.sparkSession
-    rows = rule_catalog.where("is_enabled").drop("is_enabled").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise UsageError(f"the catalog enables more than {MAX_RULES} rules; check it in parts")
+    rows = rule_catalog.where("is_enabled").drop("is_enabled").collect()
     rules = [CatalogRule(**row.asDict()) for row in sorted(rows)]
-    with_pattern = [rule for rule in rules if rule.find_regex is not None]
-    if not _compiles(spark, with_pattern):
-        broken = [rule.rule_id for rule in with_pattern if not _compiles(spark, [rule])]
+    with_pattern = batched((rule for rule in rules if rule.find_regex is not None), RULES_PER_PASS)
+    suspects = (rule for some in with_pattern if not _compiles(spark, some) for rule in some)
+    if broken := [rule.rule_id for rule in suspects if not _compiles(spark, [rule])]:
         raise UsageError(f"invalid pattern in the catalog rules: {', '.join(broken)}")
     return rules
 
@@ -70,20 +71,30 @@ def pattern_rules(rule_catalog: DataFrame) -> list[CatalogRule]:
     return [rule for rule in enabled_rules(rule_catalog) if rule.find_regex is not None]
 
 
+def in_passes(
+    rules: list[CatalogRule], check: Callable[[Sequence[CatalogRule]], DataFrame]
+) -> DataFrame:
+    """The findings of a check on any number of rules."""
+    return union_all(map(check, list(batched(rules, RULES_PER_PASS)) or [()]))
+
+
 def check_catalog_rules(input_files: DataFrame, rule_catalog: DataFrame) -> DataFrame:
-    """One row per pending statement and catalog rule that it violates, in one pass."""
-    violated = [
-        F.when(
-            rule.is_violated_by(F.col("statement")),
-            F.struct(F.lit(rule.rule_id), F.lit(rule.severity)),
-        )
-        for rule in pattern_rules(rule_catalog)
-    ]
-    violations = present(*violated).cast("array<struct<rule_id: string, severity: string>>")
+    """One row per pending statement and catalog rule that it violates."""
     scripts = readable_scripts(input_files)
-    return explode_numbered(scripts, statements("content"), "stmt_no", "statement").select(
-        "run_id", "rel_path", "stmt_no", F.inline(violations)
-    )
+    rows = explode_numbered(scripts, statements("content"), "stmt_no", "statement")
+
+    def check(rules: Sequence[CatalogRule]) -> DataFrame:
+        violated = [
+            F.when(
+                rule.is_violated_by(F.col("statement")),
+                F.struct(F.lit(rule.rule_id), F.lit(rule.severity)),
+            )
+            for rule in rules
+        ]
+        violations = present(*violated).cast("array<struct<rule_id: string, severity: string>>")
+        return rows.select("run_id", "rel_path", "stmt_no", F.inline(violations))
+
+    return in_passes(pattern_rules(rule_catalog), check)
 
 
 def catalog_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:

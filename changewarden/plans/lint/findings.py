@@ -1,5 +1,7 @@
 """All script rules as violations of one common shape."""
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from changewarden.functions.arrays import present
 from changewarden.functions.text import join_text
 from changewarden.operators.rows import union_all
 from changewarden.plans.lint import table_rules
-from changewarden.plans.lint.catalog import CatalogRule
+from changewarden.plans.lint.catalog import RULES_PER_PASS, CatalogRule
 from changewarden.plans.lint.keyword_case import find_miscased_keywords
 from changewarden.plans.lint.lexing import line_of, number_statements
 from changewarden.plans.scripts.sql_text import statements
@@ -80,8 +82,9 @@ def find_violations(texts: DataFrame, catalog_rules: list[CatalogRule]) -> DataF
     name, word = F.col("table_name"), F.col("word")
     return union_all(
         [
-            statement_rows.select(
-                "text_id", "stmt_no", F.inline(present(*_table_violations(), *by_catalog))
+            *(
+                statement_rows.select("text_id", "stmt_no", F.inline(present(*checks)))
+                for checks in batched([*_table_violations(), *by_catalog], RULES_PER_PASS)
             ),
             _labelled(unkeyed, "primary_key", "Table ", name, " gets no key by ALTER TABLE"),
             _labelled(miscased, "keyword_case", "Reserved word ", word, " is not in upper case"),

@@ -5,39 +5,53 @@ excuse a statement. One pass over the distinct texts then notes every *place* of
 places are violations as they stand; the others feed checks that are filters and joins.
 """
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import present
+from changewarden.functions.patterns import extract
 from changewarden.functions.text import trim
-from changewarden.operators.rows import union_all
+from changewarden.operators.joins import lookup
+from changewarden.operators.rows import compute_once, union_all
 from changewarden.plans.lint import house_columns, house_objects
-from changewarden.plans.lint.catalog import CatalogRule, enabled_rules
+from changewarden.plans.lint.catalog import CatalogRule, enabled_rules, in_passes
 from changewarden.plans.lint.house_patterns import CODE_PATTERNS, LAYOUT_PATTERNS
-from changewarden.plans.lint.lexing import code_only, find_places, line_of, number_statements
+from changewarden.plans.lint.lexing import (
+    code_only,
+    find_places,
+    line_of,
+    nested_scopes,
+    number_statements,
+)
 from changewarden.plans.lint.texts import distinct_texts, per_script, submissions
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
-_log = logging.getLogger(__name__)
-
 # The rules that can be checked although the catalog gives no pattern for them.
 BUILT_IN_READINGS = {f"HR{number}" for number in range(201, 221)}
+NOT_CHECKED = "not checked: the catalog gives no pattern"
 
 
 def _catalog_places(code: DataFrame, rules: list[CatalogRule]) -> DataFrame:
+    """An excuse counts only in the same parentheses as the offence."""
     statement = F.col("statement")
-    violated = (
-        F.when(rule.is_violated_by(statement), F.struct(F.lit(rule.rule_id), line_of(rule.pattern)))
-        for rule in rules
-        if rule.find_regex is not None
-    )
-    places = present(*violated).cast("array<struct<label: string, line_no: int>>")
-    return number_statements(code, F.split("code", ";")).select(
-        "text_id", F.inline(places), statement.alias("excerpt")
-    )
+    rows = number_statements(code, F.split("code", ";"))
+    rows = compute_once(rows, "scopes", nested_scopes(statement))
+
+    def place(rule: CatalogRule) -> Column:
+        is_violated = rule.is_violated_by(statement)
+        if rule.unless_regex is not None:
+            is_violated |= F.exists("scopes", rule.is_violated_by)
+        excerpt = extract(statement, rf"(?:{rule.pattern})[^\n]*", 0)
+        return F.when(is_violated, F.struct(F.lit(rule.rule_id), line_of(rule.pattern), excerpt))
+
+    def check(some: Sequence[CatalogRule]) -> DataFrame:
+        shape = "array<struct<label: string, line_no: int, excerpt: string>>"
+        return rows.select("text_id", F.inline(present(*map(place, some)).cast(shape)))
+
+    return in_passes([rule for rule in rules if rule.find_regex is not None], check)
 
 
 def _note_places(texts: DataFrame, rules: list[CatalogRule]) -> DataFrame:
@@ -63,20 +77,17 @@ def _by_line(findings: DataFrame, *script: str) -> DataFrame:
     )
 
 
-def _from_catalog(rules: list[CatalogRule], field: str) -> Column:
-    pairs = (F.lit(value) for rule in rules for value in (rule.rule_id, getattr(rule, field)))
-    return F.create_map(*pairs).cast("map<string, string>")[F.col("rule_id")]
-
-
 def check_all_rules(input_files: DataFrame, rule_catalog: DataFrame) -> DataFrame:
     """One row per script, rule and line with a violation; the excerpt shows one of them.
 
-    A pattern in the catalog takes precedence over the built-in reading of a rule.
+    A pattern in the catalog takes precedence over the built-in reading of a rule. A rule with
+    neither gets one row without a script, which says that it was not checked.
     """
     rules = enabled_rules(rule_catalog)
     without_pattern = sorted(rule.rule_id for rule in rules if rule.find_regex is None)
-    if unknown := [rule_id for rule_id in without_pattern if rule_id not in BUILT_IN_READINGS]:
-        _log.warning("rules without a pattern are not checked: %s", ", ".join(unknown))
+    unchecked = rule_catalog.where(
+        F.col("rule_id").isin(sorted(set(without_pattern) - BUILT_IN_READINGS))
+    ).select("rule_id", F.lit(NOT_CHECKED).alias("excerpt"))
 
     scripts = materialize(submissions(input_files).dropna())
     places = materialize(_note_places(distinct_texts(input_files), rules))
@@ -92,11 +103,14 @@ def check_all_rules(input_files: DataFrame, rule_catalog: DataFrame) -> DataFram
     is_built_in = F.col("label").isin(without_pattern)
     by_patterns = places.where(F.col("label").isin([rule.rule_id for rule in rules]))
     by_text = union_all([by_patterns, union_all(within_texts).where(is_built_in)])
-    return (
-        per_script(_by_line(by_text, "text_id"), scripts)
-        .unionByName(_by_line(union_all(within_runs).where(is_built_in), "run_id", "rel_path"))
-        .withColumns({field: _from_catalog(rules, field) for field in ("severity", "title")})
-    )
+    findings = [
+        per_script(_by_line(by_text, "text_id"), scripts),
+        _by_line(union_all(within_runs).where(is_built_in), "run_id", "rel_path"),
+        unchecked,
+    ]
+    titles = rule_catalog.select("rule_id", "severity", "title")
+    described = lookup(union_all(findings), titles, "rule_id")
+    return described.select(*findings[0].columns, "severity", "title")
 
 
 def full_ruleset_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,17 @@ RESERVED_NAMES = "all check column default desc end from group limit order table
 AMOUNT_WORDS = "amount balance charge cost fare fee importe monto price saldo tariff total".split()
 
 _TABLE_HEAD = rf'(?i)\b(?:CREATE|ALTER)\s+TABLE\s+{IF_EXISTS}([\w."]+)'
-_TYPES = "|".join(name for names in PREFIX_TYPES.values() for name in names)
+# A column definition is any two words but these, which open other clauses or follow an operand.
+_NO_NAME = "ADD|ALTER|CASE|CONSTRAINT|DROP|EXCLUDE|FOREIGN|LIKE|NOT|OWNER|PRIMARY|SELECT|SET"
+_NO_TYPE = "AND|AS|ASC|BETWEEN|BY|DESC|FROM|I?LIKE|IN|IS|NOT|OR|SIMILAR|WITH"
+_TYPE = rf"(?!(?:{_NO_TYPE})\b)[A-Z_]\w*+"
 # A table constraint up to its first column, or a whole column definition. The captures are what
 # leads up to the column's name, the name, and the column's type.
 _TABLE_PART = (
     rf"(?i)((?:\bPRIMARY\s+KEY|\bFOREIGN\s+KEY|\bUNIQUE)\s*+\(\s*+"
-    rf'|(?:[(,]|\bADD\s+(?:COLUMN\s+)?+{IF_EXISTS})\s*+(?="?\w++"?\s++(?:{_TYPES})\b))'
-    rf'"?(\w++)"?(?:\s++({_TYPES})\b(?:[^,()]++|\([^()]*+\))*+)?'
+    rf'|(?:[(,]|\bADD\s+(?:COLUMN\s+)?+{IF_EXISTS})\s*+'
+    rf'(?!(?:{_NO_NAME})\b)(?="?\w++"?\s++{_TYPE}))'
+    rf'"?(\w++)"?(?:\s++({_TYPE})(?:[^,()]++|\([^()]*+\))*+)?'
 )
 # Statements that refer to a column; the captures are its table and its name.
 _COMMENT = r'(?i)\bCOMMENT\s+ON\s+COLUMN\s+([\w."]+)\."?(\w+)'
@@ -74,12 +78,12 @@ def misdefined_columns(places: DataFrame) -> DataFrame:
     """Misleading prefixes, reserved names and money in floating point, labelled by rule."""
     label, name, type_name = F.col("label"), F.col("column_name"), F.col("type_name")
     prefix = F.substring(name, 1, 3)
-    fitting_prefix = first_that_applies((type_name.isin(t), p) for p, t in PREFIX_TYPES.items())
+    fitting = first_that_applies((type_name.isin(t), p) for p, t in PREFIX_TYPES.items())
     given_name = first_that_applies(
         [(label == "table", _captured_name(_TABLE_HEAD, 1)), (type_name != "", name)]
     )
     violated = {
-        "HR203": prefix.isin(*PREFIX_TYPES) & (prefix != fitting_prefix),
+        "HR203": prefix.isin(*PREFIX_TYPES) & (type_name != "") & ~prefix.eqNullSafe(fitting),
         "HR217": given_name.isin(RESERVED_NAMES),
         "HR219": type_name.isin(FLOAT_TYPES) & name.rlike("|".join(AMOUNT_WORDS)),
     }

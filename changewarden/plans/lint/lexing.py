@@ -5,9 +5,9 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewarden.functions.arrays import present, running
-from changewarden.functions.patterns import extract_all, matches, text_before
-from changewarden.functions.text import ColumnOrName, line_ends
+from changewarden.functions.arrays import let, present, running
+from changewarden.functions.patterns import extract, extract_all, matches, text_before
+from changewarden.functions.text import ColumnOrName, join_text, line_ends
 from changewarden.functions.values import first_that_applies
 from changewarden.operators.rows import compute_once, explode_numbered
 
@@ -16,27 +16,71 @@ IF_EXISTS = r"(?:IF\s+(?:NOT\s+)?EXISTS\s+)?+(?:ONLY\s+)?+"
 
 _COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
 _ESCAPE_STRING = r"(?<=\W[Ee])'(?:[^'\\]++|\\(?s:.)|'')*+'"
-_STRETCH = rf"""[^-/'"]++|{_COMMENT}|{_ESCAPE_STRING}|'[^']*+'|"[^"]*+"|(?s:.)"""
+_DOLLAR_QUOTE = r"\$(?:[A-Za-z_]\w*+)?\$"
+_DOLLAR_STRING = rf"(?<![\w$])(?<quote>{_DOLLAR_QUOTE})(?s:.*?)\k<quote>"
+_LITERAL = rf"{_ESCAPE_STRING}|'(?:[^']++|'')*+'|{_DOLLAR_STRING}"
+_STRETCH = rf"""[^-/'"$]++|{_COMMENT}|{_LITERAL}|"[^"]*+"|(?s:.)"""
+_BEFORE_BODY = r"(?i)\b(?:AS|DO)(?:\s++LANGUAGE\s++\w++)?(?:\s++E)?\s*+\z"
+_NESTED_QUERY = r"(?i)\(\s*+(?:SELECT|WITH|INSERT|UPDATE|DELETE)\b"
 
 
 def _blanked(stretch: Column) -> Column:
     is_comment = stretch.startswith("--") | stretch.startswith("/*")
+    hollow = F.regexp_replace(stretch, r"(?!\A)[^\n](?!\z)", "_")
     return first_that_applies(
         [
             (is_comment, F.regexp_replace(stretch, r"[^\n]+", " ")),
-            (stretch.startswith("'"), F.regexp_replace(stretch, r"(?!\A)[^\n](?!\z)", "_")),
+            (_is_literal(stretch), F.translate(hollow, "$", "'")),
             (stretch.startswith('"'), F.regexp_replace(stretch, r'[^\w"\n]', "_")),
         ],
         otherwise=stretch,
     )
 
 
+def _is_literal(stretch: Column) -> Column:
+    return (stretch.startswith("'") | stretch.startswith("$")) & (F.octet_length(stretch) > 1)
+
+
+def _as_body(literal: Column) -> Column:
+    """The code that a literal holds, between plain dollar quotes."""
+    quote = F.length(extract(literal, rf"\A(?:'|{_DOLLAR_QUOTE})", 0))
+    inside = F.substring(literal, quote + 1, F.length(literal) - 2 * quote)
+    unescaped = F.when(quote == 1, F.regexp_replace(inside, r"['\\]'", "'")).otherwise(inside)
+    code = F.array_join(F.transform(extract_all(unescaped, _STRETCH, 0), _blanked), "")
+    return join_text("$$", code, "$$")
+
+
 def code_only(content: ColumnOrName) -> Column:
     """A script with its comments and the insides of its literals blanked; all line ends stay.
 
-    Dollar-quoted text counts as code, since that is how the bodies of routines are written.
+    A literal after ``AS`` or ``DO`` is the body of a routine and counts as code, however it is
+    quoted. Any other literal comes out in single quotes.
     """
-    return F.array_join(F.transform(extract_all(content, _STRETCH, 0), _blanked), "")
+
+    def rewritten(stretches: Column) -> Column:
+        def each(stretch: Column, place: Column) -> Column:
+            is_body = _is_literal(stretch) & matches(F.get(stretches, place - 1), _BEFORE_BODY)
+            return F.when(is_body, _as_body(stretch)).otherwise(_blanked(stretch))
+
+        return F.array_join(F.transform(stretches, each), "")
+
+    return let(extract_all(content, _STRETCH, 0), rewritten)
+
+
+def nested_scopes(statement: Column) -> Column:
+    """For code with a nested query, each pair of parentheses and the rest, less what they enclose."""
+
+    def by_depth(tokens: Column) -> Column:
+        def at(depth: Column) -> Column:
+            own = F.filter(tokens, lambda t: t.depth + (t.text == ")").cast("int") == depth)
+            return F.split(F.array_join(own["text"], " "), r"(?<=\))")
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.array_max(tokens["depth"])), at))
+
+    texts = extract_all(statement, r"[()]|[^()]++", 0)
+    steps = F.transform(texts, lambda text: (text == "(").cast("int") - (text == ")").cast("int"))
+    tokens = F.arrays_zip(texts.alias("text"), running(steps, operator.add).alias("depth"))
+    return F.when(matches(statement, _NESTED_QUERY), let(tokens, by_depth))
 
 
 def _last_lines(pieces: ColumnOrName) -> Column:

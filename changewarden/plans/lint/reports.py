@@ -14,9 +14,6 @@ from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 from changewarden.storage.tables import Table, output_folder
 
-# A report that would list more files and violations than this is written in several parts.
-ENTRIES_PER_PART = 20_000
-
 
 def grade_scripts(input_files: DataFrame, catalog_rules: list[CatalogRule]) -> DataFrame:
     """Each pending script's status, its ``violations`` as a list, and their number by severity."""
@@ -49,7 +46,6 @@ def with_run_totals(graded: DataFrame) -> DataFrame:
     """Add to the rows of ``grade_scripts`` a struct ``run`` with its status and summed figures."""
     totals = F.struct(
         F.when(F.every(F.col("file_status") == "PASS"), "PASS").otherwise("FAIL").alias("status"),
-        F.sum(length_of("violations.line_no") + 1).alias("entries"),
         *(F.sum(name).alias(name) for name in ("evaluated", *SEVERITIES)),
     )
     return lookup(graded, graded.groupBy("run_id").agg(totals.alias("run")), "run_id")
@@ -74,12 +70,8 @@ def _as_listed(violation: Column) -> Column:
     )
 
 
-def compose_reports(scripts: DataFrame, entries_per_part: int = ENTRIES_PER_PART) -> DataFrame:
-    """One rule report ``body`` per run, from the rows of ``with_run_totals``.
-
-    The files of a run that is too large for one document are shared out among ``part_count``
-    bodies. Each has the summary of the whole run, so the gate decides the same on any of them.
-    """
+def compose_reports(scripts: DataFrame) -> DataFrame:
+    """One rule report ``body`` per run, from the rows of ``with_run_totals``."""
     file_report = F.struct(
         F.col("rel_path").alias("fileName"),
         F.col("file_status").alias("status"),
@@ -93,11 +85,9 @@ def compose_reports(scripts: DataFrame, entries_per_part: int = ENTRIES_PER_PART
     )
     body = F.to_json(F.struct(summary.alias("globalSummary"), "fileReport"))
     return (
-        scripts.withColumn("part_count", F.ceil(F.col("run.entries") / entries_per_part))
-        .withColumn("part_no", F.pmod(F.xxhash64("rel_path"), "part_count") + 1)
-        .groupBy("run_id", "part_no", "part_count", "run")
+        scripts.groupBy("run_id", "run")
         .agg(F.sort_array(F.collect_list(file_report)).alias("fileReport"))
-        .select("run_id", "part_no", "part_count", body.alias("body"))
+        .select("run_id", body.alias("body"))
     )
 
 

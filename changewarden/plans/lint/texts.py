@@ -20,10 +20,9 @@ def _content_id() -> Column:
 
 
 def distinct_texts(input_files: DataFrame) -> DataFrame:
-    """Each content among the pending scripts once, stored so that every core gets a share."""
-    cores = input_files.sparkSession.sparkContext.defaultParallelism
-    contents = readable_scripts(input_files).select("content").distinct()
-    return materialize(contents.repartition(cores).select(_content_id(), "content"))
+    """Each content among the pending scripts once, found by its digest and stored."""
+    texts = readable_scripts(input_files).select(_content_id(), "content")
+    return materialize(texts.dropDuplicates(["text_id"]))
 
 
 def submissions(input_files: DataFrame) -> DataFrame:

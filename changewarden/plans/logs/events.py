@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewarden.functions.arrays import first_where, let
 from changewarden.functions.patterns import extract_all, matches
 from changewarden.functions.text import after_first, before_first
 from changewarden.functions.times import from_utc_clock, utc_date
@@ -77,6 +78,12 @@ def _unquoted(value: Column) -> Column:
     return F.when(is_quoted, F.array_join(F.transform(pieces, restore), "\\")).otherwise(value)
 
 
+def attribute(key: str) -> Column:
+    """The first value of a key among the attributes of a parsed line, without quoting."""
+    named = first_where(extract_all("attr_text", _ATTRIBUTE), lambda a: a.startswith(f"{key}="))
+    return let(F.substr(named, F.lit(len(key) + 2)), _unquoted)
+
+
 def unpack_attributes(log_lines: DataFrame) -> DataFrame:
     """One row per ``key=value`` of each record, in order and without quoting."""
     candidates = log_lines.where(F.col("line").contains(_ATTRIBUTE_GAP))

@@ -1,9 +1,10 @@
 """Failed steps grouped by their likely root cause.
 
-Most of a trace is the same chatter whatever went wrong, so each one is reduced to the first line
-that reports an error. Names and numbers are blanked out of it. Words that still vary between
-otherwise equal messages are then learned from the data and blanked too, in the manner of log
-template mining (Vaarandi, 2003). Every stage is an aggregation; traces are never compared in pairs.
+Most of a trace is the same chatter whatever went wrong. A trace that reports errors is known by the
+first of them, from which the others follow. Any other is known by all its lines but the chatter,
+which is learned from what passed steps print too. Names and numbers are blanked out. Words that
+still vary between otherwise equal messages are blanked as well, in the manner of log template
+mining (Vaarandi, 2003). Every stage is an aggregation; traces are never compared in pairs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,9 @@ from changewarden.functions.redaction import scrub
 from changewarden.functions.text import drop_terminal_escapes, non_empty, or_empty, sha256, trim
 from changewarden.operators.joins import lookup
 from changewarden.operators.rows import compute_once
-from changewarden.plans.runs.statuses import FAILED
+from changewarden.plans.runs.statuses import FAILED, PASSED
 from changewarden.plans.runs.steps import with_outcomes
+from changewarden.plans.secrecy.credentials import runs_hiding_credentials
 from changewarden.plans.secrecy.masking import with_secrets
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
@@ -28,6 +30,8 @@ WILDCARD = "<*>"
 # provided that the message is long enough to be recognized without it.
 MIN_VARIANTS = 4
 MIN_WORDS = 4
+# A line that this many different steps print says nothing about why one of them failed.
+CHATTER_STEPS = 3
 
 _ERROR_LINE = r"\b(?:ERROR|FATAL|SEVERE)\b|\wException\b|^(?i:error|fatal):"
 _LEVEL_PREFIX = r"^(?:\[(?:ERROR|FATAL|SEVERE)\]|(?i:error|fatal):)\s*"
@@ -40,15 +44,8 @@ _NUMBER = r"(?<!code )(?<!\d)\d+"
 _STEP = ["run_id", "step_no"]
 
 
-def _cause(trace: Column, error: Column) -> Column:
-    """The first error line of a trace, else the step's error, else the trace's last line."""
-    lines = F.transform(F.split(drop_terminal_escapes(trace), "\n"), lambda line: trim(line))
-    return F.coalesce(
-        first_where(lines, lambda line: matches(line, _ERROR_LINE)),
-        non_empty(trim(drop_terminal_escapes(error))),
-        last_where(lines, lambda line: line != ""),
-        F.lit("(no output)"),
-    )
+def _trace_lines() -> Column:
+    return F.transform(F.split(drop_terminal_escapes("trace"), "\n"), lambda line: trim(line))
 
 
 def _signature(cause: Column) -> Column:
@@ -57,13 +54,47 @@ def _signature(cause: Column) -> Column:
     return F.regexp_replace(blanked, r"\s+", " ")
 
 
+def _telling_lines(failures: DataFrame, passed: DataFrame) -> DataFrame:
+    """For each failure without an error line, the lines of its trace that are no chatter."""
+    silent = failures.where(F.col("error_line").isNull())
+    peers = lookup(passed, silent.select("step_name").distinct(), "step_name", "left_semi")
+
+    def lines(steps: DataFrame) -> DataFrame:
+        placed = F.posexplode(_trace_lines()).alias("place", "line")
+        rows = steps.select(*_STEP, "step_name", placed).where(F.col("line") != "")
+        return rows.withColumn("shape", F.xxhash64(_signature(F.col("line"))))
+
+    widespread = lines(silent).groupBy("shape").agg(F.count_distinct("step_name").alias("steps"))
+    chatter = widespread.where(F.col("steps") >= CHATTER_STEPS).select("shape")
+    chatter = chatter.union(lines(peers).select("shape")).distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    return (
+        lookup(lines(silent), chatter, "shape", "left_anti")
+        .groupBy(*_STEP)
+        .agg(F.array_join(F.array_distinct(F.transform(in_order, _signature)), " ").alias("told"))
+    )
+
+
 def describe_failures(run_steps: DataFrame, runs: DataFrame) -> DataFrame:
     """Each failed step with its scrubbed texts and the ``signature`` of its cause."""
-    failed = with_outcomes(run_steps).where(F.col("status") == FAILED).distinct()
+
+    def scrubbed(status: str) -> DataFrame:
+        steps = with_outcomes(run_steps).where(F.col("status") == status)
+        texts = (scrub(name, "secrets").alias(name) for name in ("error", "trace"))
+        return with_secrets(steps, runs).select(*_STEP, "step_name", *texts)
+
+    error_line = first_where(_trace_lines(), lambda line: matches(line, _ERROR_LINE))
+    failures = materialize(scrubbed(FAILED).distinct().withColumn("error_line", error_line))
+    cause = F.coalesce(
+        "error_line",
+        non_empty(trim(drop_terminal_escapes("error"))),
+        last_where(_trace_lines(), lambda line: line != ""),
+        F.lit("(no output)"),
+    )
     return (
-        with_secrets(failed, runs)
-        .select(*_STEP, "step_name", *(scrub(t, "secrets").alias(t) for t in ("error", "trace")))
-        .withColumn("signature", _signature(_cause(F.col("trace"), F.col("error"))))
+        failures.join(_telling_lines(failures, scrubbed(PASSED)), _STEP, "left")
+        .withColumn("signature", F.coalesce("told", _signature(cause)))
+        .drop("error_line", "told")
     )
 
 
@@ -139,6 +170,7 @@ def cluster_failure_traces(
     Writes ``failure_cluster_members``, one row per failed step, and ``failure_clusters``.
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
-    failures = materialize(describe_failures(estate.table("run_steps"), estate.table("runs")))
+    runs = runs_hiding_credentials(estate)
+    failures = materialize(describe_failures(estate.balanced("run_steps"), runs))
     members = Table(output / "failure_cluster_members").replace(assign_clusters(failures)).read()
     return Table(output / "failure_clusters").replace(summarize_clusters(members)).read()

@@ -10,6 +10,7 @@ from changewarden.functions.text import ColumnOrName, non_empty
 from changewarden.functions.values import first_that_applies
 from changewarden.operators.graphs import IN_TASK_ROWS, reachable
 from changewarden.operators.rows import compute_once
+from changewarden.operators.skew import among_values_of
 from changewarden.plans.repositories.layout import (
     DATABASE_FOLDER,
     profile_repositories,
@@ -19,14 +20,14 @@ from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
 
-def _included_path(attribute: Column) -> Column:
+def included_path(attribute: Column) -> Column:
     """The path from the repository's root that an include names; null if it names nothing."""
     return non_empty(normalize(F.translate(attribute, "\\", "/")))
 
 
-def named_paths(attributes: ColumnOrName) -> Column:
+def _named_paths(attributes: ColumnOrName) -> Column:
     """The distinct paths from the repository's root that a changelog's attributes name."""
-    return F.array_distinct(F.array_compact(F.transform(attributes, _included_path)))
+    return F.array_distinct(F.array_compact(F.transform(attributes, included_path)))
 
 
 def _readable_markup(repo_files: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def find_rollback_tag(profiles: DataFrame, repo_files: DataFrame) -> DataFrame:
     That tag marks the state before any change, so a rollback to it undoes all of them.
     """
     master, included = F.col("master"), F.col("included")
-    path = _included_path(F.get(master["includes"], 0))
+    path = included_path(F.get(master["includes"], 0))
     master_error = first_that_applies(
         [
             (F.col("master_path").isNull(), "no_master"),
@@ -76,7 +77,9 @@ def find_rollback_tag(profiles: DataFrame, repo_files: DataFrame) -> DataFrame:
     masters = compute_once(profiles, "master", parse_changelog("master_content")).withColumns(
         {"rel_path": F.when(~leaves_root(path), path), "master_error": master_error}
     )
-    files = _readable_markup(repo_files).withColumn("is_found", F.lit(True))
+    is_usual = F.col("rel_path").startswith(DATABASE_FOLDER)
+    may_be_included = is_usual | among_values_of(masters.where(~is_usual), "rel_path")
+    files = _readable_markup(repo_files.where(may_be_included)).withColumn("is_found", F.lit(True))
     tag = first_where(included["tags"], lambda tag: tag != "")
     include_error = first_that_applies(
         [
@@ -96,13 +99,13 @@ def find_rollback_tag(profiles: DataFrame, repo_files: DataFrame) -> DataFrame:
 def follow_includes(
     repos: DataFrame, repo_files: DataFrame, in_task_rows: int = IN_TASK_ROWS
 ) -> DataFrame:
-    """Every path that a master changelog leads to: its depth, its file's state and ``scripts``."""
+    """Every path that a master changelog leads to: its depth and its file's state."""
     files = materialize(
         _readable_markup(repo_files)
         .withColumns({"changelog": parse_changelog("markup"), "is_found": F.lit(True)})
         .select("repo_id", F.col("rel_path").alias("node"), "changelog.*", "is_found")
     )
-    edges = files.select("repo_id", "node", F.explode(named_paths("includes")).alias("target"))
+    edges = files.select("repo_id", "node", F.explode(_named_paths("includes")).alias("target"))
     masters = profile_repositories(repos, repo_files).select(
         "repo_id", F.col("master_path").alias("node")
     )
@@ -113,7 +116,7 @@ def follow_includes(
         reachable(masters.dropna(), edges, in_task_rows)
         .join(files, ["repo_id", "node"], "left")
         .withColumnRenamed("node", "rel_path")
-        .select("repo_id", "rel_path", "depth", state.alias("file_state"), "scripts")
+        .select("repo_id", "rel_path", "depth", state.alias("file_state"))
     )
 
 
@@ -138,4 +141,4 @@ def first_rollback_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_include_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all changelogs that a deployment would load, broken links included."""
     estate = Estate(spark, data_dir)
-    return follow_includes(estate.table("repos"), estate.balanced("repo_files")).drop("scripts")
+    return follow_includes(estate.table("repos"), estate.balanced("repo_files"))

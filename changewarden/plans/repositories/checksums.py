@@ -18,7 +18,6 @@ from changewarden.operators.groups import map_rows, stream_groups
 from changewarden.operators.rows import compute_once
 from changewarden.operators.skew import split_by_size
 from changewarden.sources.estate import Estate
-from changewarden.storage.folders import open_in_tasks
 from changewarden.storage.scratch import materialize, scratch_folder
 from changewarden.storage.tables import Table, output_folder
 
@@ -81,7 +80,7 @@ def _hash_small_trees(repo_files: DataFrame) -> DataFrame:
 
 
 def _hash_large_trees(repo_files: DataFrame) -> DataFrame:
-    store, folder = open_in_tasks(scratch_folder(repo_files.sparkSession, "segments").path)
+    store, folder = scratch_folder(repo_files.sparkSession, "segments").open_in_tasks()
     in_order = (
         _as_bytes(repo_files)
         .withColumn("place", walk_order("rel_path"))

@@ -1,26 +1,87 @@
-"""Whether a deployment would run exactly the scripts that a repository has released."""
+"""What deploying a repository runs, in which order, and whether that is all it has released.
+
+A deployment follows the changelogs from the master. An ``include`` names a changelog or a script,
+an ``includeAll`` all of both below a folder, and a ``sqlFile`` outside any ``rollback`` a script.
+Paths start at the repository's root unless they are marked as relative to their changelog.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewarden.functions.changelog_xml import deployed_entries, only_if_markup
+from changewarden.functions.paths import has_extension
+from changewarden.functions.text import ascii_upper, join_text, non_empty
 from changewarden.functions.values import first_that_applies, is_true
-from changewarden.plans.repositories.changelogs import follow_includes, named_paths
-from changewarden.plans.repositories.layout import INPUT_FOLDER
+from changewarden.operators.graphs import IN_TASK_ROWS, first_routes, reachable
+from changewarden.operators.joins import lookup
+from changewarden.operators.sequences import Sequences
+from changewarden.plans.repositories.changelogs import find_rollback_tag, included_path
+from changewarden.plans.repositories.layout import INPUT_FOLDER, profile_repositories
+from changewarden.plans.scripts.corpus import is_script
 from changewarden.plans.scripts.names import with_name_parts
 from changewarden.sources.estate import Estate
+from changewarden.storage.scratch import materialize
+
+_CHANGELOG = ["repo_id", "node"]
+# An entry's turn leaves room after it for the files of a folder.
+_TURNS_PER_ENTRY = 1 << 32
+
+
+def _files_of_folders(folders: DataFrame, repo_files: DataFrame) -> DataFrame:
+    """An include for each changelog and script below an included folder, in the order of paths."""
+    depths = F.sequence(F.lit(0), F.array_size(F.split("rel_path", "/")) - 1)
+    above = F.transform(depths, lambda n: F.array_join(F.slice(F.split("rel_path", "/"), 1, n), "/"))
+    is_changelog = (F.col("kind") == "file") & has_extension("rel_path", "xml")
+    files = repo_files.where(is_changelog | is_script()).select(
+        "repo_id", "rel_path", F.explode(above).alias("target")
+    )
+    found = lookup(files, folders, ["repo_id", "target"], "inner")
+    return (
+        Sequences.ordered(found, [*_CHANGELOG, "turn"], ["rel_path"])
+        .with_position("place")
+        .selectExpr(*_CHANGELOG, "turn + place AS turn", "'include' AS kind", "rel_path AS target")
+    )
+
+
+def _entries(repo_files: DataFrame) -> DataFrame:
+    """Each changelog's includes, scripts and tags, with their ``turn`` and their ``target``."""
+    kind, value = F.col("entry.kind"), F.col("entry.value")
+    path = F.when(F.col("entry.is_relative"), join_text(F.col("node"), "/../", value))
+    target = F.when(kind == "tag", value).otherwise(included_path(F.coalesce(path, value)))
+    turn = (F.col("place").cast("bigint") * _TURNS_PER_ENTRY).alias("turn")
+    written = materialize(
+        repo_files.where(only_if_markup(F.col("content")).isNotNull())
+        .withColumnRenamed("rel_path", "node")
+        .select(*_CHANGELOG, F.posexplode(deployed_entries("content")).alias("place", "entry"))
+        .where(value != "")
+        .select(*_CHANGELOG, turn, kind, non_empty(target).alias("target"))
+    ).dropna()
+    is_folder = F.col("kind") == "folder"
+    is_included_script = (F.col("kind") == "include") & has_extension("target", "sql")
+    return (
+        written.where(~is_folder)
+        .unionByName(_files_of_folders(written.where(is_folder), repo_files))
+        .withColumn("kind", F.when(is_included_script, "script").otherwise(F.col("kind")))
+    )
+
+
+def _masters(profiles: DataFrame) -> DataFrame:
+    return profiles.select("repo_id", F.col("master_path").alias("node")).dropna()
 
 
 def find_deployment_gaps(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
     """One row per path on which a repository's changelogs and its files disagree.
 
-    The ``gap`` is ``missing`` if a changelog that the master leads to names a script that cannot
-    be read, and ``never_run`` if none of them names a released forward script.
+    The ``gap`` is ``missing`` if a deployment names a script that cannot be read, and ``never_run``
+    if it does not name a released forward script.
     """
+    entries = _entries(repo_files)
+    includes = entries.where("kind = 'include'").select(*_CHANGELOG, "target")
+    loaded = reachable(_masters(profile_repositories(repos, repo_files)), includes)
     named = (
-        follow_includes(repos, repo_files)
-        .select("repo_id", F.explode(named_paths("scripts")).alias("rel_path"))
+        lookup(entries.where("kind = 'script'"), loaded, _CHANGELOG, "left_semi")
+        .select("repo_id", F.col("target").alias("rel_path"), F.lit(True).alias("is_named"))
         .distinct()
-        .withColumn("is_named", F.lit(True))
     )
     is_released = is_true(~F.col("is_rollback") & ~F.col("rel_path").startswith(INPUT_FOLDER))
     readable = with_name_parts(repo_files.where(F.col("content").isNotNull())).select(
@@ -39,7 +100,57 @@ def find_deployment_gaps(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
     )
 
 
+def plan_deployments(
+    repos: DataFrame, repo_files: DataFrame, in_task_rows: int = IN_TASK_ROWS
+) -> DataFrame:
+    """Each script that a deployment runs, where it first does, and how a rollback undoes it.
+
+    A changelog is entered only when first met. Scripts after the rollback tag get an ``undo_seq``,
+    the last one first. ``undo_path`` is the script of the same name with ``_RB``, in any case.
+    """
+    entries, profiles = _entries(repo_files), profile_repositories(repos, repo_files)
+    includes = entries.where("kind = 'include'").drop("kind")
+    routes = first_routes(_masters(profiles), includes, in_task_rows)
+    met = lookup(entries.where("kind != 'include'"), routes, _CHANGELOG, "inner")
+    tags = find_rollback_tag(profiles, repo_files).select("repo_id", "tag")
+    met = lookup(met.withColumn("route", F.array_append("route", F.col("turn"))), tags, "repo_id")
+
+    tag = F.when(F.col("kind") == "tag", F.col("target"))
+    firsts = (
+        Sequences.ordered(met, ["repo_id"], ["route"])
+        .with_latest_earlier(after_tag=tag, is_undone=F.when(tag == F.col("tag"), True))
+        .where("kind = 'script'")
+        .groupBy("repo_id", F.col("target").alias("rel_path"))
+        .agg(F.min(F.struct("route", "node", "after_tag", "is_undone")).alias("first"))
+        .select("repo_id", "rel_path", "first.*")
+    )
+    numbered = Sequences.ordered(firsts, ["repo_id"], ["route"]).with_position("seq")
+    undoers = (
+        repo_files.where(is_script())
+        .groupBy("repo_id", ascii_upper("rel_path").alias("undo_name"))
+        .agg(F.min("rel_path").alias("undo_path"))
+    )
+    undo_name = F.regexp_replace(ascii_upper("rel_path"), r"\.SQL\z", "_RB.SQL")
+    counted = lookup(numbered, numbered.groupBy("repo_id").count(), "repo_id")
+    undo_seq = F.when(F.col("is_undone"), F.col("count") - F.col("seq") + 1)
+    return lookup(counted.withColumn("undo_name", undo_name), undoers, undoers.columns[:2]).select(
+        "repo_id",
+        F.col("seq").cast("int"),
+        "rel_path",
+        F.col("node").alias("changelog_path"),
+        "after_tag",
+        undo_seq.cast("int").alias("undo_seq"),
+        "undo_path",
+    )
+
+
 def deployment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find released scripts that no changelog runs, and changelog entries whose script is gone."""
     estate = Estate(spark, data_dir)
     return find_deployment_gaps(estate.table("repos"), estate.table("repo_files"))
+
+
+def deployment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List in order the scripts that a deployment applies, and those that a rollback undoes."""
+    estate = Estate(spark, data_dir)
+    return plan_deployments(estate.table("repos"), estate.table("repo_files"))

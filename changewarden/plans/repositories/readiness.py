@@ -25,6 +25,7 @@ def check_repositories(repos: DataFrame, repo_files: DataFrame) -> DataFrame:
         *repos.columns,
         *(f"has_{name}" for name in REQUIREMENTS),
         "tag",
+        "pom_state",
         non_empty(F.array_join(unmet_requirements(), ",")).alias("layout_problem"),
         F.col("reject_reason").alias("engine_problem"),
         build_file_problem().alias("pom_problem"),

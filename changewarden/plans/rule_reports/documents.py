@@ -12,28 +12,31 @@ from changewarden.functions.json_documents import parse_document
 from changewarden.operators.rows import compute_once, explode_numbered
 
 _METRICS = "struct<evaluated: bigint, violationsBySeverity: map<string, bigint>>"
-REPORT_SCHEMA = f"""
-    globalSummary struct<
-        status: string,
-        score: double,
-        summaryMetrics: {_METRICS},
-        analyzerMetadata: struct<executionStartTimestamp: string>
-    >,
-    fileReport array<struct<
-        fileName: string,
-        status: string,
-        score: double,
-        summaryMetrics: {_METRICS},
-        violations: array<struct<
-            ruleId: string, severity: string, message: string, line: bigint, column: bigint
+_VIOLATION = "ruleId: string, severity: string, message: string, line: bigint, column: bigint"
+
+
+def report_schema(*violation_fields: str) -> str:
+    """The fields that decide whether a report is valid, and any others to read of violations."""
+    return f"""
+        globalSummary struct<
+            status: string,
+            score: double,
+            summaryMetrics: {_METRICS},
+            analyzerMetadata: struct<executionStartTimestamp: string>
+        >,
+        fileReport array<struct<
+            fileName: string,
+            status: string,
+            score: double,
+            summaryMetrics: {_METRICS},
+            violations: array<struct<{", ".join([_VIOLATION, *violation_fields])}>>
         >>
-    >>
-"""
+    """
 
 
 def parse_reports(rule_reports: DataFrame) -> DataFrame:
     """Add the parsed ``report``, which is null if the body is not valid."""
-    report = parse_document(F.col("body"), StructType.fromDDL(REPORT_SCHEMA))
+    report = parse_document(F.col("body"), StructType.fromDDL(report_schema()))
     return compute_once(rule_reports, "report", report)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import length_of
-from changewarden.functions.text import join_text, or_empty
+from changewarden.functions.text import join_text, or_empty, sha256
 from changewarden.functions.values import first_that_applies, is_true, or_zero
 from changewarden.operators.joins import lookup
 from changewarden.operators.rows import explode_numbered
@@ -104,9 +104,9 @@ def gate_runs(runs: DataFrame, repo_files: DataFrame, rule_reports: DataFrame) -
     )
 
 
-def first_deliveries(rule_reports: DataFrame) -> DataFrame:
-    """Each run's report once, with the time at which it first came."""
-    return rule_reports.groupBy("run_id").agg(
+def first_deliveries(rule_reports: DataFrame, key: tuple[str, ...] = ("run_id",)) -> DataFrame:
+    """The first report of each key, with the time at which it came."""
+    return rule_reports.groupBy(*key).agg(
         F.min("received_at").alias("received_at"), F.min_by("body", "received_at").alias("body")
     )
 
@@ -134,10 +134,12 @@ def gate_rule_reports(
 ) -> DataFrame:
     """Decide which runs may go on to the database; any doubt closes the gate.
 
-    Adds every raw report to ``gate_evidence`` first, and then upserts into ``gate_decisions``.
+    Adds each distinct body to ``gate_evidence`` first, and then upserts into ``gate_decisions``.
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
     rule_reports = estate.balanced("rule_reports")
-    Table(output / "gate_evidence", key=["run_id"]).insert_new(first_deliveries(rule_reports))
+    version = ("run_id", "body_sha256")
+    bodies = rule_reports.withColumn("body_sha256", or_empty(sha256("body")))
+    Table(output / "gate_evidence", key=version).insert_new(first_deliveries(bodies, version))
     decisions = gate_runs(estate.table("runs"), estate.table("repo_files"), rule_reports)
     return Table(output / "gate_decisions", key=["run_id"]).upsert(decisions).read_last_write()

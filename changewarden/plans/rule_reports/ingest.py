@@ -48,13 +48,25 @@ def summarize_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _store_details(table: Table, rows: DataFrame, delivered: DataFrame) -> None:
+    """Make these the only rows of the delivered runs. The table is rewritten only if one changed."""
+    if table.exists():
+        stored = table.read()
+        earlier = stored.join(delivered, "run_id", "left_semi")
+        if not earlier.subtract(rows).isEmpty():
+            table.replace(stored.join(delivered, "run_id", "left_anti").unionByName(rows))
+            return
+        rows = rows.subtract(earlier)
+    table.append(rows)
+
+
 def ingest_rule_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the rule engine's reports, and account for each run whose report is absent or broken.
 
     Adds to ``reports``, ``report_files`` and ``report_violations``, and keeps invalid bodies in
-    ``quarantined_rule_reports``. A report that arrives later replaces its run's ``absent`` row.
+    ``quarantined_rule_reports``. A late or changed report replaces all rows of its run.
     """
     estate, output = Estate(spark, data_dir), output_folder(spark, output_dir)
     is_invalid = F.col("report").isNull()
@@ -67,7 +79,7 @@ def ingest_rule_reports(
             "report_violations": report_violations(parsed).distinct(),
         }
         for name, rows in details.items():
-            Table(output / name, key=["run_id"]).insert_new(rows)
+            _store_details(Table(output / name, key=["run_id"]), rows, parsed.select("run_id"))
         delivered = summarize_reports(parsed)
         awaited = reports.without_stored_keys(estate.table("runs").select("run_id"))
         absent = awaited.join(delivered, "run_id", "left_anti")

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.arrays import length_of
 from changewarden.functions.text import line_ends, size_bytes
-from changewarden.plans.run_reports.documents import JSON_VIEWS, read_reports, report_json
+from changewarden.plans.run_reports.documents import (
+    JSON_VIEWS,
+    read_reports,
+    read_reports_to_share,
+    report_json,
+)
 from changewarden.plans.run_reports.rendering import DOCUMENT_VIEWS, execution_document
 from changewarden.sources.estate import Estate
 from changewarden.sources.folder_tables import REPORT_FILE
@@ -71,7 +76,7 @@ def export_run_folders(
     )
     path = F.concat_ws("/", "run_date", F.concat_ws("_", "run_dir", "run_id"), "name")
     files = (
-        read_reports(Estate(spark, data_dir), JSON_VIEWS | DOCUMENT_VIEWS)
+        read_reports_to_share(Estate(spark, data_dir), JSON_VIEWS | DOCUMENT_VIEWS)
         .select("*", F.explode(documents).alias("name", "content"))
         .select("run_id", path.alias("path"), size_bytes("content").alias("size_bytes"), "content")
     )

@@ -21,6 +21,9 @@ SELECT run_id,
     concat(brief, E'\n  RESULT  ', result, chr(10)) AS quiet,
     printf(
         E'\n=== %s ===\nRepo:       %s\nBranch:     %s\nDuration:   %d ms\n\nSteps:\n%s\n',
-        status, repo_url, base_branch, total_ms, coalesce(detailed, '')
+        status, repo_url, base_branch, total_ms, list_reduce(
+            list_concat([coalesce(detailed, '')], credentials),
+            lambda text, credential: replace(text, credential, '[REDACTED]')
+        )
     ) AS verbose
-FROM finished_runs LEFT JOIN steps USING (run_id)
+FROM finished_runs LEFT JOIN steps USING (run_id) JOIN secrets_and_credentials USING (run_id)

@@ -55,19 +55,25 @@ def _checks() -> dict[str, Column]:
 
 def _report_outcomes(rule_reports: DataFrame) -> DataFrame:
     """Should deliveries for a run ever differ, any other outcome sorts after ``accepted``."""
-    return judge_reports(rule_reports).groupBy("run_id").agg(F.max("outcome").alias("outcome"))
+    worst = (F.max(name).alias(name) for name in ("outcome", "report_status"))
+    return judge_reports(rule_reports).groupBy("run_id").agg(*worst)
 
 
 def _build_results(run_steps: DataFrame) -> DataFrame:
-    name, passed = F.col("step_name"), F.col("status") == PASSED
+    name, duration, passed = F.col("step_name"), F.col("duration_ms"), F.col("status") == PASSED
     return (
         with_outcomes(run_steps.where(name.isin(*_BUILD_STEPS)))
+        .select("run_id", "step_no", name, "status", duration)
+        .distinct()
         .groupBy("run_id")
-        .agg(*(F.every(F.when(name == s, passed)).alias(f"{s}_passed") for s in _BUILD_STEPS))
+        .agg(
+            *(F.every(F.when(name == s, passed)).alias(f"{s}_passed") for s in _BUILD_STEPS),
+            *(F.sum(F.when(name == s, duration)).alias(f"{s}_ms") for s in _BUILD_STEPS),
+        )
     )
 
 
-def judge_runs(
+def gather_evidence(
     runs: DataFrame,
     repos: DataFrame,
     repo_files: DataFrame,
@@ -75,13 +81,13 @@ def judge_runs(
     rule_reports: DataFrame,
     run_steps: DataFrame,
 ) -> DataFrame:
-    """One verdict per run, with the first check that failed and a code for the reason.
+    """What is known of each run, and its ``stop``: the first check that fails, and why.
 
     Repositories are judged once, however many runs they have. All evidence is reduced to one
-    narrow row per run or repository before it is joined, and no free text reaches the result.
+    narrow row per run or repository before it is joined.
     """
     evidence = (
-        with_input_counts(runs.select("run_id", "repo_id", "started_at"), input_files)
+        with_input_counts(runs.select("run_id", "repo_id", "started_at", "db_user"), input_files)
         .join(_report_outcomes(rule_reports), "run_id", "left")
         .join(_build_results(run_steps), "run_id", "left")
     )
@@ -90,11 +96,16 @@ def judge_runs(
         (reason.isNotNull(), F.struct(F.lit(step).alias("step"), reason.alias("reason")))
         for step, reason in _checks().items()
     )
+    return compute_once(evidence, "stop", first_failure)
+
+
+def judge_runs(evidence: DataFrame) -> DataFrame:
+    """One verdict per row of ``gather_evidence``. No free text reaches the result."""
     stop_step = F.col("stop.step")
     status = first_that_applies(
         [(stop_step.isNull(), PASSED), (stop_step == INPUT_CHECK, USAGE_ERROR)], FAILED
     )
-    return compute_once(evidence, "stop", first_failure).select(
+    return evidence.select(
         "run_id",
         "repo_id",
         status.alias("status"),
@@ -124,7 +135,8 @@ def list_checks(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _read_evidence(estate: Estate) -> dict[str, DataFrame]:
+def read_evidence(estate: Estate) -> dict[str, DataFrame]:
+    """The tables that ``gather_evidence`` takes, by name."""
     tables = {name: estate.table(name) for name in INPUT_TABLES}
     return tables | {"rule_reports": estate.balanced("rule_reports")}
 
@@ -139,14 +151,14 @@ def validate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     estate.require(*INPUT_TABLES)
     output = output_folder(spark, output_dir)
     table = Table(output / "verdicts", partition_by=["run_date"])
-    verdicts = table.replace(judge_runs(**_read_evidence(estate))).read()
+    verdicts = table.replace(judge_runs(gather_evidence(**read_evidence(estate)))).read()
     Table(output / "checks").replace(list_checks(verdicts))
     return verdicts.drop("stop_reason", "run_date")
 
 
 def outdated_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs that recorded a pass but are stopped on the present evidence."""
-    tables = _read_evidence(Estate(spark, data_dir))
+    tables = read_evidence(Estate(spark, data_dir))
     passed = with_verdicts(tables["runs"], tables["run_steps"]).where(F.col("status") == PASSED)
-    verdicts = judge_runs(**tables | {"runs": passed})
+    verdicts = judge_runs(gather_evidence(**tables | {"runs": passed}))
     return verdicts.where(F.col("status") != PASSED).select("run_id", "repo_id", "stop_step")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from changewarden.functions.patterns import extract_all
 from changewarden.functions.text import sha256
 from changewarden.operators.joins import lookup
-from changewarden.operators.rows import compute_once
+from changewarden.operators.rows import cached, compute_once
+from changewarden.operators.skew import among_values_of
 from changewarden.sources.estate import Estate
 from changewarden.storage.scratch import materialize
 
@@ -69,17 +70,20 @@ def _candidates(files: DataFrame, sightings: DataFrame) -> DataFrame:
     Longer secrets of the same shape are cut out in one pass, so a file that lists thousands of
     them is not read thousands of times. The anchors gathered for that are pieces of that one file.
     """
-    shapes = sightings.groupBy(*_FILE, "before", F.length("anchor").alias("length"), "after").agg(
-        F.collect_list("anchor").alias("anchors")
+    is_whole = F.col("before") + F.col("after") == 0
+    shapes = (
+        sightings.where(~is_whole)
+        .groupBy(*_FILE, "before", F.length("anchor").alias("length"), "after")
+        .agg(F.collect_list("anchor").alias("anchors"))
     )
     middle = F.when(
         F.array_size("anchors") == 1, F.format_string(r"\Q%s\E", F.get("anchors", 0))
     ).otherwise(F.format_string(".{%d}", "length"))
     pattern = F.format_string(_AROUND_ANCHOR, "before", middle, "after")
-    texts = F.when(F.col("before") + F.col("after") == 0, F.col("anchors")).otherwise(
-        F.array_distinct(F.regexp_extract_all("content", pattern, 1))
-    )
-    return shapes.join(files, _FILE).select(*_FILE, F.explode(texts).alias("secret"))
+    texts = F.array_distinct(F.regexp_extract_all("content", pattern, 1))
+    needed = files.where(among_values_of(shapes, "repo_id") & among_values_of(shapes, "rel_path"))
+    cut_out = shapes.join(needed, _FILE).select(*_FILE, F.explode(texts).alias("secret"))
+    return cut_out.union(sightings.where(is_whole).select(*_FILE, "anchor"))
 
 
 def _cohorts(uses: DataFrame) -> DataFrame:
@@ -126,10 +130,10 @@ def find_committed_secrets(runs: DataFrame, repo_files: DataFrame) -> DataFrame:
     secrets = uses.select("secret").distinct()
     files = repo_files.select(*_FILE, "content").where(F.col("content").isNotNull())
     digest = sha256("secret").alias("digest")
-    candidates = _candidates(files, _sightings(files, _anchors(secrets)))
-    found = lookup(candidates, secrets, "secret", "left_semi")
-    # Only digests go to scratch space.
-    hits = materialize(found.select(*_FILE, digest).distinct())
+    with cached(_sightings(files, _anchors(secrets))) as sightings:
+        found = lookup(_candidates(files, sightings), secrets, "secret", "left_semi")
+        # Only digests go to scratch space.
+        hits = materialize(found.select(*_FILE, digest).distinct())
     exposed = hits.select("digest").distinct()
     exposed_uses = lookup(uses.select("run_id", "started_at", digest), exposed, "digest", "inner")
     return _exposure(hits, _cohorts(exposed_uses))

@@ -1,11 +1,11 @@
--- Each log line without its run's secrets, whether they are written plainly or with escapes.
+-- Each log line without its run's secrets and credentials, written plainly or with escapes.
 WITH spellings AS (
     SELECT run_id, flatten(list_transform(secrets, lambda secret: [
         secret.replace('\', '\\').replace('"', '\"')
             .replace(chr(10), '\n').replace(chr(13), '\r').replace(chr(9), '\t'),
         secret
     ])) AS texts
-    FROM usable_secrets
+    FROM secrets_and_credentials
 ),
 sought AS (
     SELECT run_id, list_filter(texts, lambda text, i: list_position(texts, text) = i) AS texts

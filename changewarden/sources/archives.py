@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from changewarden.operators.groups import map_rows
 from changewarden.sources.estate import SCHEMAS
 from changewarden.sources.trees import find_entries
-from changewarden.storage.folders import open_in_tasks
+from changewarden.storage.folders import Location
 
 # The kinds of entry other than regular files, as the two formats mark them.
 _TAR_KINDS = {
@@ -66,4 +66,5 @@ def load_archive_entries(spark: SparkSession, root: str, rel_path: str) -> DataF
     """
     is_archive = (F.col("rel_path") == rel_path) & (F.col("kind") == "file")
     archives = find_entries(spark, root, "run_id", is_archive)
-    return map_rows(archives, partial(_list, *open_in_tasks(root)), SCHEMAS["archive_entries"])
+    listing = partial(_list, *Location(spark, str(root)).open_in_tasks())
+    return map_rows(archives, listing, SCHEMAS["archive_entries"])

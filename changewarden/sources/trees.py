@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from changewarden.functions.text import after_first, before_first
 from changewarden.operators.groups import map_rows
 from changewarden.operators.rows import union_all
-from changewarden.storage.folders import open_in_tasks
+from changewarden.storage.folders import Location
 from changewarden.storage.scratch import materialize
 
 # A task opens this many folders below the one that it was given, and hands the rest back to be
@@ -35,12 +35,19 @@ def _local_kind(entry: os.DirEntry) -> str:
     return "dir" if entry.is_dir() else "file" if entry.is_file() else "special"
 
 
+def _local_name(entry: os.DirEntry) -> str:
+    try:
+        return entry.name.decode()
+    except UnicodeDecodeError:
+        raise ValueError(f"the name of {entry.path!r} is not UTF-8") from None
+
+
 def _children(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, str]]:
-    """The name and kind of each entry; a folder that is absent or closed to us has none."""
-    with suppress(FileNotFoundError, PermissionError):
+    """The name and kind of each entry. An absent folder has none; an unreadable one is an error."""
+    with suppress(FileNotFoundError):
         if isinstance(file_system, fs.LocalFileSystem):
             with os.scandir(folder.encode()) as entries:
-                yield from ((e.name.decode(errors="replace"), _local_kind(e)) for e in entries)
+                yield from ((_local_name(e), _local_kind(e)) for e in entries)
         else:
             for entry in file_system.get_file_info(fs.FileSelector(folder)):
                 yield entry.base_name, "file" if entry.is_file else "dir"
@@ -71,7 +78,7 @@ def list_tree(
     spark: SparkSession, root: str, folders_per_visit: int = FOLDERS_PER_VISIT
 ) -> DataFrame:
     """The ``path`` and ``kind`` of everything below a folder, to any depth."""
-    visit = partial(_visit, *open_in_tasks(root))
+    visit = partial(_visit, *Location(spark, str(root)).open_in_tasks())
     columns = "path string, kind string, is_pending boolean"
     pending, budget, layers = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1, []
     while True:
@@ -120,7 +127,7 @@ def scan_trees(
     """
     loaded = map_rows(
         find_entries(spark, root, owner, wanted),
-        partial(_read, *open_in_tasks(root)),
+        partial(_read, *Location(spark, str(root)).open_in_tasks()),
         f"{owner} bigint, rel_path string, kind string, content binary, modified_at timestamp",
         _FILES_PER_BATCH,
     )
@@ -145,4 +152,5 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     again writes the same bytes to the same paths.
     """
     manifest = files.drop("content").schema.toDDL()
-    return map_rows(files, partial(_write, *open_in_tasks(root)), manifest)
+    write = partial(_write, *Location(files.sparkSession, str(root)).open_in_tasks())
+    return map_rows(files, write, manifest)

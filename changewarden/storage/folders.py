@@ -1,6 +1,5 @@
 """The handful of file operations that DataFrames lack."""
 
-import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -63,12 +62,13 @@ class Location:
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
+    def open_in_tasks(self) -> tuple[fs.FileSystem, str]:
+        """A file system that Python tasks can use, and this folder's path in it.
 
-def open_in_tasks(folder: str) -> tuple[fs.FileSystem, str]:
-    """A file system that Python tasks can use, and the folder's path in it.
-
-    The folder is one that all executors have mounted, or the URI of a store that Arrow knows.
-    """
-    if ":/" not in str(folder):
-        return fs.LocalFileSystem(), os.path.abspath(folder)
-    return fs.FileSystem.from_uri(str(folder).replace("s3a://", "s3://", 1))
+        A path without a scheme means what it means to Spark. The folder must be one that all
+        executors have mounted, or lie in a store that Arrow knows.
+        """
+        uri = self._file_system.makeQualified(self._path).toUri()
+        if uri.getScheme() == "file":
+            return fs.LocalFileSystem(), uri.getPath()
+        return fs.FileSystem.from_uri(uri.toString().replace("s3a://", "s3://", 1))

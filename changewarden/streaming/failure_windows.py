@@ -51,7 +51,7 @@ def stream_failure_windows(
     log = Table(output / "step_finishes")
     figures = Table(output / "hourly_failures", key=["window_start", "step_name"])
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         is_first_batch = not log.exists()
         arrived = log.append(_first_arrivals(batch)).read_last_write()
         finishes = arrived if is_first_batch else _in_windows_of(arrived, log.read())

@@ -40,7 +40,7 @@ def stream_log_fanout(
     console, file = (Table(output / name, key=_LINE) for name in ("console_log", "file_log"))
     is_shown = F.col("log_level").isin(RAW, *LEVELS[LEVELS.index(log_level) :])
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         with cached(parse_lines(batch.distinct()).select(*batch.columns, "log_level")) as lines:
             console.insert_new(lines.where(is_shown))
             file.insert_new(lines)

@@ -51,7 +51,7 @@ def stream_open_runs(
     open_steps, open_runs = Table(output / "open_steps"), Table(output / "open_runs")
     clock = Table(output / "event_clock")
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         with cached(_by_step(_with_stored(open_steps, batch))) as steps:
             closing = steps.where((F.col("step_name") == CLEANUP) & F.col("done"))
             closed_runs.insert_new(closing.select("run_id"))

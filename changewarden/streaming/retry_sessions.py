@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from changewarden.functions.times import MICROS_PER_MINUTE, micros_between, period_number
 from changewarden.functions.values import is_true
-from changewarden.operators.joins import lookup
+from changewarden.operators.joins import in_span_of, lookup
+from changewarden.operators.rows import cached
 from changewarden.plans.runs.statuses import CLEANUP
 from changewarden.sources.estate import Estate
-from changewarden.storage.scratch import materialize
 from changewarden.storage.tables import Table, output_folder
 from changewarden.streaming.runner import Pace, consume, is_late
 
@@ -72,21 +72,22 @@ def _earliest(rows: DataFrame, time: str, less_micros: int = 0) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def _revise_sessions(stored: DataFrame, activity: DataFrame, arrived: DataFrame) -> DataFrame:
+def _revise_sessions(sessions: Table, activity: DataFrame, arrived: DataFrame) -> None:
     """Work out anew the sessions that new activity can reach, and retire those that it absorbs."""
     within_reach = F.col("session_end") >= _earliest(arrived, "first_at", SESSION_GAP_MICROS)
+    stored = sessions.read(in_span_of(arrived, "repo_id")).where(F.col("is_current") & within_reach)
     news = arrived.groupBy(*_OWNER).agg(F.min("first_at").alias("session_start"))
-    reopened = materialize(lookup(stored.where(within_reach), news, _OWNER, "left_semi"))
-    since = (
-        news.unionByName(reopened.select(*_SESSION))
-        .groupBy(*_OWNER)
-        .agg(F.min("session_start").alias("since"))
-    )
-    recent = activity.where(F.col("first_at") >= _earliest(since, "since"))
-    affected = lookup(recent, since, _OWNER, "inner").where(F.col("first_at") >= F.col("since"))
-    revised = materialize(find_sessions(affected).withColumn("is_current", F.lit(True)))
-    retired = reopened.join(revised, _SESSION, "left_anti").withColumn("is_current", F.lit(False))
-    return revised.unionByName(retired)
+    with cached(lookup(stored, news, _OWNER, "left_semi")) as reopened:
+        since = (
+            news.unionByName(reopened.select(*_SESSION))
+            .groupBy(*_OWNER)
+            .agg(F.min("session_start").alias("since"))
+        )
+        recent = activity.where(F.col("first_at") >= _earliest(since, "since"))
+        affected = lookup(recent, since, _OWNER, "inner").where(F.col("first_at") >= F.col("since"))
+        with cached(find_sessions(affected).withColumn("is_current", F.lit(True))) as revised:
+            retired = reopened.join(revised, _SESSION, "left_anti")
+            sessions.upsert(revised.unionByName(retired.withColumn("is_current", F.lit(False))))
 
 
 def stream_retry_sessions(
@@ -102,11 +103,11 @@ def stream_retry_sessions(
     activity = Table(output / "run_activity")
     sessions = Table(output / "retry_sessions", key=_SESSION)
 
-    def store(batch: DataFrame) -> None:
-        arrived = activity.append(summarize_activity(batch, estate.table("runs"))).read_last_write()
+    def store(batch: DataFrame, _: int) -> None:
+        runs = estate.table("runs").where(in_span_of(batch, "run_id"))
+        arrived = activity.append(summarize_activity(batch, runs)).read_last_write()
         if sessions.exists():
-            current = sessions.read().where("is_current")
-            sessions.upsert(_revise_sessions(current, activity.read(), arrived))
+            _revise_sessions(sessions, activity.read(), arrived)
         else:
             sessions.upsert(find_sessions(activity.read()).withColumn("is_current", F.lit(True)))
 

@@ -21,7 +21,7 @@ def stream_rules_gate(
     evidence = Table(output / "arrived_reports", key=["run_id"])
     decisions = Table(output / "live_decisions", key=["run_id"])
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         with cached(first_deliveries(batch)) as reports:
             evidence.insert_new(reports)
             decisions.append(judge_reports(decisions.without_stored_keys(reports)))

@@ -4,15 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from changewarden.errors import UsageError
 from changewarden.functions.times import MICROS_PER_HOUR, micros_between
 from changewarden.storage.folders import Location
 
 ALLOWED_LATENESS_MICROS = MICROS_PER_HOUR
 
-_WATCH_SECONDS = 10
+# The number of the empty batch that stands in while no input has arrived.
+_BEFORE_INPUT = -1
 
 
 @dataclass(frozen=True)
@@ -32,24 +31,22 @@ def is_late() -> Column:
     return micros_between("event_at", "arrived_at") > ALLOWED_LATENESS_MICROS
 
 
-def _refuse_losses(query: StreamingQuery) -> None:
-    """Watermarks are there to release state. If one drops a row, the result is no longer whole."""
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise UsageError(
-            "rows were lost because the files did not come in order of arrival; "
-            "load them in one batch into a new output folder"
-        )
-
-
 def consume(
-    stream: DataFrame, store: Callable[[DataFrame], None], output: Location, name: str, pace: Pace
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    output: Location,
+    name: str,
+    pace: Pace,
 ) -> None:
-    """Hand each batch of new or updated rows to ``store``, which may be given one twice."""
+    """Hand each batch of new rows and its number to ``store``, which may be given one twice.
+
+    If there has never been any input, it gets an empty batch, so that its tables exist.
+    """
+    checkpoint = output / "_checkpoints" / name
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (output / "_checkpoints" / name).path)
-        .foreachBatch(lambda batch, _: store(batch))
+        .option("checkpointLocation", checkpoint.path)
+        .foreachBatch(store)
     )
     if pace.poll_seconds:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
@@ -57,8 +54,8 @@ def consume(
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     try:
-        while not query.awaitTermination(_WATCH_SECONDS):
-            _refuse_losses(query)
-        _refuse_losses(query)
+        query.awaitTermination()
     finally:
         query.stop()
+    if not (checkpoint / "commits").names():
+        store(stream.sparkSession.createDataFrame([], stream.schema), _BEFORE_INPUT)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.times import millis_between
-from changewarden.functions.values import first_that_applies, or_zero
+from changewarden.functions.values import first_that_applies
+from changewarden.operators.joins import in_span_of
+from changewarden.operators.rows import cached
 from changewarden.sources.estate import Estate
 from changewarden.storage.tables import Table, output_folder
 from changewarden.streaming.runner import Pace, consume, is_late
@@ -22,38 +24,16 @@ def _with_outcome(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"outcome": outcome, "duration_ms": duration})
 
 
-def pair_events(step_events: DataFrame) -> DataFrame:
-    """A stateful stream of pairs, one per step and day of arrival, with a count of late events.
+def _earliest(times: DataFrame) -> DataFrame:
+    return times.groupBy(*_STEP).agg(*(F.min(time).alias(time) for time in _TIMES))
 
-    The watermark runs on arrival time, which a stream in order of arrival never falls behind. So
-    it drops no event, and only releases the state of days that are over.
-    """
-    on_time, done = ~is_late(), F.col("done")
-    marks = (on_time & ~done, on_time & done, on_time & done & F.col("failed"))
-    pairs = (
-        step_events.withWatermark("arrived_at", "1 day")
-        .groupBy(*_STEP, F.window("arrived_at", "1 day").alias("arrival"))
-        .agg(
-            *(F.min(F.when(mark, F.col("event_at"))).alias(t) for t, mark in zip(_TIMES, marks)),
-            F.count_if(is_late()).alias("late_events"),
-        )
-    )
-    return _with_outcome(pairs.withColumn("arrival", F.col("arrival.start")))
 
-
-def settle_pairs(daily_pairs: DataFrame) -> DataFrame:
-    """One row per step, uniting the few whose events arrived on both sides of midnight."""
-    pairs = (
-        daily_pairs.dropna(how="all", subset=list(_TIMES))
-        .groupBy(*_STEP)
-        .agg(*(F.min(time).alias(time) for time in _TIMES))
-    )
-    return _with_outcome(pairs).drop("failed_at")
-
-
-def count_late_events(daily_pairs: DataFrame) -> DataFrame:
-    """How many events were dropped for being late, per day of arrival."""
-    return daily_pairs.groupBy("arrival").agg(or_zero(F.sum("late_events")).alias("late_events"))
+def pair_events(step_events: DataFrame) -> DataFrame:
+    """Each step's earliest start, finish and failed finish among the events that came on time."""
+    done = F.col("done")
+    marks = zip(_TIMES, (~done, done, done & F.col("failed")))
+    times = (F.when(mark, F.col("event_at")).alias(time) for time, mark in marks)
+    return _earliest(step_events.where(~is_late()).select(*_STEP, *times))
 
 
 def stream_step_pairs(
@@ -61,11 +41,22 @@ def stream_step_pairs(
 ) -> DataFrame:
     """Follow the step events and give each step its start, finish, outcome and duration.
 
-    Upserts into ``step_pairs``, one row per step and day of arrival, whose ``late_events`` column
-    counts the events that were dropped. ``settle_pairs`` and ``count_late_events`` sum it up.
+    Each batch's earliest times are merged into ``step_pairs``, so files may come in any order.
+    ``late_events`` counts the dropped events by batch, so a batch that is replayed counts once.
     """
     output = output_folder(spark, output_dir)
-    pairs = Table(output / "step_pairs", key=[*_STEP, "arrival"])
+    pairs = Table(output / "step_pairs", key=_STEP)
+    late = Table(output / "late_events", key=["batch_no"])
+
+    def store(batch: DataFrame, number: int) -> None:
+        dropped = F.count_if(is_late()).alias("late_events")
+        late.upsert(batch.agg(F.lit(number).cast("bigint").alias("batch_no"), dropped))
+        with cached(pair_events(batch)) as times:
+            if pairs.exists():
+                stored = pairs.read(in_span_of(times, "run_id")).select(times.columns)
+                times = _earliest(times.union(stored.join(times, _STEP, "left_semi")))
+            pairs.upsert(_with_outcome(times))
+
     events = Estate(spark, data_dir).stream("step_events", pace.files_per_batch)
-    consume(pair_events(events), pairs.upsert, output, "step_pairs", pace)
-    return settle_pairs(pairs.read())
+    consume(events, store, output, "step_pairs", pace)
+    return pairs.read().drop("failed_at")

@@ -1,17 +1,32 @@
-"""Gaps between changelogs and scripts, on known cases and against a plain walk in Python."""
+"""What deployments run and leave out, on made-up changelogs."""
 
-import posixpath
-import re
-from collections import defaultdict
-from xml.etree import ElementTree
+import pytest
 
-import pyarrow.parquet as pq
-
-from changewarden.plans.repositories.deployment import deployment_gaps
+from changewarden.operators.graphs import IN_TASK_ROWS
+from changewarden.plans.repositories.deployment import deployment_gaps, plan_deployments
 from changewarden.plans.repositories.layout import INPUT_FOLDER, MASTER_FOLDER
-from tests.comparing import STATEMENTS, ask_duckdb, rows
+from changewarden.sources.estate import Estate
+from tests.comparing import rows
 from tests.estates import repo, repo_file
 
+MASTER = f"{MASTER_FOLDER}/master.xml"
+EVERY_KIND_OF_ENTRY = {
+    MASTER: """<log><include file="db/one.xml"/><include file="db/two.xml"/>
+        <includeAll path="db/all/"/><include file="N0006_TA_F.sql"/></log>""",
+    "db/one.xml": """<log>
+        <changeSet><sqlFile path="gone.sql"/><tagDatabase tag="v1"/></changeSet>
+        <include file="two.xml" relativeToChangelogFile="true"/>
+        <changeSet><sqlFile path="../N0002_TA_B.sql" relativeToChangelogFile="true"/>
+            <rollback><sqlFile path="N0003_TA_C.sql"/></rollback></changeSet></log>""",
+    "db/two.xml": """<log><include file="db/one.xml"/>
+        <changeSet><sqlFile path="N0001_TA_A.sql"/><tagDatabase tag="v2"/></changeSet></log>""",
+    "db/all/N0004_TA_D.sql": "",
+    "db/all/deep/z.xml": """<log><changeSet>
+        <sqlFile path="N0001_TA_A.sql"/><sqlFile path="N0005_TA_E.sql"/></changeSet></log>""",
+    "db/all_not/N0007_TA_G.sql": "",
+    "n0001_ta_a_rb.SQL": "",
+} | {f"N000{n}_TA_{'ABCDEF'[n - 1]}.sql": "" for n in (1, 2, 3, 5, 6)}
+
 
 def changelog(*scripts: str, include: str = "") -> str:
     change_sets = "".join(f'<changeSet><sqlFile path="{path}"/></changeSet>' for path in scripts)
@@ -38,24 +53,33 @@ def test_only_changelogs_that_the_master_leads_to_run_a_script(spark, estate):
     ]
 
 
-def test_the_gaps_of_a_whole_estate_equal_those_found_one_by_one(spark, medium_dir):
-    contents, named = defaultdict(dict), defaultdict(set)
-    for file in pq.read_table(f"{medium_dir}/repo_files.parquet").to_pylist():
-        if file["content"] is not None:
-            contents[file["repo_id"]][file["rel_path"]] = file["content"]
-    for loaded in ask_duckdb(medium_dir, STATEMENTS["changelog_include_closure"]).to_pylist():
-        if loaded["file_state"] == "ok":
-            root = ElementTree.fromstring(contents[loaded["repo_id"]][loaded["rel_path"]])
-            paths = (entry.get("path") for entry in root.iterfind("{*}changeSet//{*}sqlFile"))
-            named[loaded["repo_id"]] |= {posixpath.normpath(p.replace("\\", "/")) for p in paths}
-
-    def is_released(path: str) -> bool:
-        name = re.fullmatch(r"(?i)[NU]\d{4}_[A-Z]+_.+?(_RB)?\.sql", posixpath.basename(path))
-        return bool(name) and not name[1] and not path.startswith(INPUT_FOLDER)
-
-    expected = []
-    for repo_id, files in contents.items():
-        unnamed = filter(is_released, files.keys() - named[repo_id])
-        expected += [(repo_id, path, "never_run") for path in unnamed]
-        expected += [(repo_id, path, "missing") for path in named[repo_id] - files.keys()]
-    assert expected and rows(deployment_gaps(spark, medium_dir)) == sorted(expected)
+@pytest.fixture
+def varied_dir(estate) -> str:
+    return estate(repos=[repo()], repo_files=[repo_file(*f) for f in EVERY_KIND_OF_ENTRY.items()])
+
+
+def test_folders_relative_paths_and_included_scripts_run_but_rollbacks_do_not(spark, varied_dir):
+    assert rows(deployment_gaps(spark, varied_dir), "rel_path", "gap") == [
+        ("N0003_TA_C.sql", "never_run"),
+        ("db/all_not/N0007_TA_G.sql", "never_run"),
+        ("gone.sql", "missing"),
+    ]
+
+
+@pytest.mark.parametrize("in_task_rows", [IN_TASK_ROWS, 1])
+def test_scripts_run_where_they_are_first_met(spark, varied_dir, in_task_rows):
+    tables = map(Estate(spark, varied_dir).table, ("repos", "repo_files"))
+    assert rows(plan_deployments(*tables, in_task_rows).drop("repo_id")) == [
+        (1, "gone.sql", "db/one.xml", None, None, None),
+        (2, "N0001_TA_A.sql", "db/two.xml", "v1", 5, "n0001_ta_a_rb.SQL"),
+        (3, "N0002_TA_B.sql", "db/one.xml", "v2", 4, None),
+        (4, "db/all/N0004_TA_D.sql", MASTER, "v2", 3, None),
+        (5, "N0005_TA_E.sql", "db/all/deep/z.xml", "v2", 2, None),
+        (6, "N0006_TA_F.sql", MASTER, "v2", 1, None),
+    ]
+
+
+def test_sample_masters_that_include_a_folder_leave_one_script_out(spark, large_dir):
+    masters = Estate(spark, large_dir).table("repo_files").where("content LIKE '%<includeAll%'")
+    gaps = deployment_gaps(spark, large_dir).join(masters, "repo_id", "left_semi")
+    assert gaps.where("gap = 'never_run'").count() == 1

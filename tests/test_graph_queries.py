@@ -1,5 +1,8 @@
 """The queries on commit, include and foreign key graphs: by joins too, and to any depth."""
 
+import pytest
+
+from changewarden.operators.graphs import IN_TASK_ROWS
 from changewarden.plans.branches.distances import branch_distances, measure_distances
 from changewarden.plans.repositories.changelogs import changelog_include_closure, follow_includes
 from changewarden.plans.repositories.layout import MASTER_FOLDER
@@ -18,7 +21,7 @@ def test_large_repositories_get_the_same_distances_by_joins(spark, awkward_dir):
 
 def test_large_repositories_get_the_same_includes_by_joins(spark, awkward_dir):
     tables = map(Estate(spark, awkward_dir).table, ("repos", "repo_files"))
-    found = follow_includes(*tables, in_task_rows=5).drop("scripts")
+    found = follow_includes(*tables, in_task_rows=5)
     assert_matches_sql(found, awkward_dir, "changelog_include_closure")
 
 
@@ -38,8 +41,8 @@ def test_merged_commits_count_once_however_long_the_history(spark, estate):
     ]
 
 
-def test_many_heads_on_a_deep_history_are_measured_against_an_abandoned_branch(spark, estate):
-    depth = 30 * DEPTH
+@pytest.mark.parametrize("depth", [30 * DEPTH, IN_TASK_ROWS + 1000])
+def test_many_heads_on_a_deep_history_are_measured_against_an_old_branch(spark, estate, depth):
     tips = {5: ["prod"], depth: ["main"]}
     history = [commit(n, n - 1, n - 7, refs=tips.get(n)) for n in range(1, depth + 1)]
     heads = range(10, depth, 10)

@@ -8,7 +8,7 @@ from changewarden.plans.repositories.build_file import inject_jdbc_driver
 from changewarden.plans.repositories.layout import PROPERTIES_FILE, read_profiles
 from changewarden.plans.rule_reports.metrics import count_severities
 from changewarden.plans.runs.statuses import CLEANUP, FAILED, PASSED
-from changewarden.plans.runs.validation import INPUT_TABLES, judge_runs
+from changewarden.plans.runs.validation import INPUT_TABLES, gather_evidence, judge_runs
 from changewarden.plans.runs.verdicts import with_verdicts
 from changewarden.plans.secrecy.leaks import find_leaks
 from changewarden.plans.secrecy.masking import scrub_lines, scrub_steps
@@ -66,5 +66,6 @@ def test_the_counts_of_a_report_are_the_sums_over_its_files(hostile):
 @side_by_side
 def test_no_run_passes_when_any_kind_of_evidence_is_lost(spark, small_dir, lost):
     tables = {name: Estate(spark, small_dir).table(name) for name in INPUT_TABLES}
-    verdicts = rows(judge_runs(**tables | {lost: tables[lost].limit(0)}), "status")
+    evidence = gather_evidence(**tables | {lost: tables[lost].limit(0)})
+    verdicts = rows(judge_runs(evidence), "status")
     assert len(verdicts) == tables["runs"].count() and (PASSED,) not in verdicts

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 
 from changewarden.errors import UsageError
 from changewarden.plans.lint.agreement import rule_engine_agreement
-from changewarden.plans.lint.catalog import catalog_rule_check
-from changewarden.plans.lint.full_ruleset import full_ruleset_check
-from changewarden.plans.lint.reports import (
-    compose_reports,
-    grade_scripts,
-    lint_pending_scripts,
-    with_run_totals,
-)
+from changewarden.plans.lint.catalog import RULES_PER_PASS, catalog_rule_check
+from changewarden.plans.lint.full_ruleset import NOT_CHECKED, full_ruleset_check
+from changewarden.plans.lint.reports import lint_pending_scripts
 from changewarden.plans.rule_reports.gate import judge_reports
 from changewarden.plans.rule_reports.metrics import reconcile_severities
 from changewarden.sources.estate import Estate
@@ -120,15 +115,43 @@ def test_lint_reports_are_read_by_the_gate(spark, estate, output):
     assert summary["analyzerMetadata"] == {"checkMethod": "text"}
 
 
-def test_a_huge_run_is_reported_in_parts_that_all_close_the_gate(spark, estate):
-    scripts = [script("bad.sql", BAD_TABLE), *(script(f"{n}.sql", "") for n in range(40))]
-    input_files = Estate(spark, estate(input_files=scripts)).table("input_files")
-    parts = compose_reports(with_run_totals(grade_scripts(input_files, [])), entries_per_part=10)
-    bodies = [json.loads(body) for (body,) in rows(parts, "body")]
+def test_a_huge_run_gets_one_report_that_agrees_with_itself(spark, estate, output):
+    scripts = [script(f"{n}.sql", "select 1;\n" * 1500) for n in range(30)]
+    lint_pending_scripts(spark, estate(input_files=scripts), output)
+    reports = stored(spark, output, "lint_reports").withColumn("received_at", F.current_timestamp())
+    [(outcome, message)] = rows(judge_reports(reports), "outcome", "message")
+    assert outcome == "rejected" and "minor:45000" in message
+    assert reconcile_severities(reports).isEmpty()
+
+
+def test_a_catalog_too_large_for_one_pass_is_applied_whole(spark, estate):
+    catalog = [rule(f"R{n:03d}", f"<{n}>") for n in range(RULES_PER_PASS + 1)]
+    data_dir = estate(input_files=[script("a.sql", f"<0>;<{RULES_PER_PASS}>")], rule_catalog=catalog)
+    found = rows(catalog_rule_check(spark, data_dir), "stmt_no", "rule_id")
+    assert found == [(1, "R000"), (2, f"R{RULES_PER_PASS}")]
 
-    assert len(bodies) == 5 and {body["globalSummary"]["status"] for body in bodies} == {"FAIL"}
-    listed = [file["fileName"] for body in bodies for file in body["fileReport"]]
-    assert sorted(listed) == sorted(row["rel_path"] for row in scripts)
+
+def test_quotes_and_parentheses_neither_hide_nor_fake_a_violation(spark, estate, house_rules):
+    # The password is made up for the test.
+    cases = {
+        "COMMENT ON TABLE tt IS $$it's old$$; DELETE FROM tt; COMMENT ON TABLE uu IS 'x';": "HR101",
+        "UPDATE tt SET aa = (SELECT max(bb) FROM uu WHERE uu.id = 1);": "HR102",
+        "UPDATE tt SET aa = (SELECT max(bb) FROM uu) WHERE aa IN (1, 2);": "",
+        "WITH old AS (SELECT 1 FROM uu WHERE aa) DELETE FROM tt;": "HR101",
+        "WITH old AS (DELETE FROM tt RETURNING aa) SELECT 1 FROM old WHERE aa;": "HR101",
+        "CREATE PROCEDURE pp() SET search_path = ss AS 'DELETE FROM tt' LANGUAGE sql;": "HR101",
+        "DO 'BEGIN PERFORM ''DELETE FROM tt''; END';": "",
+        "DO $a$ BEGIN PERFORM $b$'$b$; DELETE FROM tt; END $a$;": "HR101",
+        "ALTER USER app PASSWORD $$made-up$$;": "HR110",
+        "COMMENT ON TABLE tt IS $$never DELETE FROM tt; or COMMIT;$$;": "",
+        "ALTER TABLE tt ADD COLUMN FI_ADDR inet;": "HR201 HR203",
+        "ALTER TABLE tt ADD CHECK (FI_A IS NOT NULL), DROP COLUMN FI_B;": "",
+    }
+    scripts = [script("a.sql", f"{HEADER}{text}\n", n) for n, text in enumerate(cases)]
+    found = full_ruleset_check(spark, estate(input_files=scripts, rule_catalog=house_rules))
+    assert rows(found, "run_id", "rule_id", "line_no") == [
+        (n, rule_id, 2) for n, broken in enumerate(cases.values()) for rule_id in broken.split()
+    ]
 
 
 def test_invalid_patterns_stop_the_check_and_are_named(spark, estate):
@@ -230,6 +253,6 @@ def test_findings_never_quote_a_password(spark, estate, house_rules):
     assert "made-up" not in str(found)
 
 
-def test_a_rule_that_cannot_be_checked_is_reported(spark, estate, caplog):
-    assert full_ruleset_check(spark, estate(rule_catalog=[rule("NEW1")])).isEmpty()
-    assert "not checked: NEW1" in caplog.text
+def test_a_rule_that_cannot_be_checked_shows_in_the_result(spark, estate):
+    found = full_ruleset_check(spark, estate(rule_catalog=[rule("NEW1")]))
+    assert rows(found, "run_id", "rule_id", "excerpt") == [(None, "NEW1", NOT_CHECKED)]

@@ -121,3 +121,15 @@ def test_builds_that_die_without_a_word_are_told_apart_by_their_exit_code(spark,
     steps = [step(n, "sync", None, exit_code=code) for n, code in enumerate(codes)]
     clusters = cluster_failure_traces(spark, estate(run_steps=steps))
     assert values(clusters, "failure_count", "cause") == [1, 2, 1, 1]
+
+
+def test_one_cause_in_the_traces_is_one_group_however_the_errors_are_worded(spark, estate):
+    # Made-up refusals, after a line that a clone prints whether or not it fails.
+    errors = ["could not fetch", "bad token given", None]
+    steps = [
+        step(n, "clone", "FAILED", error=error, trace=f"try {n}\naccess refused for https://h/{n}")
+        for n, error in enumerate(errors)
+    ]
+    data_dir = estate(run_steps=[*steps, step(9, "clone", trace="try 1")])
+    clusters = cluster_failure_traces(spark, data_dir)
+    assert rows(clusters, "cause", "failure_count") == [("access refused for <*>", 3)]

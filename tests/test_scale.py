@@ -132,7 +132,7 @@ def test_wide_columns_are_read_only_where_they_are_needed(spark, small_dir, name
 def test_all_checks_of_a_repository_share_two_scans_of_its_files(spark, small_dir):
     plan = physical_plan(ENTRY_POINTS["outdated_passes"](spark, small_dir))
     assert len(re.findall(r"Location: .*repo_files\.parquet", plan)) == 2
-    assert re.search(r"PushedFilters: .*StringStartsWith\(rel_path", plan)
+    assert len(re.findall(r"PushedFilters: .*StringStartsWith\(rel_path", plan)) == 2
 
 
 def test_a_small_batch_is_checked_against_only_its_span_of_a_stored_table(spark, output):

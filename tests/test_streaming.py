@@ -17,7 +17,7 @@ from changewarden.streaming.open_runs import stream_open_runs
 from changewarden.streaming.retry_sessions import stream_retry_sessions
 from changewarden.streaming.rules_gate import stream_rules_gate
 from changewarden.streaming.runner import Pace
-from changewarden.streaming.step_pairs import count_late_events, stream_step_pairs
+from changewarden.streaming.step_pairs import stream_step_pairs
 from tests.awkward_estate import awkward_tables
 from tests.comparing import assert_matches_sql, rows, stored
 from tests.estates import at, event, log_line, rule_report, run, write_estate
@@ -64,14 +64,30 @@ def test_a_step_is_paired_across_midnight_and_late_events_are_counted(spark, est
     pairs = stream_step_pairs(spark, data_dir, output)
 
     assert rows(pairs) == [(1, "sync", before, after, "FAILED", 600_000)]
-    counts = count_late_events(stored(spark, output, "step_pairs"))
+    counts = stored(spark, output, "late_events")
     assert rows(counts.agg(F.sum("late_events"))) == [(2,)]
 
 
-def test_files_far_out_of_order_stop_the_pairing_instead_of_being_lost(spark, estate, output):
-    stream_step_pairs(spark, estate(step_events=[event("sync", False, at(days=9))]), output)
-    with pytest.raises(UsageError, match="order of arrival"):
-        stream_step_pairs(spark, estate(step_events=[event("clone", True, at())]), output)
+def test_files_in_reverse_order_lose_nothing_across_a_restart(spark, estate, output):
+    late = event("overlay", True, at(), arrived_at=at(days=1))
+    estate(step_events=[event("sync", True, at(days=9)), late])
+    data_dir = estate(step_events=[event("sync", False, at()), event("clone", True, at()), late])
+    with stopped_while_writing(output, "step_pairs", after_commits=1):
+        stream_step_pairs(spark, data_dir, output, Pace(files_per_batch=1))
+
+    pairs = stream_step_pairs(spark, data_dir, output, Pace(files_per_batch=1))
+
+    assert rows(pairs, "step_name", "duration_ms") == [("clone", None), ("sync", 9 * 86_400_000)]
+    assert rows(stored(spark, output, "late_events").agg(F.sum("late_events"))) == [(2,)]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+@side_by_side
+def test_a_folder_without_files_gives_an_empty_result(spark, shared_folder, name):
+    folder = shared_folder / f"bare_{name}"
+    data_dir = write_estate(folder)
+    (folder / f"{STREAMS[name][0]}.parquet/part-000.parquet").unlink()
+    assert entry_points()[name](spark, data_dir).isEmpty()
 
 
 def test_a_file_that_turns_up_with_an_old_time_stamp_is_read(spark, estate, output):

@@ -46,6 +46,11 @@ def test_an_absent_folder_is_empty(spark, tmp_path):
     assert ingest_script_trees(spark, str(tmp_path / "absent")).isEmpty()
 
 
+def test_a_name_that_cannot_be_stored_stops_the_scan(spark, tmp_path):
+    with pytest.raises(Exception, match="is not UTF-8"):
+        ingest_script_trees(spark, lay_out(tmp_path, {"1/caf\udce9.sql": ""}))
+
+
 def test_a_large_tree_is_shared_out_without_losing_entries(spark, tmp_path):
     lay_out(tmp_path, {f"1/{a}/{b}/{c}/x": "" for a in "ab" for b in "cde" for c in "fg"})
     listed = list_tree(spark, tmp_path.as_uri(), folders_per_visit=2)
