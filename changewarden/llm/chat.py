@@ -45,7 +45,7 @@ class ChatTemplate:
         self._hazard = re.compile("|".join([r"\\", *openings]))
 
     def escape(self, text: str) -> str:
-        """Put a backslash after each backslash and after the first character of a control string."""
+        """Put a backslash after each backslash, and into each control string."""
         return self._hazard.sub(r"\g<0>\\", text)
 
     @staticmethod

@@ -43,7 +43,7 @@ def _largest_first(sizes: np.ndarray, available: np.ndarray, capacity: int) -> n
 
 
 class _Basis:
-    """As many patterns as sizes, the bins of each that meet the demand, and the matrix's inverse."""
+    """As many patterns as sizes, the bins of each that meet the demand, and their inverse."""
 
     def __init__(self, demand: np.ndarray):
         self.patterns = np.eye(len(demand), dtype=np.int64)

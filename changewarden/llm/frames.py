@@ -65,6 +65,9 @@ def map_slices(
         parts = (batch[part] for batch in batches for part in slices(batch[sized_by], slice_bytes))
         for columns in task(parts):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Workers are reused, and an idle one should not hold on to the peak of its last task.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 

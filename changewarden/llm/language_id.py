@@ -6,6 +6,7 @@ scored where it is read.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from changewarden.llm.words import LETTERS, Words, folded, short_hashes
 UNDETERMINED = "und"
 
 _NGRAM_BYTES = (2, 3, 5)
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _FRAGMENTS_PER_STEP, _FRAGMENT_WORDS = 128, 24
 _LEARNING_RATE = 1.0
 _SPARE_SHARE, _SPARE_FRAGMENTS, _SPARE_WORDS = 0.2, 4000, 400
@@ -37,7 +38,7 @@ class _Subwords(NamedTuple):
 
     @classmethod
     def of(cls, words: Words, chosen: np.ndarray, buckets: int) -> "_Subwords":
-        """N-grams start at the space before a word and at each byte, and stop at the space after."""
+        """N-grams start at the space before a word and at each byte; none passes the next."""
         lengths = words.lengths[chosen]
         ends = bounds_of(lengths + 1)
         spelled = np.full(ends[-1] + 9, ord(" "), np.uint8)
@@ -47,7 +48,8 @@ class _Subwords(NamedTuple):
         starts = np.arange(ends[-1])[:, None]
         room = np.repeat(ends[1:] + 1, lengths + 1)[:, None] - starts
         hashes = short_hashes(spelled.tobytes(), starts, np.minimum(room, _NGRAM_BYTES), 0)
-        return cls(((hashes >> 32) * buckets >> 32).view(np.int64).ravel(), ends * len(_NGRAM_BYTES))
+        slots = (hashes >> 32) * buckets >> 32
+        return cls(slots.view(np.int64).ravel(), ends * len(_NGRAM_BYTES))
 
 
 def _means(rows: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -186,4 +188,5 @@ def language_of(text: Column | str, model: LanguageModel, least_confidence: floa
     to the language that sorts first.
     """
     result = "struct<lang: string, score: double, accepted: boolean>"
-    return per_text(text, result, lambda texts: model.predict(texts, least_confidence), _SLICE_BYTES)
+    predict = partial(model.predict, least_confidence=least_confidence)
+    return per_text(text, result, predict, _SLICE_BYTES)

@@ -168,8 +168,8 @@ class LicenseScanner:
             starts, ends = words.starts[firsts], words.starts[lasts] + words.lengths[lasts]
             offset = _character_offsets(words.data, words.text_starts[text], [*starts, *ends])
             notices[text] = [
-                (*self._templates[match.template][:2], match.containment, offset[start], offset[end])
-                for match, start, end in zip(best, starts, ends)
+                (*self._templates[hit.template][:2], hit.containment, offset[start], offset[end])
+                for hit, start, end in zip(best, starts, ends)
             ]
         return notices
 

@@ -1,4 +1,4 @@
-"""The operators applied to the tables of a corpus folder, with digests in the place of bulky output.
+"""The operators applied to the tables of a corpus folder, with digests for bulky output.
 
 A folder holds ``documents``, ``labels`` and ``conversations`` as ``<name>.parquet``. The SQL states
 the same results for DuckDB, for clarity and not for scale.

@@ -1,6 +1,6 @@
 """SimHash fingerprints and their search by Hamming distance, in DataFrame functions only.
 
-The fingerprint is Charikar's (2002); the block tables are those of Manku, Jain and Das Sarma (2007).
+The fingerprint is Charikar's (2002); the block tables follow Manku, Jain and Das Sarma (2007).
 """
 
 from itertools import combinations, pairwise
@@ -103,9 +103,9 @@ def near_fingerprints(
     """Find, for each distinct ``fingerprint``, all others within ``radius`` bits.
 
     They come as ``near``, lists of ``fingerprint``, ``first_id`` and ``copies``. A fingerprint may
-    have several rows, and each neighbour is in exactly one of them. More ``blocks`` make more tables
-    with longer keys; six suit some billions of fingerprints. A crowded key is cut into tiles of
-    about ``tile_size``, all of which are searched. Null fingerprints are ignored.
+    have several rows, and each neighbour is in exactly one of them. More ``blocks`` make more
+    tables with longer keys; six suit some billions of fingerprints. A crowded key is cut into tiles
+    of about ``tile_size``, all of which are searched. Null fingerprints are ignored.
     """
     if not 0 <= radius < blocks <= BITS:
         raise UsageError(f"the radius must be less than the blocks, of which there are 1 to {BITS}")

@@ -33,8 +33,8 @@ _KINDS = bytes(_KIND_OF.get(chr(byte), 0) for byte in range(256))
 # The last byte but one of every white space character outside ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
-# How byte-level tokenizers split text, and the words on whose character classes all libraries agree:
-# Latin script without the bracket that opens special tokens.
+# How byte-level tokenizers split text, and the words on whose character classes all libraries
+# agree: Latin script without the bracket that opens special tokens.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PLAIN_WORD = r"^[\n -;=-~\x{a1}-\x{24f}]{1,64}$"
 _WORD_END, _WORD_END_ID = "<", 2**31
@@ -99,6 +99,8 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The cache of merged words outlives its tokenizer, and would grow with every task.
+        tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property

@@ -21,7 +21,7 @@ def test_retrieval_loses_no_notice_that_exact_containment_accepts():
     wordings = [[f"t{size}w{at}" for at in range(size + 2)] for size in range(1, 70)]
     scanner = LicenseScanner([Template(str(len(w) - 2), "", " ".join(w)) for w in wordings])
     cases = [(words, cut) for words in wordings for cut in range(min(len(words) - 2, 16))]
-    texts = [f"{prose(cut, 3 * cut)} {' '.join(words[cut:])} {prose(1, 200)}" for words, cut in cases]
+    texts = [f"{prose(n, 3 * n)} {' '.join(words[n:])} {prose(1, 200)}" for words, n in cases]
     found = [[notice[0] for notice in notices] for notices in scanner.scan(pa.array(texts))]
     assert found == [[str(len(words) - 2)] * (5 * cut <= len(words) - 2) for words, cut in cases]
     assert (1 - 0.2**2) ** bands_for(0.2, 1e-6) <= 1e-6
@@ -31,7 +31,8 @@ def test_spans_count_characters_to_the_end_of_a_long_text(session):
     text = f"Ünder “CC BY-NC 4.0”. {prose(1, 60_000)} é All rights\nreserved"
     docs = documents(session, [*odd_rows(), (50, text)])
     found = docs.withColumn("notices", license_notices("text")).selectExpr("inline(notices)")
-    assert [(terms, text[start:end]) for terms, start, end in rows(found, "terms", "start", "end")] == [
+    spans = rows(found, "terms", "start", "end")
+    assert [(terms, text[start:end]) for terms, start, end in spans] == [
         ("non-commercial", "CC BY-NC 4.0"),
         ("reserved", "All rights\nreserved"),
     ]

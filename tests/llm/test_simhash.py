@@ -32,7 +32,8 @@ def test_the_tables_find_every_neighbour_once_also_in_a_crowd(session):
     for centre in [draw.getrandbits(64)] * 150 + [draw.getrandbits(64) for _ in range(30)] * 3:
         bits = centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(4)))
         prints.append(int.from_bytes(bits.to_bytes(8), signed=True))
-    given = table(session, [*enumerate(prints), (999, None)], doc_id=pa.int64(), fingerprint=pa.int64())
+    numbered = [*enumerate(prints), (999, None)]
+    given = table(session, numbered, doc_id=pa.int64(), fingerprint=pa.int64())
 
     def near(bits: int) -> list[int]:
         return [n for n, other in enumerate(prints) if ((bits ^ other) & ALL_BITS).bit_count() <= 3]

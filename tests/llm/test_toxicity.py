@@ -29,6 +29,7 @@ def test_swapping_terms_in_training_stops_false_alarms_on_neutral_mentions():
 
 def test_an_insult_at_the_end_of_a_long_text_counts_and_odd_rows_are_clean(session):
     docs = documents(session, [*odd_rows(), (30, f"{prose(1, 60_000)} “GRUMBOX”")])
-    found = rows(docs.withColumn("score", toxicity_of("text", biased_model(1.0))), "score", "doc_id")
+    scored = docs.withColumn("score", toxicity_of("text", biased_model(1.0)))
+    found = rows(scored, "score", "doc_id")
     assert len(found) == len(odd_rows()) + 1
     assert [doc_id for score, doc_id in found if score >= 0.5] == [30]
