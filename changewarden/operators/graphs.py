@@ -136,7 +136,7 @@ def _routes_in_task(rows: Iterator[dict]) -> Iterable[tuple]:
 
 
 def _routes_by_joins(rows: DataFrame) -> DataFrame:
-    """The walk takes the least route without a repeated node, so routes are bettered until none is."""
+    """The walk takes the least route that repeats no node; extend routes until none improves."""
     starts, edges = _nodes_and_edges(rows)
     way = F.struct(F.array().cast("array<bigint>").alias("route"), F.array("node").alias("passed"))
     best = materialize(starts.select(*_NODE, way.alias("way"), F.lit(True).alias("is_new")))

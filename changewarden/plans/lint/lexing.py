@@ -68,7 +68,7 @@ def code_only(content: ColumnOrName) -> Column:
 
 
 def nested_scopes(statement: Column) -> Column:
-    """For code with a nested query, each pair of parentheses and the rest, less what they enclose."""
+    """For code with a nested query, the own text of each pair of parentheses and of the rest."""
 
     def by_depth(tokens: Column) -> Column:
         def at(depth: Column) -> Column:

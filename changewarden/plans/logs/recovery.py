@@ -35,9 +35,10 @@ def rebuild_steps(runs: DataFrame, log_lines: DataFrame) -> DataFrame:
     """
     is_raw = F.col("log_level") == RAW
     marked = F.when(~is_raw & F.col("message").isin(*MARKERS), non_empty(attribute("step")))
+    digits = extract(attribute("duration_ms"), r"\A\d{1,18}$", 0)
     outcome = F.struct(
         mapped(F.col("message"), MARKERS).alias("status"),
-        extract(attribute("duration_ms"), r"\A\d{1,18}$", 0).try_cast("bigint").alias("duration_ms"),
+        digits.try_cast("bigint").alias("duration_ms"),
         attribute("error").alias("error"),
     )
     lines = (

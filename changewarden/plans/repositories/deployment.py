@@ -29,8 +29,9 @@ _TURNS_PER_ENTRY = 1 << 32
 
 def _files_of_folders(folders: DataFrame, repo_files: DataFrame) -> DataFrame:
     """An include for each changelog and script below an included folder, in the order of paths."""
-    depths = F.sequence(F.lit(0), F.array_size(F.split("rel_path", "/")) - 1)
-    above = F.transform(depths, lambda n: F.array_join(F.slice(F.split("rel_path", "/"), 1, n), "/"))
+    names = F.split("rel_path", "/")
+    depths = F.sequence(F.lit(0), F.array_size(names) - 1)
+    above = F.transform(depths, lambda n: F.array_join(F.slice(names, 1, n), "/"))
     is_changelog = (F.col("kind") == "file") & has_extension("rel_path", "xml")
     files = repo_files.where(is_changelog | is_script()).select(
         "repo_id", "rel_path", F.explode(above).alias("target")

@@ -49,7 +49,7 @@ def summarize_files(parsed: DataFrame) -> DataFrame:
 
 
 def _store_details(table: Table, rows: DataFrame, delivered: DataFrame) -> None:
-    """Make these the only rows of the delivered runs. The table is rewritten only if one changed."""
+    """Make these the only rows of the delivered runs, rewriting the table if one changed."""
     if table.exists():
         stored = table.read()
         earlier = stored.join(delivered, "run_id", "left_semi")

@@ -1,5 +1,14 @@
 -- The quiet and the verbose console view of each finished run.
-WITH steps AS (
+WITH hidden AS (
+    SELECT shown_steps.* REPLACE (
+        list_reduce(list_concat([error], credentials), lambda t, x: replace(t, x, '[REDACTED]'))
+            AS error,
+        list_reduce(list_concat([trace], credentials), lambda t, x: replace(t, x, '[REDACTED]'))
+            AS trace
+    )
+    FROM shown_steps JOIN secrets_and_credentials USING (run_id)
+),
+steps AS (
     SELECT run_id,
         string_agg(
             printf(E'  %s %s %s (%s)\n', mark, name, if(status = 'PASSED', 'OK', status), duration_text),
@@ -14,16 +23,13 @@ WITH steps AS (
             ),
             '' ORDER BY position
         ) AS detailed
-    FROM (SELECT *, step_name || repeat(' ', 30 - length(step_name)) AS name FROM shown_steps)
+    FROM (SELECT *, step_name || repeat(' ', 30 - length(step_name)) AS name FROM hidden)
     GROUP BY run_id
 )
 SELECT run_id,
     concat(brief, E'\n  RESULT  ', result, chr(10)) AS quiet,
     printf(
         E'\n=== %s ===\nRepo:       %s\nBranch:     %s\nDuration:   %d ms\n\nSteps:\n%s\n',
-        status, repo_url, base_branch, total_ms, list_reduce(
-            list_concat([coalesce(detailed, '')], credentials),
-            lambda text, credential: replace(text, credential, '[REDACTED]')
-        )
+        status, repo_url, base_branch, total_ms, coalesce(detailed, '')
     ) AS verbose
-FROM finished_runs LEFT JOIN steps USING (run_id) JOIN secrets_and_credentials USING (run_id)
+FROM finished_runs LEFT JOIN steps USING (run_id)

@@ -34,7 +34,7 @@ def changed_tables(input_files: DataFrame) -> DataFrame:
 
 
 def find_rivals(runs: DataFrame, input_files: DataFrame) -> DataFrame:
-    """For each run and table, the runs by others that changed it in the 168 hours up to its start."""
+    """For each run and table, the runs by others that changed it in the week up to its start."""
     starts = runs.where(F.col("developer").isNotNull()).select(
         "run_id",
         "repo_id",

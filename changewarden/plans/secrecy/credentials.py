@@ -70,7 +70,8 @@ def find_unlisted_credentials(
         .select("run_id", "secrets", F.explode("unlisted").alias("source", "credentials"))
         .withColumn("credential_count", F.array_size("credentials").cast("bigint"))
         .where("credential_count > 0")
-        .select(*key, "credential_count", "secrets", in_both_spellings("credentials").alias("sought"))
+        .withColumn("sought", in_both_spellings("credentials"))
+        .select(*key, "credential_count", "secrets", "sought")
     )
     steps = _exposures(run_steps, watched, "step_no", ["error", "trace"])
     lines = _exposures(log_lines, watched, "line_no", ["line"])

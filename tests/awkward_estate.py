@@ -131,7 +131,10 @@ def _changelog(dice: _Dice) -> str | None:
 
     elements = [
         *(include() for _ in range(6)),
-        *(f'<changeSet><tagDatabase tag="{tag}"/></changeSet>' for tag in ("", " v1 ", "r&amp;d")),
+        *(
+            f'<changeSet><tagDatabase tag="{tag}"/><sqlFile path="{tag}"/></changeSet>'
+            for tag in ("", " v1 ", "r&amp;d")
+        ),
         *("<include/>", f"<!-- {include()} -->", f"<changeSet>{include()}</changeSet>"),
         *('<tagDatabase tag="loose"/>', '<x:include xmlns:x="urn:x" file="gone.xml"/>'),
     ]

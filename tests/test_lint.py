@@ -126,7 +126,8 @@ def test_a_huge_run_gets_one_report_that_agrees_with_itself(spark, estate, outpu
 
 def test_a_catalog_too_large_for_one_pass_is_applied_whole(spark, estate):
     catalog = [rule(f"R{n:03d}", f"<{n}>") for n in range(RULES_PER_PASS + 1)]
-    data_dir = estate(input_files=[script("a.sql", f"<0>;<{RULES_PER_PASS}>")], rule_catalog=catalog)
+    scripts = [script("a.sql", f"<0>;<{RULES_PER_PASS}>")]
+    data_dir = estate(input_files=scripts, rule_catalog=catalog)
     found = rows(catalog_rule_check(spark, data_dir), "stmt_no", "rule_id")
     assert found == [(1, "R000"), (2, f"R{RULES_PER_PASS}")]
 

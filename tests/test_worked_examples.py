@@ -89,7 +89,8 @@ def tables() -> dict[str, list[dict]]:
             step(1, "preflight", run_id=2, trace="x HEAD is now at 1\n HEAD is now at 2 \r\n"),
             step(3, "clone", "FAILED", run_id=2, error="sesame sesame", trace="made-up-token"),
             step(4, "tidy", run_id=2),
-            step(1, "cleanup", "FAILED", run_id=3),
+            step(1, "preflight", run_id=3),
+            step(2, "cleanup", "FAILED", run_id=3),
         ],
         "log_lines": [log_line(n, line, run_id=2) for n, line in enumerate(lines, 1)] * 2,
         "archive_entries": [
@@ -123,7 +124,7 @@ ANSWERS = {
         (1, "driver", "", "org.postgresql.Driver"),
         (1, "password", "[REDACTED]", "[REDACTED]"),
         (1, "url", "jdbc:postgresql://a", "jdbc:postgresql://localhost:40001/scratchdb"),
-        (1, "username", "", "lb_shop"),
+        (1, "username", "", "scratch_admin"),
     ],
     "restore_workspace_archives": [
         (2, "new", 3, "file", 1, 1, "created"),
@@ -172,7 +173,7 @@ ANSWERS = {
     "run_durations": [
         (1, 39_000, 1800, 37_200, "sync", "39s"),
         (2, None, 0, None, "preflight", None),
-        (3, 120_000, 0, 120_000, "cleanup", "2m"),
+        (3, 120_000, 0, 120_000, "preflight", "2m"),
     ],
     "verdict_trends where grain IN ('all', 'team_week')": [
         ("all", "(all)", "(all)", 3, 2, 1, 0, 0, round(2 / 3, 9)),
@@ -205,7 +206,8 @@ ANSWERS = {
         (3, 4, 12, round(100 * (1 - 88 / 384) * 0.95 * 0.25 * 0.85, 9), 80, "failed"),
     ],
     "passed_check_evidence where run_id = 1": [
-        *((1, "clone", "base_branch", "main"), (1, "clone", "repo_url", "https://<redacted>@host/r")),
+        (1, "clone", "base_branch", "main"),
+        (1, "clone", "repo_url", "https://<redacted>@host/r"),
         *((1, "engine-guard", "engine", "postgres"), (1, "first-tag", "tag", "210")),
         *((1, "input-check", "script_count", "1"), (1, "overlay", "deploy_user", "lb_shop")),
         *((1, "overlay", "role_count", "2"), (1, "pom-driver-inject", "pom_state", "injected")),
