@@ -151,7 +151,8 @@ def _routes_by_joins(rows: DataFrame) -> DataFrame:
             .select("repo_id", "target", longer, "is_new")
         )
         least = F.min(F.struct("way", "is_new")).alias("least")
-        best = materialize(best.union(offers).groupBy(*_NODE).agg(least).select(*_NODE, "least.*"))
+        ways = best.withColumn("is_new", F.lit(False)).union(offers)
+        best = materialize(ways.groupBy(*_NODE).agg(least).select(*_NODE, "least.*"))
     return best.select(*_NODE, "way.route")
 
 
