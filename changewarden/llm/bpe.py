@@ -7,6 +7,7 @@ and return to their texts by position.
 """
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -100,11 +101,13 @@ def _rare_word_ids(texts: DataFrame, frequent: KnownWords, table: DataFrame) ->
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = 1 << 19
+    docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = 1 << 19, decoded: bool = False
 ) -> DataFrame:
     """The ``doc_id`` and ``ids`` of every row, as the ``tokenizers`` library encodes its text.
 
     ``frequent_words`` bounds the table that is sent to the tasks and has no effect on the result.
+    ``decoded`` adds the ``text`` of ``decode_documents`` without a second Python worker per task.
+
     A null or empty text has no ids, and a long one is never truncated. Repeated rows and rows
     without an id get a result each. Other columns are ignored, and an empty table stays empty.
     """
@@ -117,7 +120,7 @@ def encode_documents(
     head = table.where(is_frequent).toArrow().sort_by([("occurrences", "descending")])
     frequent = KnownWords()
     frequent.add(head["word"].combine_chunks(), head["ids"].combine_chunks())
-    word_ids = frequent.ids
+    word_ids, decoders = frequent.ids, [_decoder(vocabulary)] if decoded else []
 
     def code(parts):
         for part in parts:
@@ -130,8 +133,8 @@ def encode_documents(
             codes, bounds = _unpack_codes(part["codes"])
             rare_ids = part["rare_ids"].flatten().cast(word_ids.type)
             codes[codes == 0] = len(word_ids) + 1 + np.arange(len(rare_ids))
-            ids = pa.concat_arrays([word_ids, rare_ids]).take(codes - 1)
-            yield part["key"].field("doc_id"), concatenated(ids, bounds)
+            ids = concatenated(pa.concat_arrays([word_ids, rare_ids]).take(codes - 1), bounds)
+            yield part["key"].field("doc_id"), ids, *(decode(ids) for decode in decoders)
 
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     texts = ids_and_texts(docs).select(key.alias("key"), "text")
@@ -139,7 +142,8 @@ def encode_documents(
     schema = "key struct<doc_id: long, text_hash: long>, codes binary"
     coded = map_slices(texts, code, schema)
     joined = coded.join(rare, "key", "left")
-    return map_slices(joined, assemble, "doc_id long, ids binary", "codes", _CODE_SLICE_BYTES)
+    schema = "doc_id long, ids binary" + ", text string" * decoded
+    return map_slices(joined, assemble, schema, "codes", _CODE_SLICE_BYTES)
 
 
 def piece_table(vocabulary: Vocabulary) -> tuple[pa.Table, bytes]:
@@ -157,6 +161,25 @@ def piece_table(vocabulary: Vocabulary) -> tuple[pa.Table, bytes]:
     return table, b"" if decoder else b" "
 
 
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], list[str]]:
+    table, separator = piece_table(vocabulary)
+    pieces = table["piece"].combine_chunks()
+    # Ids are dense, so the index of the join is an array. Its last entry is for all larger ids.
+    row_of = np.full(pc.max(table["id"]).as_py() + 2, -1, np.int32)
+    row_of[table["id"]] = np.arange(len(table))
+
+    def decode(ids: pa.Array) -> list[str]:
+        data, offsets = flat_bytes(ids)
+        matches = row_of.take(data.view(ID_TYPE), mode="clip")
+        bounds = offsets // ID_TYPE.itemsize
+        bounds -= np.flatnonzero(matches < 0).searchsorted(bounds)
+        spelled = pa.LargeListArray.from_arrays(bounds, pieces.take(matches[matches >= 0]))
+        texts = pc.binary_join(spelled, separator).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
+
+    return decode
+
+
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``doc_id``, ``ids`` and decoded ``text`` of every row, special tokens included.
 
@@ -164,21 +187,11 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     token is shuffled. Null ids count as none, unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD. Repeated rows get a result each. Other columns are ignored.
     """
-    table, separator = piece_table(vocabulary)
-    pieces = table["piece"].combine_chunks()
-    # Ids are dense, so the index of the join is an array. Its last entry is for all larger ids.
-    row_of = np.full(pc.max(table["id"]).as_py() + 2, -1, np.int32)
-    row_of[table["id"]] = np.arange(len(table))
+    decoder = _decoder(vocabulary)
 
     def decode(parts):
         for part in parts:
-            data, offsets = flat_bytes(part["ids"])
-            matches = row_of.take(data.view(ID_TYPE), mode="clip")
-            bounds = offsets // ID_TYPE.itemsize
-            bounds -= np.flatnonzero(matches < 0).searchsorted(bounds)
-            spelled = pa.LargeListArray.from_arrays(bounds, pieces.take(matches[matches >= 0]))
-            texts = pc.binary_join(spelled, separator).to_pylist()
-            yield *part.columns, [text.decode(errors="replace") for text in texts]
+            yield *part.columns, decoder(part["ids"])
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
     return map_slices(rows, decode, "doc_id long, ids binary, text string", sized_by="ids")

@@ -7,7 +7,7 @@ the same results for DuckDB, for clarity and not for scale.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewarden.llm.bpe import decode_documents, encode_documents
+from changewarden.llm.bpe import encode_documents
 from changewarden.llm.exact_dedup import ascii_lower, exact_copies
 from changewarden.llm.jaccard import Similarity, near_copies
 from changewarden.llm.language_id import LanguageModel, language_of, train_language_model
@@ -130,8 +130,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and its decoded text."""
     vocabulary = Vocabulary.load(WORD_VOCABULARY)
-    encoded = encode_documents(spread(_documents(spark, data_dir)), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    return encode_documents(spread(_documents(spark, data_dir)), vocabulary, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

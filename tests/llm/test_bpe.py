@@ -10,11 +10,10 @@ from tests.llm.corpora import documents, odd_rows
 def test_frequent_and_rare_words_give_the_tokenizers_ids_and_text(session, vocabulary):
     many_words = " ".join(f"w{n}" for n in range(17_000))
     given, tokenizer = [*odd_rows(), (20, many_words), (21, many_words)], vocabulary.tokenizer()
-    encoded = encode_documents(documents(session, given), vocabulary, frequent_words=21_500)
+    encoded = encode_documents(documents(session, given), vocabulary, 21_500, decoded=True)
     ids = [(doc_id, tokenizer.encode(text or "").ids) for doc_id, text in given]
     expected = [(key, np.uint32(own).tobytes(), tokenizer.decode(own, False)) for key, own in ids]
-    found = rows(decode_documents(encoded, vocabulary))
-    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert sorted(rows(encoded), key=repr) == sorted(expected, key=repr)
 
 
 def test_the_shuffle_join_alone_makes_the_round_trip(session, byte_vocabulary):
