@@ -92,11 +92,13 @@ def _rare_word_ids(texts: DataFrame, frequent: KnownWords, table: DataFrame) ->
 
     schema = "key struct<doc_id: long, text_hash: long>, position int, word string"
     occurrences = map_slices(texts, positions, schema)
-    in_order = F.sort_array(F.collect_set(F.struct("position", F.base64("ids").alias("ids"))))
+    # Four bytes of position in front of the ids sort as a struct would, and shuffle in less space.
+    placed = F.concat(F.unhex(F.lpad(F.hex("position"), 8, "0")), "ids")
+    in_order = F.sort_array(F.collect_set(placed))
     return (
         lookup(occurrences, table.select("word", "ids"), "word", "inner")
         .groupBy("key")
-        .agg(F.transform(in_order, lambda word: F.unbase64(word.ids)).alias("rare_ids"))
+        .agg(F.transform(in_order, lambda word: F.substr(word, F.lit(5))).alias("rare_ids"))
     )
 
 
