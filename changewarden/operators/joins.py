@@ -1,10 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Values this close to the greatest of a batch always share its span.
+_NEAR = 256
+
 
 def _repartitionable(rows: DataFrame, key: str) -> DataFrame:
     """The same rows with a fresh key column, which is not taken to be partitioned yet."""
@@ -26,9 +31,16 @@ def lookup(
 
 
 def in_span_of(batch: DataFrame, column: str) -> Column:
-    """A condition that narrows a large table to the span of a whole-number column in a batch.
+    """A condition that narrows a large table to the spans of a whole-number column in a batch.
 
-    The bounds become literals, so Parquet statistics skip the files that cannot match.
+    Values share a span if their distance from the greatest has the same number of bits. So there
+    are fewer than 64 spans, and a straggler does not bring in all that lies between it and the
+    rest. The bounds become literals, so Parquet statistics skip the files that cannot match.
     """
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(least, greatest)
+    bounds = F.min(column), F.max(column)
+    least, greatest = batch.agg(*bounds).first()
+    if least is None or greatest - least <= _NEAR:
+        return F.col(column).between(least, greatest)
+    distance = F.greatest(float(greatest) - F.col(column), F.lit(_NEAR))
+    spans = batch.groupBy(F.floor(F.log2(distance))).agg(*bounds).collect()
+    return reduce(or_, (F.col(column).between(first, last) for _, first, last in spans))

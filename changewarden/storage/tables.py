@@ -13,7 +13,8 @@ marked as secret are masked on their way in.
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +28,27 @@ from changewarden.operators.secret_columns import mask_marked
 from changewarden.storage.folders import Location
 from changewarden.storage.scratch import scratch_folder
 
+COMMITS_PER_MERGE = 8
+
 _log = logging.getLogger(__name__)
 
 
 class _Commit(NamedTuple):
+    """A finished write. It takes the place of all earlier ones from number ``since`` on."""
+
     number: int
     mode: str
+    since: int
+
+    @classmethod
+    def of(cls, marker: str) -> "_Commit":
+        numbers, mode = marker.split(".")
+        first, _, last = numbers.rpartition("-")
+        return cls(int(last), mode, 0 if mode == "replace" else int(first or last))
+
+    @property
+    def writes(self) -> int:
+        return self.number - self.since + 1
 
 
 @dataclass(frozen=True)
@@ -43,6 +59,7 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    _live: list[_Commit] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -51,22 +68,10 @@ class Table:
     def read(self, keys: Column | None = None) -> DataFrame:
         """The rows as of now; later writes do not affect the returned DataFrame.
 
-        ``keys`` is a condition on key columns. It is applied before the commits are merged.
+        ``keys`` is applied before the commits are merged. Where it holds for a row, it must hold
+        for the row that displaces it, as every condition on key columns does.
         """
-        commits = self._live_commits()
-        rows = self._load(commits) if keys is None else self._load(commits).where(keys)
-        columns = rows.drop("commit").columns
-        upserts = [commit.number for commit in commits[1:] if commit.mode == "upsert"]
-        if upserts:
-            newest = (
-                rows.where(F.col("commit").isin(upserts))
-                .groupBy(*self.key)
-                .agg(F.max("commit").alias("newest_commit"))
-            )
-            rows = lookup(rows, newest, self.key).where(
-                F.col("commit") >= F.coalesce("newest_commit", "commit")
-            )
-        return rows.select(*columns)
+        return self._merged(self._live_commits(), keys)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the most recent write brought."""
@@ -105,8 +110,38 @@ class Table:
         current = self._live_commits()[0].number
         return [self._folder(number).path for number in self._numbers() if number < current]
 
-    def _commit(self, rows: DataFrame, mode: str) -> "Table":
-        number = max(self._numbers(), default=0) + 1
+    def merge_recent(self, *order: str) -> None:
+        """Rewrite the newest commits as one, sorted, once enough of a like size have gathered.
+
+        Called after every batch, this leaves a number of commits that grows with the logarithm of
+        the batches, and rewrites a row as rarely. The order defaults to the key.
+        """
+        order = order or self.key
+        while len(recent := self._live_commits()[-COMMITS_PER_MERGE:]) == COMMITS_PER_MERGE:
+            oldest, newest = recent[0], recent[-1]
+            if oldest.writes > 2 * newest.writes or len({commit.mode for commit in recent}) > 1:
+                return
+            rows = self._merged(recent).repartitionByRange(*order).sortWithinPartitions(*order)
+            self._commit(rows, newest.mode, oldest.since)
+
+    def _merged(self, commits: list[_Commit], keys: Column | None = None) -> DataFrame:
+        rows = self._load(commits) if keys is None else self._load(commits).where(keys)
+        columns = rows.drop("commit").columns
+        upserts = [commit.number for commit in commits[1:] if commit.mode == "upsert"]
+        if upserts:
+            newest = (
+                rows.where(F.col("commit").isin(upserts))
+                .groupBy(*self.key)
+                .agg(F.max("commit").alias("newest_commit"))
+            )
+            rows = lookup(rows, newest, self.key).where(
+                F.col("commit") >= F.coalesce("newest_commit", "commit")
+            )
+        return rows.select(*columns)
+
+    def _commit(self, rows: DataFrame, mode: str, since: int | None = None) -> "Table":
+        last = max((commit.number for commit in self._live_commits()), default=0)
+        number = next(free for free in count(last + 1) if not self._folder(free).exists())
         folder, rows = self._folder(number), mask_marked(rows)
         if self.partition_by:
             # Gathers each partition into few files, yet splits one that is too big for a task.
@@ -119,7 +154,9 @@ class Table:
             "schema": rows.schema.jsonValue(),
         }
         (folder / "_table.json").create(json.dumps(description))
-        (self.location / "_commits" / f"{number:06d}.{mode}").create()
+        marker = f"{since:06d}-{number:06d}.{mode}" if since else f"{number:06d}.{mode}"
+        (self.location / "_commits" / marker).create()
+        self._note(_Commit.of(marker))
         _log.info("committed %s (%s)", folder.path, mode)
         return self
 
@@ -142,12 +179,19 @@ class Table:
         folders = (name for name in self.location.names() if name.startswith("commit="))
         return [int(name.removeprefix("commit=")) for name in folders]
 
+    def _note(self, commit: _Commit) -> None:
+        while self._live and self._live[-1].number >= commit.since:
+            self._live.pop()
+        self._live.append(commit)
+
     def _live_commits(self) -> list[_Commit]:
-        """The last replacement and every commit after it."""
-        markers = (name.split(".") for name in (self.location / "_commits").names())
-        commits = sorted(_Commit(int(number), mode) for number, mode in markers)
-        since = max((commit.number for commit in commits if commit.mode == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= since]
+        """The commits that still count. They are listed anew only after a write from elsewhere."""
+        last = self._live[-1].number if self._live else 0
+        if not self._folder(last).exists() or self._folder(last + 1).exists():
+            self._live.clear()
+            for commit in sorted(map(_Commit.of, (self.location / "_commits").names())):
+                self._note(commit)
+        return list(self._live)
 
     def _description(self) -> dict:
         commits = self._live_commits()

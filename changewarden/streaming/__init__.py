@@ -2,5 +2,6 @@
 
 Each job keeps its checkpoint beside its tables, and every write can be repeated without effect. A
 job that is started again on the same output folder therefore goes on where it stopped, and its
-result does not depend on where the batches were cut.
+result does not depend on where the batches were cut. A batch reads only the key ranges that it
+touches, and merges the small commits of the batches before it.
 """

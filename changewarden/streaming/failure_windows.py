@@ -55,7 +55,8 @@ def stream_failure_windows(
         is_first_batch = not log.exists()
         arrived = log.append(_first_arrivals(batch)).read_last_write()
         finishes = arrived if is_first_batch else _in_windows_of(arrived, log.read())
-        figures.upsert(_hourly_figures(finishes))
+        figures.upsert(_hourly_figures(finishes)).merge_recent()
+        log.merge_recent("hour_no", "run_id")
 
     events = Estate(spark, data_dir).stream("step_events", pace.files_per_batch)
     hourly = events.withColumn("hour_no", period_number("event_at", MICROS_PER_HOUR))

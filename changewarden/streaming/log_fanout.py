@@ -42,8 +42,8 @@ def stream_log_fanout(
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(parse_lines(batch.distinct()).select(*batch.columns, "log_level")) as lines:
-            console.insert_new(lines.where(is_shown))
-            file.insert_new(lines)
+            console.insert_new(lines.where(is_shown)).merge_recent()
+            file.insert_new(lines).merge_recent()
 
     log_lines = Estate(spark, data_dir).stream("log_lines", pace.files_per_batch)
     consume(log_lines.drop("arrived_at"), store, output, "log_fanout", pace)

@@ -54,7 +54,7 @@ def stream_open_runs(
     def store(batch: DataFrame, _: int) -> None:
         with cached(_by_step(_with_stored(open_steps, batch))) as steps:
             closing = steps.where((F.col("step_name") == CLEANUP) & F.col("done"))
-            closed_runs.insert_new(closing.select("run_id"))
+            closed_runs.insert_new(closing.select("run_id")).merge_recent()
             times = _with_stored(clock, steps.select("last_event_at"))
             clock.replace(times.agg(F.max("last_event_at").alias("last_event_at")))
             open_steps.replace(closed_runs.without_stored_keys(steps))

@@ -75,7 +75,8 @@ def _earliest(rows: DataFrame, time: str, less_micros: int = 0) -> Column:
 def _revise_sessions(sessions: Table, activity: DataFrame, arrived: DataFrame) -> None:
     """Work out anew the sessions that new activity can reach, and retire those that it absorbs."""
     within_reach = F.col("session_end") >= _earliest(arrived, "first_at", SESSION_GAP_MICROS)
-    stored = sessions.read(in_span_of(arrived, "repo_id")).where(F.col("is_current") & within_reach)
+    # A session only ever grows, so those that ended long ago need not even be merged.
+    stored = sessions.read(within_reach).where("is_current")
     news = arrived.groupBy(*_OWNER).agg(F.min("first_at").alias("session_start"))
     with cached(lookup(stored, news, _OWNER, "left_semi")) as reopened:
         since = (
@@ -110,6 +111,8 @@ def stream_retry_sessions(
             _revise_sessions(sessions, activity.read(), arrived)
         else:
             sessions.upsert(find_sessions(activity.read()).withColumn("is_current", F.lit(True)))
+        sessions.merge_recent("session_end")
+        activity.merge_recent("first_at")
 
     events = estate.stream("step_events", pace.files_per_batch)
     consume(events, store, output, "retry_sessions", pace)

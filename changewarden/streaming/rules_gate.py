@@ -23,8 +23,8 @@ def stream_rules_gate(
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(first_deliveries(batch)) as reports:
-            evidence.insert_new(reports)
-            decisions.append(judge_reports(decisions.without_stored_keys(reports)))
+            evidence.insert_new(reports).merge_recent()
+            decisions.append(judge_reports(decisions.without_stored_keys(reports))).merge_recent()
 
     rule_reports = Estate(spark, data_dir).stream("rule_reports", pace.files_per_batch)
     consume(rule_reports, store, output, "rules_gate", pace)

@@ -55,7 +55,8 @@ def stream_step_pairs(
             if pairs.exists():
                 stored = pairs.read(in_span_of(times, "run_id")).select(times.columns)
                 times = _earliest(times.union(stored.join(times, _STEP, "left_semi")))
-            pairs.upsert(_with_outcome(times))
+            pairs.upsert(_with_outcome(times)).merge_recent()
+        late.merge_recent()
 
     events = Estate(spark, data_dir).stream("step_events", pace.files_per_batch)
     consume(events, store, output, "step_pairs", pace)

@@ -8,10 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from changewarden.errors import UsageError
+from changewarden.storage import tables
 from changewarden.storage.folders import Location
 from changewarden.storage.scratch import materialize, scratch_folder
 from changewarden.storage.tables import Table
 from tests.comparing import rows
+from tests.stopping import stopped_while_writing
 
 
 @pytest.fixture
@@ -64,6 +66,20 @@ def test_compaction_keeps_the_rows_and_removes_nothing(spark, table, frame, outp
     assert rows(table.read_last_write()) == [(1, "x"), (2, "b")]
 
 
+def test_merged_upserts_keep_the_newest_rows_also_after_a_stop(spark, frame, output, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 2)
+    table = Table(Location(spark, output) / "merged", key=["id"])
+    table.upsert(frame((1, "a"), (2, "b"), (3, "c"))).upsert(frame((1, "d"))).merge_recent()
+    table.upsert(frame((2, "e"))).upsert(frame((2, "f"), (4, "g")))
+    with stopped_while_writing(output, "merged", after_commits=1):
+        table.merge_recent()
+
+    expected, reopened = [(1, "d"), (2, "f"), (3, "c"), (4, "g")], Table(table.location, ["id"])
+    assert rows(reopened.read()) == expected and len(reopened.read().inputFiles()) == 2
+    reopened.merge_recent()
+    assert rows(table.read()) == expected and len(table.read().inputFiles()) == 1
+
+
 def test_partitioned_tables_keep_their_columns_when_empty_or_null(spark, frame, output):
     table = Table(Location(spark, output), partition_by=["id"])
     assert table.append(frame()).read().dtypes == frame().dtypes

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changewarden.entry_points import entry_points
 from changewarden.errors import UsageError
+from changewarden.storage.folders import Location
 from changewarden.streaming.failure_windows import stream_failure_windows
 from changewarden.streaming.log_fanout import stream_log_fanout
 from changewarden.streaming.open_runs import stream_open_runs
@@ -55,6 +56,38 @@ def test_batches_and_restarts_do_not_show_in_the_result(spark, shared_folder, na
     assert_matches_sql(job(spark, data_dir, output), data_dir, name)
 
 
+@pytest.fixture
+def eager_merges(monkeypatch):
+    monkeypatch.setattr("changewarden.storage.tables.COMMITS_PER_MERGE", 2)
+
+
+@pytest.mark.usefixtures("eager_merges")
+@pytest.mark.parametrize("name", STREAMS)
+@side_by_side
+def test_merging_commits_does_not_show_in_the_result(spark, shared_folder, name):
+    estate = partial(write_estate, shared_folder / f"merged_{name}")
+    source, tables = STREAMS[name][0], awkward_tables(seed=4)
+    data_dir = estate(runs=tables["runs"], **{source: tables[source][::3]})
+    for start in (1, 2):
+        estate(**{source: tables[source][start::3]})
+    found = entry_points()[name](spark, data_dir, None, Pace(files_per_batch=1))
+    assert_matches_sql(found, data_dir, name)
+
+
+def test_a_long_history_leaves_few_files_and_is_not_listed_again(
+    spark, estate, output, monkeypatch
+):
+    for run_id in range(32):
+        data_dir = estate(log_lines=[log_line(1, "x", run_id=run_id), log_line(1, "x", run_id=0)])
+    names, listed = Location.names, []
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder) or names(folder))
+
+    counts = stream_log_fanout(spark, data_dir, output, Pace(files_per_batch=1))
+
+    assert rows(counts, "line_count") == [(1,)] * 64 and len(listed) < 8
+    assert len(stored(spark, output, "file_log").inputFiles()) == 4
+
+
 def test_a_step_is_paired_across_midnight_and_late_events_are_counted(spark, estate, output):
     before, after = at(hours=14, minutes=40), at(hours=14, minutes=50)
     stream_step_pairs(spark, estate(step_events=[event("sync", False, before)]), output)
