@@ -20,13 +20,18 @@ class GroupsBySize(NamedTuple):
 
 
 def split_by_size(
-    rows: DataFrame, key: str, most_rows: int, max_listed_keys: int = MAX_LISTED_KEYS
+    rows: DataFrame,
+    key: str,
+    limit: int,
+    max_listed_keys: int = MAX_LISTED_KEYS,
+    size: Column | int = 1,
 ) -> GroupsBySize:
-    """Set apart the groups with more than ``most_rows`` rows. The key must not be null.
+    """Set apart the groups whose rows' sizes add up to over ``limit``. The key must not be null.
 
-    The groups are counted at once, which reads no column but the key.
+    The groups are measured at once. By default rows are counted, which reads only the key.
     """
-    large_keys = rows.groupBy(key).count().where(F.col("count") > most_rows).select(key)
+    totals = rows.groupBy(key).agg(F.sum(F.lit(size)).alias("total"))
+    large_keys = totals.where(F.col("total") > limit).select(key)
     listed = [row[key] for row in large_keys.take(max_listed_keys + 1)]
     if not listed:
         return GroupsBySize(rows, None)

@@ -1,108 +1,110 @@
 """Checksums of files and whole trees, and a content cache that they keep up to date."""
 
 import hashlib
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import chain, groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
-from pyarrow import fs
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewarden.functions.paths import walk_order
 from changewarden.functions.text import sha256, size_bytes, trim
 from changewarden.functions.values import set_fingerprint
-from changewarden.operators.groups import map_rows, stream_groups
 from changewarden.operators.rows import compute_once
 from changewarden.operators.skew import split_by_size
 from changewarden.sources.estate import Estate
-from changewarden.storage.scratch import materialize, scratch_folder
+from changewarden.storage.scratch import scratch_folder
 from changewarden.storage.tables import Table, output_folder
 
-# A repository with more files than this is sorted by the whole cluster and not by one task.
-FILES_PER_SORT = 50_000
+# A repository with more bytes than this is sorted by the whole cluster and not by one task.
+BYTES_PER_SORT = 256 << 20
 
 _FILE_KEY = ["repo_id", "rel_path"]
-_COUNTS = "file_count bigint, total_bytes bigint"
-_CHECKSUM = f"tree_sha256 string, {_COUNTS}"
-_CHUNK_BYTES = 16 << 20
+_CHECKSUM = "repo_id bigint, tree_sha256 string, file_count bigint, total_bytes bigint"
+_HASHED = ["repo_id", "size", "entry"]
+_ROWS_PER_BATCH = 1024
 
 
 def _readable_files(repo_files: DataFrame) -> DataFrame:
     return repo_files.where((F.col("kind") == "file") & F.col("content").isNotNull())
 
 
-def _feed(files: Iterable[dict], consume: Callable[[bytes], object]) -> tuple[int, int]:
-    """Pass on the path and content of each file, and count the files and their bytes."""
-    file_count = total_bytes = 0
-    for file in files:
-        consume(file["rel_path"].encode() + file["content"])
-        file_count += 1
-        total_bytes += len(file["content"])
-    return file_count, total_bytes
+def _stretches(files: pa.RecordBatch) -> Iterator[tuple[int, pa.Buffer, np.ndarray]]:
+    """For each repository in a sorted batch: its entries as one buffer, and its files' sizes."""
+    repo_ids, sizes = files["repo_id"].to_numpy(), files["size"].to_numpy()
+    entries = files["entry"].cast(pa.large_binary())
+    _, offsets, data = entries.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[entries.offset :].tolist()
+    _, firsts = np.unique(repo_ids, return_index=True)
+    for first, end in pairwise([*firsts, len(files)]):
+        yield int(repo_ids[first]), data[bounds[first] : bounds[end]], sizes[first:end]
 
 
-def _hash_files(files: Iterator[dict]) -> Iterator[tuple]:
-    digest = hashlib.sha256()
-    counts = _feed(files, digest.update)
-    yield digest.hexdigest(), *counts
+def _checksum(repo_id: int, stretches: Iterable[tuple]) -> dict:
+    digest, counts = hashlib.sha256(), {"file_count": 0, "total_bytes": 0}
+    for _, entries, sizes in stretches:
+        digest.update(entries)
+        counts["file_count"] += len(sizes)
+        counts["total_bytes"] += int(sizes.sum())
+    return {"repo_id": repo_id, "tree_sha256": digest.hexdigest()} | counts
 
 
-def _write_segments(store: fs.FileSystem, folder: str, rows: Iterator[dict]) -> Iterator[tuple]:
-    """Each attempt of a task writes files of its own, so a lost one leaves nothing that counts."""
-    for repo_id, files in groupby(rows, itemgetter("repo_id")):
-        first, segment = next(files), f"{folder}/{uuid.uuid4().hex}"
-        with store.open_output_stream(segment, buffer_size=_CHUNK_BYTES) as stream:
-            counts = _feed(chain([first], files), stream.write)
-        yield repo_id, first["rel_path"], segment, *counts
+def _hash_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretches = (stretch for files in batches if len(files) for stretch in _stretches(files))
+    checksums = (_checksum(*tree) for tree in groupby(stretches, itemgetter(0)))
+    return map(pa.RecordBatch.from_pylist, batched(checksums, _ROWS_PER_BATCH))
 
 
-def _hash_segments(store: fs.FileSystem, segments: Iterator[dict]) -> Iterator[tuple]:
-    digest, file_count, total_bytes = hashlib.sha256(), 0, 0
-    for segment in segments:
-        with store.open_input_stream(segment["segment"]) as stream:
-            while chunk := stream.read(_CHUNK_BYTES):
-                digest.update(chunk)
-        file_count += segment["file_count"]
-        total_bytes += segment["total_bytes"]
-    yield digest.hexdigest(), file_count, total_bytes
+def _hash_small_trees(files: DataFrame) -> DataFrame:
+    in_order = files.repartition("repo_id").sortWithinPartitions("repo_id", "place")
+    return in_order.select(*_HASHED).mapInArrow(_hash_sorted, _CHECKSUM)
 
 
-def _as_bytes(repo_files: DataFrame) -> DataFrame:
-    return _readable_files(repo_files).select(*_FILE_KEY, F.col("content").cast("binary"))
-
-
-def _hash_small_trees(repo_files: DataFrame) -> DataFrame:
-    files = _as_bytes(repo_files)
-    return stream_groups(files, "repo_id", _hash_files, _CHECKSUM, walk_order("rel_path"))
+def _hash_large_trees(files: DataFrame) -> DataFrame:
+    spark, order = files.sparkSession, ("repo_id", "place")
+    table = scratch_folder(spark, "trees") / "files"
+    files.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(table.path)
+    trees = (
+        spark.read.parquet(table.path)
+        .select(*order, F.col("_metadata.file_name").alias("segment"))
+        .groupBy("repo_id", "segment")
+        .agg(F.min("place").alias("place"))
+        .groupBy("repo_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "segment"))).segment.alias("segments"))
+    )
+    store, folder = table.open_in_tasks()
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree in (tree for batch in batches for tree in batch.to_pylist()):
+            for segment in tree["segments"]:
+                with pq.ParquetFile(f"{folder}/{segment}", filesystem=store) as stored:
+                    for some in stored.iter_batches(_ROWS_PER_BATCH, columns=_HASHED):
+                        yield some.filter(pc.equal(some["repo_id"], tree["repo_id"]))
 
-def _hash_large_trees(repo_files: DataFrame) -> DataFrame:
-    store, folder = scratch_folder(repo_files.sparkSession, "segments").open_in_tasks()
-    in_order = (
-        _as_bytes(repo_files)
-        .withColumn("place", walk_order("rel_path"))
-        .repartitionByRange("repo_id", "place")
-        .sortWithinPartitions("repo_id", "place")
-        .drop("place")
-    )
-    columns = f"repo_id bigint, rel_path string, segment string, {_COUNTS}"
-    segments = materialize(map_rows(in_order, partial(_write_segments, store, folder), columns))
-    hash_segments = partial(_hash_segments, store)
-    return stream_groups(segments, "repo_id", hash_segments, _CHECKSUM, walk_order("rel_path"))
+    apart = trees.repartition(spark.sparkContext.defaultParallelism)
+    return apart.mapInArrow(lambda batches: _hash_sorted(read(batches)), _CHECKSUM)
 
 
-def hash_trees(repo_files: DataFrame, files_per_sort: int = FILES_PER_SORT) -> DataFrame:
+def hash_trees(repo_files: DataFrame, bytes_per_sort: int = BYTES_PER_SORT) -> DataFrame:
     """One SHA-256 per repository over the paths and contents of its files, in walk order.
 
     SHA-256 cannot be put together from parts, so one task must see all bytes of a repository. For
-    a large one that is all it does: the cluster sorts the files into segments in scratch space,
-    and the task reads through these without sorting or keeping anything. Where the value need not
+    a large one that is all it does: the cluster sorts the files into a table in scratch space,
+    and the task reads through that without sorting or keeping anything. Where the value need not
     match that of other tools, ``fingerprint_trees`` has no such serial step.
     """
-    small, large = split_by_size(repo_files, "repo_id", files_per_sort)
+    files = _readable_files(repo_files).select(
+        "repo_id",
+        walk_order("rel_path").alias("place"),
+        size_bytes("content").alias("size"),
+        F.concat("rel_path", "content").cast("binary").alias("entry"),
+    )
+    small, large = split_by_size(files, "repo_id", bytes_per_sort, size=F.length("entry"))
     checksums = _hash_small_trees(small)
     return checksums if large is None else checksums.unionByName(_hash_large_trees(large))
 

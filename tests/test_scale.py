@@ -1,10 +1,13 @@
 """What has to hold on a large estate: hot keys, giant rows and the shape of the plans."""
 
 import re
+from collections import defaultdict
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from changewarden.entry_points import entry_points, is_job
+from changewarden.entry_points import entry_points, parameters
+from changewarden.operators.joins import in_span_of
 from changewarden.operators.sequences import BLOCK_SIZE
 from changewarden.plans.repositories.checksums import hash_trees
 from changewarden.sources.estate import Estate
@@ -12,12 +15,12 @@ from changewarden.storage.folders import Location
 from changewarden.storage.tables import Table
 from tests.awkward_estate import awkward_tables
 from tests.comparing import assert_matches_sql, rows
-from tests.estates import delivery, run, step, write_estate
+from tests.estates import delivery, repo_file, run, step, write_estate
 from tests.giant_estate import giant_tables
 from tests.side_by_side import side_by_side
 
 ENTRY_POINTS = entry_points()
-QUERIES = sorted(name for name, function in ENTRY_POINTS.items() if not is_job(function))
+ON_TABLES = sorted(name for name, entry in ENTRY_POINTS.items() if "data_dir" in parameters(entry))
 
 GIANT = 20_000
 ROWS_FROM_GIANTS = {
@@ -77,10 +80,18 @@ def test_a_hot_run_changes_no_result(spread_session, hot_run_dir, name):
 
 
 def test_trees_that_the_cluster_sorts_get_the_same_checksums(spread_session, awkward_dir):
-    found = hash_trees(Estate(spread_session, awkward_dir).table("repo_files"), files_per_sort=20)
+    found = hash_trees(Estate(spread_session, awkward_dir).table("repo_files"), bytes_per_sort=500)
     assert_matches_sql(found, awkward_dir, "tree_checksums")
 
 
+def test_a_tree_of_few_large_files_is_sorted_by_the_cluster(spread_session, estate):
+    files = [repo_file(f"{n}.sql", str(n) * 999) for n in range(3)]
+    data_dir = estate(repo_files=[*files, repo_file("empty.sql", "", repo_id=2)])
+    found = hash_trees(Estate(spread_session, data_dir).table("repo_files"), bytes_per_sort=500)
+    assert sum("/trees-" in file for file in found.inputFiles()) == 3
+    assert_matches_sql(found, data_dir, "tree_checksums")
+
+
 @pytest.mark.parametrize("name", ROWS_FROM_GIANTS)
 @side_by_side
 def test_giant_texts_are_read_to_their_end(spark, giant_dir, name):
@@ -107,11 +118,29 @@ def physical_plan(result) -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, list[str]]:
+    """The plans of all tables that get written, by the ``test.case`` of their session."""
+    plans, writer = defaultdict(list), DataFrame.write.fget
+
+    def noting_writer(written: DataFrame):
+        plans[written.sparkSession.conf.get("test.case", "")].append(physical_plan(written))
+        return writer(written)
+
+    monkeypatch.setattr(DataFrame, "write", property(noting_writer))
+    return plans
+
+
+@pytest.mark.parametrize("name", ON_TABLES)
 @side_by_side
-def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(spark, small_dir, name):
-    plan = physical_plan(ENTRY_POINTS[name](spark, small_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_no_plan_pairs_all_rows_keys_by_content_or_calls_python_row_by_row(
+    spark, small_dir, written_plans, name
+):
+    session = spark.newSession()
+    session.conf.set("test.case", name)
+    plans = [physical_plan(ENTRY_POINTS[name](session, small_dir)), *written_plans[name]]
+    flaws = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|partitioning\([^()]*\bcontent#"
+    assert not re.findall(flaws, "\n".join(plans))
 
 
 @pytest.mark.parametrize(
@@ -140,3 +169,8 @@ def test_a_small_batch_is_checked_against_only_its_span_of_a_stored_table(spark,
     new_rows = table.without_stored_keys(spark.range(7, 12))
     pushed = re.findall("PushedFilters: (.*)", physical_plan(new_rows))
     assert len(pushed) == 2 and all("GreaterThanOrEqual(id,7)" in scan for scan in pushed)
+
+
+def test_a_straggler_does_not_widen_a_batch_to_all_that_lies_between(spark):
+    batch = spark.range(99_000, 100_000).union(spark.range(5, 6))
+    assert spark.range(100_000).where(in_span_of(batch, "id")).count() == 1001

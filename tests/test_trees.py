@@ -51,6 +51,12 @@ def test_a_name_that_cannot_be_stored_stops_the_scan(spark, tmp_path):
         ingest_script_trees(spark, lay_out(tmp_path, {"1/caf\udce9.sql": ""}))
 
 
+def test_a_folder_that_cannot_be_opened_stops_the_scan(spark, tmp_path):
+    (tmp_path / "loop").symlink_to(tmp_path / "loop")
+    with pytest.raises(Exception, match="OSError"):
+        ingest_script_trees(spark, str(tmp_path / "loop"))
+
+
 def test_a_large_tree_is_shared_out_without_losing_entries(spark, tmp_path):
     lay_out(tmp_path, {f"1/{a}/{b}/{c}/x": "" for a in "ab" for b in "cde" for c in "fg"})
     listed = list_tree(spark, tmp_path.as_uri(), folders_per_visit=2)
