@@ -13,14 +13,17 @@ from changewarden.plans.run_reports.documents import (
     read_reports_to_share,
     report_json,
 )
-from changewarden.plans.run_reports.rendering import DOCUMENT_VIEWS, execution_document
+from changewarden.plans.run_reports.rendering import (
+    DOCUMENT_VIEWS,
+    EXECUTION_LOG_FILE,
+    execution_document,
+    exported_path,
+)
 from changewarden.sources.estate import Estate
 from changewarden.sources.folder_tables import REPORT_FILE
 from changewarden.sources.trees import write_files
 from changewarden.storage.tables import Table, output_folder
 
-EXECUTION_LOG_FILE = "execution.log"
-
 
 def publish_run_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -74,7 +77,7 @@ def export_run_folders(
     documents = F.create_map(
         F.lit(REPORT_FILE), report_json(), F.lit(EXECUTION_LOG_FILE), execution_document()
     )
-    path = F.concat_ws("/", "run_date", F.concat_ws("_", "run_dir", "run_id"), "name")
+    path = exported_path(F.col("name"))
     files = (
         read_reports_to_share(Estate(spark, data_dir), JSON_VIEWS | DOCUMENT_VIEWS)
         .select("*", F.explode(documents).alias("name", "content"))

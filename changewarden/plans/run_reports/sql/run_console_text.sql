@@ -27,7 +27,10 @@ steps AS (
     GROUP BY run_id
 )
 SELECT run_id,
-    concat(brief, E'\n  RESULT  ', result, chr(10)) AS quiet,
+    concat(
+        brief, E'\n  RESULT  ', result, E'\n\n  Detalles completos → ',
+        printf(E'%s/%s_%d/execution.log\n', left(run_dir, 10), run_dir, run_id)
+    ) AS quiet,
     printf(
         E'\n=== %s ===\nRepo:       %s\nBranch:     %s\nDuration:   %d ms\n\nSteps:\n%s\n',
         status, repo_url, base_branch, total_ms, coalesce(detailed, '')

@@ -206,6 +206,8 @@ def test_the_console_views_of_a_failed_run(spark, failed_run):
         "  ✘ sync                           FAILED (26s)",
         "",
         "  RESULT  ✘  FAILED        total 39s",
+        "",
+        "  Detalles completos → 2025-03-04/2025-03-04_09-15-02_1/execution.log",
     ]
     assert views.verbose.splitlines()[6:12] == [
         "Steps:",
