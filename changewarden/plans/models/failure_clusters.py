@@ -1,7 +1,8 @@
 """Failed steps grouped by their likely root cause.
 
 Most of a trace is the same chatter whatever went wrong. A trace that reports errors is known by the
-first of them, from which the others follow. Any other is known by all its lines but the chatter,
+first that is specific, from which the others follow; a heading that accompanies many different
+errors and never stands alone is not. Any other trace is known by all its lines but the chatter,
 which is learned from what passed steps print too. Names and numbers are blanked out. Words that
 still vary between otherwise equal messages are blanked as well, in the manner of log template
 mining (Vaarandi, 2003). Every stage is an aggregation; traces are never compared in pairs.
@@ -10,7 +11,7 @@ mining (Vaarandi, 2003). Every stage is an aggregation; traces are never compare
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewarden.functions.arrays import first_where, last_where
+from changewarden.functions.arrays import last_where
 from changewarden.functions.patterns import matches, replace_all
 from changewarden.functions.redaction import scrub
 from changewarden.functions.text import drop_terminal_escapes, non_empty, or_empty, sha256, trim
@@ -54,15 +55,37 @@ def _signature(cause: Column) -> Column:
     return F.regexp_replace(blanked, r"\s+", " ")
 
 
+def _shape(line: Column) -> Column:
+    return F.xxhash64(_signature(line))
+
+
+def _specific_errors(failures: DataFrame) -> DataFrame:
+    """For each failure, the first ``error_line`` that is no heading to all kinds of errors."""
+    shapes = F.array_distinct(F.transform("error_lines", _shape))
+    lines = (
+        compute_once(failures, "shapes", shapes)
+        .withColumns({"company": F.xxhash64("shapes"), "is_alone": F.array_size("shapes") == 1})
+        .select(*_STEP, "company", "is_alone", F.posexplode("error_lines").alias("place", "line"))
+        .withColumn("shape", _shape(F.col("line")))
+    )
+    is_heading = (F.count_distinct("company") >= MIN_VARIANTS) & ~F.bool_or("is_alone")
+    headings = lines.groupBy("shape").agg(is_heading.alias("is_heading")).where("is_heading")
+    return (
+        lookup(lines, headings, "shape", "left_anti")
+        .groupBy(*_STEP)
+        .agg(F.min_by("line", "place").alias("error_line"))
+    )
+
+
 def _telling_lines(failures: DataFrame, passed: DataFrame) -> DataFrame:
     """For each failure without an error line, the lines of its trace that are no chatter."""
-    silent = failures.where(F.col("error_line").isNull())
+    silent = failures.where(F.get("error_lines", 0).isNull())
     peers = lookup(passed, silent.select("step_name").distinct(), "step_name", "left_semi")
 
     def lines(steps: DataFrame) -> DataFrame:
         placed = F.posexplode(_trace_lines()).alias("place", "line")
         rows = steps.select(*_STEP, "step_name", placed).where(F.col("line") != "")
-        return rows.withColumn("shape", F.xxhash64(_signature(F.col("line"))))
+        return rows.withColumn("shape", _shape(F.col("line")))
 
     widespread = lines(silent).groupBy("shape").agg(F.count_distinct("step_name").alias("steps"))
     chatter = widespread.where(F.col("steps") >= CHATTER_STEPS).select("shape")
@@ -83,18 +106,20 @@ def describe_failures(run_steps: DataFrame, runs: DataFrame) -> DataFrame:
         texts = (scrub(name, "secrets").alias(name) for name in ("error", "trace"))
         return with_secrets(steps, runs).select(*_STEP, "step_name", *texts)
 
-    error_line = first_where(_trace_lines(), lambda line: matches(line, _ERROR_LINE))
-    failures = materialize(scrubbed(FAILED).distinct().withColumn("error_line", error_line))
+    error_lines = F.filter(_trace_lines(), lambda line: matches(line, _ERROR_LINE))
+    failures = materialize(scrubbed(FAILED).distinct().withColumn("error_lines", error_lines))
     cause = F.coalesce(
         "error_line",
+        F.get("error_lines", 0),
         non_empty(trim(drop_terminal_escapes("error"))),
         last_where(_trace_lines(), lambda line: line != ""),
         F.lit("(no output)"),
     )
     return (
         failures.join(_telling_lines(failures, scrubbed(PASSED)), _STEP, "left")
+        .join(_specific_errors(failures), _STEP, "left")
         .withColumn("signature", F.coalesce("told", _signature(cause)))
-        .drop("error_line", "told")
+        .drop("error_lines", "error_line", "told")
     )
 
 

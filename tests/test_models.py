@@ -133,3 +133,14 @@ def test_one_cause_in_the_traces_is_one_group_however_the_errors_are_worded(spar
     data_dir = estate(run_steps=[*steps, step(9, "clone", trace="try 1")])
     clusters = cluster_failure_traces(spark, data_dir)
     assert rows(clusters, "cause", "failure_count") == [("access refused for <*>", 3)]
+
+
+def test_a_heading_that_opens_all_kinds_of_errors_is_not_their_cause(spark, estate):
+    # Made-up errors under one heading.
+    causes = ["disk full", "lock held", "no such role", "syntax broken"]
+    steps = [
+        step(n, "sync", "FAILED", trace=f"[ERROR] the goal failed\n[ERROR] {cause}")
+        for n, cause in enumerate(causes * 2)
+    ]
+    clusters = cluster_failure_traces(spark, estate(run_steps=steps))
+    assert rows(clusters, "cause", "failure_count") == [(cause, 2) for cause in causes]
