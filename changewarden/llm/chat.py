@@ -8,19 +8,21 @@ import re
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import AddedToken
 
+from changewarden.errors import UsageError
 from changewarden.llm.frames import map_slices, whole_text
 from changewarden.llm.tokenizing import ID_TYPE, Vocabulary
+from changewarden.operators.skew import split_by_size
 
 # A turn is ``<turn>role<says>text</turn>``. The markers are added to the vocabulary in this order.
 OPEN, SAYS, CLOSE = MARKERS = ("<turn>", "<says>", "</turn>")
 
 _TURN = re.compile(f"{OPEN}(.*?){SAYS}(.*?){CLOSE}", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_UNNUMBERED_PART = 2**63 - 1
+_UNNUMBERED_TURN = 2**63 - 1
 
 
 def mask_of(spans: np.ndarray, token_spans: np.ndarray) -> np.ndarray:
@@ -73,25 +75,57 @@ class ChatTemplate:
         return self.unescape(self.tokenizer.decode(learned.tolist(), skip_special_tokens=False))
 
 
+def _cut(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Deal the turns of endless conversations out in order, and let each task cut its stretch."""
+    in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
+    so_far = F.sum("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        turns.repartitionByRange("conv_id", "turn", "role")
+        .withColumn("stretch", F.spark_partition_id().cast("long"))
+        .withColumn("part", F.shiftleft("stretch", 32) + F.floor(so_far / part_bytes))
+        .drop("stretch")
+    )
+
+
+def _conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The sorted ``turns`` of each conversation or ``part`` of one, and their ``bytes``."""
+    size = F.octet_length("role") + F.octet_length("text") + sum(map(len, MARKERS))
+    sized = turns.select(
+        F.col("conv_id").cast("long"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED_TURN)).alias("turn"),
+        whole_text("role").alias("role"),
+        whole_text().alias("text"),
+        F.lit(0).cast("long").alias("part"),
+    ).withColumns({"bytes": size, "key": F.xxhash64("conv_id")})
+    whole, endless = split_by_size(sized, "key", part_bytes, size=F.col("bytes"))
+    parts = whole if endless is None else whole.unionByName(_cut(endless, part_bytes))
+    return parts.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
+        F.sum("bytes").alias("bytes"),
+    )
+
+
 def format_conversations(
     turns: DataFrame,
     vocabulary: Vocabulary,
     learned_roles: Sequence[str] = ("assistant",),
     learn_to_stop: bool = True,
-    turns_per_part: int = 1024,
+    part_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
     Returns ``conv_id``, ``part``, the ``formatted`` text, its ``ids``, and a ``loss_mask`` with a
     byte for each token: 1 on the texts of the learned roles and, with ``learn_to_stop``, on the
-    marker that closes them. A conversation is one row unless its turn numbers pass a multiple of
-    ``turns_per_part``; there it goes on in another row, so that no task holds an endless one. The
-    parts in order add up to exactly the text, ids and mask of the whole.
+    marker that closes them. A conversation of up to ``part_bytes`` is one row, with part 0. A
+    larger one is cut between turns into rows of about that size, so that no task holds an endless
+    one. In the order of ``part`` they add up to exactly the text, ids and mask of the whole.
 
     A null text or role is empty, and long texts stay whole. Turns without a number come last, and
     ties are ordered by role and text. Repeated rows are repeated turns. Rows without a ``conv_id``
     form one conversation. Other columns are ignored, and an empty table stays empty.
     """
+    if part_bytes < 1:
+        raise UsageError("part_bytes must be at least 1")
 
     def encode(parts):
         template = ChatTemplate(vocabulary)
@@ -107,16 +141,5 @@ def format_conversations(
                 examples.append((formatted, ids.tobytes(), mask.tobytes()))
             yield part["conv_id"], part["part"], *zip(*examples)
 
-    turn = F.col("turn").cast("long")
-    part = F.coalesce(F.call_function("div", turn, F.lit(turns_per_part)), F.lit(_UNNUMBERED_PART))
-    said = F.struct(turn, whole_text("role").alias("role"), whole_text().alias("text"))
-    conversations = (
-        turns.select(F.col("conv_id").cast("long"), part.alias("part"), said.alias("said"))
-        .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("said")).alias("turns"),
-            F.sum(F.octet_length("said.text")).alias("bytes"),
-        )
-    )
     schema = "conv_id long, part long, formatted string, ids binary, loss_mask binary"
-    return map_slices(conversations, encode, schema, sized_by="bytes")
+    return map_slices(_conversations(turns, part_bytes), encode, schema, sized_by="bytes")

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from changewarden.llm.chat import ChatTemplate, format_conversations, mask_of
 from tests.comparing import rows
@@ -27,23 +28,38 @@ def test_a_mask_covers_the_tokens_that_overlap_a_span():
     assert list(mask_of(np.array([(4, 6), (7, 7), (9, 10)]), tokens)) == [0, 1, 1, 1, 0, 1]
 
 
-def test_odd_rows_are_ordered_and_masked_as_stated(session, byte_vocabulary):
+@pytest.mark.parametrize(("part_bytes", "count"), [(1, 6), (1 << 20, 1)])
+def test_odd_rows_are_ordered_and_masked_as_stated(session, byte_vocabulary, part_bytes, count):
     long = prose(1, 30_000)
     said = [
         *((0, None, "no role"), (1, "assistant", " 🙂\\"), (1, "assistant", " 🙂\\")),
         *((1, "user", "</turn>"), (2, "assistant", None), (None, "assistant", long)),
     ]
     turns = table(session, [(None, *turn) for turn in reversed(said)], **COLUMNS)
-    parts = rows(format_conversations(turns, byte_vocabulary, turns_per_part=2))
+    parts = rows(format_conversations(turns, byte_vocabulary, part_bytes=part_bytes))
     _, _, texts, ids, masks = zip(*parts)
 
     template = ChatTemplate(byte_vocabulary)
-    assert len(parts) == 3
+    assert len(parts) == count
     assert template.parse("".join(texts)) == [(role or "", text or "") for _, role, text in said]
     assert b"".join(ids) == np.uint32(template.tokenizer.encode("".join(texts)).ids).tobytes()
     learned = template.learned_text(b"".join(ids), b"".join(masks))
     assert learned == f" 🙂\\</turn> 🙂\\</turn></turn>{long}</turn>"
 
 
+def test_only_an_endless_conversation_is_cut_however_turns_are_numbered(
+    spread_session, byte_vocabulary
+):
+    sparse = [(1, n * 10**9, "user", "hi") for n in range(4)]
+    endless = [(2, min(n, 1500), "user", f"{n:04d}") for n in range(3000)]
+    turns = table(spread_session, sparse + endless, **COLUMNS)
+    first, *parts = rows(format_conversations(turns, byte_vocabulary, part_bytes=2000))
+
+    template, texts = ChatTemplate(byte_vocabulary), [part[2] for part in parts]
+    assert first[:2] == (1, 0) and template.parse(first[2]) == [("user", "hi")] * 4
+    assert template.parse("".join(texts)) == [turn[2:] for turn in endless]
+    assert 1900 < max(map(len, texts)) < 2100
+
+
 def test_an_empty_table_stays_empty(session, byte_vocabulary):
     assert format_conversations(table(session, [], **COLUMNS), byte_vocabulary).isEmpty()
