@@ -1,5 +1,6 @@
 """What the trained operators share: folds, bounded samples of labelled texts, and Adam."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,14 @@ class Sample(NamedTuple):
     population: np.ndarray
 
 
+def _turns_needed(sizes: Collection[int], rows: int) -> int:
+    """How often to go round the labels, taking a text from each, to be well past so many rows."""
+    wanted, turns = min(2 * rows + 100, sum(sizes)), 1
+    while sum(min(size, turns) for size in sizes) < wanted:
+        turns *= 2
+    return turns
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> Sample:
     """Collect at most so many rows and bytes of labelled texts, as evenly by label as they allow.
 
@@ -49,8 +58,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_byt
     if len(population) > MOST_LABELS:
         raise UsageError(f"a classifier can learn at most {MOST_LABELS} labels")
 
-    turn = F.shiftrightunsigned("key", 1).cast("double") * F.col("count")
-    queue = lots.join(F.broadcast(sizes), "label").orderBy(turn, "key", "label").limit(most_rows)
+    turn = F.shiftrightunsigned("key", 1) / 2.0**63 * F.col("count")
+    # Without this filter, every task would send its own first ``most_rows`` to be compared.
+    is_early = turn <= _turns_needed(population.values(), most_rows)
+    early = lots.join(F.broadcast(sizes), "label").where(is_early)
+    queue = early.orderBy(turn, "key", "label").limit(most_rows)
     number = {label: place for place, label in enumerate(population)}
     drawn, room = [], most_bytes
     for key, label, size in queue.select("key", "label", "bytes").collect():
