@@ -35,3 +35,7 @@ def test_many_holders_merge_to_the_least_rank_and_equal_digests_are_verified(ses
     )
     found = rows(tree_merge(entries, fan_in=2), "rank", "copies")
     assert found == [(rank, 30) for rank in range(100)]
+
+
+def test_an_empty_table_stays_empty(session):
+    assert exact_copies(documents(session, [])).isEmpty()

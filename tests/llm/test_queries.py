@@ -1,9 +1,13 @@
 """The operators on the sample corpus: against SQL, and by their accuracy on held-out rows."""
 
+from hashlib import sha256
+
 import duckdb
+import numpy as np
 import pytest
 
 from changewarden.llm import queries
+from changewarden.llm.tokenizing import Vocabulary
 from tests.comparing import rows
 
 
@@ -21,6 +25,15 @@ def test_groups_of_copies_match_their_sql(session, medium_dir, query, statement)
         assert rows(query(session, medium_dir)) == sorted(connection.sql(statement).fetchall())
 
 
+def test_the_digests_of_ids_and_decoded_texts_are_the_tokenizers(session, small_dir):
+    tokenizer, expected = Vocabulary.load(queries.WORD_VOCABULARY).tokenizer(), []
+    for doc_id, text in rows(queries.read_table(session, small_dir, "documents"), "doc_id", "text"):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        forms = np.uint32(ids).tobytes(), tokenizer.decode(ids, skip_special_tokens=False).encode()
+        expected.append((doc_id, len(ids), *(sha256(form).hexdigest() for form in forms)))
+    assert rows(queries.token_round_trips(session, small_dir)) == expected
+
+
 def test_held_out_languages_are_recognized(session, medium_dir):
     stated = queries.read_table(session, medium_dir, "documents")
     found = queries.document_languages(session, medium_dir).where("held_out").join(stated, "doc_id")
