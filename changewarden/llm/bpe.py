@@ -79,6 +79,16 @@ def _unpack_codes(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.searchsorted(lasts, offsets)
 
 
+def _keyed(texts: DataFrame) -> DataFrame:
+    """Each text under a ``key`` that no different text has.
+
+    The key travels with every rare word, so it spends bytes on a hash only if some id repeats.
+    """
+    ids_suffice = texts.groupBy("doc_id").count().where("count > 1").isEmpty()
+    text_hash = F.lit(0).cast("long") if ids_suffice else F.xxhash64("text")
+    return texts.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("key"), "text")
+
+
 def _rare_word_ids(texts: DataFrame, frequent: KnownWords, table: DataFrame) -> DataFrame:
     """For each text that has any, the ids of its rare words in the order of their positions."""
 
@@ -138,8 +148,7 @@ def encode_documents(
             ids = concatenated(pa.concat_arrays([word_ids, rare_ids]).take(codes - 1), bounds)
             yield part["key"].field("doc_id"), ids, *(decode(ids) for decode in decoders)
 
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    texts = ids_and_texts(docs).select(key.alias("key"), "text")
+    texts = _keyed(ids_and_texts(docs))
     rare = stage(_rare_word_ids(texts, frequent, table))
     schema = "key struct<doc_id: long, text_hash: long>, codes binary"
     coded = map_slices(texts, code, schema)
