@@ -79,7 +79,9 @@ def tree_merge(entries: DataFrame, fan_in: int = 4) -> DataFrame:
     )
     while last_holder:
         runs, last_holder = _merge_round(runs, fan_in), last_holder // fan_in
-    return runs.select(F.inline("run"))
+    # No run is empty. For a plain ``inline`` the optimizer tests that with a copy of the last
+    # merge, in which the heads of a run are found anew for each of its entries.
+    return runs.select(F.inline_outer("run"))
 
 
 def _judged(docs: DataFrame, text: Column, keep_largest: bool, fan_in: int) -> DataFrame:
