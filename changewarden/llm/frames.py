@@ -86,13 +86,16 @@ def stage(rows: DataFrame) -> DataFrame:
 def one_row_each(docs: DataFrame, text: Column, chosen: DataFrame) -> DataFrame:
     """One unchanged row of ``docs`` for each chosen ``doc_id`` and ``checksum`` of its text.
 
-    The checksum is ``xxhash64``. The rows are shuffled once, by a key that copies do not share.
+    The checksum is ``xxhash64``. The rows are shuffled once, by a key that copies do not share, and
+    a row that repeats leaves each task only once.
     """
-    checksum = F.xxhash64(text).alias("checksum")
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), checksum)
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    keys = chosen.select(F.struct("doc_id", "checksum").alias("key")).distinct()
-    return rows.join(keys, "key").dropDuplicates(["key"]).select("row.*")
+    # The join would cast a struct key, and could then not reuse the shuffle of the aggregate.
+    key = ["nameless", "number", "checksum"]
+    doc_id = F.col("doc_id").cast("long")
+    id_parts = doc_id.isNull().alias("nameless"), F.coalesce(doc_id, F.lit(0)).alias("number")
+    rows = docs.select(*id_parts, F.xxhash64(text).alias("checksum"), F.struct("*").alias("row"))
+    wanted = chosen.select(*id_parts, "checksum").distinct()
+    return rows.dropDuplicates(key).join(wanted, key).select("row.*")
 
 
 def sum_over_tasks(
