@@ -17,7 +17,7 @@ from changewarden.llm.jaccard import Similarity, drop_near_copies
 from changewarden.llm.language_id import language_of, train_language_model
 from changewarden.llm.licenses import license_notices
 from changewarden.llm.packing import build_sequences, cut_documents, pack_pieces
-from changewarden.llm.pseudo_likelihood import pseudo_likelihood_of, train_masked_model
+from changewarden.llm.pseudo_likelihood import score_documents, train_masked_model
 from changewarden.llm.queries import BYTE_VOCABULARY, TOXIC_FROM
 from changewarden.llm.simhash import with_fingerprints, with_neighbours
 from changewarden.llm.tokenizing import Vocabulary
@@ -62,8 +62,7 @@ def licenses(docs: DataFrame) -> DataFrame:
 
 def likelihoods(docs: DataFrame) -> DataFrame:
     """Score how much each document is like the corpus."""
-    score = pseudo_likelihood_of("text", train_masked_model(docs))
-    return docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+    return score_documents(docs, train_masked_model(docs))
 
 
 def tokens(docs: DataFrame, vocabulary: str = BYTE_VOCABULARY) -> DataFrame:

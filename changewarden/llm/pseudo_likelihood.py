@@ -3,11 +3,12 @@
 Each token in turn is hidden and predicted from its neighbours on both sides, and a document's score
 is the sum of the logarithms. A network predicts the token's class: each of the commonest tokens is
 a class, and the others are classed by their last byte. The corpus's counts give the token's share
-of its class. Counting and training both cover every token of the corpus.
+of its class. Counting and training both cover every token of the corpus, and every token is scored
+by its own count: tasks hold the counts of the frequent tokens, and all others are joined.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewarden.llm.arrays import owners, sums
+from changewarden.llm.arrays import bounds_of, owners, sums
 from changewarden.llm.frames import (
     among_most_frequent,
+    ids_and_texts,
     map_slices,
-    per_text,
     stage,
     sum_over_tasks,
     whole_text,
@@ -33,6 +34,7 @@ from changewarden.llm.window_network import (
     initial_parameters,
 )
 from changewarden.llm.words import WORDS_AND_PUNCTUATION, Words, short_hashes
+from changewarden.operators.joins import lookup
 
 _ENDINGS = 32
 _OWN_CLASSES = CLASSES - _ENDINGS
@@ -48,9 +50,26 @@ def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, (words.hashes * _ENDINGS + last_bytes % _ENDINGS).view(np.int64)
 
 
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """The ``key`` and ``occurrences`` of every distinct token."""
+
+    def count(parts):
+        for part in parts:
+            yield pc.value_counts(_tokens(part["text"])[1]).flatten()
+
+    return (
+        map_slices(texts, count, "key long, occurrences long", slice_bytes=_COUNTING_SLICE_BYTES)
+        .groupBy("key")
+        .agg(F.sum("occurrences").alias("occurrences"))
+    )
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent tokens, commonest first, followed by one entry for the rest of each ending."""
+    """The frequent tokens, commonest first, followed by one entry for the rest of each ending.
+
+    Such an entry has the share of a single occurrence, to be multiplied by the token's own count.
+    """
 
     keys: pd.Index
     classes: np.ndarray
@@ -58,39 +77,26 @@ class Lexicon:
     class_shares: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, size: int) -> "Lexicon":
-        """Count every token. One beyond the ``size`` commonest gets the mean count of its like."""
-
-        def count(parts):
-            for part in parts:
-                yield pc.value_counts(_tokens(part["text"])[1]).flatten()
-
-        schema = "key long, occurrences long"
-        counts = stage(
-            map_slices(texts, count, schema, slice_bytes=_COUNTING_SLICE_BYTES)
-            .groupBy("key")
-            .agg(F.sum("occurrences").alias("occurrences"))
-        )
-        is_frequent = among_most_frequent(counts, size)
+    def of(cls, counts: DataFrame, is_frequent: Column) -> "Lexicon":
+        """Collect the frequent tokens, and of the others the total of each ending."""
         frequent = counts.where(is_frequent).toArrow()
         frequent = frequent.sort_by([("occurrences", "descending"), ("key", "ascending")])
         keys, occurrences = (column.to_numpy() for column in frequent.columns)
         # Each ending also gets one token that was never seen.
-        mass, kinds = np.ones(_ENDINGS), np.ones(_ENDINGS)
+        mass = np.ones(_ENDINGS)
         rest = counts.where(~is_frequent).groupBy(F.pmod("key", F.lit(_ENDINGS)))
-        for ending, total, distinct in rest.agg(F.sum("occurrences"), F.count("*")).collect():
+        for ending, total in rest.agg(F.sum("occurrences")).collect():
             mass[ending] += total
-            kinds[ending] += distinct
 
         classes = np.append(keys % _ENDINGS, np.arange(_ENDINGS))
         commonest = np.arange(min(_OWN_CLASSES, len(keys)))
         classes[commonest] = _ENDINGS + commonest
         totals = np.maximum(np.bincount(classes, np.append(occurrences, mass), CLASSES), 1e-9)
-        log_shares = np.log(np.append(occurrences, mass / kinds) / totals[classes])
+        log_shares = np.log(np.append(occurrences, np.ones(_ENDINGS)) / totals[classes])
         return cls(pd.Index(keys), classes, log_shares, totals / totals.sum())
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The network's stream and targets, each token's entry, and each text's bounds."""
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The network's stream and targets, each token's entry and key, and each text's bounds."""
         words, keys = _tokens(texts)
         ranks = self.keys.get_indexer(keys)
         entries = np.where(ranks < 0, len(self.keys) + (keys & _ENDINGS - 1), ranks)
@@ -105,38 +111,63 @@ class Lexicon:
         targets = np.full(len(words) + REACH * len(texts), -1)
         stream = np.zeros(len(targets) + 2 * REACH, np.int64)
         targets[places], stream[places + REACH] = self.classes[entries], inputs
-        return stream, targets, entries, words.bounds
+        return stream, targets, entries, keys, words.bounds
+
+
+def _score_in_task(
+    lexicon: Lexicon, parameters: np.ndarray, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Each text's number of tokens, its score so far, and the keys of its rare tokens.
+
+    The score still lacks the logarithm of the corpus's count for each of those keys.
+    """
+    stream, targets, entries, keys, bounds = lexicon.read(texts)
+    of_classes = WindowNetwork(parameters).log_probabilities(stream, targets)
+    is_rare = entries >= len(lexicon.keys)
+    rare = pa.ListArray.from_arrays(bounds_of(is_rare)[bounds].astype(np.int32), keys[is_rare])
+    return np.diff(bounds), sums(of_classes + lexicon.log_shares[entries], bounds), rare
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A lexicon and the parameters of the network, both of a bounded size."""
+    """A lexicon and network parameters of a bounded size, and a table of the other tokens' counts.
+
+    ``rare_counts`` needs no row for a token that was seen once, since the logarithm of 1 is 0.
+    """
 
     lexicon: Lexicon
     parameters: np.ndarray
+    rare_counts: DataFrame
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each text's number of tokens, log pseudo-likelihood and pseudo-perplexity."""
-        stream, targets, entries, bounds = self.lexicon.read(texts)
-        of_classes = WindowNetwork(self.parameters).log_probabilities(stream, targets)
-        total = sums(of_classes + self.lexicon.log_shares[entries], bounds)
-        tokens = np.diff(bounds)
+        """Each text's number of tokens, log pseudo-likelihood and pseudo-perplexity.
+
+        This is for a few texts in the application's own process; see ``score_documents``.
+        """
+        tokens, total, rare = _score_in_task(self.lexicon, self.parameters, texts)
+        if len(rare.values):
+            wanted = self.rare_counts.sparkSession.createDataFrame(pa.table({"key": rare.values}))
+            found = self.rare_counts.join(wanted, "key", "left_semi").toArrow()
+            counts = found["occurrences"].take(pc.index_in(rare.values, found["key"])).fill_null(1)
+            total += sums(np.log(counts.to_numpy()), rare.offsets.to_numpy())
         return tokens, total, pa.array(np.exp(-total / np.maximum(tokens, 1)), mask=tokens == 0)
 
     def trained_on(self, texts: DataFrame, rate: float) -> "MaskedModel":
         """Let every task train a copy on its texts, and average the copies by their tokens."""
+        # The model itself holds a table and so cannot be sent to tasks.
+        lexicon, parameters = self.lexicon, self.parameters
 
         def train(slices: Iterator[pa.Array]) -> np.ndarray:
-            network, tokens = WindowNetwork(self.parameters), 0
-            for stream, targets, entries, _ in map(self.lexicon.read, slices):
+            network, tokens = WindowNetwork(parameters), 0
+            for stream, targets, entries, *_ in map(lexicon.read, slices):
                 network.learn(stream, targets, rate)
                 tokens += len(entries)
             return np.append(network.parameters.astype(float), 1) * tokens
 
-        total = sum_over_tasks(texts, len(self.parameters) + 1, train)
+        total = sum_over_tasks(texts, len(parameters) + 1, train)
         if not total[-1]:
             return self
-        return MaskedModel(self.lexicon, (total[:-1] / total[-1]).astype(np.float32))
+        return replace(self, parameters=(total[:-1] / total[-1]).astype(np.float32))
 
 
 def train_masked_model(
@@ -146,22 +177,52 @@ def train_masked_model(
 
     Null and empty texts teach nothing, and repeated rows count each time. Without any text, all
     endings are equally likely. Other columns are ignored. The parameters depend a little on how
-    the texts are partitioned.
+    the texts are partitioned. Tasks hold the counts of at most ``lexicon_size`` tokens; those of
+    all others stay in scratch space.
     """
     texts = docs.select(whole_text().alias("text"))
-    lexicon = Lexicon.of(texts, lexicon_size)
-    model = MaskedModel(lexicon, initial_parameters(lexicon.class_shares))
+    counts = stage(_token_counts(texts))
+    is_frequent = among_most_frequent(counts, lexicon_size)
+    lexicon = Lexicon.of(counts, is_frequent)
+    rare_counts = counts.where(~is_frequent).where("occurrences > 1")
+    model = MaskedModel(lexicon, initial_parameters(lexicon.class_shares), rare_counts)
     for number in range(rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
         model = model.trained_on(share, rate / (1 + number))
     return model
 
 
-def pseudo_likelihood_of(text: Column | str, model: MaskedModel) -> Column:
-    """A struct of ``n_tokens``, ``log_likelihood`` (natural, at most 0) and ``perplexity``.
+def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each ``doc_id`` with ``n_tokens``, ``log_likelihood`` (natural, at most 0), ``perplexity``.
 
     A lower perplexity means a text more like the corpus. A null or empty text has no tokens, a log
-    likelihood of 0 and no perplexity. Long texts count whole, and no text sees into another.
+    likelihood of 0 and no perplexity. Long texts count whole, and no text sees into another. A
+    token that the corpus lacks counts as seen once. Every row is scored on its own, also one that
+    repeats another or has no id. Other columns are ignored.
     """
-    result = "struct<n_tokens: long, log_likelihood: double, perplexity: double>"
-    return per_text(text, result, model.score)
+    lexicon, parameters = model.lexicon, model.parameters
+
+    def score(parts):
+        for part in parts:
+            yield part["doc_id"], *_score_in_task(lexicon, parameters, part["text"])
+
+    schema = "doc_id long, n_tokens long, so_far double, rare array<long>"
+    # Staging fixes the row numbers, which both sides of the last join must agree on.
+    scored = stage(
+        map_slices(ids_and_texts(docs), score, schema).withColumn(
+            "row", F.monotonically_increasing_id()
+        )
+    )
+    rare = scored.select("row", F.explode("rare").alias("key"))
+    of_counts = (
+        lookup(rare, model.rare_counts, "key", "inner")
+        .groupBy("row")
+        .agg(F.sum(F.log("occurrences")).alias("of_counts"))
+    )
+    total = F.col("so_far") + F.coalesce("of_counts", F.lit(0.0))
+    return scored.join(of_counts, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total.alias("log_likelihood"),
+        F.exp(F.try_divide(-total, "n_tokens")).alias("perplexity"),
+    )

@@ -13,7 +13,7 @@ from changewarden.llm.jaccard import Similarity, near_copies
 from changewarden.llm.language_id import LanguageModel, language_of, train_language_model
 from changewarden.llm.licenses import license_notices
 from changewarden.llm.packing import cut_documents, pack_pieces
-from changewarden.llm.pseudo_likelihood import pseudo_likelihood_of, train_masked_model
+from changewarden.llm.pseudo_likelihood import score_documents, train_masked_model
 from changewarden.llm.tokenizing import ID_TYPE, Vocabulary
 from changewarden.llm.toxicity import ToxicityModel, toxicity_of, train_toxicity_model
 from changewarden.llm.training import held_out
@@ -123,8 +123,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a masked language model of the whole corpus."""
     docs = spread(_documents(spark, data_dir))
-    score = pseudo_likelihood_of("text", train_masked_model(docs))
-    return docs.select("doc_id", score.alias("score")).select("doc_id", "score.*")
+    return score_documents(docs, train_masked_model(docs))
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

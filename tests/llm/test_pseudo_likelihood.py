@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from changewarden.llm.pseudo_likelihood import pseudo_likelihood_of, train_masked_model
+from changewarden.llm.pseudo_likelihood import score_documents, train_masked_model
 from changewarden.llm.window_network import CLASSES, WindowNetwork
 from tests.comparing import rows
 from tests.llm.corpora import documents, odd_rows
@@ -42,14 +42,42 @@ def test_a_hidden_token_gets_a_distribution_from_both_sides_and_not_from_itself(
 
 
 def test_every_row_scores_as_its_text_does_alone(session, model):
-    scored = documents(session, odd_rows()).withColumn("score", pseudo_likelihood_of("text", model))
-    found = rows(scored, "text", "score.*")
+    texts = [text for (text,) in rows(documents(session, odd_rows()), "text")]
+    scored = score_documents(documents(session, list(enumerate(texts))), model)
+    found = [(texts[doc_id], *score) for doc_id, *score in rows(scored)]
     assert len(found) == len(odd_rows()) and found[:2] == [(None, 0, 0, None), ("", 0, 0, None)]
     assert max(tokens for _, tokens, _, _ in found) == 60_000
     for text, _, total, _ in found:
         assert total == pytest.approx(model.score(pa.array([text or ""]))[1][0], rel=1e-4)
 
 
+@pytest.fixture(scope="module")
+def narrow_model(session):
+    """Only the words of the cycle fit the lexicon. The others are made up and end alike."""
+    texts = [" ".join(orderly(0, 2000)), "blorfing " * 40, "snarfing " * 3, "zwirfing"]
+    model = train_masked_model(documents(session, list(enumerate(texts))), len(CYCLE), rounds=1)
+    assert len(model.lexicon.keys) == len(CYCLE)
+    return model
+
+
+def test_a_token_beyond_the_lexicon_is_scored_by_its_own_count(session, narrow_model):
+    texts = [f"ka {word} mi" for word in ("blorfing", "snarfing", "zwirfing", "unseeing")]
+    scored = score_documents(documents(session, list(enumerate(texts))), narrow_model)
+    totals = np.array([total for _, total in rows(scored, "doc_id", "log_likelihood")])
+    assert np.exp(totals - totals[-1]) == pytest.approx([40, 3, 1, 1], rel=1e-4)
+    assert narrow_model.score(pa.array(texts))[1] == pytest.approx(totals, rel=1e-5)
+
+
+def test_rows_with_null_or_shared_ids_keep_their_own_rare_tokens(session, narrow_model):
+    ids = [None, None, 1, 1, 1]
+    texts = ["snarfing", "blorfing " * 2, "ka le mi", *["blorfing snarfing ka blorfing"] * 2]
+    found = rows(score_documents(documents(session, list(zip(ids, texts))), narrow_model))
+    tokens, totals, perplexities = narrow_model.score(pa.array(texts))
+    assert [row[:2] for row in found] == list(zip(ids, tokens))
+    assert [row[2] for row in found] == pytest.approx(totals, rel=1e-5)
+    assert [row[3] for row in found] == pytest.approx(perplexities.to_pylist(), rel=1e-4)
+
+
 def test_an_empty_corpus_gives_a_model_without_preferences(session):
     untrained = train_masked_model(documents(session, []), rounds=1)
     assert untrained.score(pa.array(["any words"]))[2].to_pylist() == [pytest.approx(32, rel=1e-4)]
