@@ -119,6 +119,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, sizes: int = 256) -> Da
     return placed.select("piece.*", "sequence_id", offset.alias("offset"))
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+    """Like ``pack_pieces`` for the rows of ``cut_documents``, shuffling their ``ids`` only once.
+
+    The pieces are placed with a digest standing in for the ids, which are then joined back.
+    """
+    # The origin keeps a piece that many documents share from being a hot key.
+    key = {"origin": F.xxhash64("doc_id", "start"), "digest": F.unhex(F.sha2("ids", 256))}
+    keyed = stage(pieces.withColumns(key))
+    ids = keyed.select(*key, "ids").dropDuplicates(list(key))
+    return pack_pieces(keyed.drop("ids"), capacity).join(ids, list(key)).drop(*key)
+
+
 def build_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
     """Put packed pieces together: padded ``ids``, their ``length`` and the ``pieces`` in order.
 

@@ -12,13 +12,15 @@ from changewarden.llm.exact_dedup import ascii_lower, drop_exact_copies
 from changewarden.llm.frames import stage
 from changewarden.llm.jaccard import Similarity, drop_near_copies
 from changewarden.llm.language_id import language_of
+from changewarden.llm.packing import cut_documents, pack_with_ids
 from changewarden.llm.queries import (
+    BYTE_VOCABULARY,
     TOXIC_FROM,
     learn_languages,
     learn_toxicity,
-    packing_plan,
     read_table,
 )
+from changewarden.llm.tokenizing import Vocabulary
 from changewarden.llm.toxicity import toxicity_of
 from changewarden.sources.estate import spread
 
@@ -61,9 +63,11 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every row in sequences of 1024; returns one row per piece.
 
+    A piece has its token ``ids``, their checksum, its ``sequence_id`` and its ``offset`` there.
     A null or empty text is one token. Repeated rows and rows without an id are packed like others.
     """
-    return packing_plan(docs)
+    pieces = cut_documents(spread(docs), Vocabulary.load(BYTE_VOCABULARY))
+    return pack_with_ids(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

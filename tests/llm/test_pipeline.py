@@ -1,9 +1,12 @@
 """The stages of the corpus pipeline, on a made-up corpus with a made-up insult."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from changewarden.llm.frames import stage
+from changewarden.llm.packing import build_sequences, cut_documents
+from changewarden.llm.tokenizing import ID_TYPE, TextEncoder
 from corpus_pipeline import STAGES, run
 from tests.comparing import rows
 from tests.llm.corpora import documents, prose, table
@@ -38,6 +41,28 @@ def test_each_stage_drops_what_it_is_for_and_keeps_the_columns(session, tmp_path
     assert rows(pieces.where("start = 0"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_the_last_stage_holds_every_token_of_every_document(session, byte_vocabulary):
+    texts = [prose(1, 80), prose(2, 3000), ""]
+    packed = stage(STAGES[-1][1](session, documents(session, list(enumerate(texts))), ""))
+    assert packed.where("crc32(ids) <> ids_crc32").isEmpty()
+    pieces = sorted(
+        (piece.doc_id, piece.start, ids[piece.offset : piece.offset + piece.length])
+        for sequence in build_sequences(packed).collect()
+        for ids in [np.frombuffer(sequence.ids, ID_TYPE).tolist()]
+        for piece in sequence.pieces
+    )
+    for doc_id, encoded in enumerate(TextEncoder(byte_vocabulary).encode(pa.array(texts))):
+        found = [token for owner, _, ids in pieces if owner == doc_id for token in ids]
+        assert found == [*np.frombuffer(encoded.as_py(), ID_TYPE), 0]
+
+
+def test_the_last_stage_packs_null_and_repeated_rows_once_each(session, byte_vocabulary):
+    docs = documents(session, [(1, None), (3, "a"), (3, "a"), (3, "b"), (None, "a"), (None, "a")])
+    pieces, packed = cut_documents(docs, byte_vocabulary), stage(STAGES[-1][1](session, docs, ""))
+    assert rows(packed, *pieces.columns) == rows(pieces)
+    assert len(set(rows(packed, "sequence_id", "offset"))) == 6
+
+
 @pytest.mark.parametrize(
     ("name", "kept"), [("exact_dedup", [2, 3]), ("jaccard_join", [None, 1, 2, 3])]
 )
