@@ -117,7 +117,9 @@ def near_fingerprints(
         .withColumn("key", own.bitwiseAND(F.col("key")))
     )
     crowds = entries.groupBy(*bucket).count().where("count > 1")
-    crowded = stage(lookup(entries, crowds, bucket, "inner"))
+    # Spark sizes exploded rows as if they had not multiplied, so without the hints it would
+    # broadcast all entries and all visits whenever the staged rows behind them are few.
+    crowded = stage(lookup(entries.hint("merge"), crowds, bucket, "inner"))
     tile_count = F.ceil(F.col("count") / tile_size)
     tiles = crowded.groupBy(*bucket, F.pmod(F.xxhash64(own), tile_count).alias("tile")).agg(
         F.collect_list(F.struct(own, "first_id", "copies")).alias("others")
@@ -129,9 +131,10 @@ def near_fingerprints(
     def meets_here(other: Column) -> Column:
         changed = own.bitwiseXOR(other.fingerprint)
         is_first = F.forall(passed[F.col("table")], lambda block: changed.bitwiseAND(block) != 0)
-        return F.bit_count(changed).between(1, radius) & is_first
+        # The radius comes first because it alone rules out nearly all others.
+        return (F.bit_count(changed) <= radius) & (changed != 0) & is_first
 
-    found = visits.join(tiles, [*bucket, "tile"])
+    found = visits.hint("merge").join(tiles, [*bucket, "tile"])
     return found.select(own, F.filter("others", meets_here).alias("near")).where("size(near) > 0")
 
 

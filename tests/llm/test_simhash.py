@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from changewarden.llm.frames import stage
 from changewarden.llm.simhash import near_fingerprints, with_fingerprints, with_neighbours
 from tests.comparing import rows
 from tests.llm.corpora import documents, prose, table
@@ -46,5 +47,18 @@ def test_the_tables_find_every_neighbour_once_also_in_a_crowd(session):
     assert found == [*expected, (999, None, None)]
 
 
+def test_the_tables_are_not_broadcast_however_small_the_staged_rows(session, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain()
+        return stage(frame)
+
+    monkeypatch.setattr("changewarden.llm.simhash.stage", explained)
+    given = table(session, list(enumerate(range(40))), doc_id=pa.int64(), fingerprint=pa.int64())
+    near_fingerprints(given, radius=9, blocks=11).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans
+    assert "Broadcast" not in plans
+
+
 def test_an_empty_table_has_no_fingerprints(session):
     assert with_neighbours(with_fingerprints(documents(session, []))).isEmpty()
