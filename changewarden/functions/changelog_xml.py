@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from changewarden.functions.text import ColumnOrName
 
-_SUMMARY_TYPE = pa.struct(dict.fromkeys(("includes", "tags"), pa.list_(pa.string())))
+_SUMMARY_KINDS = {"includes": {"include"}, "tags": {"tag"}, "scripts": {"script", "rollback"}}
+_SUMMARY_TYPE = pa.struct(dict.fromkeys(_SUMMARY_KINDS, pa.list_(pa.string())))
 _ENTRY_TYPE = pa.struct({"kind": pa.string(), "value": pa.string(), "is_relative": pa.bool_()})
 
 
@@ -34,8 +35,9 @@ def _read_entries(content: str | None) -> list[tuple] | None:
                 entries.append(("folder", attributes.get("path", ""), is_relative))
             case [_, "changeSet", "tagDatabase"]:
                 entries.append(("tag", attributes.get("tag", ""), False))
-            case [_, "changeSet", *between, "sqlFile"] if "rollback" not in between:
-                entries.append(("script", attributes.get("path", ""), is_relative))
+            case [_, "changeSet", *between, "sqlFile"]:
+                kind = "rollback" if "rollback" in between else "script"
+                entries.append((kind, attributes.get("path", ""), is_relative))
 
     parser = expat.ParserCreate()
     parser.StartElementHandler = start
@@ -50,7 +52,15 @@ def _read_entries(content: str | None) -> list[tuple] | None:
 def _summarize(content: str | None) -> tuple | None:
     if (entries := _read_entries(content)) is None:
         return None
-    return tuple([value for kind, value, _ in entries if kind == k] for k in ("include", "tag"))
+    return tuple(
+        [value for kind, value, _ in entries if kind in kinds] for kinds in _SUMMARY_KINDS.values()
+    )
+
+
+def _read_deployed(content: str | None) -> list[tuple] | None:
+    if (entries := _read_entries(content)) is None:
+        return None
+    return [entry for entry in entries if entry[0] != "rollback"]
 
 
 def _parsed(content: ColumnOrName, read: Callable, result: pa.DataType) -> Column:
@@ -61,11 +71,12 @@ def _parsed(content: ColumnOrName, read: Callable, result: pa.DataType) -> Colum
 
 
 def parse_changelog(content: ColumnOrName) -> Column:
-    """A struct of ``includes`` and ``tags``, each in order; null unless well-formed.
+    """A struct of ``includes``, ``tags`` and ``scripts``, each in order; null unless well-formed.
 
     Includes are the ``file`` attributes of ``include`` elements directly under the root. Tags are
-    the ``tag`` attributes of ``tagDatabase`` elements directly under its change sets. An absent
-    attribute gives the empty text, and namespaces are ignored.
+    the ``tag`` attributes of ``tagDatabase`` elements directly under its change sets, and scripts
+    the ``path`` attributes of ``sqlFile`` elements anywhere in them. An absent attribute gives the
+    empty text, and namespaces are ignored.
     """
     return _parsed(content, _summarize, _SUMMARY_TYPE)
 
@@ -76,7 +87,7 @@ def deployed_entries(content: ColumnOrName) -> Column:
     The ``kind`` is ``include``, ``tag``, ``folder`` for an ``includeAll``, or ``script`` for a
     ``sqlFile`` outside any ``rollback``. A ``value`` that ``is_relative`` starts at the changelog.
     """
-    return _parsed(content, _read_entries, pa.list_(_ENTRY_TYPE))
+    return _parsed(content, _read_deployed, pa.list_(_ENTRY_TYPE))
 
 
 def only_if_markup(content: Column) -> Column:
